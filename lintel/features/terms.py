@@ -17,6 +17,7 @@ from lintel.features.word_lists import WordList
 from lintel.functions.literals import constant
 from lintel.functions.text import word_tokens
 from lintel.support.arrays import sum_over_partitions, vectorized
+from lintel.support.frames import evaluate_once
 
 VOCABULARY_SIZE = 100
 LEAST_DOCUMENTS = 2
@@ -25,19 +26,14 @@ DIMENSIONS = tuple(f"nlp_dim_{number}" for number in range(1, 21))
 # Squared singular values below this share of the largest are rounding noise.
 _RANK_TOLERANCE = 1e-13
 
-# The outer transform binds the tokens to a name, so they are computed once per row wherever the optimiser moves this.
-_TOKENS_AND_PAIRS = """
-    transform(array(_tokens), tokens -> concat(
-        tokens, transform(slice(tokens, 2, size(tokens)), (token, i) -> concat(tokens[i], ' ', token))
-    ))[0]
-"""
+_WORD_PAIRS = "transform(slice(_tokens, 2, size(_tokens)), (token, i) -> concat(_tokens[i], ' ', token))"
 
 
 def _with_terms(homes: DataFrame, stop_words: WordList) -> DataFrame:
     """Add `_terms`: the tokens that are not stop words, followed by each pair of neighbours among them."""
     stop = stop_words.access(homes.withColumn("_tokens", word_tokens(full_text())), "_tokens")
-    kept = stop.rows.withColumn("_tokens", F.filter("_tokens", lambda token: ~stop.lists(token)))
-    return kept.withColumn("_terms", F.expr(_TOKENS_AND_PAIRS)).drop("_tokens", "_entries")
+    kept = evaluate_once(stop.rows, _tokens=F.filter("_tokens", lambda token: ~stop.lists(token)))
+    return kept.withColumn("_terms", F.expr(f"concat(_tokens, {_WORD_PAIRS})")).drop("_tokens", "_entries")
 
 
 def commonest_terms(documents: DataFrame, stop_words: WordList, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -120,5 +116,5 @@ class TextDimensions:
         # Unlike a BLAS product, einsum treats a row the same wherever it lies in a batch: equal texts stay equal.
         projected = vectorized(lambda weights: np.einsum("rt,td->rd", weights, axes), "array<double>", "term_weights")
         dimensions = [f"_projected[{place}] AS {name}" for place, name in enumerate(DIMENSIONS)]
-        weighted = self.vocabulary.transform(homes.drop(*DIMENSIONS)).withColumn("_projected", projected)
+        weighted = evaluate_once(self.vocabulary.transform(homes.drop(*DIMENSIONS)), _projected=projected)
         return weighted.selectExpr("*", *dimensions).drop("term_weights", "_projected")

@@ -25,9 +25,9 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like `withColumns`, for costly expressions that a later filter tests several times.
+    """Like `withColumns`, for costly expressions that later steps use several times.
 
-    A filter pushed through a projection repeats the expression at each use. It stays above a generator.
+    The optimiser may copy a projected expression into each filter or lambda that reads it, but never a generator.
     """
     kept = [sql_name(name) for name in rows.columns if name not in columns]
     computed = F.struct(*[value.alias(name) for name, value in columns.items()])
