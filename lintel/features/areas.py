@@ -64,6 +64,6 @@ def _k_means(points: DataFrame, areas: int, seeding_steps: int) -> list[list[flo
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The number of the nearest centre in the plane, the lowest on a tie."""
-    offsets = [(f"(latitude - {sql_double(north)})", f"(longitude - {sql_double(east)})") for north, east in centres]
-    distances = F.expr("array({})".format(", ".join(f"{dy} * {dy} + {dx} * {dx}" for dy, dx in offsets)))
+    squares = (f"pow(latitude - {sql_double(y)}, 2D) + pow(longitude - {sql_double(x)}, 2D)" for y, x in centres)
+    distances = F.expr(f"array({', '.join(squares)})")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

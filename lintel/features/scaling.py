@@ -13,9 +13,6 @@ from lintel.functions.literals import sql_double, sql_name
 from lintel.operators.quantiles import QUARTILES, column_quantiles, quantiles_by
 from lintel.support.frames import small_table
 
-# Scaled values closer to zero than this are rounding noise.
-NOISE = 1e-9
-
 
 @dataclass(frozen=True)
 class Scaler:
@@ -48,14 +45,17 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the scaled columns. A result that would be null or not finite is 0."""
-        columns = []
-        for output, (name, centre, divisor) in self.scales.items():
-            scaled = f"({sql_name(name)} - {sql_double(centre)}) / {sql_double(divisor)}"
-            usable = f"abs({scaled}) BETWEEN {sql_double(NOISE)} AND {sql_double(sys.float_info.max)}"
-            columns.append(f"if({usable}, {scaled}, 0D) AS {sql_name(output)}")
+        columns = [f"{_scaled(*scale)} AS {sql_name(output)}" for output, scale in self.scales.items()]
         return rows.drop(*self.scales).selectExpr("*", *columns)
 
 
+def _scaled(name: str, centre: float | None, divisor: float | None) -> str:
+    if centre is None:
+        return "0D"
+    value, overflow = sql_name(name), sys.float_info.max * min(divisor, 1.0)
+    return f"if(abs({value}) < {sql_double(overflow)}, ({value} - {sql_double(centre)}) / {sql_double(divisor)}, 0D)"
+
+
 def quartile_report(training: DataFrame, features: list[str], rank_error: float = 0.0) -> DataFrame:
     """What the robust scaler would learn: one row per feature, with its quartiles and divisor."""
     names = small_table(training.sparkSession, enumerate(features), "measure int, feature string")

@@ -1,21 +1,26 @@
-"""TF-IDF weights over the commonest words and word pairs, and their compression into latent dimensions."""
+"""TF-IDF weights over the commonest words and word pairs, and their compression into latent dimensions.
+
+Texts are cut into terms on whole Arrow batches. Dropping stop words and pairing neighbours with Spark's array lambdas,
+which are interpreted token by token, takes five times as long, and this is the costliest step of building features.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.features.rows import full_text
 from lintel.features.word_lists import WordList
 from lintel.functions.literals import constant
-from lintel.functions.text import word_tokens
+from lintel.functions.text import WORD_SEPARATORS, word_tokens
 from lintel.support.arrays import sum_over_partitions, vectorized
 from lintel.support.frames import evaluate_once
 
@@ -26,28 +31,76 @@ DIMENSIONS = tuple(f"nlp_dim_{number}" for number in range(1, 21))
 # Squared singular values below this share of the largest are rounding noise.
 _RANK_TOLERANCE = 1e-13
 
-_WORD_PAIRS = "transform(slice(_tokens, 2, size(_tokens)), (token, i) -> concat(_tokens[i], ' ', token))"
+
+class _Occurrences(NamedTuple):
+    """The distinct `terms` of a batch and, for each occurrence, its text's row and its index into `terms`."""
+
+    terms: pa.Array
+    rows: np.ndarray
+    codes: np.ndarray
+
+
+def _words(texts: pa.Array, stop_words: list[str]) -> _Occurrences:
+    """Tokens of two or more characters that are not stop words. The pattern runs once per distinct spelling."""
+    chunks = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    spellings = chunks.flatten().dictionary_encode()
+    pieces = pc.split_pattern_regex(spellings.dictionary, WORD_SEPARATORS)
+    words = pieces.flatten().dictionary_encode()
+    tokens = pa.ListArray.from_arrays(pieces.offsets, words.indices).take(spellings.indices)
+    rows = chunks.value_parent_indices().take(tokens.value_parent_indices()).to_numpy()
+    codes = tokens.flatten().to_numpy().astype(np.int64)
+    is_stop = pc.is_in(words.dictionary, pa.array(stop_words, pa.string())).to_numpy(zero_copy_only=False)
+    is_kept = (~is_stop & (pc.utf8_length(words.dictionary).to_numpy() >= 2))[codes]
+    return _Occurrences(words.dictionary, rows[is_kept], codes[is_kept])
+
+
+def _terms(texts: pa.Array, stop_words: list[str]) -> _Occurrences:
+    """The words, and each pair of neighbours among them joined by a space."""
+    words, rows, codes = _words(texts, stop_words)
+    in_one_text = rows[1:] == rows[:-1]
+    pairs = pa.array((codes[:-1] * len(words) + codes[1:])[in_one_text]).dictionary_encode()
+    first, second = np.divmod(pairs.dictionary.to_numpy(), len(words))
+    return _Occurrences(
+        pa.concat_arrays([words, pc.binary_join_element_wise(words.take(first), words.take(second), " ")]),
+        np.concatenate([rows, rows[1:][in_one_text]]),
+        np.concatenate([codes, len(words) + pairs.indices.to_numpy()]),
+    )
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch], stop_words: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms, rows, codes = _terms(batch["_text"], stop_words)
+        once_per_text = pc.unique(rows * len(terms) + codes).to_numpy() % len(terms)
+        counts = [np.bincount(found, minlength=len(terms)) for found in (codes, once_per_text)]
+        yield pa.record_batch([terms, *counts], names=["term", "term_count", "doc_count"])
 
 
-def _with_terms(homes: DataFrame, stop_words: WordList) -> DataFrame:
-    """Add `_terms`: the tokens that are not stop words, followed by each pair of neighbours among them."""
+def _unit_weights(texts: pa.Array, stop_words: list[str], idf: dict[str, float]) -> np.ndarray:
+    """A row per text and a column per vocabulary term: count times idf, scaled to unit length."""
+    terms, rows, codes = _terms(texts, stop_words)
+    places = pc.index_in(terms, pa.array(list(idf), pa.string())).fill_null(-1).to_numpy()[codes]
+    counts = np.bincount((rows * len(idf) + places)[places >= 0], minlength=len(texts) * len(idf))
+    weights = counts.reshape(len(texts), len(idf)) * np.array(list(idf.values()))
+    lengths = np.linalg.norm(weights, axis=1, keepdims=True)
+    return np.divide(weights, lengths, out=weights, where=lengths > 0)
+
+
+def _with_text(homes: DataFrame, stop_words: WordList) -> tuple[DataFrame, list[str]]:
+    """Add `_text`, and return the stop words still in it. A list too long to send to tasks is removed by a join."""
+    if stop_words.inlined is not None:
+        return homes.withColumn("_text", full_text()), list(stop_words.inlined)
     stop = stop_words.access(homes.withColumn("_tokens", word_tokens(full_text())), "_tokens")
-    kept = evaluate_once(stop.rows, _tokens=F.filter("_tokens", lambda token: ~stop.lists(token)))
-    return kept.withColumn("_terms", F.expr(f"concat(_tokens, {_WORD_PAIRS})")).drop("_tokens", "_entries")
+    remaining = F.array_join(F.filter("_tokens", lambda token: ~stop.lists(token)), " ")
+    return stop.rows.withColumn("_text", remaining).drop("_tokens", "_entries"), []
 
 
 def commonest_terms(documents: DataFrame, stop_words: WordList, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The `size` most frequent terms found in at least two documents, with counts and smoothed `idf`."""
-    # Listing a document's distinct terms ahead of all its terms gives both counts from one aggregation by term.
-    occurrences = (
-        _with_terms(documents, stop_words)
-        .selectExpr("_terms", "array_distinct(_terms) AS once")
-        .selectExpr("size(once) AS n_distinct", "concat(once, _terms) AS terms")
-        .selectExpr("n_distinct", "posexplode_outer(terms) AS (place, term)")
-    )
-    counts = occurrences.groupBy("term").agg(
-        F.expr("count_if(place >= n_distinct) AS term_count"), F.expr("count_if(place < n_distinct) AS doc_count")
+    texts, stops = _with_text(documents, stop_words)
+    per_batch = texts.select("_text").mapInArrow(
+        lambda batches: _count_terms(batches, stops), "term string, term_count bigint, doc_count bigint"
     )
+    counts = per_batch.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("term_count", "doc_count")])
     chosen = counts.where(F.col("doc_count") >= LEAST_DOCUMENTS).orderBy(F.desc("term_count"), "term").limit(size)
     return chosen.withColumn("idf", F.log((1 + documents.count()) / (1 + F.col("doc_count"))) + 1)
 
@@ -63,25 +116,17 @@ class Vocabulary:
     def fit(cls, documents: DataFrame, stop_words: WordList) -> Vocabulary:
         return cls(stop_words, {row.term: row.idf for row in commonest_terms(documents, stop_words).collect()})
 
-    def transform(self, homes: DataFrame) -> DataFrame:
-        """Add `term_weights`: count times idf for each term, scaled to unit length."""
-        if not self.idf:
-            return homes.withColumn("term_weights", constant([], "array<double>"))
-        stages = [
-            CountVectorizerModel.from_vocabulary(list(self.idf), inputCol="_terms", outputCol="_counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense(list(self.idf.values())), inputCol="_counts", outputCol="_raw"),
-            Normalizer(inputCol="_raw", outputCol="_unit"),
-        ]
-        weighted = PipelineModel(stages).transform(_with_terms(homes, self.stop_words))
-        return weighted.withColumn("term_weights", vector_to_array(F.col("_unit"))).drop(
-            "_terms", "_counts", "_raw", "_unit"
-        )
+    def weigher(self, homes: DataFrame) -> tuple[DataFrame, Callable[[pa.Array], np.ndarray]]:
+        """The homes with a column `_text`, and the function that turns a batch of it into term weights."""
+        texts, stops = _with_text(homes, self.stop_words)
+        return texts, partial(_unit_weights, stop_words=stops, idf=self.idf)
 
     def weights_by_term(self, homes: DataFrame, key: str) -> DataFrame:
         """One row per home and vocabulary term that occurs in its text."""
-        weights = self.transform(homes).select(key, F.posexplode_outer("term_weights").alias("place", "weight"))
+        texts, weigh = self.weigher(homes)
+        weights = F.posexplode_outer(vectorized(weigh, "array<double>", "_text")).alias("place", "weight")
         term = F.get(constant(list(self.idf), "array<string>"), "place")
-        return weights.where("weight > 0").select(key, term.alias("term"), "weight")
+        return texts.select(key, weights).where("weight > 0").select(key, term.alias("term"), "weight")
 
 
 @dataclass(frozen=True)
@@ -98,13 +143,13 @@ class TextDimensions:
         size = len(vocabulary.idf)
         axes = np.zeros((size, len(DIMENSIONS)))
         if size:
+            texts, weigh = vocabulary.weigher(documents)
 
             def gram(blocks):
-                products = (block["term_weights"].T @ block["term_weights"] for block in blocks)
-                return sum(products, np.zeros((size, size)))
+                weights = (weigh(block["_text"]) for block in blocks)
+                return sum((block.T @ block for block in weights), np.zeros((size, size)))
 
-            weights = vocabulary.transform(documents).select("term_weights")
-            strengths, vectors = np.linalg.eigh(sum_over_partitions(weights, gram).reshape(size, size))
+            strengths, vectors = np.linalg.eigh(sum_over_partitions(texts.select("_text"), gram).reshape(size, size))
             leading = vectors[:, strengths > _RANK_TOLERANCE * strengths.max()][:, ::-1][:, : len(DIMENSIONS)]
             largest = np.take_along_axis(leading, np.abs(leading).argmax(axis=0, keepdims=True), axis=0)
             axes[:, : leading.shape[1]] = leading * np.sign(largest)
@@ -112,9 +157,8 @@ class TextDimensions:
 
     def transform(self, homes: DataFrame) -> DataFrame:
         """Add `nlp_dim_1` and onward. Dimensions beyond the rank of the training text are 0."""
-        axes = self.axes
+        (texts, weigh), axes = self.vocabulary.weigher(homes.drop(*DIMENSIONS)), self.axes
         # Unlike a BLAS product, einsum treats a row the same wherever it lies in a batch: equal texts stay equal.
-        projected = vectorized(lambda weights: np.einsum("rt,td->rd", weights, axes), "array<double>", "term_weights")
+        projected = vectorized(lambda batch: np.einsum("rt,td->rd", weigh(batch), axes), "array<double>", "_text")
         dimensions = [f"_projected[{place}] AS {name}" for place, name in enumerate(DIMENSIONS)]
-        weighted = evaluate_once(self.vocabulary.transform(homes.drop(*DIMENSIONS)), _projected=projected)
-        return weighted.selectExpr("*", *dimensions).drop("term_weights", "_projected")
+        return evaluate_once(texts, _projected=projected).selectExpr("*", *dimensions).drop("_text", "_projected")

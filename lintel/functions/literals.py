@@ -5,6 +5,8 @@ Column API costs several per operator.
 """
 
 import json
+import math
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column
@@ -23,9 +25,16 @@ def double(value: float | None) -> Column:
 
 def sql_double(value: float | None) -> str:
     """SQL text for exactly this double."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def sql_name(name: str) -> str:
     """SQL text for a column name, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_doubles(names: Iterable[str]) -> str:
+    """SQL text for the named columns as one array of doubles."""
+    return "array({})".format(", ".join(f"double({sql_name(name)})" for name in names))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Unlike Java's \s and \w, these classes cover all of Unicode, the no-break space included.
 SPACE = r"\p{IsWhite_Space}"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
+WORD_SEPARATORS = r"[^\p{L}\p{N}_]+"
 
 
 def normalize_label(text: Column) -> Column:

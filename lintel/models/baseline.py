@@ -9,10 +9,10 @@ from lintel.features.assembly import MARKET_FEATURES, scaled_features, scaled_na
 from lintel.models.base import Trial
 from lintel.models.catalog import PRICE_MODELS
 from lintel.models.linear import LinearLearner, LinearModel
-from lintel.models.price_metrics import holdout_summary
+from lintel.models.price_metrics import holdout_summary, predictions_by_model
 from lintel.models.training_set import PRICE, training_set
 from lintel.models.tuning import TunedModel
-from lintel.support.frames import small_table, stack
+from lintel.support.frames import small_table
 
 BASELINE_PENALTY = 500.0
 
@@ -61,16 +61,12 @@ def penalty_search(table: DataFrame) -> DataFrame:
 def enrichment_lift(table: DataFrame) -> DataFrame:
     """The baseline's accuracy with and without the market statistics."""
     features = scaled_features(table)
-    omissions = {"with_market": [], "without_market": [features.index(scaled_name(name)) for name in MARKET_FEATURES]}
-    predictions = stack(
-        model.transform(table).select(
-            F.lit(name).alias("feature_set"),
-            F.lit(len(features) - len(omissions[name])).alias("n_features"),
-            "is_train",
-            "price_value",
-            "predicted_price",
-        )
-        for name, model in zip(omissions, _fit_ridges(table, list(omissions.values())))
+    omitted = [features.index(scaled_name(name)) for name in MARKET_FEATURES]
+    predictions = predictions_by_model(table, _fit_ridges(table, [[], omitted]))
+    feature_sets = small_table(
+        table.sparkSession,
+        [(0, "with_market", len(features)), (1, "without_market", len(features) - len(omitted))],
+        "number int, feature_set string, n_features int",
     )
-    summary = holdout_summary(predictions, len(features), ["feature_set", "n_features"])
+    summary = feature_sets.join(holdout_summary(predictions, len(features), ["number"]), "number", "left")
     return summary.select("feature_set", "n_features", "rmse", "mae", "r2", "train_r2", "overfit_gap_r2")

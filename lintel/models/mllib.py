@@ -156,7 +156,8 @@ class LogisticLearner(MLlibLearner):
             featuresCol="_vector",
             family="multinomial",
             regParam=shrink / (settings["C"] * size),
-            maxIter=settings["max_passes"],
+            maxIter=1000,
+            tol=settings["tolerance"],
         ).fit(rows)
         coefficients, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
         return LogisticModel(coefficients, intercepts, deviation.toArray() * math.sqrt(shrink))

@@ -7,7 +7,6 @@ import numpy as np
 
 from lintel.models.base import Trial
 from lintel.models.training_set import TrainingSet
-from lintel.support.arrays import sum_over_partitions
 
 # A variance below this share of the mean square is rounding noise around a constant.
 _CONSTANT_TOLERANCE = 1e-12
@@ -38,18 +37,7 @@ class Moments(NamedTuple):
 
 
 def trial_moments(data: TrainingSet, trials: Sequence[Trial], folds: int) -> list[Moments]:
-    """The moments of each trial's own training rows, from one scan."""
-    width = len(data.features) + 2
-
-    def products_per_fold(blocks):
-        totals = np.zeros((folds, width, width))
-        for block in blocks:
-            columns = np.column_stack([np.ones(len(block["label"])), block["features"], block["label"]])
-            for fold in range(folds):
-                members = columns[block["draw"] % folds == fold]
-                totals[fold] += members.T @ members
-        return totals
-
-    per_fold = sum_over_partitions(data.rows, products_per_fold, data.partitions).reshape(folds, width, width)
+    """The moments of each trial's own training rows."""
+    per_fold = data.fold_products(folds)
     totals = [per_fold[np.arange(folds) != trial.held_out].sum(axis=0) for trial in trials]
     return [Moments(total[0, 0], total[0, 1:] / max(total[0, 0], 1), total[1:, 1:]) for total in totals]

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lintel.functions.literals import constant
+from lintel.models.training_set import PRICE
 from lintel.models.tuning import TunedModel
 from lintel.operators.ranking import top
-from lintel.support.frames import stack
-from lintel.support.storage import checkpoint
+from lintel.support.frames import small_table
 
 PRICE_LEADERBOARD_SCHEMA = (
     "model string, position int, n_train bigint, n_test bigint, rmse double, mae double, r2 double, mape double, "
@@ -60,20 +61,22 @@ def holdout_summary(priced: DataFrame, n_features: int, keys: Sequence[str]) ->
     return summary.withColumn("overfit_gap_r2", F.col("train_r2") - F.col("r2"))
 
 
+def predictions_by_model(table: DataFrame, models: Sequence[TunedModel]) -> DataFrame:
+    """One row per listing and model, the latter given by its `number`, from one scan. Models share their features."""
+    rows = models[0].with_features(table).select("is_train", "price_value", "features")
+    names = [f"prediction_{number}" for number in range(len(models))]
+    for name, model in zip(names, models):
+        rows = model.model.predict(rows).withColumnRenamed("prediction", name)
+    stacked = rows.select("is_train", "price_value", F.posexplode(F.array(*names)).alias("number", "prediction"))
+    return stacked.withColumns(PRICE.results())
+
+
 def rank_price_models(table: DataFrame, models: Sequence[TunedModel]) -> tuple[DataFrame, TunedModel]:
     """The leaderboard by ascending test RMSE, and the model that leads it."""
-    predictions = stack(
-        model.transform(table).select(
-            F.lit(model.name).alias("model"),
-            F.lit(model.best_params).alias("best_params"),
-            "is_train",
-            "price_value",
-            "predicted_price",
-        )
-        for model in models
-    )
-    summary = holdout_summary(predictions, len(models[0].features), ["model", "best_params"])
-    ranked = top(summary, len(models), F.asc_nulls_last("rmse"), "model")
-    leaderboard = checkpoint(ranked.to(StructType.fromDDL(PRICE_LEADERBOARD_SCHEMA)))
-    winner = leaderboard.where("position = 1").first().model
-    return leaderboard, next(model for model in models if model.name == winner)
+    summary = holdout_summary(predictions_by_model(table, models), len(models[0].features), ["number"])
+    labels = F.get(constant([(model.name, model.best_params) for model in models], "array<array<string>>"), "number")
+    named = summary.withColumns({"model": labels[0], "best_params": labels[1]})
+    ranked = top(named, len(models), F.asc_nulls_last("rmse"), "model")
+    rows = ranked.to(StructType.fromDDL(PRICE_LEADERBOARD_SCHEMA)).orderBy("position").collect()
+    winner = next(model for model in models if model.name == rows[0].model)
+    return small_table(table.sparkSession, rows, PRICE_LEADERBOARD_SCHEMA), winner

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +17,10 @@ from lintel.errors import MissingColumnError, NoTrainingRowsError, require_colum
 from lintel.features.assembly import scaled_features
 from lintel.features.price_tiers import TIERS
 from lintel.functions.draws import random_order, split_number
-from lintel.functions.literals import sql_name
+from lintel.functions.literals import sql_double, sql_name
 from lintel.functions.prices import to_dollars
 from lintel.operators.lookup import Lookup
+from lintel.support.arrays import sum_over_partitions
 from lintel.support.parallel import cached_in_fixed_order
 
 _ROWS_PER_BLOCK = 100_000
@@ -59,7 +64,7 @@ TARGETS = {target.name: target for target in (PRICE, TIER)}
 
 def feature_array(features: Sequence[str]) -> Column:
     """The named columns as one array, in which null and non-finite values count as 0."""
-    values = (f"if(abs({name}) < double('inf'), double({name}), 0D)" for name in map(sql_name, features))
+    values = (f"if(abs({name}) <= {sql_double(sys.float_info.max)}, {name}, 0D)" for name in map(sql_name, features))
     return F.expr(f"array({', '.join(values)})")
 
 
@@ -72,6 +77,29 @@ class TrainingSet:
     partitions: int
     features: list[str]
     target: Target
+    _products: dict[int, np.ndarray] = field(default_factory=dict, repr=False)
+    _lock: Lock = field(default_factory=Lock, repr=False)
+
+    def fold_products(self, folds: int) -> np.ndarray:
+        """Per fold, the sums of products of the columns (1, features..., label).
+
+        They are kept for finer folds that nest in the usual ones, so that all learners share a single scan.
+        """
+        finer, width = math.lcm(folds, 2, 3, 5), len(self.features) + 2
+
+        def summarize(blocks):
+            totals = np.zeros((finer, width, width))
+            for block in blocks:
+                columns = np.column_stack([np.ones(len(block["label"])), block["features"], block["label"]])
+                for fold, total in enumerate(totals):
+                    members = columns[block["draw"] % finer == fold]
+                    total += members.T @ members
+            return totals
+
+        with self._lock:
+            if finer not in self._products:
+                self._products[finer] = sum_over_partitions(self.rows, summarize, self.partitions)
+        return self._products[finer].reshape(-1, folds, width, width).sum(axis=0)
 
 
 @contextmanager

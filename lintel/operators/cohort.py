@@ -51,7 +51,7 @@ class Cohort:
     def of(cls, listings: DataFrame) -> Cohort:
         bounds = component_bounds(listings)
         scores = listings.select(value_score(bounds).alias("score"))
-        cuts = column_quantiles(scores, ["score"], TIER_QUANTILES, position=lambda share, n: F.floor(share * n))
+        cuts = column_quantiles(scores, ["score"], TIER_QUANTILES, position="floor(probability * n_values)")
         return cls(listings.select(*COMPONENTS), bounds, listings.count(), cuts["score"])
 
     @property

@@ -17,7 +17,7 @@ from lintel.operators.quantiles import column_quantiles
 from lintel.operators.statistics import correlations, label_counts, profile
 from lintel.sources.tables import read_parquet, write_table
 from lintel.support.parallel import side_by_side
-from lintel.support.storage import checkpoint, read_document, write_document
+from lintel.support.storage import checkpoint, materialize, read_document, write_document
 
 JOIN_LEVELS = ("city", "state", "global_fallback")
 
@@ -39,7 +39,7 @@ class MarketLookups:
         rank_error: float = 0.0,
     ) -> MarketLookups:
         """Summarise the market. The fallback is learned from `listings`, and stays null without them."""
-        homes = checkpoint(clean_market(market, covered).drop("price"))
+        homes = materialize(clean_market(market, covered).drop("price"))
 
         def summarize(keys: Sequence[str]) -> Lookup:
             return Lookup.computed(market_statistics(homes, keys, rank_error), keys)
@@ -110,5 +110,5 @@ def price_correlations(enriched: DataFrame) -> DataFrame:
 def median_sqft_profile(enriched: DataFrame) -> DataFrame:
     """The distribution of the attached `median_sqft`, in whole square feet."""
     figures = ("mean", "std", "min", "q1", "q2", "q3", "max")
-    summary = profile(checkpoint(enriched.select("median_sqft")), "median_sqft")
+    summary = profile(materialize(enriched.select("median_sqft")), "median_sqft")
     return summary.select("n_values", *[F.rint(name).alias(f"{name}_sqft") for name in figures])

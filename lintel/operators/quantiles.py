@@ -6,12 +6,12 @@ brought together: each pass counts its values in equal-width cells, keeps the ce
 looks inside that cell next. Only cell counts are shuffled, and a trillion values need about four passes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lintel.functions.literals import sql_name
+from lintel.functions.literals import sql_double, sql_doubles, sql_name
 from lintel.functions.parsing import is_finite
 from lintel.operators.lookup import Lookup
 from lintel.support.storage import checkpoint
@@ -22,12 +22,8 @@ CELLS = 4096
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-Position = Callable[[Column, Column], Column]
-
-
-def linear_position(probability: Column, count: Column) -> Column:
-    """Where a quantile lies among `count` sorted values, from zero. Fractions interpolate between neighbours."""
-    return probability * (count - 1)
+# Where a quantile lies among the sorted values, counted from zero. A fraction interpolates between two neighbours.
+LINEAR_POSITION = "probability * (n_values - 1)"
 
 
 def quantiles_by(
@@ -38,7 +34,7 @@ def quantiles_by(
     *,
     rank_error: float = 0.0,
     weight: str | None = None,
-    position: Position = linear_position,
+    position: str = LINEAR_POSITION,
 ) -> DataFrame:
     """Quantiles of the finite values of each column within each group.
 
@@ -47,32 +43,40 @@ def quantiles_by(
     should be cheap to scan. With a `rank_error` above zero, a mergeable sketch estimates them in a single pass.
     """
     series = [*keys, "measure"]
-    stacked = ", ".join(f"double({sql_name(name)})" for name in columns)
     values = rows.selectExpr(
         *map(sql_name, keys),
-        f"posexplode(array({stacked})) AS (measure, value)",
+        f"posexplode({sql_doubles(columns)}) AS (measure, value)",
         f"bigint({sql_name(weight) if weight else 1}) AS weight",
     ).where(is_finite(F.col("value")))
-    wanted = F.lit([float(probability) for probability in probabilities])
+    wanted = f"array({', '.join(map(sql_double, probabilities))})"
     n_values = F.sum("weight").alias("n_values")
 
+    if weight and (rank_error or position != LINEAR_POSITION):
+        raise ValueError("weighted quantiles are always exact and linearly interpolated")
     if rank_error:
-        if weight:
-            raise ValueError("estimated quantiles take no weights")
         # Asking for twice the accuracy leaves room for the error that merging sketches adds.
-        sketch = F.percentile_approx("value", wanted, int(2 / rank_error))
+        sketch = F.percentile_approx("value", F.expr(wanted), int(2 / rank_error))
         return values.groupBy(series).agg(n_values, sketch.alias("quantiles"))
 
-    positions = F.transform(wanted, lambda probability: position(probability, F.col("n_values")).cast("double"))
+    positions = f"transform({wanted}, probability -> double({position}))"
+
+    def sort_whole(short: DataFrame) -> DataFrame:
+        """Quantiles of series that are known to hold no more rows than the sort limit."""
+        if weight:
+            return short.groupBy(series).agg(n_values, F.expr(f"percentile(value, {wanted}, weight) AS quantiles"))
+        ordered = short.groupBy(series).agg(n_values, F.expr("sort_array(collect_list(value)) AS ordered"))
+        quantile = _interpolate("at", "ordered[int(floor(at))]", "ordered[int(ceil(at))]")
+        return ordered.select(*series, "n_values", F.expr(f"transform({positions}, at -> {quantile}) AS quantiles"))
+
     limit = int(rows.sparkSession.conf.get(SORT_LIMIT_SETTING, str(DEFAULT_SORT_LIMIT)))
     if rows.count() <= limit:
-        return _sort_short_series(values, series, positions, weighted=bool(weight))
+        return sort_whole(values)
 
     extents = values.groupBy(series).agg(
         n_values, F.count("*").alias("n_rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     long_series = Lookup.computed(extents.where(F.col("n_rows") > limit).drop("n_rows"), series)
-    short = _sort_short_series(long_series.join(values, "anti"), series, positions, weighted=bool(weight))
+    short = sort_whole(long_series.join(values, "anti"))
     return short.unionByName(_narrow_long_series(values, long_series.table, series, positions))
 
 
@@ -87,36 +91,13 @@ def column_quantiles(
     return result
 
 
-def _interpolate(position: Column, below: Column, above: Column) -> Column:
-    return below + (above - below) * (position - F.floor(position))
-
-
-def _sort_short_series(values: DataFrame, series: list[str], positions: Column, weighted: bool) -> DataFrame:
-    """Quantiles of series that are known to hold no more rows than the sort limit."""
-    entry = F.struct("value", "weight") if weighted else F.col("value")
-    ordered = values.groupBy(series).agg(
-        F.sum("weight").alias("n_values"), F.sort_array(F.collect_list(entry)).alias("ordered")
-    )
-
-    def value_at(rank: Column) -> Column:
-        if not weighted:
-            return F.get("ordered", rank.cast("int"))
-        return F.aggregate(
-            "ordered",
-            F.struct(F.lit(0.0).alias("value"), rank.alias("ahead")),
-            lambda walk, step: F.when(walk.ahead < 0, walk).otherwise(
-                F.struct(step.value.alias("value"), (walk.ahead - step.weight).alias("ahead"))
-            ),
-            lambda walk: walk.value,
-        )
-
-    quantiles = F.transform(positions, lambda at: _interpolate(at, value_at(F.floor(at)), value_at(F.ceil(at))))
-    return ordered.select(*series, "n_values", quantiles.alias("quantiles"))
+def _interpolate(position: str, below: str, above: str) -> str:
+    return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
 
 
-def _narrow_long_series(values: DataFrame, extents: DataFrame, series: list[str], positions: Column) -> DataFrame:
+def _narrow_long_series(values: DataFrame, extents: DataFrame, series: list[str], positions: str) -> DataFrame:
     """Quantiles found by shrinking a range [low, high] around each wanted rank until it holds one value."""
-    targets = extents.select("*", F.posexplode(positions).alias("slot", "position")).withColumn(
+    targets = extents.selectExpr("*", f"posexplode({positions}) AS (slot, position)").withColumn(
         "rank", F.explode(F.array(F.floor("position"), F.ceil("position")))
     )
     is_open = F.col("low") < F.col("high")
@@ -125,7 +106,7 @@ def _narrow_long_series(values: DataFrame, extents: DataFrame, series: list[str]
         targets = checkpoint(targets.where(~is_open).unionByName(narrowed))
 
     found = targets.groupBy(*series, "n_values", "slot", "position").agg(
-        _interpolate(F.col("position"), F.min("low"), F.max("low")).alias("quantile")
+        F.expr(_interpolate("position", "min(low)", "max(low)")).alias("quantile")
     )
     in_order = F.sort_array(F.collect_list(F.struct("slot", "quantile")))
     return found.groupBy(*series, "n_values").agg(in_order["quantile"].alias("quantiles"))

@@ -6,7 +6,7 @@ from lintel.operators import enrichment, market
 from lintel.operators.market import CITY_KEYS, STATE_KEYS, STATISTICS
 from lintel.plans import preparation
 from lintel.queries.study import Study
-from lintel.support.storage import checkpoint
+from lintel.support.storage import materialize
 
 MARKET_RANK_ERROR = 0.01
 
@@ -32,12 +32,12 @@ def unmapped_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's exact quartiles of living area and median price per square foot."""
-    return market.market_statistics(checkpoint(clean_market(spark, folder).drop("price")), CITY_KEYS)
+    return market.market_statistics(materialize(clean_market(spark, folder).drop("price")), CITY_KEYS)
 
 
 def state_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The same per state, the fallback for cities that the market lacks."""
-    return market.market_statistics(checkpoint(clean_market(spark, folder).drop("price", "city_norm")), STATE_KEYS)
+    return market.market_statistics(materialize(clean_market(spark, folder).drop("price", "city_norm")), STATE_KEYS)
 
 
 def market_stats_approx(spark: SparkSession, folder: str) -> DataFrame:

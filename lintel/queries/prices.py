@@ -8,7 +8,7 @@ from lintel.models.training_set import PRICE
 from lintel.operators.opportunities import top_undervalued, with_opportunities
 from lintel.plans import pricing
 from lintel.queries.study import EFFORT, Study
-from lintel.support.storage import checkpoint
+from lintel.support.storage import materialize
 
 _PRICE_COLUMNS = ("listing_id", "is_train", "price_value", "predicted_price")
 
@@ -96,5 +96,5 @@ def enrichment_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_undervalued(spark: SparkSession, folder: str) -> DataFrame:
     """The ten listings priced furthest below the baseline's value."""
-    opportunities = with_opportunities(checkpoint(baseline_prices(spark, folder)))
+    opportunities = with_opportunities(materialize(baseline_prices(spark, folder)))
     return top_undervalued(opportunities, columns=(*_PRICE_COLUMNS, "pricing_gap_pct", "investment_opportunity_score"))

@@ -112,7 +112,8 @@ class Study:
 
     @cached_property
     def winner(self) -> TunedModel:
-        return rank_price_models(self.table, tune_models(self.table, PRICE, CONTENDERS, EFFORT))[1]
+        contenders = tune_models(self.table, PRICE, CONTENDERS, EFFORT)
+        return rank_price_models(self.table.where("NOT is_train"), contenders)[1]
 
     @cached_property
     def priced(self) -> DataFrame:

@@ -118,4 +118,4 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
         for name, actual in rows.dtypes
         if layout.types.get(name, actual) != actual
     }
-    return evaluate_once(rows, **converted).select(*map(sql_name, headers)) if converted else rows
+    return evaluate_once(rows, **converted).selectExpr(*map(sql_name, headers)) if converted else rows

@@ -8,15 +8,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Block = dict[str, np.ndarray]
+Block = dict[str, np.ndarray | pa.Array]
 
 # The most partial sums that are ever added up in one place.
 FAN_IN = 32
 _PARTIAL_SCHEMA = "slot long, total binary"
 
 
-def to_numpy(column: pa.Array) -> np.ndarray:
-    """A numeric column as a vector, or a column of equally long arrays as a matrix."""
+def _from_arrow(column: pa.Array) -> np.ndarray | pa.Array:
+    """A numeric column as a vector, a column of equally long arrays as a matrix, and text as it is."""
+    if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+        return column
     if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
         return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
     return column.to_numpy(zero_copy_only=False)
@@ -33,7 +35,7 @@ def vectorized(function: Callable[..., np.ndarray], returns: str, *columns: str
     """Apply a numpy function to Arrow batches of `columns`. It `returns` "double" or "array<double>"."""
 
     def apply(*batch: pa.Array) -> pa.Array:
-        return _to_arrow(function(*map(to_numpy, batch)))
+        return _to_arrow(function(*map(_from_arrow, batch)))
 
     return F.arrow_udf(apply, returns)(*columns)
 
@@ -60,7 +62,7 @@ def sum_over_partitions(
     """
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (dict(zip(batch.schema.names, map(to_numpy, batch.columns))) for batch in batches if len(batch))
+        blocks = (dict(zip(batch.schema.names, map(_from_arrow, batch.columns))) for batch in batches if len(batch))
         total = summarize(blocks).astype(np.float64)
         yield pa.record_batch({"slot": [TaskContext.get().partitionId()], "total": [total.tobytes()]})
 

@@ -29,6 +29,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     The optimiser may copy a projected expression into each filter or lambda that reads it, but never a generator.
     """
-    kept = [sql_name(name) for name in rows.columns if name not in columns]
     computed = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select(*kept, F.inline(F.array(computed)))
+    replaced = [rows[sql_name(name)] for name in columns if name in rows.columns]
+    extended = rows.select("*", F.inline(F.array(computed)))
+    return extended.drop(*replaced) if replaced else extended

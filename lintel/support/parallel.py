@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.support.storage import checkpoint
+
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
@@ -42,14 +44,15 @@ def cached_in_fixed_order(rows: DataFrame, unique_keys: Sequence[str], size: int
     """Cache rows for an iterative fit, in a shuffled order that depends only on their keys.
 
     Seeded algorithms draw their random numbers row by row within a partition. With a fixed order they repeat their
-    results on a rerun, and a partition that is lost with its executor is rebuilt exactly as it was.
+    results on a rerun. The checkpoint restores a partition that is lost with its executor, and keeps the plan that
+    produced the rows out of each of the fit's many tasks.
     """
     size = rows.count() if size is None else size
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(2, min(cores, math.ceil(size / FEWEST_ROWS)), math.ceil(size / MOST_ROWS))
-    cached = rows.repartition(partitions, *unique_keys).sortWithinPartitions(F.xxhash64(*unique_keys), *unique_keys)
+    ordered = rows.repartition(partitions, *unique_keys).sortWithinPartitions(F.xxhash64(*unique_keys), *unique_keys)
+    cached = checkpoint(ordered).persist()
     try:
-        cached.persist().count()
         yield CachedRows(cached, size, partitions)
     finally:
         cached.unpersist()

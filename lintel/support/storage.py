@@ -76,13 +76,13 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a reliable checkpoint. Suits narrow tables that are read back whole."""
+    """Compute `rows` once into a reliable checkpoint. Quick to start, so it suits aggregates and lookups."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch Parquet table. Suits wide tables whose readers prune columns."""
+    """Compute `rows` once into a scratch Parquet table. Quick to scan, so it suits tables with a row per home."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/table"
     rows.write.parquet(path)
