@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lintel.errors import NoTrainingRowsError
 from lintel.functions.draws import SEED
 from lintel.functions.literals import constant, sql_double
+from lintel.support.frames import evaluate_once
 from lintel.support.parallel import cached_in_fixed_order
 
 AREAS = 20
-TOLERANCE_DEGREES = 0.01
-# Seeding steps of successive attempts. Another attempt is made only if one leaves an area without listings.
-_SEEDING_STEPS = (3, 6, 12)
+MOST_PASSES = 300
+# K-means stops once centres move less than the first, and a centre must end within the second of its area's mean.
+TOLERANCE_DEGREES, ACCEPTED_DRIFT_DEGREES = 0.01, 0.05
 
 
 @dataclass(frozen=True)
@@ -30,20 +32,20 @@ class Areas:
     @classmethod
     def fit(cls, listings: DataFrame, areas: int = AREAS) -> Areas:
         """Place the centres by the rows with `is_train`, then count all rows, since no price is involved."""
-        points = listings.where("is_train").groupBy("latitude", "longitude").count()
-        with cached_in_fixed_order(points, ["latitude", "longitude"]) as (points, n_points, _):
-            if n_points == 0:
-                raise NoTrainingRowsError("there are no training listings to group into areas")
-            for steps in _SEEDING_STEPS:
-                if n_points <= areas:
-                    centres = sorted([row.latitude, row.longitude] for row in points.collect())
-                else:
-                    centres = _k_means(points, areas, steps)
-                members = listings.groupBy(_nearest(centres)).agg(F.count("*"), F.bool_or("is_train")).collect()
-                if sum(is_trained for _, _, is_trained in members) == len(centres):
-                    break
-        sizes = {area: size for area, size, _ in members}
-        return cls(centres, [sizes.get(area, 1) for area in range(len(centres))])
+        centres = _k_means(listings.where("is_train"), areas)
+        # The count doubles as a check. Where MLlib has left an area empty or found too few, as it may among nearly
+        # equal points, the most remote listings found new areas and the centres settle again.
+        for _ in range(MOST_PASSES):
+            members = _members(listings, centres)
+            occupied = {area: row for area, row in members.items() if row.remotest}
+            outliers = sorted((row.remotest for row in occupied.values() if row.is_divisible), reverse=True)
+            founders = [list(outlier.point) for outlier in outliers[: areas - len(occupied)]]
+            drift = max(math.dist(row.mean, centres[area]) for area, row in occupied.items())
+            fitted = cls(centres, [members[area].size if area in members else 1 for area in range(len(centres))])
+            if len(occupied) == len(centres) and not founders and drift < ACCEPTED_DRIFT_DEGREES:
+                break
+            centres = sorted([row.mean for row in occupied.values()] + founders)
+        return fitted
 
     def transform(self, homes: DataFrame) -> DataFrame:
         """Add the nearest centre's number as `geo_cluster` and its stored size as `geo_desirability`."""
@@ -56,10 +58,32 @@ class Areas:
         return rows.withColumns({"centre_latitude": centre[0], "centre_longitude": centre[1]})
 
 
-def _k_means(points: DataFrame, areas: int, seeding_steps: int) -> list[list[float]]:
-    vectors = points.select(array_to_vector(F.array("latitude", "longitude")).alias("features"), "count")
-    k_means = KMeans(k=areas, seed=SEED, initSteps=seeding_steps, maxIter=300, tol=TOLERANCE_DEGREES, weightCol="count")
-    return sorted(centre.tolist() for centre in k_means.fit(vectors).clusterCenters())
+def _k_means(training: DataFrame, areas: int) -> list[list[float]]:
+    """MLlib's k-means on the distinct points, weighted by their listings, so that a crowded address is one row."""
+    points = training.groupBy("latitude", "longitude").count()
+    with cached_in_fixed_order(points, ["latitude", "longitude"], training.count()) as cached:
+        if cached.size == 0:
+            raise NoTrainingRowsError("there are no training listings to group into areas")
+        if len(first := cached.rows.take(areas + 1)) <= areas:
+            return sorted([point.latitude, point.longitude] for point in first)
+        vectors = cached.rows.select(array_to_vector(F.array("latitude", "longitude")).alias("features"), "count")
+        k_means = KMeans(k=areas, seed=SEED, initSteps=3, maxIter=MOST_PASSES, tol=TOLERANCE_DEGREES, weightCol="count")
+        return sorted(centre.tolist() for centre in k_means.fit(vectors).clusterCenters())
+
+
+def _members(listings: DataFrame, centres: list[list[float]]) -> dict[int, Row]:
+    """Per area: its size, and its training rows' mean, remotest point and whether they lie at several points."""
+    located = evaluate_once(listings.select("is_train", "latitude", "longitude"), area=_nearest(centres))
+    offsets = located.withColumn("centre", F.get(constant(centres, "array<array<double>>"), "area"))
+    trained = "FILTER (WHERE is_train)"
+    figures = (
+        "count(*) AS size",
+        f"array(avg(latitude) {trained}, avg(longitude) {trained}) AS mean",
+        f"max(struct(hypot(latitude - centre[0], longitude - centre[1]), (latitude, longitude) AS point)) {trained}"
+        " AS remotest",
+        f"var_pop(latitude) {trained} + var_pop(longitude) {trained} > 0 AS is_divisible",
+    )
+    return {row.area: row for row in offsets.groupBy("area").agg(*map(F.expr, figures)).collect()}
 
 
 def _nearest(centres: list[list[float]]) -> Column:

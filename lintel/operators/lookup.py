@@ -49,8 +49,10 @@ class Lookup:
         commonest = rows.groupBy(self.keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
         hot = F.broadcast(checkpoint(commonest.select(*self.keys, F.lit(partitions).alias("_salts"))))
         salts = F.coalesce("_salts", F.lit(1))
+        # Rows with a null key match nothing, not even the list of hot keys, but they can be just as many.
+        has_null = F.array_contains(F.array(*map(F.isnull, self.keys)), True)
         dealt = rows.withColumn("_salt", F.spark_partition_id()).join(hot, self.keys, "left")
-        dealt = dealt.withColumn("_salt", F.col("_salt") % salts).drop("_salts")
+        dealt = dealt.withColumn("_salt", F.col("_salt") % F.when(has_null, partitions).otherwise(salts)).drop("_salts")
         copied = self.table.join(hot, self.keys, "left")
         copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
         return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")

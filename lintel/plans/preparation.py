@@ -1,9 +1,8 @@
 """From raw listings and market rows to the processed table."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lintel.features.assembly import fit_features
 from lintel.features.default_words import default_lexicon, default_stop_words
@@ -13,24 +12,31 @@ from lintel.operators.enrichment import MarketLookups
 from lintel.operators.imputation import GapFiller
 from lintel.plans.workspace import Workspace
 from lintel.sources.deliveries import LISTING_SOURCES
-from lintel.sources.schemas import LEXICON, LISTING_COLUMNS, LISTINGS, MARKET, STOP_WORDS
+from lintel.sources.schemas import LEXICON, LISTING_COLUMNS, LISTING_EXPORTS, LISTINGS, MARKET, STOP_WORDS
 from lintel.sources.tables import read_first_input, read_input
 from lintel.support.parallel import side_by_side
+from lintel.support.storage import materialize
 
 ENRICHED_TABLE = "enriched_listings"
 MARKET_STATE = "market"
 FEATURE_STATE = "features"
 
 
-def listing_sources(path: str) -> Sequence[str]:
-    """Where to look for listings: under the usual names inside a delivery folder, or else at the path itself."""
-    return [*(f"{path}/{name}" for name in LISTING_SOURCES), path]
+def read_listings(spark: SparkSession, path: str) -> DataFrame:
+    """The listings at `path`, or in the preferred source of the delivery folder at `path`.
+
+    Rows without ids are numbered, and stored so that they keep their numbers when a task is retried.
+    """
+    listings = read_first_input(spark, [*(f"{path}/{name}" for name in LISTING_SOURCES), path], LISTING_EXPORTS)
+    if "listing_id" in listings.columns:
+        return listings
+    return materialize(listings.selectExpr("monotonically_increasing_id() AS listing_id", "*"))
 
 
 def enrich_listings(workspace: Workspace, listings_path: str, market_path: str, rank_error: float = 0.0) -> DataFrame:
     """Store the city and state statistics, and every listing with its statistics and all its own columns."""
     spark = workspace.spark
-    listings = read_first_input(spark, listing_sources(listings_path), LISTINGS)
+    listings = read_listings(spark, listings_path)
     feed = read_input(spark, market_path, MARKET)
 
     def enrich() -> DataFrame:
@@ -69,7 +75,6 @@ def build_features(
     lexicon_path: str | None = None,
     stop_words_path: str | None = None,
     rank_error: float = 0.0,
-    prefer_enriched: bool = True,
 ) -> DataFrame:
     """Store the processed table with raw, derived and scaled columns, and everything fitted on the way.
 
@@ -77,11 +82,11 @@ def build_features(
     market statistics give five features fewer. Word lists that are not named take their defaults.
     """
     spark, enriched = workspace.spark, workspace.table_path(ENRICHED_TABLE)
-    if listings_path is None or prefer_enriched and workspace.is_complete(enriched):
+    if listings_path is None or workspace.is_complete(enriched):
         listings = read_input(spark, enriched, LISTINGS)
         lookups = partial(MarketLookups.load, spark, workspace.model_path(MARKET_STATE))
     else:
-        listings, lookups = read_first_input(spark, listing_sources(listings_path), LISTINGS), None
+        listings, lookups = read_listings(spark, listings_path), None
     lexicon = read_input(spark, lexicon_path, LEXICON) if lexicon_path else default_lexicon(spark)
     stop_words = read_input(spark, stop_words_path, STOP_WORDS) if stop_words_path else default_stop_words(spark)
 

@@ -1,7 +1,7 @@
 """The declared shape of each input, and how a loosely typed table is brought into it."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,14 @@ from lintel.support.frames import evaluate_once
 class Layout:
     """Column names and types of one kind of input.
 
-    With `aliases`, headers are matched loosely: trimmed, lower-cased, spaces as underscores, then renamed.
+    With `loose_headers`, a header is trimmed and lower-cased, with spaces as underscores, before `aliases` apply.
     """
 
     name: str
     types: Mapping[str, str]
     optional: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
+    loose_headers: bool = False
 
     @property
     def required(self) -> list[str]:
@@ -30,9 +31,7 @@ class Layout:
 
     def column_for(self, header: str) -> str:
         """The column that a header stands for."""
-        if not self.aliases:
-            return header
-        name = header.strip().lower().replace(" ", "_")
+        name = header.strip().lower().replace(" ", "_") if self.loose_headers else header
         return self.aliases.get(name, name)
 
 
@@ -61,6 +60,20 @@ LISTINGS = Layout(
     optional=(*_OPTIONAL_HOME_COLUMNS, *EXTRA_LISTING_TYPES),
 )
 
+# A table exported from a listing portal may have no ids yet, and may use the portal's own column names.
+LISTING_EXPORTS = replace(
+    LISTINGS,
+    optional=("listing_id", *LISTINGS.optional),
+    aliases={
+        "fullBaths": "full_baths",
+        "lotSize_value": "lot_size_value",
+        "listingRemarks": "listing_remarks",
+        "keyFacts_combined": "key_facts_combined",
+        "isNewConstruction": "is_new_construction",
+        "isHot": "is_hot",
+    },
+)
+
 REQUESTS = Layout(
     "valuation requests",
     {"request_id": "bigint", "submitted_at": "timestamp", **_HOME_TYPES, "list_price": "double"},
@@ -84,6 +97,7 @@ MARKET = Layout(
         "zip_code": "zip",
         "prev_sold_date": "sold_date",
     },
+    loose_headers=True,
 )
 
 LEXICON = Layout("the sentiment lexicon", {"word": "string", "kind": "string", "weight": "double"})

@@ -14,8 +14,14 @@ from lintel.sources import deliveries
 from lintel.sources.schemas import Layout, conform
 from lintel.support.storage import exists, materialize, require_path
 
-# RFC 4180 quoting, with white space and backslashes taken literally.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 quoting, in which no character but the quote is special and white space is kept.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:

@@ -3,6 +3,8 @@ from contextlib import contextmanager
 
 import pytest
 
+from lintel.models.training_set import PRICE, TIER
+from lintel.models.tuning import TunedModel, tune_models
 from lintel.queries.study import Study
 from lintel.session import build_session
 
@@ -51,3 +53,13 @@ def setting(spark):
             spark.conf.unset(name)
 
     return changed
+
+
+@pytest.fixture(scope="session")
+def price_models(study) -> dict[str, TunedModel]:
+    return {model.name: model for model in tune_models(study.table, PRICE, effort="quick")}
+
+
+@pytest.fixture(scope="session")
+def tier_models(study) -> dict[str, TunedModel]:
+    return {model.name: model for model in tune_models(study.table, TIER, effort="quick")}

@@ -1,6 +1,7 @@
 """Builders of small inputs, and comparisons of results. All homes here are made up for the tests."""
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,8 @@ def column(rows: DataFrame, name: str, key: str | None = None) -> list:
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in LAYOUTS:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+            # Parquet's column statistics leave NaN out, so DuckDB must be told not to decide comparisons by them.
+            database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{folder}/{table}.parquet', can_have_nan = true)")
         return database.sql(statement).to_arrow_table()
 
 
@@ -66,3 +68,14 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def plain_scores(homes: pd.DataFrame) -> pd.DataFrame:
+    """Scores and value tiers computed the obvious way, on one machine."""
+    parts = homes[["predicted_price", "luxury_score", "geo_desirability", "amenities_score", "lot_size_value"]].to_numpy()
+    shares = (parts - parts.min(axis=0)) / np.where(np.ptp(parts, axis=0), np.ptp(parts, axis=0), 1)
+    score = sum(shares.T * [[0.4], [0.2], [0.15], [0.1], [0.1]]) + 0.05 * homes.is_new_construction.to_numpy()
+    # A cut between two neighbouring doubles needs more than double precision.
+    cuts = np.quantile(score.astype(np.longdouble), [0.333, 0.667])
+    tier = np.array(["Budget", "Mid-Range", "Premium"])[np.searchsorted(cuts, score)]
+    return pd.DataFrame({"value_score": score, "house_score": (score * 100).round(2), "value_tier": tier})
