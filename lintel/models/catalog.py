@@ -111,7 +111,7 @@ TIER_MODELS = {
     "logistic": Candidate(
         LogisticLearner(),
         Search({"C": (0.01, 0.1, 0.5, 1.0, 5.0, 10.0), "tolerance": (1e-6,)}, folds=3),
-        Search({"C": (0.01, 0.1), "tolerance": (1e-3,)}, folds=2),
+        Search({"C": (0.01, 0.1), "tolerance": (1e-4,)}, folds=2),
     ),
     "tree": Candidate(ForestLearner(), Search(_TREE, folds=3, tries=8), _QUICK_TREE),
     "forest": Candidate(

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never optimises a method longer than this, and projections over all features generate longer ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The request stream remembers every id it has seen, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
