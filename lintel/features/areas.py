@@ -10,7 +10,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lintel.errors import NoTrainingRowsError
 from lintel.functions.draws import SEED
 from lintel.functions.literals import constant, sql_double
 from lintel.support.frames import evaluate_once
@@ -33,6 +32,8 @@ class Areas:
     def fit(cls, listings: DataFrame, areas: int = AREAS) -> Areas:
         """Place the centres by the rows with `is_train`, then count all rows, since no price is involved."""
         centres = _k_means(listings.where("is_train"), areas)
+        if not centres:
+            return cls([], [])
         # The count doubles as a check. Where MLlib has left an area empty or found too few, as it may among nearly
         # equal points, the most remote listings found new areas and the centres settle again.
         for _ in range(MOST_PASSES):
@@ -62,8 +63,6 @@ def _k_means(training: DataFrame, areas: int) -> list[list[float]]:
     """MLlib's k-means on the distinct points, weighted by their listings, so that a crowded address is one row."""
     points = training.groupBy("latitude", "longitude").count()
     with cached_in_fixed_order(points, ["latitude", "longitude"], training.count()) as cached:
-        if cached.size == 0:
-            raise NoTrainingRowsError("there are no training listings to group into areas")
         if len(first := cached.rows.take(areas + 1)) <= areas:
             return sorted([point.latitude, point.longitude] for point in first)
         vectors = cached.rows.select(array_to_vector(F.array("latitude", "longitude")).alias("features"), "count")
@@ -87,7 +86,9 @@ def _members(listings: DataFrame, centres: list[list[float]]) -> dict[int, Row]:
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    """The number of the nearest centre in the plane, the lowest on a tie."""
+    """The number of the nearest centre in the plane, the lowest on a tie. Null if there are no centres."""
+    if not centres:
+        return F.lit(None).cast("int")
     squares = (f"pow(latitude - {sql_double(y)}, 2D) + pow(longitude - {sql_double(x)}, 2D)" for y, x in centres)
     distances = F.expr(f"array({', '.join(squares)})")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -10,6 +10,7 @@ from lintel.functions.text import normalize_label
 from lintel.operators.quantiles import QUARTILES, quantiles_by
 from lintel.operators.ranking import top
 from lintel.operators.rules import Rules, funnel, passes_all
+from lintel.support.storage import checkpoint
 
 # Plausible living areas in square feet, prices in dollars, and dollars per square foot.
 SIZE_RANGE = (100.0, 30_000.0)
@@ -65,7 +66,7 @@ def market_funnel(market: DataFrame, covered: Sequence[str] = COVERED_STATES) ->
 def unmapped_states(market: DataFrame, covered: Sequence[str] = COVERED_STATES, count: int = 5) -> DataFrame:
     """The commonest state spellings that are not recognised, with the total of such rows, null states included."""
     unmapped = market.where(~is_recognized_state(F.col("state"), covered))
-    counts = unmapped.groupBy("state").agg(F.count("*").alias("n_rows"))
+    counts = checkpoint(unmapped.groupBy("state").agg(F.count("*").alias("n_rows")))
     commonest = top(counts.where(F.isnotnull("state")), count, F.desc("n_rows"), "state")
     return commonest.withColumn("total_unmapped", counts.agg(F.sum("n_rows")).scalar())
 

@@ -20,7 +20,7 @@ SCALER_RANK_ERROR = 0.001
 
 def keyword_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Luxury and amenity scores, and renovation, view and condition flags, from each listing's text."""
-    listings = Study(spark, folder).listings
+    listings = spread(Study(spark, folder).listings, "listing_id")
     return rows.with_keyword_signals(listings).select("listing_id", *SCORE_KEYWORDS, *FLAG_KEYWORDS)
 
 

@@ -65,7 +65,7 @@ def listing_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Listings per equal-width bin of price, log price, luxury score and association fee."""
-    return charts.listing_histograms(with_association_fee(with_keyword_signals(Study(spark, folder).clean, flags={})))
+    return charts.listing_histograms(with_association_fee(with_keyword_signals(Study(spark, folder).texts, flags={})))
 
 
 def price_density(spark: SparkSession, folder: str) -> DataFrame:

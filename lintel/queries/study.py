@@ -5,8 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lintel.features.assembly import FeatureModel, fit_features, scaled_features
-from lintel.features.terms import DIMENSIONS
+from lintel.features.assembly import FeatureModel, fit_features
+from lintel.models.baseline import fit_baseline
 from lintel.models.price_metrics import rank_price_models
 from lintel.models.training_set import PRICE, Target
 from lintel.models.tuning import TunedModel, tune_models
@@ -25,6 +25,12 @@ EFFORT = "quick"
 # The price models that compete where a query only needs good predictions. They tune in the fewest scans.
 CONTENDERS = ("linear", "ridge")
 
+REPORTED_COLUMNS = (
+    "listing_id", "is_train", "price_value", "predicted_price", "beds", "baths", "lot_size_value", "lot_size_sqft",
+    "latitude", "longitude", "is_new_construction", "luxury_score", "amenities_score", "hoa_value", "sentiment_score",
+    "geo_cluster", "geo_desirability",
+)
+
 LAYOUTS = {
     "listings": schemas.LISTINGS,
     "market_listings": schemas.MARKET,
@@ -112,13 +118,19 @@ class Study:
 
     @cached_property
     def winner(self) -> TunedModel:
-        contenders = tune_models(self.table, PRICE, CONTENDERS, EFFORT)
+        try:
+            contenders = tune_models(self.table, PRICE, CONTENDERS, EFFORT)
+        except NoTrainingRowsError:
+            if not self.table.isEmpty():
+                raise
+            # With nothing to price, reports come out empty instead of failing.
+            return fit_baseline(self.table)
         return rank_price_models(self.table.where("NOT is_train"), contenders)[1]
 
     @cached_property
     def priced(self) -> DataFrame:
-        """The listings with the winner's predictions, without the columns that only models read."""
-        return self.winner.transform(self.table).drop(*scaled_features(self.table), *DIMENSIONS)
+        """The listings with the winner's predictions, in the columns that scores and reports read."""
+        return self.winner.transform(self.table).select(*REPORTED_COLUMNS)
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Spark's CSV reader applies one header to all files and cannot say which file was unusable. Here files are rows of a
 table (`file_id`, `file_name`, `file_bytes`) that Spark spreads over the cluster. Tasks only split each file into text
-fields; typing and everything after it are Spark expressions.
+fields; typing and everything after it are Spark expressions. A very large CSV file is first cut into pieces at record
+boundaries, so that it does not hold up a single task.
 """
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Callable, Collection, Iterator
 from itertools import islice
@@ -27,7 +29,16 @@ Splitter = Callable[[bytes], Iterator[Fields]]
 # The names under which a delivery may hold its listings, most preferred first.
 LISTING_SOURCES = ("listings_enriched.xlsx", "listings.csv", "listings.xlsx")
 
+LARGE_FILE_BYTES = 4 * 1024 * 1024
 RECORDS_PER_BATCH = 4096
+
+# One CSV record with the empty lines before it. Matching finds its end without building its fields.
+_FIELD = r'(?:"(?:[^"]++|"")*+"?)?[^,\r\n]*+'
+_RECORD = rf"[\r\n]*+(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+
+_PIECE_SCHEMA = pa.schema(
+    {"file_id": pa.int64(), "file_name": pa.string(), "file_bytes": pa.binary(), "records_before": pa.int64()}
+)
 _RECORD_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
@@ -87,6 +98,32 @@ def _file_records(content: bytes, split: Splitter, layout: Layout) -> Iterator[t
             yield number, None, [fields[place] or None if place < len(fields) else None for place in places], absent
 
 
+def csv_pieces(content: bytes, records: int = RECORDS_PER_BATCH) -> Iterator[tuple[bytes, int]]:
+    """A CSV file as smaller ones that each repeat its header, with the number of records before each."""
+    try:
+        text = content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        text = ""
+    header = re.match(_RECORD, text)
+    run = re.compile(f"(?:{_RECORD}){{1,{records}}}+")
+    if header is None or not run.match(text, header.end()):
+        yield content, 0
+        return
+    for number, piece in enumerate(run.finditer(text, header.end())):
+        yield (header[0] + piece[0]).encode("utf-8-sig"), number * records
+
+
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        yield from ([value.as_py() for value in row] for row in zip(*batch.columns))
+
+
+def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file_id, name, content in _rows_of(batches):
+        for piece, before in csv_pieces(content):
+            yield pa.record_batch([[file_id], [name], [piece], [before]], schema=_PIECE_SCHEMA)
+
+
 def split_files(files: DataFrame, layout: Layout, workbooks: bool = True) -> DataFrame:
     """One row per file (`record_no` 0) and one per record, each with a `reason` if it is unusable.
 
@@ -95,19 +132,23 @@ def split_files(files: DataFrame, layout: Layout, workbooks: bool = True) -> Dat
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for file in zip(*batch.columns):
-                file_id, name, content = (value.as_py() for value in file)
-                split = _sheet_rows if workbooks and name.endswith(".xlsx") else _csv_rows
-                yield from ((file_id, name, *record) for record in _file_records(content, split, layout))
+        for file_id, name, content, before in _rows_of(batches):
+            split = _sheet_rows if workbooks and name.endswith(".xlsx") else _csv_rows
+            for number, *record in _file_records(content, split, layout):
+                if number or not before:
+                    yield file_id, name, before + number, *record
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = records(batches)
         while chunk := list(islice(pending, RECORDS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=_RECORD_SCHEMA)
 
-    contents = spread(files.select("file_id", "file_name", "file_bytes"), "file_id")
-    return contents.mapInArrow(in_batches, from_arrow_schema(_RECORD_SCHEMA))
+    files = files.select("file_id", "file_name", "file_bytes")
+    is_large = (F.length("file_bytes") > LARGE_FILE_BYTES) & ~(F.col("file_name").endswith(".xlsx") & F.lit(workbooks))
+    pieces = files.where(is_large).mapInArrow(_cut_files, from_arrow_schema(_PIECE_SCHEMA))
+    whole = spread(files.where(~is_large), "file_id").withColumn("records_before", F.lit(0))
+    work = whole.unionByName(pieces.repartition("file_id", "records_before"))
+    return work.mapInArrow(in_batches, from_arrow_schema(_RECORD_SCHEMA))
 
 
 def typed_records(records: DataFrame, layout: Layout) -> DataFrame:

@@ -8,6 +8,7 @@ from lintel.operators.cleaning import clean_listings, listing_funnel
 from lintel.operators.enrichment import MarketLookups
 from lintel.sources.schemas import LISTINGS
 from lintel.streaming.arrivals import Arrivals, append_batch
+from lintel.support.parallel import spread
 
 LISTING_FILE_SCHEMA = (
     "listing_id bigint, price_value double, beds double, baths double, full_baths double, lot_size_value double, "
@@ -23,7 +24,8 @@ def prepare_listings(spark: SparkSession, arrivals: Arrivals, market: MarketLook
     """
 
     def prepare(batch: DataFrame, batch_id: int) -> None:
-        append_batch(market.transform(with_row_features(clean_listings(batch))), f"{output}/listings", batch_id)
+        valid = spread(clean_listings(batch), "listing_id")
+        append_batch(market.transform(with_row_features(valid)), f"{output}/listings", batch_id)
         append_batch(listing_funnel(batch), f"{output}/funnel", batch_id)
 
     return arrivals.start(arrivals.read(spark, LISTING_FILE_SCHEMA, LISTINGS), output, prepare)

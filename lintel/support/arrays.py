@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 Block = dict[str, np.ndarray | pa.Array]
 
-# The most partial sums that are ever added up in one place.
-FAN_IN = 32
+# The most partial sums, and the most bytes of them, that are ever added up in one place.
+FAN_IN, FAN_IN_BYTES = 32, 256 * 1024 * 1024
 _PARTIAL_SCHEMA = "slot long, total binary"
 
 
@@ -66,11 +66,12 @@ def sum_over_partitions(
         total = summarize(blocks).astype(np.float64)
         yield pa.record_batch({"slot": [TaskContext.get().partitionId()], "total": [total.tobytes()]})
 
+    zero = summarize(iter(())).astype(np.float64).ravel()
+    fan_in = max(2, min(fan_in, FAN_IN_BYTES // zero.nbytes))
     partials = rows.mapInArrow(partial_sum, _PARTIAL_SCHEMA)
     remaining = partitions or rows.rdd.getNumPartitions()
     while remaining > fan_in:
         branches = partials.withColumn("branch", F.floor(F.col("slot") / fan_in)).groupBy("branch")
         partials = branches.applyInArrow(_merge_partials, _PARTIAL_SCHEMA)
         remaining = -(-remaining // fan_in)
-    totals = [tuple(row) for row in partials.collect()]
-    return _add_up(totals) if totals else summarize(iter(())).astype(np.float64).ravel()
+    return zero + _add_up([tuple(row) for row in partials.collect()])

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lintel.errors import MissingInputError, NoTrainingRowsError
+from lintel.errors import MissingInputError
 from lintel.features.areas import Areas
 from lintel.features.assembly import FeatureModel, fit_features, scaled_features
 from lintel.features.terms import DIMENSIONS, TextDimensions, commonest_terms
@@ -76,8 +76,7 @@ def test_areas_are_converged_ordered_and_tight(spark, tables):
 def test_there_are_fewer_areas_only_with_fewer_points(spark, distinct):
     homes = spark.range(600).selectExpr(f"pow(2, -least(id, {distinct - 1})) latitude", "0D longitude", "true is_train")
     assert len(Areas.fit(homes).centres) == min(distinct, 20)
-    with pytest.raises(NoTrainingRowsError):
-        Areas.fit(homes.withColumn("is_train", F.lit(False)))
+    assert Areas.fit(homes.withColumn("is_train", F.lit(False))).transform(homes).dropna().isEmpty()
 
 
 def test_gaps_take_the_median_and_the_smallest_mode(spark):

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from lintel.plans import ingestion
 from lintel.plans.workspace import Workspace
 from lintel.queries import ingestion as queries
+from lintel.sources.deliveries import LARGE_FILE_BYTES, csv_pieces, split_files
 from lintel.sources.schemas import LISTINGS, MARKET
 from lintel.sources.workbook import DamagedWorkbook, first_sheet
 from tests.files import RECORD, cell, csv_file, files_table, workbook_file, workbook_of_rows
@@ -75,6 +76,30 @@ def test_workbooks_and_csv_files_in_a_folder_give_the_same_homes(workspace, tmp_
     assert column(from_workbook, "is_new_construction") == [1, 1]
 
 
+@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
+@given(st.text('a,"\r\n é', max_size=30), st.integers(1, 3))
+def test_cutting_a_csv_file_changes_no_record(text, size):
+    def records(content: bytes) -> list[list[str]]:
+        return list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))))
+
+    whole, rejoined = records(text.encode()), []
+    for piece, before in csv_pieces(text.encode(), size):
+        assert before == len(rejoined) and records(piece)[:1] == whole[:1]
+        rejoined += records(piece)[1:]
+    assert rejoined == whole[1:]
+
+
+def test_one_very_large_file_is_shared_among_tasks(spark):
+    lines = [f'OH,"{number}\n{number**4:x}",{number},{number * 7919 % 10007}' for number in range(1, 150_001)]
+    content = "\r\n".join(["state,city,price,house_size", *lines]).encode()
+    assert len(content) > LARGE_FILE_BYTES
+    records = split_files(files_table(spark, ("a.csv", content), ("b.csv", content + b"\xff")), MARKET)
+    found = records.selectExpr("file_id", "record_no", "reason", "get(fields, 4) price", "spark_partition_id() task")
+    good, bad = (rows for _, rows in found.toArrow().to_pandas().sort_values("record_no").groupby("file_id"))
+    assert good.record_no.tolist() == list(range(150_001)) and (good.price == good.record_no.astype(str))[1:].all()
+    assert good.task.nunique() > 1 and bad.reason.tolist() == ["not valid UTF-8"]
+
+
 def test_cells_of_every_kind():
     shared = "<si><r><t> rich </t></r><r><rPr><b/></rPr><t>text_x000D_</t></r><rPh><t>hint</t></rPh></si>"
     row = (

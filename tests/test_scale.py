@@ -11,7 +11,7 @@ from lintel.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from lintel.operators.ranking import sample_rows
 from lintel.queries import features, listings, market
 from lintel.support.arrays import sum_over_partitions
-from lintel.support.parallel import cached_in_fixed_order
+from lintel.support.parallel import cached_in_fixed_order, spread
 from lintel.support.storage import materialize, shared_folder
 from tests.helpers import assert_same_rows, plan_of
 
@@ -60,6 +60,12 @@ def test_cached_order_ignores_the_input_layout(spark):
     assert layouts[0] == layouts[1]
 
 
+def test_only_small_scans_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(99, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(spread(spark.range(99, numPartitions=cores), "id"))
+
+
 def test_samples_are_exact_uniform_and_repeatable(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "listing_id")
     sample = sample_rows(rows, 1000, "test")
@@ -81,7 +87,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize(
     "query",
-    [market.clean_market, listings.train_test_split, features.keyword_signals, features.lot_and_room_features],
+    [market.clean_market, listings.train_test_split, features.hoa_fees, features.lot_and_room_features],
 )
 def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(spark, tables, query):
     plan = plan_of(query(spark, tables))
