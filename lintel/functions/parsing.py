@@ -25,7 +25,7 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite double written in plain or scientific notation, else null."""
-    return finite(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
+    return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
 
 
 def parse_whole_number(text: Column) -> Column:
