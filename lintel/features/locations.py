@@ -35,7 +35,7 @@ class LocationEncoder:
         mean = F.sum("total").cast("double") / F.sum("n")
         [(prior,)] = totals.agg(mean).collect()
         trust = 1 / (1 + F.exp((HALF_TRUST_LISTINGS - F.sum("n")) / TRUST_WIDTH))
-        encoded = trust * mean + (1 - trust) * double(prior)
+        encoded = double(prior) + trust * (mean - double(prior))
 
         def encode(place: str) -> Lookup:
             return Lookup.computed(totals.groupBy(place).agg(encoded.alias(f"{place}_te")), [place])

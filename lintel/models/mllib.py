@@ -97,6 +97,8 @@ class MLlibLearner(Learner):
     @staticmethod
     def _labelled(data: TrainingSet) -> DataFrame:
         """Declare the number of features and classes, which spares MLlib a scan for each in every fit."""
+        # Given a shared folder, MLlib checkpoints its running state, which keeps the lineage of long fits short.
+        shared_folder(data.rows.sparkSession)
         rows = _with_vector(data.rows).withMetadata("_vector", {"ml_attr": {"num_attrs": len(data.features)}})
         if data.target.classes:
             rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": data.target.classes}})
@@ -113,6 +115,8 @@ def _tree_options(settings: Settings) -> dict:
         "minInstancesPerNode": least_leaf,
         "featureSubsetStrategy": str(settings.get("feature_share", "all")),
         "subsamplingRate": settings.get("row_share", 1.0),
+        # Deep trees are too large to send along with every task, so executors remember each row's node instead.
+        "cacheNodeIds": settings["depth"] > 8,
         "seed": SEED,
     }
 
@@ -130,8 +134,6 @@ class BoostingLearner(MLlibLearner):
     """Gradient-boosted trees. MLlib's classifier is binary, so each tier is boosted against the others."""
 
     def _fit(self, rows: DataFrame, target: Target, settings: Settings) -> TreeModel:
-        # Boosting checkpoints its running predictions, which keeps the lineage of hundreds of trees short.
-        shared_folder(rows.sparkSession)
         options = {"maxIter": settings["trees"], **_tree_options(settings)}
         if not target.classes:
             # MLlib fits each tree to twice the residual, so half the step gives the usual learning rate.

@@ -51,8 +51,11 @@ class Workspace:
         return write_table(rows, self.table_path(name), file_format)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a report of bounded size, as one CSV file, and return it as stored."""
-        stored = write_table(rows.repartition(1), self.report_path(name), "csv")
+        """Replace a report of bounded size, as one CSV file in the order of any `position`, and return it."""
+        rows = rows.repartition(1)
+        if "position" in rows.columns:
+            rows = rows.sortWithinPartitions("position")
+        stored = write_table(rows, self.report_path(name), "csv")
         log_table(name, stored)
         return stored
 

@@ -20,10 +20,10 @@ def funnel_sql(source: str, tests: dict[str, str]) -> str:
     steps = " UNION ALL ".join(
         f"""SELECT {number} AS step_no, '{step}' AS step, count(*) FILTER (failed >= {number}) AS rows_in,
                    count(*) FILTER (failed = {number}) AS rows_removed, count(*) FILTER (failed > {number}) AS rows_left
-            FROM judged"""
+            FROM tested"""
         for number, step in enumerate(tests, 1)
     )
-    return f"WITH judged AS (SELECT CASE {failed} ELSE {len(tests) + 1} END AS failed FROM ({source})) {steps}"
+    return f"WITH tested AS (SELECT CASE {failed} ELSE {len(tests) + 1} END AS failed FROM ({source})) {steps}"
 
 
 def _statistics(keys: str) -> str:
