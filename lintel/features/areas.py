@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.draws import SEED
@@ -15,37 +15,40 @@ from lintel.functions.literals import constant, sql_double
 from lintel.support.frames import evaluate_once
 from lintel.support.parallel import cached_in_fixed_order
 
+Point = list[float]
+
 AREAS = 20
 MOST_PASSES = 300
-# K-means stops once centres move less than the first, and a centre must end within the second of its area's mean.
-TOLERANCE_DEGREES, ACCEPTED_DRIFT_DEGREES = 0.01, 0.05
+# K-means stops once no centre moves further than this.
+TOLERANCE_DEGREES = 0.01
+# How far a finished centre may lie from the mean of its training rows.
+ACCEPTED_DRIFT_DEGREES = 0.05
 
 
 @dataclass(frozen=True)
 class Areas:
     """Centres as [latitude, longitude] in ascending order, and the number of listings nearest to each."""
 
-    centres: list[list[float]]
+    centres: list[Point]
     sizes: list[int]
 
     @classmethod
     def fit(cls, listings: DataFrame, areas: int = AREAS) -> Areas:
         """Place the centres by the rows with `is_train`, then count all rows, since no price is involved."""
-        centres = _k_means(listings.where("is_train"), areas)
+        training = listings.where("is_train")
+        centres = _k_means(training, areas)
         if not centres:
             return cls([], [])
         # The count doubles as a check. Where MLlib has left an area empty or found too few, as it may among nearly
         # equal points, the most remote listings found new areas and the centres settle again.
         for _ in range(MOST_PASSES):
-            members = _members(listings, centres)
-            occupied = {area: row for area, row in members.items() if row.remotest}
-            outliers = sorted((row.remotest for row in occupied.values() if row.is_divisible), reverse=True)
-            founders = [list(outlier.point) for outlier in outliers[: areas - len(occupied)]]
-            drift = max(math.dist(row.mean, centres[area]) for area, row in occupied.items())
-            fitted = cls(centres, [members[area].size if area in members else 1 for area in range(len(centres))])
-            if len(occupied) == len(centres) and not founders and drift < ACCEPTED_DRIFT_DEGREES:
+            sizes, means = _sizes_and_means(listings, centres)
+            fitted = cls(centres, [sizes.get(area, 1) for area in range(len(centres))])
+            founders = _remotest_points(training, centres, areas - len(means)) if len(means) < areas else []
+            drift = max(math.dist(mean, centres[area]) for area, mean in means.items())
+            if len(means) == len(centres) and not founders and drift < ACCEPTED_DRIFT_DEGREES:
                 break
-            centres = sorted([row.mean for row in occupied.values()] + founders)
+            centres = sorted([*means.values(), *founders])
         return fitted
 
     def transform(self, homes: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ class Areas:
         return rows.withColumns({"centre_latitude": centre[0], "centre_longitude": centre[1]})
 
 
-def _k_means(training: DataFrame, areas: int) -> list[list[float]]:
+def _k_means(training: DataFrame, areas: int) -> list[Point]:
     """MLlib's k-means on the distinct points, weighted by their listings, so that a crowded address is one row."""
     points = training.groupBy("latitude", "longitude").count()
     with cached_in_fixed_order(points, ["latitude", "longitude"], training.count()) as cached:
@@ -70,25 +73,27 @@ def _k_means(training: DataFrame, areas: int) -> list[list[float]]:
         return sorted(centre.tolist() for centre in k_means.fit(vectors).clusterCenters())
 
 
-def _members(listings: DataFrame, centres: list[list[float]]) -> dict[int, Row]:
-    """Per area: its size, and its training rows' mean, remotest point and whether they lie at several points."""
+def _sizes_and_means(listings: DataFrame, centres: list[Point]) -> tuple[dict[int, int], dict[int, Point]]:
+    """The number of listings in each area, and the mean position of its training rows if it has any."""
     located = evaluate_once(listings.select("is_train", "latitude", "longitude"), area=_nearest(centres))
-    offsets = located.withColumn("centre", F.get(constant(centres, "array<array<double>>"), "area"))
-    trained = "FILTER (WHERE is_train)"
-    figures = (
-        "count(*) AS size",
-        f"array(avg(latitude) {trained}, avg(longitude) {trained}) AS mean",
-        f"max(struct(hypot(latitude - centre[0], longitude - centre[1]), (latitude, longitude) AS point)) {trained}"
-        " AS remotest",
-        f"var_pop(latitude) {trained} + var_pop(longitude) {trained} > 0 AS is_divisible",
-    )
-    return {row.area: row for row in offsets.groupBy("area").agg(*map(F.expr, figures)).collect()}
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    """The number of the nearest centre in the plane, the lowest on a tie. Null if there are no centres."""
-    if not centres:
-        return F.lit(None).cast("int")
+    mean = F.expr("array(avg(latitude) FILTER (WHERE is_train), avg(longitude) FILTER (WHERE is_train))")
+    found = located.groupBy("area").agg(F.count("*"), F.array_compact(mean)).collect()
+    return {area: size for area, size, _ in found}, {area: mean for area, _, mean in found if mean}
+
+
+def _remotest_points(training: DataFrame, centres: list[Point], count: int) -> list[Point]:
+    """Up to `count` distinct points that lie furthest from their nearest centre."""
+    distance = F.array_min(_squared_distances(centres))
+    points = training.select("latitude", "longitude").distinct().where(distance > 0)
+    return [list(point) for point in points.orderBy(distance.desc(), "latitude", "longitude").take(count)]
+
+
+def _squared_distances(centres: list[Point]) -> Column:
     squares = (f"pow(latitude - {sql_double(y)}, 2D) + pow(longitude - {sql_double(x)}, 2D)" for y, x in centres)
-    distances = F.expr(f"array({', '.join(squares)})")
+    return F.expr(f"array({', '.join(squares)})").cast("array<double>")
+
+
+def _nearest(centres: list[Point]) -> Column:
+    """The number of the nearest centre in the plane, the lowest on a tie. Null if there are no centres."""
+    distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -2,7 +2,6 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lintel.errors import NoTrainingRowsError
 from lintel.features.assembly import MARKET_FEATURES, scaled_features, scaled_name
@@ -51,11 +50,12 @@ def penalty_search(table: DataFrame) -> DataFrame:
     except NoTrainingRowsError:
         losses = np.full((len(candidates), search.folds), np.nan)
     best = losses.mean(axis=1).argmin()
-    rows = [
-        (settings["alpha"], *((None, None) if np.isnan(own).any() else (own.mean(), own.std())), bool(number == best))
-        for number, (settings, own) in enumerate(zip(candidates, losses))
-    ]
-    return small_table(table.sparkSession, rows, "alpha double, cv_rmse_mean double, cv_rmse_std double, is_best boolean")
+    rows = []
+    for number, (settings, per_fold) in enumerate(zip(candidates, losses)):
+        mean, spread = (None, None) if np.isnan(per_fold).any() else (per_fold.mean(), per_fold.std())
+        rows.append((settings["alpha"], mean, spread, bool(number == best)))
+    ddl = "alpha double, cv_rmse_mean double, cv_rmse_std double, is_best boolean"
+    return small_table(table.sparkSession, rows, ddl)
 
 
 def enrichment_lift(table: DataFrame) -> DataFrame:

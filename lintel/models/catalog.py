@@ -46,7 +46,12 @@ class Candidate:
 # The search spaces.
 RIDGE_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0, 500.0)
 _TREE = {"depth": (4, 6, 8, 10, 12), "min_split_rows": (5, 10, 20, 40), "min_leaf_rows": (4, 8, 16, 32)}
-_FOREST = {"trees": (200, 300, 400), "depth": (6, 10, 14, 16), "min_split_rows": (5, 10, 20), "min_leaf_rows": (2, 4, 8)}
+_FOREST = {
+    "trees": (200, 300, 400),
+    "depth": (6, 10, 14, 16),
+    "min_split_rows": (5, 10, 20),
+    "min_leaf_rows": (2, 4, 8),
+}
 _BOOSTING = {"trees": (150, 300, 450), "learning_rate": (0.01, 0.03, 0.05, 0.1), "row_share": (0.7, 0.85, 1.0)}
 _SHALLOW_BOOSTING = _BOOSTING | {"depth": (2, 3, 4), "min_split_rows": (5, 10, 20), "min_leaf_rows": (4, 8, 16)}
 _DEEP_BOOSTING = _BOOSTING | {
@@ -63,6 +68,7 @@ _NETWORK = {
 # The quick searches compare two settings on two folds, and make up for few trees with large steps.
 _QUICK_TREE = Search({"depth": (6, 8), "min_split_rows": (20,), "min_leaf_rows": (16,)}, folds=2)
 _QUICK_FOREST = Search({"trees": (16,), "depth": (8,), "min_leaf_rows": (4, 8), "feature_share": (0.5,)}, folds=2)
+_QUICK_DEEP_BOOSTING = {"learning_rate": (0.5,), "min_leaf_rows": (10,)}
 _QUICK_KERNEL = {"C": (1.0, 5.0), "gamma": ("scale",), "landmarks": (256,), "max_passes": (6,)}
 _QUICK_NETWORK = Search(
     _NETWORK | {"hidden_layers": ((64, 32),), "learning_rate": (0.005,), "alpha": (0.01, 0.05), "batch_size": (64,)},
@@ -80,7 +86,9 @@ PRICE_MODELS = {
         ForestLearner(), Search(_TREE | {"feature_share": ("sqrt", "log2", 0.5, 0.8)}, folds=5, tries=20), _QUICK_TREE
     ),
     "forest": Candidate(
-        ForestLearner(), Search(_FOREST | {"feature_share": ("sqrt", "log2", 0.3, 0.5)}, folds=3, tries=8), _QUICK_FOREST
+        ForestLearner(),
+        Search(_FOREST | {"feature_share": ("sqrt", "log2", 0.3, 0.5)}, folds=3, tries=8),
+        _QUICK_FOREST,
     ),
     "boosting": Candidate(
         BoostingLearner(),
@@ -90,10 +98,7 @@ PRICE_MODELS = {
     "regularized_boosting": Candidate(
         BoostingLearner(),
         Search(_DEEP_BOOSTING | {"trees": (200, 400, 600)}, folds=3, tries=10),
-        Search(
-            {"trees": (8,), "learning_rate": (0.5,), "depth": (5,), "feature_share": (0.6, 0.8), "min_leaf_rows": (10,)},
-            folds=2,
-        ),
+        Search(_QUICK_DEEP_BOOSTING | {"trees": (8,), "depth": (5,), "feature_share": (0.6, 0.8)}, folds=2),
         _NO_LEAF_PENALTY,
     ),
     "kernel": Candidate(
@@ -126,7 +131,7 @@ TIER_MODELS = {
     "boosting": Candidate(
         BoostingLearner(),
         Search(_DEEP_BOOSTING | {"learning_rate": (0.03, 0.05, 0.1)}, folds=3, tries=8),
-        Search({"trees": (5,), "learning_rate": (0.3, 0.5), "depth": (4,), "min_leaf_rows": (10,)}, folds=2),
+        Search(_QUICK_DEEP_BOOSTING | {"trees": (5,), "depth": (4,), "learning_rate": (0.3, 0.5)}, folds=2),
         f"each tier boosted separately; {_NO_LEAF_PENALTY}",
     ),
     "neural": Candidate(

@@ -18,8 +18,10 @@ _COLLINEARITY_TOLERANCE = 1e-13
 
 @dataclass(frozen=True)
 class LinearModel(ArrayModel):
+    """Scored inside the JVM. A model that had no rows to learn from has no intercept, and predicts null."""
+
     coefficients: np.ndarray
-    intercept: float
+    intercept: float | None
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         return (features @ self.coefficients + self.intercept)[:, None]

@@ -7,9 +7,10 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import BoundedSemaphore
 
 import numpy as np
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -20,9 +21,17 @@ from pyspark.sql import functions as F
 from lintel.functions.draws import SEED
 from lintel.models.base import ArrayModel, Learner, Model, Settings
 from lintel.models.training_set import Target, TrainingSet
-from lintel.support.parallel import side_by_side
+from lintel.support.parallel import CONCURRENT_ACTIONS, side_by_side
 from lintel.support.storage import require_path, shared_folder
 
+# Each MLlib fit caches a copy of its rows, so only this many run at once, however many models are being tuned.
+_FIT_SLOTS = BoundedSemaphore(CONCURRENT_ACTIONS)
+
+
+def _fit_in_turn(estimator: Estimator, rows: DataFrame) -> Transformer:
+    with _FIT_SLOTS:
+        return estimator.fit(rows)
+
 
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_vector", array_to_vector(F.col("features")))
@@ -127,7 +136,7 @@ class ForestLearner(MLlibLearner):
     def _fit(self, rows: DataFrame, target: Target, settings: Settings) -> TreeModel:
         forest = RandomForestClassifier if target.classes else RandomForestRegressor
         trees = settings.get("trees", 1)
-        return TreeModel([forest(numTrees=trees, bootstrap=trees > 1, **_tree_options(settings)).fit(rows)])
+        return TreeModel([_fit_in_turn(forest(numTrees=trees, bootstrap=trees > 1, **_tree_options(settings)), rows)])
 
 
 class BoostingLearner(MLlibLearner):
@@ -137,11 +146,11 @@ class BoostingLearner(MLlibLearner):
         options = {"maxIter": settings["trees"], **_tree_options(settings)}
         if not target.classes:
             # MLlib fits each tree to twice the residual, so half the step gives the usual learning rate.
-            return TreeModel([GBTRegressor(stepSize=settings["learning_rate"] / 2, **options).fit(rows)])
+            return TreeModel([_fit_in_turn(GBTRegressor(stepSize=settings["learning_rate"] / 2, **options), rows)])
 
         def against_the_rest(label: int) -> Transformer:
             binary = rows.withColumn("label", (F.col("label") == label).cast("double"))
-            return GBTClassifier(stepSize=settings["learning_rate"], **options).fit(binary)
+            return _fit_in_turn(GBTClassifier(stepSize=settings["learning_rate"], **options), binary)
 
         fits = [partial(against_the_rest, label) for label in range(target.classes)]
         return TreeModel(side_by_side(rows.sparkSession, fits))
@@ -154,12 +163,13 @@ class LogisticLearner(MLlibLearner):
         [(size, deviation)] = rows.agg(F.count("*"), Summarizer.std(F.col("_vector"))).collect()
         # MLlib averages the loss and standardises by the sample deviation; both are undone in the penalty.
         shrink = (size - 1) / size
-        fitted = LogisticRegression(
+        estimator = LogisticRegression(
             featuresCol="_vector",
             family="multinomial",
             regParam=shrink / (settings["C"] * size),
             maxIter=1000,
             tol=settings["tolerance"],
-        ).fit(rows)
+        )
+        fitted = _fit_in_turn(estimator, rows)
         coefficients, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
         return LogisticModel(coefficients, intercepts, deviation.toArray() * math.sqrt(shrink))

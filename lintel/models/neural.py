@@ -53,6 +53,8 @@ def _loss_and_slope(scores: np.ndarray, labels: np.ndarray) -> tuple[float, np.n
 
 @dataclass(frozen=True)
 class NeuralModel(ArrayModel):
+    """The standardisation of the inputs, the width of every layer from input to output, and all weights in a row."""
+
     centre: np.ndarray
     deviation: np.ndarray
     widths: np.ndarray
@@ -124,7 +126,7 @@ class _Training:
                 parameters -= settings["learning_rate"] * warm_up * mean / (np.sqrt(square) + 1e-8)
 
     def absorb(self, totals: np.ndarray) -> bool:
-        """Judge the network that a job started from, adopt the job's average, and say whether to go on."""
+        """Rate the network that a job started from, adopt the job's average, and say whether to go on."""
         held_loss, held_rows, trained_rows, steps = totals[:4]
         self.stale_jobs = 0 if held_loss < (1 - _TOLERANCE) * self.best_loss or not held_rows else self.stale_jobs + 1
         if held_loss <= self.best_loss:

@@ -71,6 +71,13 @@ def predictions_by_model(table: DataFrame, models: Sequence[TunedModel]) -> Data
     return stacked.withColumns(PRICE.results())
 
 
+def lowest_test_error(table: DataFrame, models: Sequence[TunedModel]) -> TunedModel:
+    """The model that would lead the leaderboard, found from the test rows alone."""
+    predictions = predictions_by_model(table.where("NOT is_train"), models).withColumn("label", PRICE.label())
+    errors = dict(predictions.groupBy("number").agg(PRICE.loss()).collect())
+    return models[min(range(len(models)), key=lambda number: (errors.get(number, 0.0), models[number].name))]
+
+
 def rank_price_models(table: DataFrame, models: Sequence[TunedModel]) -> tuple[DataFrame, TunedModel]:
     """The leaderboard by ascending test RMSE, and the model that leads it."""
     summary = holdout_summary(predictions_by_model(table, models), len(models[0].features), ["number"])

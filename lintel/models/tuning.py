@@ -86,4 +86,5 @@ def tune_models(
 ) -> list[TunedModel]:
     """Tune the named models, by default all, side by side on one cached copy of the table's training rows."""
     with training_set(table, target) as data:
-        return side_by_side(table.sparkSession, [partial(tune, data, name, effort) for name in names or CATALOG[target]])
+        searches = [partial(tune, data, name, effort) for name in names or CATALOG[target]]
+        return side_by_side(table.sparkSession, searches)

@@ -110,6 +110,7 @@ class Cohort:
         return Lookup.computed(boxes, ["parent"])
 
     def _box(self, resolution: int) -> Column:
-        shares = [f"zeroifnull(try_divide({name} - {low}, {high} - {low}))" for name, (low, high) in self.bounds.items()]
-        lines = ", ".join(f"floor({share} * {resolution})" for share in (*shares, "is_new_construction"))
-        return F.expr(f"array({lines})")
+        """The grid coordinates of the current row's box. At resolution 0 all rows lie in one box."""
+        shares = [f"try_divide({name} - {low}, {high} - {low})" for name, (low, high) in self.bounds.items()]
+        lines = (f"floor(zeroifnull({share}) * {resolution})" for share in (*shares, "is_new_construction"))
+        return F.expr(f"array({', '.join(lines)})")

@@ -3,7 +3,7 @@
 Spark's exact `percentile` gathers a whole group in one task, and one city or state can hold a third of a table. So
 every series (one column within one group) is counted first. A short series is sorted in one piece. A long one is never
 brought together: each pass counts its values in equal-width cells, keeps the cell that holds the wanted rank, and
-looks inside that cell next. Only cell counts are shuffled, and a trillion values need about four passes.
+looks inside that cell next. Only cell counts are shuffled, and each pass narrows the range some 4,000-fold.
 """
 
 from collections.abc import Sequence
@@ -39,9 +39,13 @@ def quantiles_by(
     """Quantiles of the finite values of each column within each group.
 
     Returns the keys, `measure` (an index into `columns`), `n_values` and the array `quantiles`; a series without
-    values has no row. `weight` names a column of repeat counts. Exact quantiles read `rows` several times, so it
-    should be cheap to scan. With a `rank_error` above zero, a mergeable sketch estimates them in a single pass.
+    values has no row. `weight` names a column of repeat counts, and `position` is SQL like `LINEAR_POSITION`.
+
+    Exact quantiles read `rows` several times, so it should be cheap to scan. With a `rank_error` above zero, a
+    mergeable sketch estimates them in a single pass.
     """
+    if weight and (rank_error or position != LINEAR_POSITION):
+        raise ValueError("weighted quantiles are always exact and linearly interpolated")
     series = [*keys, "measure"]
     values = rows.selectExpr(
         *map(sql_name, keys),
@@ -51,8 +55,6 @@ def quantiles_by(
     wanted = f"array({', '.join(map(sql_double, probabilities))})"
     n_values = F.sum("weight").alias("n_values")
 
-    if weight and (rank_error or position != LINEAR_POSITION):
-        raise ValueError("weighted quantiles are always exact and linearly interpolated")
     if rank_error:
         # Asking for twice the accuracy leaves room for the error that merging sketches adds.
         sketch = F.percentile_approx("value", F.expr(wanted), int(2 / rank_error))

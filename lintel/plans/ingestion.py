@@ -33,8 +33,10 @@ def _store(workspace: Workspace, name: str, records: DataFrame, typed: DataFrame
 
 
 def _store_listings(workspace: Workspace, records: DataFrame) -> DataFrame:
-    typed = deliveries.typed_records(records, LISTINGS).drop(*deliveries.absent_everywhere(records, EXTRA_LISTING_TYPES))
-    return _store(workspace, "listings", records, typed.withColumns({n: parse_flag(F.col(n)) for n in FLAG_COLUMNS}))
+    unused_extras = deliveries.absent_everywhere(records, EXTRA_LISTING_TYPES)
+    flags = {name: parse_flag(F.col(name)) for name in FLAG_COLUMNS}
+    typed = deliveries.typed_records(records, LISTINGS).drop(*unused_extras).withColumns(flags)
+    return _store(workspace, "listings", records, typed)
 
 
 def ingest_market(workspace: Workspace, files: Files) -> DataFrame:

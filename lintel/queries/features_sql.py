@@ -82,7 +82,8 @@ _TERM_COUNTS = rf"""
         SELECT listing_id, is_train, unnest(words) AS word, generate_subscripts(words, 1) AS place
         FROM (SELECT *, regexp_extract_all({_TEXT}, '[\pL\pN_]{{2,}}') AS words FROM ({SPLIT_LISTINGS}))),
     kept AS (
-        SELECT listing_id, is_train, [word, word || ' ' || lead(word) OVER (PARTITION BY listing_id ORDER BY place)] AS two
+        SELECT listing_id, is_train,
+               [word, word || ' ' || lead(word) OVER (PARTITION BY listing_id ORDER BY place)] AS two
         FROM tokens ANTI JOIN stop_words USING (word))
     SELECT *, count(*) AS n FROM (SELECT listing_id, is_train, unnest(two) AS term FROM kept)
     WHERE term IS NOT NULL GROUP BY ALL"""

@@ -73,7 +73,8 @@ STATE_STATS = _statistics("state_abbr")
 
 UNMAPPED_STATES = f"""
     WITH unmapped AS (
-        SELECT state FROM market_listings WHERE state IS NULL OR state NOT IN {(*STATE_NAMES.values(), *COVERED_STATES)})
+        SELECT state FROM market_listings
+        WHERE state IS NULL OR state NOT IN {(*STATE_NAMES.values(), *COVERED_STATES)})
     SELECT row_number() OVER (ORDER BY count(*) DESC, state)::INT AS position, state, count(*) AS n_rows,
            (SELECT count(*) FROM unmapped) AS total_unmapped
     FROM unmapped WHERE state IS NOT NULL GROUP BY state QUALIFY position <= 5"""
@@ -94,7 +95,8 @@ UNMATCHED_CITIES = f"""
 
 ENRICHMENT_CORRELATIONS = f"WITH enriched AS ({_ENRICHED}) " + " UNION ALL ".join(
     f"""SELECT '{name}' AS feature, count(*) AS n_pairs,
-               if(min({name}) < max({name}) AND min(price_value) < max(price_value), corr({name}, price_value), NULL) AS r
+               if(min({name}) < max({name}) AND min(price_value) < max(price_value),
+                  corr({name}, price_value), NULL) AS r
         FROM enriched WHERE isfinite({name}) AND isfinite(price_value)"""
     for name in (*STATISTICS, "beds", "baths")
 )

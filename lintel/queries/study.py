@@ -5,9 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.errors import NoTrainingRowsError
 from lintel.features.assembly import FeatureModel, fit_features
 from lintel.models.baseline import fit_baseline
-from lintel.models.price_metrics import rank_price_models
+from lintel.models.price_metrics import lowest_test_error
 from lintel.models.training_set import PRICE, Target
 from lintel.models.tuning import TunedModel, tune_models
 from lintel.operators.cleaning import clean_listings, with_split
@@ -125,7 +126,7 @@ class Study:
                 raise
             # With nothing to price, reports come out empty instead of failing.
             return fit_baseline(self.table)
-        return rank_price_models(self.table.where("NOT is_train"), contenders)[1]
+        return lowest_test_error(self.table, contenders)
 
     @cached_property
     def priced(self) -> DataFrame:

@@ -61,7 +61,8 @@ def _read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     # A file that may have line breaks inside quotes cannot be split between tasks, so only prose gets that option.
     has_prose = "listing_remarks" in layout.types
     try:
-        return materialize(conform(spark.read.csv(path, multiLine=has_prose, enforceSchema=False, **CSV_DIALECT), layout))
+        text = spark.read.csv(path, multiLine=has_prose, enforceSchema=False, **CSV_DIALECT)
+        return materialize(conform(text, layout))
     except (PySparkException, Py4JJavaError) as error:
         raise UnreadableInputError(f"{layout.name} at {path} cannot be read as CSV with one header") from error
 

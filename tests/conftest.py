@@ -7,6 +7,7 @@ from lintel.models.training_set import PRICE, TIER
 from lintel.models.tuning import TunedModel, tune_models
 from lintel.queries.study import Study
 from lintel.session import build_session
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,11 @@ def tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def empty_tables(spark, tables, tmp_path_factory) -> str:
+    return write_tables(spark, tables, tmp_path_factory.mktemp("empty"), [], [], [])
+
+
 @pytest.fixture(scope="session")
 def study(spark, tables) -> Study:
     """Features and models are fitted once and shared by all tests that only read them."""

@@ -1,9 +1,12 @@
 """Builders of small inputs, and comparisons of results. All homes here are made up for the tests."""
 
+import shutil
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,6 +44,21 @@ def market(spark: SparkSession, *changes: dict) -> DataFrame:
     return _table(spark, MARKET_FILE_SCHEMA, [MARKET_ROW | change for change in changes])
 
 
+def write_tables(spark, source: str, folder, listing_rows, market_rows, request_rows) -> str:
+    """A folder of input tables with the given rows, some requests delivered twice, and the word lists of `source`."""
+    delivered = requests(spark, *request_rows)
+    made = {
+        "listings": listings(spark, *listing_rows),
+        "market_listings": market(spark, *market_rows),
+        "valuation_requests": delivered.union(delivered.where("beds > 2")),
+    }
+    for name, rows in made.items():
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    for name in ("sentiment_lexicon", "stop_words"):
+        shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
+    return str(folder)
+
+
 def column(rows: DataFrame, name: str, key: str | None = None) -> list:
     """One column's values, ordered by `key` or else by the first column."""
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[key or 0])]
@@ -72,7 +90,7 @@ def plan_of(rows: DataFrame) -> str:
 
 def plain_scores(homes: pd.DataFrame) -> pd.DataFrame:
     """Scores and value tiers computed the obvious way, on one machine."""
-    parts = homes[["predicted_price", "luxury_score", "geo_desirability", "amenities_score", "lot_size_value"]].to_numpy()
+    parts = homes[["predicted_price", "luxury_score", "geo_desirability", "amenities_score", "lot_size_value"]].values
     shares = (parts - parts.min(axis=0)) / np.where(np.ptp(parts, axis=0), np.ptp(parts, axis=0), 1)
     score = sum(shares.T * [[0.4], [0.2], [0.15], [0.1], [0.1]]) + 0.05 * homes.is_new_construction.to_numpy()
     # A cut between two neighbouring doubles needs more than double precision.

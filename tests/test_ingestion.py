@@ -33,21 +33,27 @@ def _rejects(workspace: Workspace, table: str) -> list[tuple]:
 def test_market_files_match_their_own_headers(spark, workspace):
     files = files_table(
         spark,
-        ("a.csv", b'\xef\xbb\xbf\r\n STATE ,City,Price,House Size,Prev Sold Date,price\r\nOH," E,""m\n",1e5,,2020-02-30,1'),
-        ("b.csv", b'house_sqft,price,city,state,zip,sold_date\n900,12d,"",Ohio,00501,2020-02-03\n\n800\n1,2,3,4,5,6,7\n'),
+        ("a.csv", b'\xef\xbb\xbf\r\n STATE ,City,Price,House Size,Prev Sold Date,price\r\n'
+                  b'OH," E,""m\n",1e5,,2020-02-30,1'),
+        ("b.csv", b'house_sqft,price,city,state,zip,sold_date\n'
+                  b'900,12d,"",Ohio,00501,2020-02-03\n\n800\n1,2,3,4,5,6,7\n'),
         ("c.csv", b"state,city,price\nOH,Elm,1\n"),
         ("d.csv", "state,city,price,house_sqft\nOH,Elm,1,1\n".encode("utf-16")),
         ("e.csv", b""),
         ("f.csv", b"state,city,price,house_sqft\n"),
     )
     table = ingestion.ingest_market(workspace, files)
-    assert Counter(map(tuple, table.select("file_id", "city", "zip", "price", "house_sqft", "sold_date").collect())) == {
+    rows = table.select("file_id", "city", "zip", "price", "house_sqft", "sold_date").collect()
+    assert Counter(map(tuple, rows)) == {
         (1, ' E,"m\n', None, 100_000.0, None, None): 1,
         (2, None, "00501", None, 900.0, datetime.date(2020, 2, 3)): 1,
         (2, None, None, None, 800.0, None): 1,
     }
     assert _rejects(workspace, "market") == [
-        (2, 3, "more fields than the header"), (3, 0, "missing columns"), (4, 0, "not valid UTF-8"), (5, 0, "empty file"),
+        (2, 3, "more fields than the header"),
+        (3, 0, "missing columns"),
+        (4, 0, "not valid UTF-8"),
+        (5, 0, "empty file"),
     ]
 
 
@@ -164,4 +170,5 @@ def test_given_csv_files_match_a_plain_reading(spark, tables, query, table, layo
 def test_given_deliveries_count_the_rows_that_ingestion_gives(spark, tables):
     homes = queries.ingest_listing_csv(spark, tables).union(queries.ingest_listing_workbooks(spark, tables))
     sizes = dict(homes.groupBy("file_id").count().collect())
-    assert all(row.n_rows == sizes.get(row.file_id, 0) for row in queries.load_listing_deliveries(spark, tables).collect())
+    for delivery in queries.load_listing_deliveries(spark, tables).collect():
+        assert delivery.n_rows == sizes.get(delivery.file_id, 0)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.models import tier_metrics
-from lintel.models.price_metrics import rank_price_models, regression_metrics
+from lintel.models.price_metrics import lowest_test_error, rank_price_models, regression_metrics
 from lintel.operators.statistics import correlation_matrix, density_curve, histograms
 from lintel.support.frames import small_table, stack
 from tests.helpers import INF, NAN, column
@@ -26,7 +26,7 @@ def test_price_leaderboard_ranks_by_test_error(study, price_models):
     leaderboard, winner = rank_price_models(study.table, list(price_models.values()))
     board = leaderboard.orderBy("position").toPandas()
     assert board.position.tolist() == list(range(1, 9)) and board.rmse.is_monotonic_increasing
-    assert board.model[0] == winner.name
+    assert board.model[0] == winner.name == lowest_test_error(study.table, list(price_models.values())).name
     for row in board.itertuples():
         test = price_models[row.model].transform(study.table.where("NOT is_train")).toArrow().to_pandas()
         assert row.rmse == pytest.approx(np.sqrt(np.mean((test.price_value - test.predicted_price) ** 2)))
@@ -74,9 +74,10 @@ def test_correlations_drop_missing_values_per_pair(spark):
     values = {"a": [1.0, 2, 4, NAN, 3], "b": [2.0, None, 1, 5, 9], "flat": [0.1] * 5, "lone": [1.0, INF, *[None] * 3]}
     found = correlation_matrix(spark.createDataFrame(pa.table(values)), list(values)).toPandas()
     expected = pd.DataFrame(values).replace(INF, NAN)
-    np.testing.assert_allclose(found.pivot(index="column_a", columns="column_b", values="r"), expected.corr())
+    matrices = found.pivot(index="column_a", columns="column_b")
+    np.testing.assert_allclose(matrices.r, expected.corr())
     present = expected.notna().to_numpy(dtype=int)
-    np.testing.assert_equal(found.pivot(index="column_a", columns="column_b", values="n_pairs").values, present.T @ present)
+    np.testing.assert_equal(matrices.n_pairs.values, present.T @ present)
 
 
 def test_histogram_edges_and_degenerate_measures(spark):

@@ -51,7 +51,7 @@ def test_price_models_beat_the_mean_on_held_out_rows(study, price_models, name):
 
 @pytest.mark.parametrize("name", TIER_BARS)
 def test_classifiers_reach_their_accuracy(study, tier_models, name):
-    test = tier_models[name].transform(study.table.where("NOT is_train")).select("price_tier", "predicted_tier").toPandas()
+    test = tier_models[name].transform(study.table.where("NOT is_train")).toArrow().to_pandas()
     assert (test.price_tier == test.predicted_tier).mean() >= TIER_BARS[name]
     assert set(test.predicted_tier) == {1, 2, 3}
 
@@ -69,8 +69,8 @@ def test_models_saved_over_one_another_reload_exactly(spark, study, price_models
 def test_fits_repeat_whatever_the_layout_and_the_test_prices(study, price_models, name):
     shuffled = study.table.repartition(5, "city").withColumn("price_value", F.expr("if(is_train, price_value, 6e4)"))
     [again] = tune_models(shuffled, PRICE, [name], "quick")
-    before, after = (m.transform(study.table).select("listing_id", "predicted_log") for m in (price_models[name], again))
-    assert_same_rows(before, after)
+    shown = ["listing_id", "predicted_log"]
+    assert_same_rows(again.transform(study.table)[shown], price_models[name].transform(study.table)[shown])
 
 
 @pytest.mark.parametrize("name", ["linear", "ridge"])
@@ -98,7 +98,8 @@ def test_penalty_search_equals_thirty_separate_fits(study, tables):
     scores = np.zeros((len(RIDGE_PENALTIES), 5))
     for (number, alpha), fold in product(enumerate(RIDGE_PENALTIES), range(5)):
         held = folds[0].to_numpy() == fold
-        scores[number, fold] = _dollar_rmse(_ridge(features, rows.log_price, ~held, alpha)[held], rows.price_value[held])
+        predictions = _ridge(features, rows.log_price, ~held, alpha)
+        scores[number, fold] = _dollar_rmse(predictions[held], rows.price_value[held])
     found = baseline.penalty_search(study.plain_table).orderBy("alpha").toPandas()
     np.testing.assert_allclose(found[["cv_rmse_mean", "cv_rmse_std"]].T, [scores.mean(axis=1), scores.std(axis=1)])
     assert np.flatnonzero(found.is_best).tolist() == [scores.mean(axis=1).argmin()]
@@ -128,9 +129,9 @@ def test_logistic_regression_is_at_its_stated_optimum(study):
 @pytest.fixture(scope="module")
 def curved(spark):
     """Prices that no linear model can follow, a constant feature and a feature of unusable values."""
-    rows = spark.range(3000).selectExpr("id listing_id", "id < 2400 is_train", "sin(id) beds_rs", "cos(id * 7) baths_rs")
-    return rows.selectExpr(
-        "*", "3D is_hot_rs", "if(listing_id % 2 = 0, double('nan'), NULL) hoa_value_rs",
+    return spark.range(3000).selectExpr(
+        "id listing_id", "id < 2400 is_train", "sin(id) beds_rs", "cos(id * 7) baths_rs",
+        "3D is_hot_rs", "if(id % 2 = 0, double('nan'), NULL) hoa_value_rs",
         "exp(13 + beds_rs * baths_rs) price_value", "int(2 + sign(round(beds_rs * baths_rs * 2))) price_tier",
     )
 

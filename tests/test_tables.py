@@ -1,3 +1,4 @@
+import codecs
 import random
 
 import pytest
@@ -28,7 +29,8 @@ def test_stage_tables_keep_every_character(spark, tmp_path, file_format):
 
 
 def test_a_delivery_folder_offers_its_best_source(spark, tmp_path):
-    for name, build in (("listings.xlsx", workbook_file), ("listings.csv", csv_file), ("listings_enriched.xlsx", workbook_file)):
+    sources = {"listings.xlsx": workbook_file, "listings.csv": csv_file, "listings_enriched.xlsx": workbook_file}
+    for name, build in sources.items():
         (tmp_path / name).write_bytes(build(RECORD | {"listing_remarks": f'from\n"{name}"'}))
         [home] = read_listings(spark, str(tmp_path)).collect()
         assert (home.listing_remarks, home.zip, home.beds, len(home)) == (f'from\n"{name}"', "04321", 3, len(RECORD))
@@ -42,6 +44,11 @@ def test_portal_exports_get_ids_and_declared_names(spark, tmp_path):
     assert column(homes, "listing_id") == [0, 1] and column(homes, "agent.name") == ["A", "B"]
 
 
+def test_a_byte_order_mark_is_no_part_of_the_first_header(spark, tmp_path):
+    (tmp_path / "marked.csv").write_bytes(codecs.BOM_UTF8 + csv_file(RECORD))
+    assert column(read_listings(spark, str(tmp_path / "marked.csv")), "listing_id") == [RECORD["listing_id"]]
+
+
 def test_market_csv_headers_are_matched_loosely(spark, tmp_path):
     (tmp_path / "feed.csv").write_text(" STATE ,City,Price,House Size\nOhio,Elm,$5,900\n")
     [row] = read_input(spark, str(tmp_path), MARKET).collect()
