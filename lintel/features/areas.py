@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.draws import SEED
 from lintel.functions.literals import constant, sql_double
+from lintel.functions.parsing import LARGEST_FITTED
 from lintel.support.frames import evaluate_once
 from lintel.support.parallel import cached_in_fixed_order
 
@@ -35,6 +36,8 @@ class Areas:
     @classmethod
     def fit(cls, listings: DataFrame, areas: int = AREAS) -> Areas:
         """Place the centres by the rows with `is_train`, then count all rows, since no price is involved."""
+        is_fitted = F.col("is_train") & (F.hypot("latitude", "longitude") <= LARGEST_FITTED)
+        listings = listings.withColumn("is_train", is_fitted)
         training = listings.where("is_train")
         centres = _k_means(training, areas)
         if not centres:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 DATE_PATTERN = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
+# Larger numbers would overflow a fit's sums of squares, so fits treat them like infinite ones.
+LARGEST_FITTED = 1e100
+
 # The lower-cased spellings of a set flag.
 TRUE_WORDS = ("true", "1", "yes")
 

@@ -79,7 +79,7 @@ class ArrayModel(Model):
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ArrayModel:
         arrays = read_document(spark, f"{folder}/arrays.json", "saved model weights")
-        return cls(**{name: np.asarray(values) for name, values in arrays.items()})
+        return cls(**{name: None if values is None else np.asarray(values) for name, values in arrays.items()})
 
 
 class SharedScanLearner(Learner):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -18,6 +17,7 @@ from lintel.features.assembly import scaled_features
 from lintel.features.price_tiers import TIERS
 from lintel.functions.draws import random_order, split_number
 from lintel.functions.literals import sql_double, sql_name
+from lintel.functions.parsing import LARGEST_FITTED
 from lintel.functions.prices import to_dollars
 from lintel.operators.lookup import Lookup
 from lintel.support.arrays import sum_over_partitions
@@ -63,8 +63,8 @@ TARGETS = {target.name: target for target in (PRICE, TIER)}
 
 
 def feature_array(features: Sequence[str]) -> Column:
-    """The named columns as one array, in which null and non-finite values count as 0."""
-    values = (f"if(abs({name}) <= {sql_double(sys.float_info.max)}, {name}, 0D)" for name in map(sql_name, features))
+    """The named columns as one array, in which null, non-finite and absurdly large values count as 0."""
+    values = (f"if(abs({name}) <= {sql_double(LARGEST_FITTED)}, {name}, 0D)" for name in map(sql_name, features))
     return F.expr(f"array({', '.join(values)})")
 
 

@@ -79,6 +79,11 @@ def test_there_are_fewer_areas_only_with_fewer_points(spark, distinct):
     assert Areas.fit(homes.withColumn("is_train", F.lit(False))).transform(homes).dropna().isEmpty()
 
 
+def test_one_absurd_coordinate_does_not_stop_the_areas(spark):
+    homes = spark.range(100).selectExpr("if(id = 0, 1e200, id) latitude", "0D longitude", "true is_train")
+    assert sum(Areas.fit(homes).sizes) == 100
+
+
 def test_gaps_take_the_median_and_the_smallest_mode(spark):
     years, kinds = [1900.0, 2000.0, NAN, INF, None], ["b", "a", "b", "a", None]
     homes = listings(spark, *[{"year_built": year, "property_type": kind} for year, kind in zip(years, kinds)])

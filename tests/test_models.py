@@ -131,7 +131,7 @@ def curved(spark):
     """Prices that no linear model can follow, a constant feature and a feature of unusable values."""
     return spark.range(3000).selectExpr(
         "id listing_id", "id < 2400 is_train", "sin(id) beds_rs", "cos(id * 7) baths_rs",
-        "3D is_hot_rs", "if(id % 2 = 0, double('nan'), NULL) hoa_value_rs",
+        "3D is_hot_rs", "array(double('nan'), NULL, 1e300)[int(id % 3)] hoa_value_rs",
         "exp(13 + beds_rs * baths_rs) price_value", "int(2 + sign(round(beds_rs * baths_rs * 2))) price_tier",
     )
 
