@@ -20,7 +20,7 @@ from lintel.features.terms import DIMENSIONS, TextDimensions, Vocabulary
 from lintel.features.word_lists import WordList
 from lintel.operators.enrichment import MarketLookups
 from lintel.operators.lookup import Lookup
-from lintel.sources.tables import read_parquet, write_table
+from lintel.sources.tables import read_parquet, save_lookups
 from lintel.support.parallel import side_by_side, spread
 from lintel.support.storage import materialize, read_document, write_document
 
@@ -104,7 +104,7 @@ class FeatureModel:
         tables["lexicon"] = self.lexicon.table
         if self.text:
             tables["stop_words"] = self.text.vocabulary.stop_words.table
-        writes = [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
+        writes = [partial(save_lookups, spark, tables, folder)]
         if self.market:
             writes.append(partial(self.market.save, f"{folder}/market"))
         side_by_side(spark, writes)

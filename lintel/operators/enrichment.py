@@ -15,7 +15,7 @@ from lintel.operators.lookup import Lookup
 from lintel.operators.market import CITY_KEYS, STATE_KEYS, STATISTICS, clean_market, market_statistics
 from lintel.operators.quantiles import column_quantiles
 from lintel.operators.statistics import correlations, label_counts, profile
-from lintel.sources.tables import read_parquet, write_table
+from lintel.sources.tables import read_parquet, save_lookups
 from lintel.support.parallel import side_by_side
 from lintel.support.storage import checkpoint, materialize, read_document, write_document
 
@@ -69,18 +69,14 @@ class MarketLookups:
         return joined.select(homes["*"], *map(F.expr, [*statistics, level]))
 
     def save(self, folder: str) -> None:
+        """Store both tables and the fallback in place of any earlier ones."""
         spark = self.cities.table.sparkSession
-        side_by_side(
-            spark,
-            [
-                lambda: write_table(self.cities.table, f"{folder}/city_stats"),
-                lambda: write_table(self.states.table, f"{folder}/state_stats"),
-            ],
-        )
+        save_lookups(spark, {"city_stats": self.cities.table, "state_stats": self.states.table}, folder)
         write_document(spark, f"{folder}/fallback.json", self.fallback)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> MarketLookups:
+        """Read what `save` stored."""
         return cls(
             Lookup.stored(read_parquet(spark, f"{folder}/city_stats", "city statistics"), CITY_KEYS),
             Lookup.stored(read_parquet(spark, f"{folder}/state_stats", "state statistics"), STATE_KEYS),

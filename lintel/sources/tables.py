@@ -1,7 +1,8 @@
 """Reading inputs from Parquet, CSV or workbooks, and writing stage tables."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructType
 from lintel.errors import MissingInputError, UnreadableInputError
 from lintel.sources import deliveries
 from lintel.sources.schemas import Layout, conform
-from lintel.support.storage import exists, materialize, require_path
+from lintel.support.parallel import side_by_side
+from lintel.support.storage import checkpoint, exists, materialize, require_path
 
 # RFC 4180 quoting, in which no character but the quote is special and white space is kept.
 CSV_DIALECT = {
@@ -88,6 +90,15 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     return read_table(rows.sparkSession, path, rows.schema, file_format)
 
 
+def save_lookups(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write fitted tables side by side. Each is checkpointed first, as it may have been loaded from this folder."""
+
+    def save(name: str) -> None:
+        write_table(checkpoint(tables[name]), f"{folder}/{name}")
+
+    side_by_side(spark, [partial(save, name) for name in tables])
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     """Read what `write_table` wrote, with every character and the difference between empty and null intact."""
     reader = spark.read.schema(schema)

@@ -17,7 +17,7 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 8
 
 # Rows per partition of an iterative fit: fewer are not worth a task, and more would strain an executor's cache.
-FEWEST_ROWS, MOST_ROWS = 4_000, 400_000
+FEWEST_ROWS, MOST_ROWS = 8_000, 400_000
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

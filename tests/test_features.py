@@ -114,6 +114,7 @@ def test_saved_state_gives_the_same_features(spark, study, tmp_path):
         FeatureModel.load(spark, str(tmp_path))
     study.plain_features.save(str(tmp_path))
     study.features.save(str(tmp_path))
+    FeatureModel.load(spark, str(tmp_path)).save(str(tmp_path))
     names = ["listing_id", *scaled_features(study.table)]
     again = FeatureModel.load(spark, str(tmp_path)).transform(study.clean)
     assert_same_rows(again.select(names), study.table.select(names), tolerance=0)
