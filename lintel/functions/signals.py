@@ -35,7 +35,9 @@ SQUARE_FEET_PER_ACRE = 43_560.0
 
 
 def _found(text: Column, keywords: Sequence[str]) -> Column:
-    return F.array(*[F.contains(text, F.lit(keyword)) for keyword in dict.fromkeys(keywords)])
+    # Searching the UTF-8 bytes finds the same matches as searching the string, in less time.
+    encoded = text.cast("binary")
+    return F.array(*[F.contains(encoded, F.lit(keyword.encode())) for keyword in dict.fromkeys(keywords)])
 
 
 def keyword_score(text: Column, keywords: Sequence[str]) -> Column:

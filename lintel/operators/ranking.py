@@ -1,6 +1,6 @@
 """Top-k reports and fixed-size samples."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.draws import random_order
@@ -9,10 +9,10 @@ from lintel.functions.draws import random_order
 def top(rows: DataFrame, count: int, *order: str | Column) -> DataFrame:
     """The first `count` rows in `order`, numbered from 1 in a leading `position` column.
 
-    Each task keeps only its own best rows, and the numbering sees no more than `count` of them.
+    Each task keeps only its own best rows, and only the final `count` meet in the partition that numbers them.
     """
-    best = rows.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    best = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 
 def sample_rows(rows: DataFrame, count: int, purpose: str, key: str = "listing_id") -> DataFrame:

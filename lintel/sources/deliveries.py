@@ -12,6 +12,7 @@ import re
 import sys
 from collections.abc import Callable, Collection, Iterator
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lintel.sources.schemas import Layout, conform
 from lintel.sources.workbook import DamagedWorkbook, first_sheet
+from lintel.support.frames import small_table
 from lintel.support.parallel import spread
 from lintel.support.storage import require_path
 
@@ -54,7 +56,11 @@ _RECORD_SCHEMA = pa.schema(
 def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file at or below a path as a row of a files table, with an id derived from its location."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(require_path(spark, folder, "delivered files")).select(
+    scanned = reader.load(require_path(spark, folder, "delivered files")).select("path", "content")
+    # The scan gives no row for a file of zero bytes, yet such a delivery must be rejected and not overlooked.
+    names = [unquote(name).replace(":///", ":/") for name in scanned.inputFiles()]
+    empty = small_table(spark, zip(names), "path string").join(scanned, "path", "anti")
+    return scanned.union(empty.withColumn("content", F.lit(b""))).select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_extract("path", r"(.*)/", 1).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),

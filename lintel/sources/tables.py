@@ -37,7 +37,8 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
 def read_input(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """A file, or a folder of like files, in the layout's names and types. The extension tells the format.
 
-    CSV and workbooks are converted to Parquet once, because the jobs scan their inputs several times.
+    CSV and workbooks are converted to Parquet once, because the jobs scan their inputs several times. Their empty
+    fields, quoted or not, are null.
     """
     require_path(spark, path, layout.name)
     if _holds(spark, path, ".xlsx"):

@@ -151,6 +151,15 @@ def test_each_delivery_loads_its_preferred_source_only(spark, workspace):
     assert _rejects(workspace, "listings") == [(2, 0, "damaged workbook")]
 
 
+def test_an_empty_file_in_a_folder_is_rejected_and_not_passed_over(workspace, tmp_path):
+    for folder, content in (("june 1%", b""), ("june 2é+", csv_file(RECORD))):
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "listings.csv").write_bytes(content)
+        (tmp_path / "in" / folder / "listings.xlsx").write_bytes(workbook_file(RECORD))
+    outcomes = ingestion.load_deliveries(workspace, str(tmp_path / "in"))
+    assert column(outcomes, "outcome") == ["rejected", "loaded"] and column(outcomes, "n_rows") == [0, 1]
+
+
 @pytest.mark.parametrize(
     ("query", "table", "layout"),
     [(queries.ingest_market_csv, "market_files", MARKET), (queries.ingest_listing_csv, "listing_files", LISTINGS)],
