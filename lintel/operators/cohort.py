@@ -27,11 +27,12 @@ from lintel.operators.scoring import (
     house_score,
     value_score,
 )
-from lintel.support.frames import stack
+from lintel.support.frames import evaluate_once, stack
 from lintel.support.storage import checkpoint
 
 # Grid lines per component at each level. Powers of two make every box lie within one box of the level above.
-RESOLUTIONS = (4, 32, 256, 4096, 65536)
+# The first steps are small because all components still split there; later only price and lot do.
+RESOLUTIONS = (4, 8, 16, 64, 256, 2048, 16384, 131072)
 # Once the open boxes hold no more listings than this over all homes, the remaining levels are skipped.
 DIRECT_COMPARISONS = 20_000_000
 
@@ -62,14 +63,16 @@ class Cohort:
         }
 
     def score(self, homes: DataFrame, direct_comparisons: int = DIRECT_COMPARISONS) -> DataFrame:
-        """Add `value_score`, `house_score` and `value_tier`. Reads `homes` twice, so it should be cheap to scan."""
+        """Add `value_score`, `house_score` and `value_tier`. Reads `homes` twice, so pass them stored."""
         score = F.col("value_score")
         scored = homes.withColumn("value_score", value_score(self._widened))
+        tier = tier_between(score, self.cuts, VALUE_TIERS)
         is_within = " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, (low, high) in self.bounds.items())
-        beyond = scored.where(f"NOT ({is_within})").select(*COMPONENTS, score).distinct()
-        tiers = Lookup.computed(self._tiers_beyond(beyond, direct_comparisons), COMPONENTS)
-        tier = F.coalesce("value_tier", tier_between(score, self.cuts, VALUE_TIERS))
-        return tiers.join(scored).withColumns({"house_score": house_score(score), "value_tier": tier})
+        beyond = _for_fan_out(scored.where(f"NOT ({is_within})").select(*COMPONENTS, score).distinct())
+        if not beyond.isEmpty():
+            scored = Lookup.computed(self._tiers_beyond(beyond, direct_comparisons), COMPONENTS).join(scored)
+            tier = F.coalesce("value_tier", tier)
+        return scored.withColumns({"house_score": house_score(score), "value_tier": tier})
 
     def _tiers_beyond(self, homes: DataFrame, direct_comparisons: int) -> DataFrame:
         """The value tier for each distinct combination of components that exceeds a stored extreme."""
@@ -79,7 +82,7 @@ class Cohort:
         tier = tier_between(F.col("n_lower"), limits, VALUE_TIERS)
         is_decided = tier == tier_between(F.col("n_lower") + F.col("n_unsure"), limits, VALUE_TIERS)
 
-        open_boxes = checkpoint(homes.withColumns({"n_lower": F.lit(0), "parent": self._box(0)}))
+        open_boxes = evaluate_once(homes, n_lower=F.lit(0), parent=self._box(0))
         decided, outer, finer = [], 0, list(RESOLUTIONS)
         while True:
             inner = finer.pop(0) if finer else None
@@ -98,7 +101,7 @@ class Cohort:
             if comparisons <= direct_comparisons:
                 finer.clear()
             unsure = compared.where(is_unsure).select(*COMPONENTS, "value_score", F.col("box").alias("parent"))
-            open_boxes, outer = checkpoint(unsure.join(undecided.drop("n_unsure"), list(COMPONENTS))), inner
+            open_boxes, outer = _for_fan_out(unsure.join(undecided.drop("n_unsure"), list(COMPONENTS))), inner
 
     def _boxes_within(self, open_boxes: DataFrame, outer: int, inner: int | None) -> Lookup:
         """Size and corners of the finer boxes inside each open one. Without `inner`, each distinct point is a box."""
@@ -114,3 +117,8 @@ class Cohort:
         shares = [f"try_divide({name} - {low}, {high} - {low})" for name, (low, high) in self.bounds.items()]
         lines = (f"floor(zeroifnull({share}) * {resolution})" for share in (*shares, "is_new_construction"))
         return F.expr(f"array({', '.join(lines)})")
+
+
+def _for_fan_out(homes: DataFrame) -> DataFrame:
+    """Store rows that will each meet many boxes, spread over all cores however few bytes they take."""
+    return checkpoint(homes.repartition(homes.sparkSession.sparkContext.defaultParallelism, *COMPONENTS))
