@@ -1,7 +1,7 @@
 """TF-IDF weights over the commonest words and word pairs, and their compression into latent dimensions.
 
 Texts are cut into terms on whole Arrow batches. Dropping stop words and pairing neighbours with Spark's array lambdas,
-which are interpreted token by token, takes five times as long, and this is the costliest step of building features.
+which are interpreted token by token, takes four to five times as long.
 """
 
 from __future__ import annotations
