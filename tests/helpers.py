@@ -1,6 +1,8 @@
 """Builders of small inputs, and comparisons of results. All homes here are made up for the tests."""
 
 import shutil
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -88,6 +90,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block ends, holds the physical plan of every query that ran inside it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [found.apply(place) for place in range(found.size())]
+
+    plans, before = [], max((entry.executionId() for entry in executions()), default=-1)
+    yield plans
+    plans += [entry.physicalPlanDescription() for entry in executions() if entry.executionId() > before]
+
+
 def plain_scores(homes: pd.DataFrame) -> pd.DataFrame:
     """Scores and value tiers computed the obvious way, on one machine."""
     parts = homes[["predicted_price", "luxury_score", "geo_desirability", "amenities_score", "lot_size_value"]].values
