@@ -20,9 +20,11 @@ from lintel.support.frames import evaluate_once, stack
 from lintel.support.parallel import spread
 from lintel.support.storage import checkpoint
 
-# Window sizes, odd so that votes never tie, and the distance between the starts of a document's windows.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 39, 47, 55, 63)
-STRIDE = 3
+# An item's window is its length rounded down to one of these sizes, which are odd so that votes never tie.
+WINDOW_SIZES = (1, 3, 5, 9, 17, 25, 33, 41)
+
+# A document's windows start a third of the shortest item apart, but no further than this.
+LONGEST_STRIDE = 8
 
 
 @dataclass(frozen=True)
@@ -54,39 +56,41 @@ def _shingles(words: str, size: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " ")))
 
 
-def _window_size(length: Column) -> Column:
-    """The largest size of which a copy holds a whole window wherever it starts, even with a ninth of it cut off."""
-    room = length - F.floor(length / 9) - (STRIDE - 1)
-    return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= room))
+def _window_size(length: Column, stride: int) -> Column:
+    """The largest size of which a copy holds a whole window and the word after it, wherever the copy starts."""
+    return F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride <= length))
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     require_columns(benchmark, ["item_id", "text"], "a benchmark")
     items = benchmark.select("item_id", _words(valid_text("text")).alias("words"))
-    items = items.where(F.size("words") >= max(shingle_words, STRIDE)).distinct()
+    items = items.where(F.size("words") >= max(shingle_words, 2)).distinct()
     return checkpoint(items.withColumn("item_key", F.xxhash64("words")))
 
 
 def _weighted_shingles(wordings: DataFrame, shingle_words: int) -> DataFrame:
     """Each wording's shingles with weight 1 / (1 + ln n), where n wordings hold the shingle."""
-    held = wordings.select("item_key", F.size("words").alias("length"), F.explode(_shingles("words", shingle_words)).alias("shingle"))
+    shingle = F.explode(_shingles("words", shingle_words)).alias("shingle")
+    held = wordings.select("item_key", F.size("words").alias("length"), shingle)
     weights = held.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
-    weighted = Lookup.computed(weights, ["shingle"]).join(held)
-    return weighted.groupBy("item_key", "length").agg(F.array_sort(F.collect_list(F.struct("shingle", "weight"))).alias("wanted"))
+    by_item = Lookup.computed(weights, ["shingle"]).join(held).groupBy("item_key", "length")
+    return by_item.agg(F.array_sort(F.collect_list(F.struct("shingle", "weight"))).alias("wanted"))
 
 
 def _candidates(texts: DataFrame, wordings: DataFrame, search: Search) -> DataFrame:
     """`document`, `item_key` and the `start` that the item would have, wherever two windows lie within the radius."""
-    sized = wordings.withColumn("own_size", _window_size(F.size("words")))
+    shortest = wordings.agg(F.min(F.size("words"))).first()[0] or 2
+    stride = min((shortest + 1) // 3, LONGEST_STRIDE)
+    sized = wordings.withColumn("own_size", _window_size(F.size("words"), stride))
     sizes = [size for (size,) in sized.select("own_size").distinct().collect()] or WINDOW_SIZES[:1]
-    # Items are indexed at every offset, so that documents need a window only at every `STRIDE`th word.
+    # Items are indexed at every offset, so that documents need a window only once per stride.
     item_windows = checkpoint(window_fingerprints(sized, sizes, 1).where("size = own_size"))
     index = hamming_index(item_windows, search.radius).select(
         "block_key", "item_key", F.col("start").alias("offset"), F.col("fingerprint").alias("target")
     )
     parts = max(1, math.ceil(item_windows.count() * BLOCKS * len(block_flips(search.radius)) / search.index_rows))
     documents = spread(texts, "doc_id").select(_document(), _words(F.col("text")).alias("words"))
-    probes = with_block_keys(window_fingerprints(documents, sizes, STRIDE))
+    probes = with_block_keys(window_fingerprints(documents, sizes, stride))
     part_of = F.pmod(F.xxhash64("item_key", "offset"), F.lit(parts))
     hits = stack(probes.join(F.broadcast(index.where(part_of == part)), "block_key") for part in range(parts))
     close = hits.where(F.expr("bit_count(fingerprint ^ target)") <= search.radius)

@@ -16,15 +16,20 @@ _LANES = range(8)
 _EVERY_BYTE = 0x0101010101010101
 
 # Votes are added a few words at a time, which keeps each generated method small enough for the JVM to compile.
-_WORDS_PER_STEP = 4
+_WORDS_PER_STEP = 9
+
+# A word of fewer bytes is so common that it would make unrelated windows alike, so it votes together with the next.
+_SHORT_WORD_BYTES = 5
+
+
+def _ballot(word: Column, position: Column) -> Column:
+    return F.xxhash64(word, F.when(F.octet_length(word) < _SHORT_WORD_BYTES, F.get("words", position + 1)))
 
 
 def _add_votes(windows: DataFrame, positions: range) -> DataFrame:
     hashes = {f"word_{position}": F.coalesce(F.get("hashes", position), F.lit(0)) for position in positions}
-    lanes = {
-        f"lane_{lane}": F.expr(" + ".join([f"lane_{lane}", *(f"({word} >>> {lane} & {_EVERY_BYTE})" for word in hashes)]))
-        for lane in _LANES
-    }
+    votes = (" + ".join(f"({word} >>> {lane} & {_EVERY_BYTE})" for word in hashes) for lane in _LANES)
+    lanes = {f"lane_{lane}": F.expr(f"lane_{lane} + {added}") for lane, added in zip(_LANES, votes)}
     return evaluate_once(windows.withColumns(hashes), **lanes).drop(*hashes)
 
 
@@ -37,14 +42,14 @@ def _majority(size: int) -> Column:
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
     """Replace the array `words` by `start`, `size` and `fingerprint` of its windows, which begin every `stride` words.
 
-    Each word votes with the bits of its hash. Windows with one start are nested, so each word is counted once for all
-    sizes. The work is a map: nothing is shuffled.
+    Each word votes with the bits of a hash, which may also depend on the word after it. Windows with one start are
+    nested, so each word is counted once for all sizes. The work is a map: nothing is shuffled.
     """
     sizes = sorted(sizes)
     if not 1 <= sizes[0] <= sizes[-1] <= LONGEST_WINDOW:
         raise ValueError(f"a window holds 1 to {LONGEST_WINDOW} words")
     keys = [name for name in rows.columns if name != "words"]
-    hashed = evaluate_once(rows, hashes=F.transform("words", lambda word: F.xxhash64(word)))
+    hashed = evaluate_once(rows, hashes=F.transform("words", _ballot))
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - sizes[0], F.lit(0)), F.lit(stride))
     windows = hashed.select(*keys, "hashes", F.explode(starts).alias("start")).withColumns(
         {"hashes": F.slice("hashes", F.col("start") + 1, sizes[-1])}
