@@ -17,8 +17,8 @@ def _gnu(name: str, short: str, version: str, published: str) -> list[str]:
         later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
         even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more
         details.""",
-        f"""GNU {name} Version {version}, {published}. Copyright (C) Free Software Foundation, Inc. Everyone is permitted
-        to copy and distribute verbatim copies of this license document, but changing it is not allowed.""",
+        f"""GNU {name} Version {version}, {published}. Copyright (C) Free Software Foundation, Inc. Everyone is
+        permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.""",
     ]
 
 

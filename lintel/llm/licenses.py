@@ -18,20 +18,21 @@ from lintel.support.storage import checkpoint, materialize
 UNKNOWN = "NOASSERTION"
 
 # Parts of words that mark a sentence as being about terms of use.
-CUES = ("licen", "copyright", "rights", "permission", "redistribut", "warrant", "public domain")
+CUES = ("licen", "copyright", "rights", "permission", "redistribut", "warrant", "public domain", "unencumbered")
 
-# Sentences with a cue belong to one notice unless this many others lie between them.
+# Sentences with a cue belong to one notice unless more than this many others lie between them.
 NOTICE_GAP = 4
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]*(\.\d+)?)?(\.(txt|md|rst|lesser|lib))?$"
 
 
 def _notices(text: Column) -> Column:
-    """The sentences of a lower-case text that hold a cue, one on each line, with a form feed between notices."""
+    """A lower-case text's stretches from one cue to the last nearby: a sentence on each line, form feeds between."""
     sentences = F.split(text, r"[\n\f]|(?<=[.!?]) +")
-    marked = F.transform(sentences, lambda sentence: F.when(sentence.rlike("|".join(CUES)), sentence).otherwise(""))
-    notices = F.regexp_replace(F.btrim(F.array_join(marked, "\n"), F.lit("\n")), rf"\n{{{NOTICE_GAP + 1},}}", "\f")
-    return F.regexp_replace(notices, r"\n+", "\n")
+    marked = F.transform(sentences, lambda line: F.concat(F.when(line.rlike("|".join(CUES)), "+").otherwise("-"), line))
+    stretch = rf"(?md)^\+.*+(?:(?:\n-.*+){{0,{NOTICE_GAP}}}+\n\+.*+)*+"
+    notices = F.regexp_extract_all(F.array_join(marked, "\n"), F.lit(stretch), 0)
+    return F.regexp_replace(F.array_join(notices, "\f"), r"(^|[\n\f])[+-]", "$1")
 
 
 def _whole_and_notices(text: Column) -> Column:
@@ -67,8 +68,8 @@ def _closest_templates(passages: DataFrame, templates: Mapping[str, Sequence[str
     """For each `passage_key`, the `license` with the largest TF-IDF cosine. Only shared terms are ever multiplied."""
     rarity, postings = _template_index(passages.sparkSession, templates)
     # A term that no template has, such as an owner's name, gets the lowest weight.
-    weighted = rarity.join(_term_counts(passages)).withColumn("weight", F.col("frequency") * F.coalesce("idf", F.lit(1)))
-    weights = materialize(weighted.select("passage_key", "term", "weight"))
+    weight = F.col("frequency") * F.coalesce("idf", F.lit(1))
+    weights = materialize(rarity.join(_term_counts(passages)).select("passage_key", "term", weight.alias("weight")))
     norms = weights.groupBy("passage_key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = postings.join(weights, "inner").groupBy("passage_key", "license", "template")
     dots = products.agg(F.round(F.sum(F.col("weight") * F.col("share")), 9).alias("dot"))
@@ -87,7 +88,8 @@ def _stated_licenses(notices: DataFrame, templates: Mapping[str, Sequence[str]],
     closest = _closest_templates(parts.select("passage_key", "passage").distinct(), templates)
     matches = Lookup.computed(closest.where(F.col("similarity") >= threshold), ["passage_key"]).join(parts, "inner")
     # Any grant outranks a bare reservation of rights, and a long close match outranks a short one.
-    preference = F.struct(F.col("license") == RESERVED, -F.col("dot") * F.col("similarity") ** 2, "license", "similarity")
+    strength = F.col("dot") * F.col("similarity") ** 2
+    preference = F.struct(F.col("license") == RESERVED, -strength, "license", "similarity")
     best = F.min_by(F.struct("license", "similarity"), preference)
     return matches.groupBy("notice_key").agg(best.alias("stated"))
 
@@ -109,24 +111,26 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each row of `files`, which has `doc_id`, `text` and a `path` with slashes.
 
-    Notices are looked for in the whole text, and a file named like LICENSE or COPYING is also taken as a whole. One whose
-    TF-IDF cosine with a template reaches `threshold` gives the file its licence. Any other file inherits from the nearest
-    folder that has a licence file. If that file is not recognised, the licence is NOASSERTION rather than a farther one.
+    Notices are looked for in the whole text, and a file named like LICENSE or COPYING is also taken as a whole. One
+    whose TF-IDF cosine with a template reaches `threshold` gives the file its licence. Any other file inherits from the
+    nearest folder that has a licence file. If that file is not recognised, the licence is NOASSERTION rather than a
+    farther one.
 
     Returns `doc_id`, `path`, `license`, `similarity`, `origin` (header, license_file, inherited or none) and
-    `license_path`, the file that states the licence. Other columns are ignored. Ties go to the first licence and path in
-    sort order. A null text states nothing and a null path inherits nothing. Repeated rows each get a result, and an empty
-    table gives no rows. Texts are scanned once and never shuffled, and equal notices are scored once.
+    `license_path`, the file that states the licence. Other columns are ignored. Ties go to the first licence and path
+    in sort order. A null text states nothing and a null path inherits nothing. Repeated rows each get a result, and an
+    empty table gives no rows. Texts are scanned once and never shuffled, and equal notices are scored once.
     """
     require_columns(files, ["doc_id", "path", "text"], "a licence scan")
     lowered = evaluate_once(files.select("doc_id", "path", "text"), text=F.lower(valid_text("text")))
     text, is_license_file = F.col("text"), F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True)
     has_cue = reduce(or_, map(text.contains, CUES))
+    rooted_path = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)+", "/")
     scanned = lowered.select(
         "doc_id",
         "path",
         is_license_file.alias("is_license_file"),
-        F.regexp_replace(F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)+", "/"), "/[^/]*$", "").alias("folder"),
+        F.regexp_replace(rooted_path, "/[^/]*$", "").alias("folder"),
         F.when(is_license_file, _whole_and_notices(text)).when(has_cue, _notices(text)).alias("notices"),
     )
     scanned = materialize(scanned).withColumn("notice_key", F.md5("notices"))
