@@ -17,8 +17,8 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 class Ftrl:
     """The update rule. Its state has two rows: each coordinate's shifted sum of gradients, and its sum of squares.
 
-    A coordinate learns at `rate` / (`damping` + √squares), so rare features keep large steps. Its weight is exactly zero
-    until its sum of gradients exceeds `l1`.
+    A coordinate learns at `rate` / (`damping` + √squares), so rare features keep large steps. Its weight is exactly
+    zero until its sum of gradients exceeds `l1`.
     """
 
     rate: float = 2.0
@@ -33,7 +33,7 @@ class Ftrl:
         return -shrunk / ((self.damping + np.sqrt(squares)) / self.rate + self.l2)
 
     def learn(self, state: np.ndarray, rows: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> None:
-        """Update `state` in place from one row after another, each as distinct coordinates, their values and a label."""
+        """Update `state` in place row by row. A row is distinct coordinates, their values and a label."""
         sums, squares = state
         for coordinates, values, label in rows:
             own = state.take(coordinates, axis=1)

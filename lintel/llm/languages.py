@@ -90,8 +90,8 @@ def _read_pages(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _host_priors(read: DataFrame, languages: list[str], overall: np.ndarray, strength: float) -> Lookup:
     """For each host its `host_votes`, and the `parent` prior that its domain and suffix give without it."""
-    hosts = _summed(read.where("host IS NOT NULL"), ["host"], len(languages))
-    hosts = checkpoint(hosts.withColumns({"domain": _extracted("host", _DOMAIN, 0), "suffix": F.substring_index("host", ".", -1)}))
+    parents = {"domain": F.regexp_extract("host", _DOMAIN, 0), "suffix": F.substring_index("host", ".", -1)}
+    hosts = checkpoint(_summed(read.where("host IS NOT NULL"), ["host"], len(languages)).withColumns(parents))
     domains = checkpoint(_summed(hosts, ["domain", "suffix"], len(languages)))
     suffixes = _summed(domains, ["suffix"], len(languages)).withColumnRenamed("votes", "suffix_votes")
 
@@ -101,9 +101,11 @@ def _host_priors(read: DataFrame, languages: list[str], overall: np.ndarray, str
         if language in languages
     }
     base = F.try_element_at(constant(expected, "map<string, array<double>>"), "suffix")
-    domains = Lookup.computed(suffixes, ["suffix"]).join(domains.withColumn("parent", F.coalesce(base, F.lit(overall.tolist()))))
+    domains = domains.withColumn("parent", F.coalesce(base, F.lit(overall.tolist())))
+    domains = Lookup.computed(suffixes, ["suffix"]).join(domains)
     parent = _smoothed("suffix_votes", "votes", "parent", strength).alias("parent")
-    hosts = Lookup.computed(domains.select("domain", F.col("votes").alias("domain_votes"), parent), ["domain"]).join(hosts)
+    domains = domains.select("domain", F.col("votes").alias("domain_votes"), parent)
+    hosts = Lookup.computed(domains, ["domain"]).join(hosts)
     parent = _smoothed("domain_votes", "votes", "parent", strength).alias("parent")
     return Lookup.computed(hosts.select("host", F.col("votes").alias("host_votes"), parent), ["host"])
 
@@ -129,9 +131,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel, strength: float =
     Returns `page_id`, `language`, its posterior `confidence`, and the evidence: `text_language` (the text alone),
     `declared` and `host`. Other columns are ignored. `strength` is the number of pages that a parent prior counts for.
 
-    Evidence that is missing simply drops out: a page with null or empty markup has a null `text_language` and follows its
-    host, and one without an address follows the corpus. Ties go to the first language in sort order. Repeated rows each
-    vote and get a result, an empty table gives no rows, and a model without languages gives "und".
+    Evidence that is missing simply drops out: a page with null or empty markup has a null `text_language` and follows
+    its host, and one without an address follows the corpus. Ties go to the first language in sort order. Repeated rows
+    each vote and get a result, an empty table gives no rows, and a model without languages gives "und".
     """
     require_columns(pages, ["page_id", "url", "html"], "language identification")
     if not model.languages:

@@ -30,7 +30,7 @@ _BYTE_KINDS = (
     b",;:'\"()-",
 )
 _KINDS = len(_BYTE_KINDS) + 1
-_KIND_OF = np.array([next((n for n, kind in enumerate(_BYTE_KINDS) if code in kind), -1) for code in range(256)]) % _KINDS
+_KIND_OF = np.int16([next((n for n, kind in enumerate(_BYTE_KINDS, 1) if code in kind), 0) for code in range(256)])
 
 TERMS = _KINDS**3 + WORD_BUCKETS + MAGNITUDES * (len(REPEATED_RUNS) + 1)
 
@@ -58,7 +58,7 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
     """A row per text over `TERMS`: trigrams of byte kinds, distances between repeats, hashed words, and the length."""
     n, words = len(texts), Words.of(texts)
     codes, owners = text_bytes(texts)
-    kinds, starts = _KIND_OF.astype(np.int16)[codes], run_starts(owners, 3)
+    kinds, starts = _KIND_OF[codes], run_starts(owners, 3)
     shapes = (kinds[:-2] * _KINDS + kinds[1:-1]) * _KINDS + kinds[2:]
     families = [_frequencies(shapes[starts], owners[starts], n, _KINDS**3)]
     for size in REPEATED_RUNS:

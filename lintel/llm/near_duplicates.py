@@ -50,7 +50,8 @@ class _Comparison:
         that join the pivots' largest component are settled, and need not meet each other: a huge family of close copies
         costs linear time. Only the members left loose meet all blocks.
         """
-        members = members.withColumn("load", F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / self.block_size)))
+        share_of_block = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / self.block_size))
+        members = members.withColumn("load", share_of_block)
         blocks = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks")).where("blocks > 2")
         large = Lookup.computed(blocks, ["group"])
         dealt = large.join(members).withColumn("block", _block_of("blocks"))
@@ -93,8 +94,9 @@ class _Comparison:
             ids = tile["doc_id"]
             return pa.table({"group": tile["group"], "doc_id": ids, "root": ids.take(roots), "settled": settled})
 
-        seats = Lookup.computed(members.select("doc_id", "group", "is_pivot", F.explode(tiles).alias("tile")), ["doc_id"])
-        seated = seats.join(self.texts, "inner").repartition(shuffle_partitions(members), "group", "tile")
+        seats = members.select("doc_id", "group", "is_pivot", F.explode(tiles).alias("tile"))
+        seated = Lookup.computed(seats, ["doc_id"]).join(self.texts, "inner")
+        seated = seated.repartition(shuffle_partitions(members), "group", "tile")
         schema = "group long, doc_id long, root long, settled boolean"
         return materialize(seated.groupBy("group", "tile").applyInArrow(compare, schema))
 
@@ -110,13 +112,14 @@ def near_duplicate_groups(
     """Link documents whose sets of word shingles have a Jaccard similarity of `threshold` or more, and group them.
 
     Returns for each input row `doc_id`, `n_shingles`, `component_id` (the smallest id reachable over links) and `kept`
-    (whether that is its own). Other columns are ignored. Every link is confirmed on the full sets. Equal sets are always
-    linked, a pair at the threshold with probability `recall` or more, and closer pairs more surely still. Tree nodes of
-    up to `leaf_size` documents are compared exhaustively, and no task holds much over twice `block_size` documents.
-
-    A text with fewer than `shingle_words` words is one shingle. A null or blank text has none and is linked with nothing,
-    and so is a row with a null id, which is kept. Rows with the same id are one document that has the links of all its
-    texts. An empty table gives no rows.
+    (whether that is its own). Other columns are ignored. Every link is confirmed on the full sets. Equal sets are
+    always linked, a pair at the threshold with probability `recall` or more, and closer pairs more surely still. Tree
+    nodes of up to `leaf_size` documents are compared exhaustively, and no task holds much over twice `block_size`
+    documents.
+
+    A text with fewer than `shingle_words` words is one shingle. A null or blank text has none and is linked with
+    nothing, and so is a row with a null id, which is kept. Rows with the same id are one document that has the links of
+    all its texts. An empty table gives no rows.
     """
     forest = Forest(threshold, recall, leaf_size)
     texts = document_texts(docs)
@@ -135,7 +138,10 @@ def near_duplicate_groups(
 
     components = Lookup.stored(connected_components(copy_links.union(near_links)), ["doc_id"])
     return components.join(sketches.select("doc_id", "n_shingles")).select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.isnull("component_id").alias("kept")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.isnull("component_id").alias("kept"),
     )
 
 

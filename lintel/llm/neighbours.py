@@ -217,8 +217,8 @@ def _probed_cosines(visits: pa.Table, entries: pa.Table) -> np.ndarray:
 def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, recall: float = 0.97) -> DataFrame:
     """The `k` nearest of `vectors` that the index finds for each query; both tables have `vec_id` and `embedding`.
 
-    Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the exact cosine in double precision. Ties go to the smaller
-    id, and a query never finds its own id. The search goes as deep as is measured to be needed for `recall`.
+    Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the exact cosine in double precision. Ties go to the
+    smaller id, and a query never finds its own id. The search goes as deep as is measured to be needed for `recall`.
 
     Rows take no part if their id or vector is null, or the vector is zero, holds a null or non-finite component, or
     differs in length from most. A repeated id counts once, with its best score. Other columns are ignored. With fewer

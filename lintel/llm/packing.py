@@ -87,7 +87,8 @@ def _ranked_within_length(pieces: DataFrame, salts: int) -> DataFrame:
     groups = salted.groupBy("length", "_group").count()
     starts = groups.select("length", "_group", (so_far - F.col("count")).alias("_before"))
     position = F.row_number().over(Window.partitionBy("length", "_group").orderBy(identity, "doc_id", "piece"))
-    return Lookup.computed(starts, ["length", "_group"]).join(salted).withColumn("_rank", F.col("_before") + position - 1)
+    placed = Lookup.computed(starts, ["length", "_group"]).join(salted)
+    return placed.withColumn("_rank", F.col("_before") + position - 1)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -125,7 +126,5 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence, as a trainer reads it: `sequence_id`, `ids`, and its pieces' `doc_ids` and `offsets`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    sequences = placed.groupBy("sequence_id").agg(parts)
-    return sequences.select(
-        "sequence_id", joined.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
-    )
+    sequences = placed.groupBy("sequence_id").agg(parts).withColumn("ids", joined)
+    return sequences.selectExpr("sequence_id", "ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets")

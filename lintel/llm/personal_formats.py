@@ -114,6 +114,7 @@ def _standalone(pattern: str) -> re.Pattern:
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
+_TEN_DIGIT_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
 _ADDRESS = r"(?<!\w)(?P<mailbox>\w[\w.%+-]{0,63})@(?P<host>(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})"
 
 # Where two valid matches overlap, the earlier format wins.
@@ -128,6 +129,6 @@ FORMATS: Sequence[Format] = (
     Format("date", _standalone(rf"{_DAY}([./]){_MONTH}\2{_YEAR}"), _date),
     Format("date", _standalone(rf"{_MONTH_NAME} {_DAY},? {_YEAR}"), _date),
     Format("date", _standalone(rf"{_DAY} {_MONTH_NAME},? {_YEAR}"), _date),
-    Format("phone", _standalone(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"), _north_american_phone),
+    Format("phone", _standalone(_TEN_DIGIT_PHONE), _north_american_phone),
     Format("phone", _standalone(r"\+[1-9](?:[ .()-]{0,2}\d){7,14}"), _international_phone),
 )

@@ -67,9 +67,9 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
     and check, phone numbers their country code, e-mail addresses their host, and dates stay dates from 1900 to 2099. A
     date with slashes is read month first where it can be. What fails validation is left alone.
 
-    Adds `pseudonyms`: the `kind`, `start` and `end` of each replacement, in characters of the new text. A column of that
-    name is replaced, and all others pass through. Rows are treated one by one, without a shuffle: null and empty texts
-    stay as they are, repeated rows stay repeated, and an empty table gives no rows.
+    Adds `pseudonyms`: the `kind`, `start` and `end` of each replacement, in characters of the new text. A column of
+    that name is replaced, and all others pass through. Rows are treated one by one, without a shuffle: null and empty
+    texts stay as they are, repeated rows stay repeated, and an empty table gives no rows.
     """
     if not key:
         raise ValueError("pseudonyms need a key")

@@ -2,8 +2,8 @@
 
 Documents are dealt into blocks of bounded size, and the space of window fingerprints into as many shards.
 
-1. Each block settles the repeats inside itself, and sends each shard a sparse sketch of its distinct windows, four bytes
-   for each. A shard adds the sketches up and answers with a bit per window: whether its estimate exceeds one.
+1. Each block settles the repeats inside itself, and sends each shard a sparse sketch of its distinct windows, four
+   bytes for each. A shard adds the sketches up and answers with a bit per window: whether its estimate exceeds one.
 2. Each block sends the 128-bit fingerprints of only those windows. A shard groups them exactly and answers whether a
    smaller `doc_id` holds the window. Estimates are never too low, so no repeat is lost.
 3. Each block cuts its texts.

@@ -94,7 +94,8 @@ def _count_grams(shard: pa.Table) -> pa.Table:
 def _choose_features(shards: GroupedData, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The at most `limit` grams that best tell the classes apart, sorted, and the value that each has in a text.
 
-    A value is the gram's naive Bayes log-count ratio (Wang and Manning, 2012), so a rare slur is learned from few texts.
+    A value is the gram's naive Bayes log-count ratio (Wang and Manning, 2012), so a rare slur is learned from few
+    texts.
     """
     counts = shards.applyInArrow(_count_grams, "feature long, texts long, toxic double").groupBy("feature")
     totals = materialize(counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
@@ -121,7 +122,8 @@ def _encode(shards: GroupedData, features: np.ndarray) -> DataFrame:
             factors.append(own_factors)
         return pa.table({"labels": [shard["label"].to_numpy()], "factors": [np.concatenate(factors)], "held": [held]})
 
-    return materialize(shards.applyInArrow(encode, "labels array<double>, factors array<double>, held array<array<int>>"))
+    schema = "labels array<double>, factors array<double>, held array<array<int>>"
+    return materialize(shards.applyInArrow(encode, schema))
 
 
 def _one_pass(encoded: DataFrame, values: np.ndarray, rule: Ftrl, state: np.ndarray) -> np.ndarray:
@@ -184,7 +186,8 @@ class ToxicityModel:
         A null or empty text gets the score of the intercept. Equal texts get equal scores, whatever their ids, and an
         empty table gives no rows.
         """
-        return spread(document_texts(docs), "doc_id").select("doc_id", self._probability(docs.sparkSession).alias("score"))
+        texts = spread(document_texts(docs), "doc_id")
+        return texts.select("doc_id", self._probability(docs.sparkSession).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of `docs`, with all their columns, whose score is below `threshold`."""
