@@ -25,6 +25,10 @@ class NoTrainingRowsError(LintelError):
     """A model was asked to learn from no rows."""
 
 
+class UnfittableValueError(LintelError):
+    """A training row holds a number so large that a fit would overflow."""
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise `MissingColumnError` naming every one of `names` that `rows` lacks."""
     present = set(rows.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lintel.functions.draws import SEED
 from lintel.functions.literals import constant, sql_double
 from lintel.functions.parsing import LARGEST_FITTED
+from lintel.functions.prices import clamp
 from lintel.support.frames import evaluate_once
 from lintel.support.parallel import cached_in_fixed_order
 
@@ -36,8 +37,6 @@ class Areas:
     @classmethod
     def fit(cls, listings: DataFrame, areas: int = AREAS) -> Areas:
         """Place the centres by the rows with `is_train`, then count all rows, since no price is involved."""
-        is_fitted = F.col("is_train") & (F.hypot("latitude", "longitude") <= LARGEST_FITTED)
-        listings = listings.withColumn("is_train", is_fitted)
         training = listings.where("is_train")
         centres = _k_means(training, areas)
         if not centres:
@@ -66,8 +65,13 @@ class Areas:
 
 
 def _k_means(training: DataFrame, areas: int) -> list[Point]:
-    """MLlib's k-means on the distinct points, weighted by their listings, so that a crowded address is one row."""
-    points = training.groupBy("latitude", "longitude").count()
+    """MLlib's k-means on the distinct points, weighted by their listings, so that a crowded address is one row.
+
+    Its start is drawn from the points in the order of a hash of their coordinates. Absurd coordinates, whose squares
+    would overflow, are pulled in for this first placement only; the centres then settle on the rows as they are.
+    """
+    pulled_in = (clamp(F.col(name), -LARGEST_FITTED, LARGEST_FITTED).alias(name) for name in ("latitude", "longitude"))
+    points = training.groupBy(*pulled_in).count()
     with cached_in_fixed_order(points, ["latitude", "longitude"], training.count()) as cached:
         if len(first := cached.rows.take(areas + 1)) <= areas:
             return sorted([point.latitude, point.longitude] for point in first)
@@ -86,17 +90,17 @@ def _sizes_and_means(listings: DataFrame, centres: list[Point]) -> tuple[dict[in
 
 def _remotest_points(training: DataFrame, centres: list[Point], count: int) -> list[Point]:
     """Up to `count` distinct points that lie furthest from their nearest centre."""
-    distance = F.array_min(_squared_distances(centres))
+    distance = F.array_min(_distances(centres))
     points = training.select("latitude", "longitude").distinct().where(distance > 0)
     return [list(point) for point in points.orderBy(distance.desc(), "latitude", "longitude").take(count)]
 
 
-def _squared_distances(centres: list[Point]) -> Column:
-    squares = (f"pow(latitude - {sql_double(y)}, 2D) + pow(longitude - {sql_double(x)}, 2D)" for y, x in centres)
-    return F.expr(f"array({', '.join(squares)})").cast("array<double>")
+def _distances(centres: list[Point]) -> Column:
+    lengths = (f"hypot(latitude - {sql_double(y)}, longitude - {sql_double(x)})" for y, x in centres)
+    return F.expr(f"array({', '.join(lengths)})").cast("array<double>")
 
 
 def _nearest(centres: list[Point]) -> Column:
     """The number of the nearest centre in the plane, the lowest on a tie. Null if there are no centres."""
-    distances = _squared_distances(centres)
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

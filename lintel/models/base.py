@@ -25,6 +25,18 @@ class Trial(NamedTuple):
     held_out: int | None = None
 
 
+class Comparison(NamedTuple):
+    """Candidate settings, and a row of held-out losses for each."""
+
+    settings: list[Settings]
+    losses: np.ndarray
+
+    @property
+    def best(self) -> Settings:
+        # A fold that cannot be scored is the same for all candidates, so sums rank them as means would.
+        return self.settings[np.nansum(self.losses, axis=1).argmin()]
+
+
 class Model(ABC):
     """A fitted function from the array column `features` to a log price or a class."""
 
@@ -57,6 +69,10 @@ class Learner(ABC):
     def fold_losses(self, data: TrainingSet, candidates: Sequence[Settings], folds: int) -> np.ndarray:
         """The loss of each candidate (rows) on each held-out fold (columns); NaN where it cannot be measured."""
 
+    def compare(self, data: TrainingSet, candidates: Sequence[Settings], folds: int) -> Comparison:
+        """Cross-validate the candidates. A learner that completes or alters their settings returns them as fitted."""
+        return Comparison(list(candidates), self.fold_losses(data, candidates, folds))
+
 
 class ArrayModel(Model):
     """A dataclass of numpy arrays that scores Arrow batches inside tasks."""

@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import product
 from typing import Literal
 
@@ -11,7 +11,7 @@ from lintel.models.base import Learner, Settings
 from lintel.models.kernel import KernelLearner
 from lintel.models.linear import LinearLearner
 from lintel.models.mllib import BoostingLearner, ForestLearner, LogisticLearner
-from lintel.models.neural import NeuralLearner
+from lintel.models.neural import STEPS_PER_JOB, NeuralLearner
 from lintel.models.training_set import PRICE, TIER
 
 Effort = Literal["full", "quick"]
@@ -19,11 +19,15 @@ Effort = Literal["full", "quick"]
 
 @dataclass(frozen=True)
 class Search:
-    """Cross-validate on `folds` folds either `tries` random points of a grid or, without that, all of them."""
+    """Cross-validate on `folds` folds either `tries` random points of a grid or, without that, all of them.
+
+    The winner is fitted on all rows, with the settings in `refit` in place of its own.
+    """
 
     grid: Mapping[str, Sequence]
     folds: int
     tries: int | None = None
+    refit: Mapping[str, object] = field(default_factory=dict)
 
     def candidates(self) -> list[Settings]:
         points = [dict(zip(self.grid, values)) for values in product(*self.grid.values())]
@@ -52,12 +56,19 @@ _FOREST = {
     "min_split_rows": (5, 10, 20),
     "min_leaf_rows": (2, 4, 8),
 }
-_BOOSTING = {"trees": (150, 300, 450), "learning_rate": (0.01, 0.03, 0.05, 0.1), "row_share": (0.7, 0.85, 1.0)}
+_BOOSTING = {
+    "trees": (150, 300, 450),
+    "learning_rate": (0.01, 0.03, 0.05, 0.1),
+    "row_share": (0.7, 0.85, 1.0),
+    "least_gain": (0.0,),
+}
 _SHALLOW_BOOSTING = _BOOSTING | {"depth": (2, 3, 4), "min_split_rows": (5, 10, 20), "min_leaf_rows": (4, 8, 16)}
 _DEEP_BOOSTING = _BOOSTING | {
     "depth": (3, 4, 5, 6), "feature_share": (0.6, 0.8, 1.0), "min_leaf_rows": (1, 5, 10), "bins": (256,),
 }
-_KERNEL = {"gamma": ("scale",), "landmarks": (512,), "max_passes": (30,)}
+_KERNEL = {"gamma": ("scale",), "landmarks": (1024,), "max_passes": (100,)}
+# A classifier solves one system per tier, each at a cost that grows with the square of the landmarks.
+_TIER_KERNEL = _KERNEL | {"landmarks": (640,)}
 _NETWORK = {
     "hidden_layers": ((64, 32), (128, 64), (128, 64, 32)),
     "learning_rate": (0.001, 0.005, 0.01),
@@ -65,46 +76,56 @@ _NETWORK = {
     "max_passes": (300,),
 }
 
-# The quick searches compare two settings on two folds, and make up for few trees with large steps.
+# The quick searches compare two settings on two folds. Forests are compared small and refitted at full size, and
+# boosting takes larger steps, so that its held-out loss levels off sooner.
 _QUICK_TREE = Search({"depth": (6, 8), "min_split_rows": (20,), "min_leaf_rows": (16,)}, folds=2)
-_QUICK_FOREST = Search({"trees": (16,), "depth": (8,), "min_leaf_rows": (4, 8), "feature_share": (0.5,)}, folds=2)
-_QUICK_DEEP_BOOSTING = {"learning_rate": (0.5,), "min_leaf_rows": (10,)}
-_QUICK_KERNEL = {"C": (1.0, 5.0), "gamma": ("scale",), "landmarks": (256,), "max_passes": (6,)}
+_QUICK_FOREST = Search(
+    {"trees": (16,), "depth": (8,), "min_leaf_rows": (4, 8), "feature_share": (0.3,)}, folds=2, refit={"trees": 200}
+)
+_QUICK_BOOSTING = {"trees": (450,), "learning_rate": (0.3,), "min_leaf_rows": (10,), "least_gain": (0.002,)}
+_QUICK_KERNEL = {"C": (1.0, 5.0), "tolerance": (0.02,)}
 _QUICK_NETWORK = Search(
     _NETWORK | {"hidden_layers": ((64, 32),), "learning_rate": (0.005,), "alpha": (0.01, 0.05), "batch_size": (64,)},
     folds=2,
 )
 
+_LEAF_SIZE = "the least rows to split are enforced by a least leaf size of half as many"
+_BOOSTED = "first tree at full weight; number of trees set by held-out loss"
 _NO_LEAF_PENALTY = "no squared leaf penalty; the least leaf weight is a row count"
 _LANDMARKS = "kernel approximated on landmark rows"
-_AVERAGING = "Adam within partitions, with parameter averaging between them"
+_AVERAGING = f"Adam within partitions, averaged between them every {STEPS_PER_JOB} steps"
 
 PRICE_MODELS = {
     "linear": Candidate(LinearLearner(), Search({"intercept": (True, False)}, folds=5)),
     "ridge": Candidate(LinearLearner(), Search({"alpha": RIDGE_PENALTIES}, folds=5)),
     "tree": Candidate(
-        ForestLearner(), Search(_TREE | {"feature_share": ("sqrt", "log2", 0.5, 0.8)}, folds=5, tries=20), _QUICK_TREE
+        ForestLearner(),
+        Search(_TREE | {"feature_share": ("sqrt", "log2", 0.5, 0.8)}, folds=5, tries=20),
+        _QUICK_TREE,
+        _LEAF_SIZE,
     ),
     "forest": Candidate(
         ForestLearner(),
         Search(_FOREST | {"feature_share": ("sqrt", "log2", 0.3, 0.5)}, folds=3, tries=8),
         _QUICK_FOREST,
+        _LEAF_SIZE,
     ),
     "boosting": Candidate(
         BoostingLearner(),
         Search(_SHALLOW_BOOSTING, folds=3, tries=8),
-        Search({"trees": (12,), "learning_rate": (0.4, 0.6), "depth": (3,), "min_leaf_rows": (8,)}, folds=2),
+        Search(_QUICK_BOOSTING | {"depth": (2, 3)}, folds=2),
+        f"{_BOOSTED}; {_LEAF_SIZE}",
     ),
     "regularized_boosting": Candidate(
         BoostingLearner(),
         Search(_DEEP_BOOSTING | {"trees": (200, 400, 600)}, folds=3, tries=10),
-        Search(_QUICK_DEEP_BOOSTING | {"trees": (8,), "depth": (5,), "feature_share": (0.6, 0.8)}, folds=2),
-        _NO_LEAF_PENALTY,
+        Search(_QUICK_BOOSTING | {"depth": (4,), "feature_share": (0.6, 0.8)}, folds=2),
+        f"{_BOOSTED}; {_NO_LEAF_PENALTY}",
     ),
     "kernel": Candidate(
         KernelLearner(),
         Search(_KERNEL | {"C": (0.05, 0.1, 0.5, 1.0, 5.0), "epsilon": (0.05, 0.1, 0.2, 0.3)}, folds=3, tries=10),
-        Search(_QUICK_KERNEL | {"epsilon": (0.1,)}, folds=2),
+        Search(_KERNEL | _QUICK_KERNEL | {"epsilon": (0.1,)}, folds=2),
         _LANDMARKS,
     ),
     "neural": Candidate(
@@ -118,21 +139,24 @@ TIER_MODELS = {
         Search({"C": (0.01, 0.1, 0.5, 1.0, 5.0, 10.0), "tolerance": (1e-6,)}, folds=3),
         Search({"C": (0.01, 0.1), "tolerance": (1e-4,)}, folds=2),
     ),
-    "tree": Candidate(ForestLearner(), Search(_TREE, folds=3, tries=8), _QUICK_TREE),
+    "tree": Candidate(ForestLearner(), Search(_TREE, folds=3, tries=8), _QUICK_TREE, _LEAF_SIZE),
     "forest": Candidate(
-        ForestLearner(), Search(_FOREST | {"feature_share": ("sqrt", "log2", 0.5)}, folds=3, tries=6), _QUICK_FOREST
+        ForestLearner(),
+        Search(_FOREST | {"feature_share": ("sqrt", "log2", 0.5)}, folds=3, tries=6),
+        _QUICK_FOREST,
+        _LEAF_SIZE,
     ),
     "kernel": Candidate(
         KernelLearner(),
-        Search(_KERNEL | {"C": (0.5, 1.0, 5.0, 10.0), "gamma": ("scale", "auto")}, folds=3, tries=5),
-        Search(_QUICK_KERNEL, folds=2),
+        Search(_TIER_KERNEL | {"C": (0.5, 1.0, 5.0, 10.0), "gamma": ("scale", "auto")}, folds=3, tries=5),
+        Search(_TIER_KERNEL | _QUICK_KERNEL, folds=2),
         f"{_LANDMARKS}; each tier against the others",
     ),
     "boosting": Candidate(
         BoostingLearner(),
         Search(_DEEP_BOOSTING | {"learning_rate": (0.03, 0.05, 0.1)}, folds=3, tries=8),
-        Search(_QUICK_DEEP_BOOSTING | {"trees": (5,), "depth": (4,), "learning_rate": (0.3, 0.5)}, folds=2),
-        f"each tier boosted separately; {_NO_LEAF_PENALTY}",
+        Search(_QUICK_BOOSTING | {"depth": (3,), "learning_rate": (0.2, 0.3)}, folds=2),
+        f"each tier boosted separately; {_BOOSTED}; {_NO_LEAF_PENALTY}",
     ),
     "neural": Candidate(
         NeuralLearner(), Search(_NETWORK | {"batch_size": (200,)}, folds=3, tries=5), _QUICK_NETWORK, _AVERAGING

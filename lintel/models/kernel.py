@@ -11,15 +11,18 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from lintel.models.base import ArrayModel, SharedScanLearner, Trial
+from lintel.models.base import ArrayModel, Comparison, Settings, SharedScanLearner, Trial
 from lintel.models.moments import Moments, trial_moments
 from lintel.models.training_set import Target, TrainingSet
 from lintel.operators.ranking import sample_rows
 from lintel.support.arrays import sum_over_partitions
 
+# Session settings that take the place of a search's own number of landmarks and limit on passes.
+OPTIONS = {"landmarks": "spark.lintel.kernelLandmarks", "max_passes": "spark.lintel.kernelPasses"}
+
 # Distances to a kink of the loss are taken as at least this, which bounds the weights.
 _SMALLEST_DISTANCE = 0.01
-# Fitting stops when a pass lowers the objective by less than this share.
+# Without a `tolerance` in its settings, a fit stops when a pass lowers the objective by less than this share.
 _TOLERANCE = 0.002
 _JITTER = 1e-8
 
@@ -53,13 +56,18 @@ class KernelLearner(SharedScanLearner):
     Prices use the `epsilon`-insensitive loss. Tiers use the hinge loss, each tier against the others.
     """
 
+    def compare(self, data: TrainingSet, candidates: Sequence[Settings], folds: int) -> Comparison:
+        chosen = {name: data.rows.sparkSession.conf.get(setting, None) for name, setting in OPTIONS.items()}
+        options = {name: int(value) for name, value in chosen.items() if value is not None}
+        return super().compare(data, [settings | options for settings in candidates], folds)
+
     def fit_trials(self, data: TrainingSet, trials: Sequence[Trial], folds: int) -> list[KernelModel]:
         # Twice the landmarks are drawn, so that enough remain outside any held-out fold.
         pool_size = 2 * max(trial.settings["landmarks"] for trial in trials)
-        pool = sample_rows(data.rows.selectExpr("struct(*) AS row"), pool_size, "landmarks", "row").collect()
+        pool = sample_rows(data.rows, pool_size, "landmarks").collect()
         models = []
         for trial, moments in zip(trials, trial_moments(data, trials, folds)):
-            own = [row.features for (row,) in pool if row.draw % folds != trial.held_out]
+            own = [row.features for row in pool if row.draw % folds != trial.held_out]
             models.append(_starting_model(own[: trial.settings["landmarks"]], moments, trial, data.target))
 
         objectives = dict.fromkeys(range(len(trials)), np.inf)
@@ -69,7 +77,7 @@ class KernelLearner(SharedScanLearner):
             for index, system in zip(active, systems):
                 previous = objectives.pop(index)
                 models[index], objective = _improve(models[index], system, trials[index].settings["C"])
-                if objective < (1 - _TOLERANCE) * previous:
+                if objective < (1 - trials[index].settings.get("tolerance", _TOLERANCE)) * previous:
                     objectives[index] = objective
             if not objectives:
                 break

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import math
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from threading import BoundedSemaphore
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -19,17 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.draws import SEED
-from lintel.models.base import ArrayModel, Learner, Model, Settings
-from lintel.models.training_set import Target, TrainingSet
-from lintel.support.parallel import CONCURRENT_ACTIONS, side_by_side
+from lintel.models.base import ArrayModel, Comparison, Learner, Model, Settings
+from lintel.models.training_set import TrainingSet
+from lintel.support.parallel import side_by_side
 from lintel.support.storage import require_path, shared_folder
 
-# Each MLlib fit caches a copy of its rows, so only this many run at once, however many models are being tuned.
-_FIT_SLOTS = BoundedSemaphore(CONCURRENT_ACTIONS)
 
-
-def _fit_in_turn(estimator: Estimator, rows: DataFrame) -> Transformer:
-    with _FIT_SLOTS:
+def _fit_in_turn(estimator: Estimator, rows: DataFrame, data: TrainingSet) -> Transformer:
+    with data.fit_slots:
         return estimator.fit(rows)
 
 
@@ -84,24 +80,33 @@ class MLlibLearner(Learner):
     """Fits its trials as concurrent Spark jobs over the cached rows, keeping only each trial's loss."""
 
     @abstractmethod
-    def _fit(self, rows: DataFrame, target: Target, settings: Settings) -> Model:
-        """Fit on rows with `_vector` and `label`."""
+    def _fit(self, rows: DataFrame, data: TrainingSet, settings: Settings) -> Model:
+        """Fit on some rows of `data`, given with `_vector` and `label`."""
 
     def fit(self, data: TrainingSet, settings: Settings) -> Model:
-        return self._fit(self._labelled(data), data.target, settings)
+        return self._fit(self._labelled(data), data, settings)
 
     def fold_losses(self, data: TrainingSet, candidates: Sequence[Settings], folds: int) -> np.ndarray:
+        def fit(rows: DataFrame, candidate: int) -> Model:
+            return self._fit(rows.where("NOT _held_out"), data, candidates[candidate])
+
+        return self._cross_validate(data, len(candidates), folds, fit)
+
+    def _cross_validate(
+        self, data: TrainingSet, candidates: int, folds: int, fit: Callable[[DataFrame, int], Model]
+    ) -> np.ndarray:
+        """Call `fit` for each candidate and fold, on all rows with that fold marked `_held_out`, and score the fold."""
         rows, own_fold = self._labelled(data), F.col("draw") % folds
         sizes = dict(data.rows.groupBy(own_fold).count().collect())
 
-        def loss(settings: Settings, fold: int) -> float:
+        def loss(candidate: int, fold: int) -> float:
             if sizes.get(fold, 0) in (0, data.size):
                 return math.nan
-            model = self._fit(rows.where(own_fold != fold), data.target, settings)
+            model = fit(rows.withColumn("_held_out", own_fold == fold), candidate)
             return model.predict(data.rows.where(own_fold == fold)).agg(data.target.loss()).collect()[0][0]
 
-        trials = [partial(loss, settings, fold) for settings in candidates for fold in range(folds)]
-        return np.reshape(side_by_side(rows.sparkSession, trials), (len(candidates), folds))
+        trials = [partial(loss, candidate, fold) for candidate in range(candidates) for fold in range(folds)]
+        return np.reshape(side_by_side(rows.sparkSession, trials), (candidates, folds))
 
     @staticmethod
     def _labelled(data: TrainingSet) -> DataFrame:
@@ -114,14 +119,21 @@ class MLlibLearner(Learner):
         return rows
 
 
+def _least_leaf(settings: Settings) -> int:
+    """MLlib has no least size for splitting a node. Children of at least half that size guarantee it."""
+    return max(settings.get("min_leaf_rows", 1), math.ceil(settings.get("min_split_rows", 2) / 2))
+
+
+def _as_fitted(settings: Settings) -> Settings:
+    return settings | {"min_leaf_rows": _least_leaf(settings)}
+
+
 def _tree_options(settings: Settings) -> dict:
-    # MLlib has no least size for splitting a node. Children of at least half that size guarantee it.
-    least_leaf = max(settings.get("min_leaf_rows", 1), math.ceil(settings.get("min_split_rows", 2) / 2))
     return {
         "featuresCol": "_vector",
         "maxDepth": settings["depth"],
         "maxBins": settings.get("bins", 32),
-        "minInstancesPerNode": least_leaf,
+        "minInstancesPerNode": _least_leaf(settings),
         "featureSubsetStrategy": str(settings.get("feature_share", "all")),
         "subsamplingRate": settings.get("row_share", 1.0),
         # Deep trees are too large to send along with every task, so executors remember each row's node instead.
@@ -133,33 +145,56 @@ def _tree_options(settings: Settings) -> dict:
 class ForestLearner(MLlibLearner):
     """A random forest or, without a number of `trees`, a single tree grown on all rows."""
 
-    def _fit(self, rows: DataFrame, target: Target, settings: Settings) -> TreeModel:
-        forest = RandomForestClassifier if target.classes else RandomForestRegressor
+    def compare(self, data: TrainingSet, candidates: Sequence[Settings], folds: int) -> Comparison:
+        return super().compare(data, list(map(_as_fitted, candidates)), folds)
+
+    def _fit(self, rows: DataFrame, data: TrainingSet, settings: Settings) -> TreeModel:
+        kind = RandomForestClassifier if data.target.classes else RandomForestRegressor
         trees = settings.get("trees", 1)
-        return TreeModel([_fit_in_turn(forest(numTrees=trees, bootstrap=trees > 1, **_tree_options(settings)), rows)])
+        forest = kind(numTrees=trees, bootstrap=trees > 1, **_tree_options(settings))
+        return TreeModel([_fit_in_turn(forest, rows, data)])
 
 
 class BoostingLearner(MLlibLearner):
     """Gradient-boosted trees. MLlib's classifier is binary, so each tier is boosted against the others."""
 
-    def _fit(self, rows: DataFrame, target: Target, settings: Settings) -> TreeModel:
-        options = {"maxIter": settings["trees"], **_tree_options(settings)}
-        if not target.classes:
+    def compare(self, data: TrainingSet, candidates: Sequence[Settings], folds: int) -> Comparison:
+        """Boost each fold until a tree lowers its held-out loss by less than the share `least_gain`.
+
+        A candidate's `trees` is only the limit. It is returned as `most_trees`, and `trees` becomes the longest run
+        that a fold still gained from, since a fit on all rows can use at least as many.
+        """
+        grown = [[1] for _ in candidates]
+
+        def fit(rows: DataFrame, candidate: int) -> TreeModel:
+            settings = candidates[candidate]
+            stopping = {"validationIndicatorCol": "_held_out", "validationTol": settings["least_gain"]}
+            model = self._fit(rows, data, settings, **stopping)
+            grown[candidate].extend(ensemble.getNumTrees for ensemble in model.ensembles)
+            return model
+
+        losses = self._cross_validate(data, len(candidates), folds, fit)
+        sizes = ({"trees": max(counts), "most_trees": own["trees"]} for own, counts in zip(candidates, grown))
+        return Comparison([_as_fitted(own) | size for own, size in zip(candidates, sizes)], losses)
+
+    def _fit(self, rows: DataFrame, data: TrainingSet, settings: Settings, **stopping) -> TreeModel:
+        rate, options = settings["learning_rate"], {"maxIter": settings["trees"], **_tree_options(settings), **stopping}
+        if not data.target.classes:
             # MLlib fits each tree to twice the residual, so half the step gives the usual learning rate.
-            return TreeModel([_fit_in_turn(GBTRegressor(stepSize=settings["learning_rate"] / 2, **options), rows)])
+            return TreeModel([_fit_in_turn(GBTRegressor(stepSize=rate / 2, **options), rows, data)])
 
         def against_the_rest(label: int) -> Transformer:
             binary = rows.withColumn("label", (F.col("label") == label).cast("double"))
-            return _fit_in_turn(GBTClassifier(stepSize=settings["learning_rate"], **options), binary)
+            return _fit_in_turn(GBTClassifier(stepSize=rate, **options), binary, data)
 
-        fits = [partial(against_the_rest, label) for label in range(target.classes)]
+        fits = [partial(against_the_rest, label) for label in range(data.target.classes)]
         return TreeModel(side_by_side(rows.sparkSession, fits))
 
 
 class LogisticLearner(MLlibLearner):
     """Minimises `C` times the summed log loss plus half the squared coefficients on standardised features."""
 
-    def _fit(self, rows: DataFrame, target: Target, settings: Settings) -> LogisticModel:
+    def _fit(self, rows: DataFrame, data: TrainingSet, settings: Settings) -> LogisticModel:
         [(size, deviation)] = rows.agg(F.count("*"), Summarizer.std(F.col("_vector"))).collect()
         # MLlib averages the loss and standardises by the sample deviation; both are undone in the penalty.
         shrink = (size - 1) / size
@@ -170,6 +205,6 @@ class LogisticLearner(MLlibLearner):
             maxIter=1000,
             tol=settings["tolerance"],
         )
-        fitted = _fit_in_turn(estimator, rows)
+        fitted = _fit_in_turn(estimator, rows, data)
         coefficients, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
         return LogisticModel(coefficients, intercepts, deviation.toArray() * math.sqrt(shrink))

@@ -1,25 +1,28 @@
 """A rectified-linear network trained by parameter averaging, as MLlib has no such regressor.
 
-In each Spark job every partition improves its own copy of the network with Adam on its own rows, and the copies are
-then averaged (local SGD: McMahan et al., 2017). The same job measures the incoming network on the held-out tenth.
+In each Spark job every partition improves its own copy of the network by a fixed number of Adam steps on its own rows,
+and the copies are then averaged (local SGD: McMahan et al., 2017). A long partition gives each job another portion of
+its rows. The same job measures the incoming network on the held-out tenth.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from lintel.functions.draws import SEED
+from lintel.functions.draws import SEED, random_order
 from lintel.models.base import ArrayModel, SharedScanLearner, Trial
 from lintel.models.moments import Moments, trial_moments
 from lintel.models.training_set import TrainingSet
 from lintel.support.arrays import Block, sum_over_partitions
 
-# Short partitions make several passes per job, to take about this many steps between two averagings.
-_STEPS_PER_JOB = 100
-# Training stops after this many jobs in a row that lower the held-out loss by less than this share.
+# The steps between two averagings, at any size of table.
+STEPS_PER_JOB = 100
+# Training stops once a whole pass, and at least this many jobs, lower the held-out loss by less than this share.
 _PATIENCE, _TOLERANCE = 2, 0.002
 # Adam's decay rates for the gradient's mean and mean square.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
@@ -74,9 +77,8 @@ class _Training:
     trial: Trial
     best: NeuralModel
     state: np.ndarray
-    passes_per_job: int
-    steps: float = 0.0
-    passes: int = 0
+    jobs_per_pass: float
+    jobs: int = 0
     best_loss: float = math.inf
     stale_jobs: int = 0
 
@@ -91,69 +93,63 @@ class _Training:
         output[-1] = 0.0 if data.target.classes else moments.mean[-1]
         steps_per_pass = max(moments.size / data.partitions / trial.settings["batch_size"], 1)
         model = NeuralModel(moments.mean[:-1], moments.deviation[:-1], widths, state[0])
-        return cls(trial, model, state, math.ceil(_STEPS_PER_JOB / steps_per_pass))
+        return cls(trial, model, state, steps_per_pass / STEPS_PER_JOB)
 
     @property
     def current(self) -> NeuralModel:
         return replace(self.best, parameters=self.state[0])
 
-    @property
-    def next_passes(self) -> int:
-        return min(self.passes_per_job, self.trial.settings["max_passes"] - self.passes)
-
-    def descend(self, features: np.ndarray, labels: np.ndarray) -> None:
-        """Take mini-batch Adam steps over one block of rows."""
-        settings, inputs = self.trial.settings, self.best.standardized(features)
-        parameters, mean, square = self.state
+    def descended(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The state after one job's Adam steps on these rows, which are reshuffled whenever they run out."""
+        settings, inputs, state = self.trial.settings, self.best.standardized(features), self.state.copy()
+        parameters, mean, square = state
         gradient = np.zeros_like(parameters)
         layers, slopes = _layers(parameters, self.best.widths), _layers(gradient, self.best.widths)
-        random = np.random.default_rng([SEED, self.passes])
-        for _ in range(self.next_passes):
-            order = random.permutation(len(labels))
-            for start in range(0, len(order), settings["batch_size"]):
-                batch = order[start : start + settings["batch_size"]]
-                *values, scores = _activations(inputs[batch], layers)
-                _, slope = _loss_and_slope(scores, labels[batch])
-                for value, layer, layer_slope in zip(values[::-1], layers[::-1], slopes[::-1]):
-                    layer_slope[:-1] = value.T @ slope + settings["alpha"] * layer[:-1]
-                    layer_slope[-1] = slope.sum(axis=0)
-                    slope = slope @ layer[:-1].T * (value > 0)
-                gradient /= settings["batch_size"]
-                self.steps += 1
-                mean += (1 - _MEAN_DECAY) * (gradient - mean)
-                square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-                warm_up = math.sqrt(1 - _SQUARE_DECAY**self.steps) / (1 - _MEAN_DECAY**self.steps)
-                parameters -= settings["learning_rate"] * warm_up * mean / (np.sqrt(square) + 1e-8)
+        random, needed = np.random.default_rng([SEED, self.jobs]), STEPS_PER_JOB * settings["batch_size"]
+        order = np.concatenate([random.permutation(len(labels)) for _ in range(math.ceil(needed / len(labels)))])
+        for step, batch in enumerate(order[:needed].reshape(STEPS_PER_JOB, -1), self.jobs * STEPS_PER_JOB + 1):
+            *values, scores = _activations(inputs[batch], layers)
+            _, slope = _loss_and_slope(scores, labels[batch])
+            for value, layer, layer_slope in zip(values[::-1], layers[::-1], slopes[::-1]):
+                layer_slope[:-1] = value.T @ slope + settings["alpha"] * layer[:-1]
+                layer_slope[-1] = slope.sum(axis=0)
+                slope = slope @ layer[:-1].T * (value > 0)
+            gradient /= settings["batch_size"]
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+            warm_up = math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+            parameters -= settings["learning_rate"] * warm_up * mean / (np.sqrt(square) + 1e-8)
+        return state
 
     def absorb(self, totals: np.ndarray) -> bool:
         """Rate the network that a job started from, adopt the job's average, and say whether to go on."""
-        held_loss, held_rows, trained_rows, steps = totals[:4]
+        held_loss, held_rows, trained_rows = totals[:3]
         self.stale_jobs = 0 if held_loss < (1 - _TOLERANCE) * self.best_loss or not held_rows else self.stale_jobs + 1
         if held_loss <= self.best_loss:
             self.best, self.best_loss = self.current, held_loss
-        if not trained_rows or not self.next_passes or self.stale_jobs >= _PATIENCE:
+        is_spent = self.jobs >= self.trial.settings["max_passes"] * self.jobs_per_pass
+        if not trained_rows or is_spent or self.stale_jobs >= max(_PATIENCE, self.jobs_per_pass):
             return False
-        self.state, self.steps = totals[4:].reshape(self.state.shape) / trained_rows, steps / trained_rows
-        self.passes += self.next_passes
+        self.state, self.jobs = totals[3:].reshape(self.state.shape) / trained_rows, self.jobs + 1
         return True
 
 
 def _train_partition(blocks: Iterator[Block], trainings: list[_Training], folds: int) -> np.ndarray:
-    """Per trial: held-out loss and rows, trained rows, and the local steps and state weighted by the trained rows."""
-    copies = [replace(training, state=training.state.copy()) for training in trainings]
-    tallies = np.zeros((len(trainings), 3))
+    """Per trial: held-out loss and rows, trained rows, and the local state weighted by the trained rows."""
+    totals = [np.zeros(3 + training.state.size) for training in trainings]
+    portion = []
     for block in blocks:
-        features, labels = block["features"], block["label"]
-        is_tenth = block["draw"] // folds % 10 == 9
-        for training, copy, tally in zip(trainings, copies, tallies):
-            own = block["draw"] % folds != training.trial.held_out
-            held, trained = own & is_tenth, own & ~is_tenth
-            held_loss, _ = _loss_and_slope(training.current.scores(features[held]), labels[held])
-            copy.descend(features[trained], labels[trained])
-            tally += held_loss, held.sum(), trained.sum()
-    return np.concatenate(
-        [np.r_[tally, tally[2] * copy.steps, tally[2] * copy.state.ravel()] for copy, tally in zip(copies, tallies)]
-    )
+        features, labels, fold, is_tenth = block["features"], block["label"], block["draw"] % folds, block["is_tenth"]
+        portion.append((features[~is_tenth], labels[~is_tenth], fold[~is_tenth]))
+        for training, total in zip(trainings, totals):
+            held = is_tenth & (fold != training.trial.held_out)
+            total[:2] += _loss_and_slope(training.current.scores(features[held]), labels[held])[0], held.sum()
+    if portion:
+        features, labels, fold = map(np.concatenate, zip(*portion))
+        for training, total in zip(trainings, totals):
+            if (own := fold != training.trial.held_out).any():
+                total[2:] = own.sum() * np.r_[1, training.descended(features[own], labels[own]).ravel()]
+    return np.concatenate(totals)
 
 
 class NeuralLearner(SharedScanLearner):
@@ -161,10 +157,15 @@ class NeuralLearner(SharedScanLearner):
 
     def fit_trials(self, data: TrainingSet, trials: Sequence[Trial], folds: int) -> list[NeuralModel]:
         moments = trial_moments(data, trials, folds)
-        trainings = [_Training.start(trial, own, data) for trial, own in zip(trials, moments)]
-        active = trainings
-        while active:
-            totals = sum_over_partitions(data.rows, lambda rows: _train_partition(rows, active, folds), data.partitions)
-            shares = np.split(totals, np.cumsum([4 + training.state.size for training in active])[:-1])
+        active = trainings = [_Training.start(trial, own, data) for trial, own in zip(trials, moments)]
+        portions = max(1, math.floor(min(training.jobs_per_pass for training in trainings)))
+        rows = data.rows.withColumn("is_tenth", F.expr(f"draw div {folds} % 10 = 9"))
+        own_portion = F.pmod(random_order("portions", "listing_id"), portions)
+        for job in count():
+            used = rows.where(F.col("is_tenth") | (own_portion == job % portions))
+            train = partial(_train_partition, trainings=active, folds=folds)
+            borders = np.cumsum([3 + training.state.size for training in active])[:-1]
+            shares = np.split(sum_over_partitions(used, train, data.partitions), borders)
             active = [training for training, share in zip(active, shares) if training.absorb(share)]
-        return [training.best for training in trainings]
+            if not active:
+                return [training.best for training in trainings]

@@ -6,13 +6,13 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from threading import Lock
+from threading import BoundedSemaphore, Lock
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lintel.errors import MissingColumnError, NoTrainingRowsError, require_columns
+from lintel.errors import MissingColumnError, NoTrainingRowsError, UnfittableValueError, require_columns
 from lintel.features.assembly import scaled_features
 from lintel.features.price_tiers import TIERS
 from lintel.functions.draws import random_order, split_number
@@ -21,9 +21,11 @@ from lintel.functions.parsing import LARGEST_FITTED
 from lintel.functions.prices import to_dollars
 from lintel.operators.lookup import Lookup
 from lintel.support.arrays import sum_over_partitions
-from lintel.support.parallel import cached_in_fixed_order
+from lintel.support.parallel import CONCURRENT_ACTIONS, cached_in_fixed_order
 
-_ROWS_PER_BLOCK = 100_000
+CONCURRENT_FITS_SETTING = "spark.lintel.concurrentFits"
+
+_ROWS_PER_BLOCK, _FEWEST_BLOCKS = 100_000, 32
 
 
 @dataclass(frozen=True)
@@ -63,20 +65,32 @@ TARGETS = {target.name: target for target in (PRICE, TIER)}
 
 
 def feature_array(features: Sequence[str]) -> Column:
-    """The named columns as one array, in which null, non-finite and absurdly large values count as 0."""
-    values = (f"if(abs({name}) <= {sql_double(LARGEST_FITTED)}, {name}, 0D)" for name in map(sql_name, features))
+    """The named columns as one array, in which null and non-finite values count as 0.
+
+    Training refuses values beyond `LARGEST_FITTED`. In a row that is only predicted they count as that limit.
+    """
+    limit = sql_double(LARGEST_FITTED)
+    values = (
+        f"if(abs({name}) < double('inf'), least(greatest({name}, -{limit}), {limit}), 0D)"
+        for name in map(sql_name, features)
+    )
     return F.expr(f"array({', '.join(values)})")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached training rows with `features`, `label` and `draw`. Of k folds, a row lies in fold `draw` modulo k."""
+    """Cached rows with `listing_id`, `features`, `label` and `draw`. Of k folds, a row lies in fold `draw` modulo k.
+
+    An MLlib fit caches a copy of its own, so each holds one of the `fit_slots` while it runs.
+    """
 
     rows: DataFrame
     size: int
     partitions: int
     features: list[str]
     target: Target
+    digest: str
+    fit_slots: BoundedSemaphore
     _products: dict[int, np.ndarray] = field(default_factory=dict, repr=False)
     _lock: Lock = field(default_factory=Lock, repr=False)
 
@@ -102,25 +116,41 @@ class TrainingSet:
         return self._products[finer].reshape(-1, folds, width, width).sum(axis=0)
 
 
-@contextmanager
-def training_set(table: DataFrame, target: Target, features: Sequence[str] | None = None) -> Iterator[TrainingSet]:
-    """Cache the training rows of a processed table, by default with all its scaled features."""
-    features = list(features or scaled_features(table))
+def _training_rows(table: DataFrame, target: Target) -> tuple[DataFrame, list[str], int, str]:
+    """The checked training rows of a processed table, the names of their features, their number and their digest."""
+    features = scaled_features(table)
     if not features:
         raise MissingColumnError("training needs scaled features, but the table has no *_rs columns")
-    require_columns(table, ["listing_id", "is_train", target.column, *features], f"training {target.name} models")
+    require_columns(table, ["listing_id", "is_train", target.column], f"training {target.name} models")
     rows = table.where("is_train").select(
         "listing_id", feature_array(features).alias("features"), target.label().alias("label")
     )
-    size = rows.count()
+    is_absurd = F.greatest(F.array_max("features"), -F.array_min("features")) >= LARGEST_FITTED
+    summary = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns)), F.min(F.when(is_absurd, rows.listing_id)))
+    [(size, checksum, absurd)] = summary.collect()
     if size == 0:
         raise NoTrainingRowsError(f"there are no training rows to fit {target.name} models on")
+    if absurd is not None:
+        raise UnfittableValueError(f"listing {absurd} has a scaled feature of {LARGEST_FITTED} or more; correct it")
+    return rows, features, size, f"{target.name}:{size}:{checksum}"
+
+
+def training_digest(table: DataFrame, target: Target) -> str:
+    """A text that changes whenever any training row's id, features or label does."""
+    return _training_rows(table, target)[-1]
+
+
+@contextmanager
+def training_set(table: DataFrame, target: Target) -> Iterator[TrainingSet]:
+    """Cache the training rows of a processed table, with all its scaled features."""
+    rows, features, size, digest = _training_rows(table, target)
     if target.classes:
         rows = _with_rank_in_class(rows, size)
     else:
         rows = rows.withColumn("draw", split_number(F.col("listing_id")))
+    slots = BoundedSemaphore(int(table.sparkSession.conf.get(CONCURRENT_FITS_SETTING, str(CONCURRENT_ACTIONS))))
     with cached_in_fixed_order(rows, ["listing_id"], size) as cached:
-        yield TrainingSet(cached.rows.drop("listing_id"), size, cached.partitions, features, target)
+        yield TrainingSet(cached.rows, size, cached.partitions, features, target, digest, slots)
 
 
 def _with_rank_in_class(rows: DataFrame, size: int) -> DataFrame:
@@ -130,7 +160,7 @@ def _with_rank_in_class(rows: DataFrame, size: int) -> DataFrame:
     each block starts where the blocks before it end.
     """
     order = random_order("folds", "listing_id")
-    blocks = max(size // _ROWS_PER_BLOCK, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(size // _ROWS_PER_BLOCK, _FEWEST_BLOCKS)
     blocked = rows.withColumn("block", F.pmod(order, blocks))
     ahead = F.sum("count").over(Window.partitionBy("label").orderBy("block")) - F.col("count")
     starts = blocked.groupBy("label", "block").count().select("label", "block", ahead.alias("start"))

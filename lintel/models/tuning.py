@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.errors import require_columns
@@ -74,10 +73,7 @@ def tune(data: TrainingSet, name: str, effort: Effort = "full") -> TunedModel:
     """Pick the settings with the lowest mean held-out loss, then refit them on all training rows."""
     candidate = find_candidate(data.target, name)
     search = candidate.search(effort)
-    candidates = search.candidates()
-    losses = candidate.learner.fold_losses(data, candidates, search.folds)
-    # A fold that cannot be scored is the same for all candidates, so sums rank them as means would.
-    best = candidates[np.nansum(losses, axis=1).argmin()]
+    best = candidate.learner.compare(data, search.candidates(), search.folds).best | dict(search.refit)
     return TunedModel(name, data.target, data.features, best, candidate.learner.fit(data, best))
 
 

@@ -17,9 +17,4 @@ def top(rows: DataFrame, count: int, *order: str | Column) -> DataFrame:
 
 def sample_rows(rows: DataFrame, count: int, purpose: str, key: str = "listing_id") -> DataFrame:
     """A uniform sample of exactly `count` rows, or all if there are fewer, whatever their order or partitioning."""
-    draw = random_order(purpose, key)
-    # The lowest draws lie within this share of the range all but certainly (the odds against are below 1e-40),
-    # so the other rows need not travel to the final merge.
-    share = (2 * count + 200) / max(rows.count(), 1)
-    candidates = rows.where(draw < int((2 * share - 1) * 2**63)) if share < 1 else rows
-    return candidates.orderBy(draw, key).limit(count)
+    return rows.orderBy(random_order(purpose, key), key).limit(count)

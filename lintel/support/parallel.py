@@ -18,6 +18,8 @@ CONCURRENT_ACTIONS = 8
 
 # Rows per partition of an iterative fit: fewer are not worth a task, and more would strain an executor's cache.
 FEWEST_ROWS, MOST_ROWS = 8_000, 400_000
+# Between those limits a fit has this many partitions, whatever the cluster, so that its result never depends on it.
+FIT_PARTITIONS = 8
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -44,12 +46,11 @@ def cached_in_fixed_order(rows: DataFrame, unique_keys: Sequence[str], size: int
     """Cache rows for an iterative fit, in a shuffled order that depends only on their keys.
 
     Seeded algorithms draw their random numbers row by row within a partition. With a fixed order they repeat their
-    results on a rerun. The checkpoint restores a partition that is lost with its executor, and keeps the plan that
+    results on any cluster. The checkpoint restores a partition that is lost with its executor, and keeps the plan that
     produced the rows out of each of the fit's many tasks.
     """
     size = rows.count() if size is None else size
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, math.ceil(size / FEWEST_ROWS)), math.ceil(size / MOST_ROWS))
+    partitions = max(2, min(FIT_PARTITIONS, math.ceil(size / FEWEST_ROWS)), math.ceil(size / MOST_ROWS))
     ordered = rows.repartition(partitions, *unique_keys).sortWithinPartitions(F.xxhash64(*unique_keys), *unique_keys)
     cached = checkpoint(ordered).persist()
     try:
