@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.support.storage import checkpoint
@@ -17,6 +17,11 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 1000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets one broadcast hold."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A measured table with few rows per key: broadcast if it is small, joined with salted hot keys if not."""
@@ -28,9 +33,8 @@ class Lookup:
     @classmethod
     def stored(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Measure a table that is already cheap to read."""
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         [(size,)] = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
-        return cls(table, list(keys), size <= limit)
+        return cls(table, list(keys), size <= broadcast_limit(table.sparkSession))
 
     @classmethod
     def computed(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
