@@ -1,17 +1,20 @@
 """Turning delivered files into typed tables. What cannot be used is set aside with its reason."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.parsing import parse_flag
 from lintel.operators import market
+from lintel.operators.enrichment import MarketLookups
 from lintel.operators.lookup import Lookup
-from lintel.plans.preparation import report_on_market
+from lintel.plans.preparation import report_on_enrichment, report_on_market, store_enriched
 from lintel.plans.workspace import Workspace, log_table
 from lintel.sources import deliveries
 from lintel.sources.schemas import EXTRA_LISTING_TYPES, FLAG_COLUMNS, LISTINGS, MARKET
 from lintel.support.parallel import side_by_side
-from lintel.support.storage import checkpoint, materialize
+from lintel.support.storage import checkpoint
 
 # A table of files with `file_id`, `file_name` and `file_bytes`, or the path of a folder that holds them.
 Files = DataFrame | str
@@ -41,7 +44,7 @@ def _store_listings(workspace: Workspace, records: DataFrame) -> DataFrame:
 
 def ingest_market(workspace: Workspace, files: Files) -> DataFrame:
     """Market CSV files as the table `market`. `has_status` tells whether a row's file has a status column."""
-    records = materialize(deliveries.split_files(_files_table(workspace, files), MARKET, workbooks=False))
+    records = deliveries.split_files(_files_table(workspace, files), MARKET, workbooks=False)
     typed = deliveries.typed_records(records, MARKET).withColumn("has_status", ~F.array_contains("absent", "status"))
     return _store(workspace, "market", records, typed)
 
@@ -49,16 +52,20 @@ def ingest_market(workspace: Workspace, files: Files) -> DataFrame:
 def ingest_listings(workspace: Workspace, files: Files, extension: str) -> DataFrame:
     """The listing files whose names end in `extension`, ".csv" or ".xlsx", as the table `listings`."""
     matching = _files_table(workspace, files).where(F.col("file_name").endswith(extension))
-    return _store_listings(workspace, materialize(deliveries.split_files(matching, LISTINGS)))
+    return _store_listings(workspace, deliveries.split_files(matching, LISTINGS))
 
 
 def load_deliveries(workspace: Workspace, files: Files) -> DataFrame:
     """Load each folder's preferred source into the table `listings`, and return every folder's outcome."""
+    return _load_deliveries(workspace, files)[1]
+
+
+def _load_deliveries(workspace: Workspace, files: Files) -> tuple[DataFrame, DataFrame]:
     files = _files_table(workspace, files)
     sources = checkpoint(deliveries.preferred_sources(files))
     chosen = Lookup.stored(sources.select("file_id").dropna(), ["file_id"]).join(files, "semi")
-    records = materialize(deliveries.split_files(chosen, LISTINGS))
-    _, outcomes = side_by_side(
+    records = deliveries.split_files(chosen, LISTINGS)
+    listings, outcomes = side_by_side(
         workspace.spark,
         [
             lambda: _store_listings(workspace, records),
@@ -66,7 +73,7 @@ def load_deliveries(workspace: Workspace, files: Files) -> DataFrame:
         ],
     )
     log_table("folders without a usable source", outcomes.where("outcome != 'loaded'"))
-    return outcomes
+    return listings, outcomes
 
 
 def city_stats_from_files(workspace: Workspace, files: Files) -> DataFrame:
@@ -78,3 +85,21 @@ def city_stats_from_files(workspace: Workspace, files: Files) -> DataFrame:
         return workspace.write_table("city_stats", statistics, "csv")
 
     return side_by_side(workspace.spark, [write_statistics, lambda: report_on_market(workspace, feed)])[0]
+
+
+def enrich_deliveries(workspace: Workspace, listing_files: Files, market_files: Files) -> DataFrame:
+    """Go from delivered listing folders and market CSV files to the enriched listings that features are built from.
+
+    Every loaded listing is kept, valid or not, with its `folder` and `file_id`. Statistics that came with a delivery
+    give way to the market's. Rejects, outcomes, city statistics and the enrichment reports are stored along the way.
+    """
+    loads = [partial(_load_deliveries, workspace, listing_files), partial(ingest_market, workspace, market_files)]
+    (listings, outcomes), feed = side_by_side(workspace.spark, loads)
+    folders = Lookup.stored(outcomes.where("outcome = 'loaded'").select("file_id", "folder"), ["file_id"])
+    writes = [
+        lambda: store_enriched(workspace, folders.join(listings), MarketLookups.fit(feed, listings)),
+        partial(report_on_market, workspace, feed),
+    ]
+    enriched = side_by_side(workspace.spark, writes)[0]
+    report_on_enrichment(workspace, enriched)
+    return enriched

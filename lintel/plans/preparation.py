@@ -40,17 +40,11 @@ def enrich_listings(workspace: Workspace, listings_path: str, market_path: str,
     feed = read_input(spark, market_path, MARKET)
 
     def enrich() -> DataFrame:
-        enriched = store_enriched(workspace, listings, MarketLookups.fit(feed, listings, rank_error=rank_error))
-        workspace.write_reports(
-            {
-                "enrichment_coverage": partial(enrichment.coverage, enriched),
-                "enrichment_correlations": partial(enrichment.price_correlations, enriched),
-                "median_sqft_profile": partial(enrichment.median_sqft_profile, enriched),
-            }
-        )
-        return enriched
+        return store_enriched(workspace, listings, MarketLookups.fit(feed, listings, rank_error=rank_error))
 
-    return side_by_side(spark, [enrich, partial(report_on_market, workspace, feed)])[0]
+    enriched = side_by_side(spark, [enrich, partial(report_on_market, workspace, feed)])[0]
+    report_on_enrichment(workspace, enriched)
+    return enriched
 
 
 def store_enriched(workspace: Workspace, listings: DataFrame, lookups: MarketLookups) -> DataFrame:
@@ -62,6 +56,17 @@ def store_enriched(workspace: Workspace, listings: DataFrame, lookups: MarketLoo
     return side_by_side(workspace.spark, writes)[0]
 
 
+def report_on_enrichment(workspace: Workspace, enriched: DataFrame) -> None:
+    """Report how the listings matched, and whether the statistics that they got look sound."""
+    workspace.write_reports(
+        {
+            "enrichment_coverage": partial(enrichment.coverage, enriched),
+            "enrichment_correlations": partial(enrichment.price_correlations, enriched),
+            "median_sqft_profile": partial(enrichment.median_sqft_profile, enriched),
+        }
+    )
+
+
 def report_on_market(workspace: Workspace, feed: DataFrame) -> None:
     """Report how many market rows were read, removed and left, and which states were not recognised."""
     workspace.write_reports(

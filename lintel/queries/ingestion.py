@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.operators.market import STATISTICS
 from lintel.plans import ingestion
 from lintel.queries.listings import clean_listings
 from lintel.queries.study import Study
@@ -46,6 +47,15 @@ def market_files_to_city_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ingestion.city_stats_from_files(study.workspace(), _files(study, "market_files"))
 
 
+def enrich_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing of the delivered folders, with statistics from the delivered market files."""
+    study = Study(spark, folder)
+    delivered = _files(study, "listing_files"), _files(study, "market_files")
+    enriched = ingestion.enrich_deliveries(study.workspace(), *delivered)
+    source = ("folder", "file_id", "listing_id", "price_value", "city", "state")
+    return enriched.select(*source, *STATISTICS, "sqft_join_level")
+
+
 def export_listings_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The clean listings, written as a CSV stage table and read back without loss."""
     return Study(spark, folder).workspace().write_table("clean_listings", clean_listings(spark, folder), "csv")

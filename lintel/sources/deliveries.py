@@ -11,19 +11,17 @@ import io
 import re
 import sys
 from collections.abc import Callable, Collection, Iterator
-from itertools import islice
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lintel.functions.literals import sql_name
 from lintel.sources.schemas import Layout, conform
 from lintel.sources.workbook import DamagedWorkbook, first_sheet
-from lintel.support.frames import small_table
 from lintel.support.parallel import spread
-from lintel.support.storage import require_path
+from lintel.support.storage import materialize, require_path
 
 Fields = list[str | None]
 Splitter = Callable[[bytes], Iterator[Fields]]
@@ -38,9 +36,7 @@ RECORDS_PER_BATCH = 4096
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?[^,\r\n]*+'
 _RECORD = rf"[\r\n]*+(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
-_PIECE_SCHEMA = pa.schema(
-    {"file_id": pa.int64(), "file_name": pa.string(), "file_bytes": pa.binary(), "records_before": pa.int64()}
-)
+# A row with a `piece` stands for a part of a large file that is still to be split, after `record_no` records.
 _RECORD_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
@@ -49,17 +45,26 @@ _RECORD_SCHEMA = pa.schema(
         "reason": pa.string(),
         "fields": pa.list_(pa.string()),
         "absent": pa.list_(pa.string()),
+        "piece": pa.binary(),
     }
 )
 
 
+def _listed_paths(scan: DataFrame) -> DataFrame:
+    """The paths in a scan's file index. They go from there to the executors, without entering Python or a plan."""
+    spark, collections = scan.sparkSession, scan.sparkSession._jvm.scala.collection
+    listed = collections.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    addresses = spark._jsc.parallelize(collections.JavaConverters.seqAsJavaList(listed)).rdd()
+    table = spark._jsparkSession.createDataset(addresses, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(table, spark).selectExpr("url_decode(replace(replace(value, ':///', ':/'), '+', '%2B')) AS path")
+
+
 def files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file at or below a path as a row of a files table, with an id derived from its location."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     scanned = reader.load(require_path(spark, folder, "delivered files")).select("path", "content")
     # The scan gives no row for a file of zero bytes, yet such a delivery must be rejected and not overlooked.
-    names = [unquote(name).replace(":///", ":/") for name in scanned.inputFiles()]
-    empty = small_table(spark, zip(names), "path string").join(scanned, "path", "anti")
+    empty = _listed_paths(scanned).join(scanned, "path", "anti")
     return scanned.union(empty.withColumn("content", F.lit(b""))).select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_extract("path", r"(.*)/", 1).alias("folder"),
@@ -73,6 +78,11 @@ def _csv_rows(content: bytes) -> Iterator[Fields]:
     return filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))
 
 
+def csv_header(content: bytes) -> Fields:
+    """The fields of a CSV file's first record."""
+    return next(_csv_rows(content), [])
+
+
 def _sheet_rows(content: bytes) -> Iterator[Fields]:
     header, *body = first_sheet(content) or [[]]
     return iter([header, *(cells[: len(header)] for cells in body if any(cells))])
@@ -124,49 +134,56 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield from ([value.as_py() for value in row] for row in zip(*batch.columns))
 
 
-def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file_id, name, content in _rows_of(batches):
-        for piece, before in csv_pieces(content):
-            yield pa.record_batch([[file_id], [name], [piece], [before]], schema=_PIECE_SCHEMA)
+def _in_batches(records: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for record in records:
+        pending.append(record)
+        if len(pending) == RECORDS_PER_BATCH or record[-1] is not None:
+            yield pa.record_batch(list(zip(*pending)), schema=_RECORD_SCHEMA)
+            pending = []
+    if pending:
+        yield pa.record_batch(list(zip(*pending)), schema=_RECORD_SCHEMA)
 
 
 def split_files(files: DataFrame, layout: Layout, workbooks: bool = True) -> DataFrame:
-    """One row per file (`record_no` 0) and one per record, each with a `reason` if it is unusable.
+    """A stored table with one row per file (`record_no` 0) and one per record, each with a `reason` if it is unusable.
 
     The `fields` of a usable record follow the layout's column order, and `absent` lists the columns its file lacks.
-    Files named *.xlsx are read as workbooks unless `workbooks` is off; all others are read as CSV.
+    Files named *.xlsx are read as workbooks unless `workbooks` is off; all others are read as CSV. One scan splits the
+    small files and cuts the large ones, whose pieces are then shared among tasks.
     """
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def records(batches: Iterator[pa.RecordBatch], may_cut: bool) -> Iterator[tuple]:
         for file_id, name, content, before in _rows_of(batches):
-            split = _sheet_rows if workbooks and name.endswith(".xlsx") else _csv_rows
-            for number, *record in _file_records(content, split, layout):
+            is_workbook = workbooks and name.endswith(".xlsx")
+            if may_cut and not is_workbook and len(content) > LARGE_FILE_BYTES:
+                yield from ((file_id, name, start, None, None, None, piece) for piece, start in csv_pieces(content))
+                continue
+            for number, *record in _file_records(content, _sheet_rows if is_workbook else _csv_rows, layout):
                 if number or not before:
-                    yield file_id, name, before + number, *record
+                    yield file_id, name, before + number, *record, None
 
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = records(batches)
-        while chunk := list(islice(pending, RECORDS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_RECORD_SCHEMA)
+    def split(contents: DataFrame, may_cut: bool) -> DataFrame:
+        schema = from_arrow_schema(_RECORD_SCHEMA)
+        return materialize(contents.mapInArrow(lambda batches: _in_batches(records(batches, may_cut)), schema))
 
-    files = files.select("file_id", "file_name", "file_bytes")
-    is_large = (F.length("file_bytes") > LARGE_FILE_BYTES) & ~(F.col("file_name").endswith(".xlsx") & F.lit(workbooks))
-    pieces = files.where(is_large).mapInArrow(_cut_files, from_arrow_schema(_PIECE_SCHEMA))
-    whole = spread(files.where(~is_large), "file_id").withColumn("records_before", F.lit(0))
-    work = whole.unionByName(pieces.repartition("file_id", "records_before"))
-    return work.mapInArrow(in_batches, from_arrow_schema(_RECORD_SCHEMA))
+    first = split(spread(files.select("file_id", "file_name", "file_bytes", F.lit(0)), "file_id"), may_cut=True)
+    pieces = first.where("piece IS NOT NULL").select("file_id", "file_name", "piece", "record_no")
+    if not pieces.isEmpty():
+        first = first.where("piece IS NULL").union(split(pieces.repartition("file_id", "record_no"), may_cut=False))
+    return first.drop("piece")
 
 
-def typed_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """The usable records in the layout's columns and types, with their `file_id` and `absent` columns."""
-    fields = [f"fields[{place}] AS {name}" for place, name in enumerate(layout.types)]
-    return conform(records.where("record_no > 0 AND reason IS NULL").selectExpr("file_id", *fields, "absent"), layout)
+def typed_records(records: DataFrame, layout: Layout, origin: Collection[str] = ("file_id", "absent")) -> DataFrame:
+    """The usable records in the layout's columns and types, after the columns that tell their `origin`."""
+    fields = [f"fields[{place}] AS {sql_name(name)}" for place, name in enumerate(layout.types)]
+    return conform(records.where("record_no > 0 AND reason IS NULL").selectExpr(*origin, *fields), layout)
 
 
 def absent_everywhere(records: DataFrame, columns: Collection[str]) -> list[str]:
     """Those of `columns` that none of the usable files has."""
     headers = records.where("record_no = 0 AND reason IS NULL")
-    [found] = headers.selectExpr(*[f"bool_or(NOT array_contains(absent, '{name}'))" for name in columns]).collect()
+    [(found,)] = headers.agg(F.array(*(F.bool_or(~F.array_contains("absent", name)) for name in columns))).collect()
     return [name for name, is_found in zip(columns, found) if not is_found]
 
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -10,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lintel.errors import MissingInputError, UnreadableInputError
+from lintel.errors import MissingColumnError, MissingInputError, UnreadableInputError
 from lintel.sources import deliveries
+from lintel.sources.large_csv import csv_pieces_of
 from lintel.sources.schemas import Layout, conform
+from lintel.support.frames import stack
 from lintel.support.parallel import side_by_side
 from lintel.support.storage import checkpoint, exists, materialize, require_path
 
@@ -35,17 +38,32 @@ def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """A file, or a folder of like files, in the layout's names and types. The extension tells the format.
+    """A file or a folder of files, in the layout's names and types. Extensions tell the formats.
 
-    CSV and workbooks are converted to Parquet once, because the jobs scan their inputs several times. Their empty
-    fields, quoted or not, are null.
+    CSV files and workbooks may be mixed and may differ in their headers. They are read by the rules for delivered
+    files, but one that is unusable, or a record longer than its header, raises `UnreadableInputError`: no row is left
+    out. They are converted to Parquet once, because the jobs scan their inputs several times. Their empty fields are
+    null.
     """
     require_path(spark, path, layout.name)
-    if _holds(spark, path, ".xlsx"):
-        return _read_workbooks(spark, path, layout)
-    if _holds(spark, path, ".csv"):
-        return _read_csv(spark, path, layout)
-    return conform(read_parquet(spark, path, layout.name), layout)
+    has_csv, has_workbooks = _holds(spark, path, ".csv"), _holds(spark, path, ".xlsx")
+    if not (has_csv or has_workbooks):
+        return conform(read_parquet(spark, path, layout.name), layout)
+    if _holds(spark, path, ".parquet"):
+        raise UnreadableInputError(f"{layout.name} at {path} mixes Parquet with other formats")
+    parts = []
+    if has_csv:
+        layout, pieces = _csv_files(spark, path, layout)
+        parts.append(pieces)
+    if has_workbooks:
+        files = deliveries.files_in_folder(spark, path).withColumn("file_name", F.lower("file_name"))
+        parts.append(files.where(F.col("file_name").endswith(".xlsx")).drop("folder"))
+    records = deliveries.split_files(stack(parts), layout)
+    if unusable := deliveries.rejects(records).first():
+        error = MissingColumnError if unusable.reason.startswith("missing columns") else UnreadableInputError
+        raise error(f"{layout.name} in {unusable.file_name} at {path} cannot be read: {unusable.reason}")
+    unused = deliveries.absent_everywhere(records, layout.optional)
+    return materialize(deliveries.typed_records(records, layout, origin=()).drop(*unused))
 
 
 def read_first_input(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
@@ -57,26 +75,23 @@ def read_first_input(spark: SparkSession, paths: Sequence[str], layout: Layout)
 
 
 def _holds(spark: SparkSession, path: str, extension: str) -> bool:
-    return path.lower().endswith(extension) or exists(spark, f"{path}/*{extension}")
-
-
-def _read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    # A file that may have line breaks inside quotes cannot be split between tasks, so only prose gets that option.
-    has_prose = "listing_remarks" in layout.types
-    try:
-        text = spark.read.csv(path, multiLine=has_prose, enforceSchema=False, **CSV_DIALECT)
-        return materialize(conform(text, layout))
-    except (PySparkException, Py4JJavaError) as error:
-        raise UnreadableInputError(f"{layout.name} at {path} cannot be read as CSV with one header") from error
-
-
-def _read_workbooks(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    workbooks = deliveries.files_in_folder(spark, path).withColumn("file_name", F.lower("file_name"))
-    records = materialize(deliveries.split_files(workbooks.where(F.col("file_name").endswith(".xlsx")), layout))
-    if unusable := deliveries.rejects(records).first():
-        raise UnreadableInputError(f"{layout.name} in {unusable.file_name} at {path} cannot be read: {unusable.reason}")
-    unused = deliveries.absent_everywhere(records, layout.optional)
-    return deliveries.typed_records(records, layout).drop("file_id", "absent", *unused)
+    return path.lower().endswith(extension) or exists(spark, f"{path}/*{{{extension},{extension.upper()}}}")
+
+
+def _csv_files(spark: SparkSession, path: str, layout: Layout) -> tuple[Layout, DataFrame]:
+    """The layout, widened by the further columns that the CSV files have, and their pieces as a table of files."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    headers, pieces = csv_pieces_of(text.where(~F.lower("_metadata.file_name").endswith(".xlsx")))
+    taken, further = {name.lower() for name in layout.types} | {""}, {}
+    for (header,) in sorted(headers.select("header").distinct().collect()):
+        for name in map(layout.column_for, deliveries.csv_header(header.decode(errors="replace").encode())):
+            if name.lower() not in taken:
+                taken.add(name.lower())
+                further[name] = "string"
+    files = pieces.selectExpr(
+        "xxhash64(path, content) AS file_id", "substring_index(path, '/', -1) AS file_name", "content AS file_bytes"
+    )
+    return replace(layout, types={**layout.types, **further}, optional=(*layout.optional, *further)), files
 
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import datetime
 import io
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from lintel.sources.deliveries import LARGE_FILE_BYTES, csv_pieces, split_files
 from lintel.sources.schemas import LISTINGS, MARKET
 from lintel.sources.workbook import DamagedWorkbook, first_sheet
 from tests.files import RECORD, cell, csv_file, files_table, workbook_file, workbook_of_rows
-from tests.helpers import assert_same_rows, column
+from tests.helpers import assert_same_rows, column, recorded_plans
 
 
 @pytest.fixture
@@ -181,3 +182,50 @@ def test_given_deliveries_count_the_rows_that_ingestion_gives(spark, tables):
     sizes = dict(homes.groupBy("file_id").count().collect())
     for delivery in queries.load_listing_deliveries(spark, tables).collect():
         assert delivery.n_rows == sizes.get(delivery.file_id, 0)
+
+
+def test_delivered_bytes_are_scanned_once(spark, small_tables):
+    with recorded_plans(spark) as plans:
+        queries.ingest_market_csv(spark, small_tables).collect()
+    assert sum(len(re.findall("ReadSchema: .*file_bytes", plan)) for plan in plans) == 1
+
+
+def test_enriched_deliveries_keep_every_record_and_ignore_delivered_statistics(spark, workspace):
+    twice = RECORD | {"city": " ELM ", "median_sqft": 1}
+    homes = files_table(
+        spark,
+        ("a/listings.csv", csv_file(twice, twice, twice | {"listing_id": "", "city": "Oak", "price_value": -1})),
+        ("b/listings.xlsx", workbook_file(RECORD | {"state": "TX"})),
+        ("c/notes.txt", b"nothing"),
+    )
+    market = files_table(
+        spark,
+        ("one.csv", b'state,city,price,house_size,note\nOH,Elm,200000,1000,"a\nb"\nOH,Elm,200000,9000,x,too long'),
+        ("two.csv", b"state,city,price,house_size,status\nOH,Ash,200000,2000,active\nOH,Ash,200000,9000,sold"),
+    )
+    enriched = ingestion.enrich_deliveries(workspace, homes, market)
+    assert sorted(enriched.select("folder", "sqft_join_level", "listing_id", "median_sqft").collect()) == [
+        ("a", "city", 7, 1000), ("a", "city", 7, 1000), ("a", "state", None, 1500), ("b", "global_fallback", 7, 1000)
+    ]
+    assert _rejects(workspace, "market") == [(1, 2, "more fields than the header")]
+    assert workspace.is_complete(workspace.report_path("enrichment_coverage"))
+
+
+def test_each_folder_gives_its_loaded_rows_with_the_pooled_statistics(spark, small_tables):
+    enriched = queries.enrich_deliveries(spark, small_tables)
+    assert enriched.schema.simpleString() == (
+        "struct<folder:string,file_id:bigint,listing_id:bigint,price_value:double,city:string,state:string,"
+        "median_sqft:double,p25_sqft:double,p75_sqft:double,sqft_range:double,median_ppsqft:double,market_n:double,"
+        "sqft_join_level:string>"
+    )
+    loaded = queries.load_listing_deliveries(spark, small_tables).where("n_rows > 0").select("folder", "n_rows")
+    assert dict(enriched.groupBy("folder").count().collect()) == dict(loaded.collect())
+    cities = queries.market_files_to_city_stats(spark, small_tables)
+    assert cities.schema.simpleString() == (
+        "struct<state_abbr:string,city_norm:string,median_sqft:double,p25_sqft:double,p75_sqft:double,"
+        "sqft_range:double,median_ppsqft:double,market_n:bigint>"
+    )
+    by_city = {row[:2]: row[2:] for row in cities.collect()}
+    matched = enriched.where("sqft_join_level = 'city'").collect()
+    assert len(by_city) == cities.count() and matched
+    assert all(row[6:12] == by_city[row.state, row.city.strip().lower()] for row in matched)

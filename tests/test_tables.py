@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from lintel.errors import MissingColumnError, MissingInputError, UnreadableInputError
 from lintel.operators.cleaning import clean_listings
 from lintel.plans.preparation import read_listings
+from lintel.sources.large_csv import csv_pieces_of
 from lintel.sources.replaceable import ReplaceableTable
 from lintel.sources.schemas import LISTINGS, MARKET, conform
 from lintel.sources.tables import read_input, write_table
@@ -92,3 +93,34 @@ def test_a_replaceable_table_survives_a_failed_rewrite(spark, tmp_path):
         table.replace(table.read().selectExpr("if(id = 4, raise_error('lost'), id) AS id"))
     assert column(table.read(), "id") == [2, 3, 4]
     assert column(table.replace(table.read().selectExpr("-id AS id")), "id") == [-4, -3, -2]
+
+
+def test_a_quoted_line_break_does_not_split_a_market_record(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text('state,note,city,price,house_size\nOH,"a\nb",Elm,200000,1000\n')
+    [row] = read_input(spark, str(tmp_path), MARKET).collect()
+    assert (row.state, row.note, row.city, row.price) == ("OH", "a\nb", "Elm", 200_000)
+    (tmp_path / "other.csv").write_text("state,city,price,house_size\nOH,Elm,1,2,3\n")
+    with pytest.raises(UnreadableInputError, match="other.csv.*more fields than the header"):
+        read_input(spark, str(tmp_path), MARKET)
+
+
+def test_a_folder_of_both_formats_gives_all_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(csv_file(RECORD | {"listing_id": 1}, RECORD | {"listing_id": 2}))
+    (tmp_path / "b.xlsx").write_bytes(workbook_file(RECORD | {"listing_id": 3}))
+    assert column(read_listings(spark, str(tmp_path)), "listing_id") == [1, 2, 3]
+    (tmp_path / "c.parquet").touch()
+    with pytest.raises(UnreadableInputError, match="mixes Parquet"):
+        read_listings(spark, str(tmp_path))
+
+
+def test_one_large_csv_is_cut_and_parsed_by_many_tasks(spark, tmp_path, setting):
+    # Made-up remarks full of quotes and line breaks, one of them longer than several splits.
+    chance, pieces = random.Random(2), ['"', '""', "\n", "\r\n", "\r", ",", '",', ',"', "é", "words "]
+    remarks = ["".join(chance.choices(pieces, k=20_000 if n == 150 else chance.randint(1, 40))) for n in range(600)]
+    content = csv_file(*(RECORD | {"listing_id": n, "listing_remarks": text} for n, text in enumerate(remarks)))
+    (tmp_path / "large.csv").write_bytes(b"\r\n" + content.replace(b",Elm,", b',5" Elm,').removesuffix(b"\r\n"))
+    with setting("spark.sql.files.maxPartitionBytes", 8000):
+        text = spark.read.text(str(tmp_path), lineSep="\n")
+        assert text.rdd.getNumPartitions() > 10 and csv_pieces_of(text)[1].count() > 10
+        homes = read_listings(spark, str(tmp_path / "large.csv"))
+    assert column(homes, "listing_remarks") == remarks and set(column(homes, "city")) == {'5" Elm'}
