@@ -19,7 +19,7 @@ from lintel.sources.schemas import REQUESTS
 from lintel.sources.tables import read_input
 from lintel.streaming.arrivals import Arrivals
 from lintel.streaming.listings import prepare_listings
-from lintel.streaming.market import maintain_city_stats
+from lintel.streaming.market import MARKET_FILE_SCHEMA, maintain_city_stats
 from lintel.streaming.requests import value_arriving_requests
 
 INGESTIONS = {
@@ -47,6 +47,10 @@ def _ingest(workspace: Workspace, options: argparse.Namespace) -> None:
     INGESTIONS[options.kind](workspace, options.files)
 
 
+def _enrich_deliveries(workspace: Workspace, options: argparse.Namespace) -> None:
+    ingestion.enrich_deliveries(workspace, options.deliveries, options.market_files)
+
+
 def _value(workspace: Workspace, options: argparse.Namespace) -> None:
     value_requests(workspace, read_input(workspace.spark, options.requests, REQUESTS))
 
@@ -57,7 +61,7 @@ def _stream(workspace: Workspace, options: argparse.Namespace) -> None:
     if options.kind == "listings":
         query = prepare_listings(spark, arrivals, MarketLookups.load(spark, workspace.model_path(MARKET_STATE)), output)
     elif options.kind == "market":
-        query = maintain_city_stats(spark, arrivals, output)
+        query = maintain_city_stats(spark, arrivals, output, options.market_schema)
     else:
         query = value_arriving_requests(spark, arrivals, Valuer.load(workspace), output)
     query.awaitTermination()
@@ -96,6 +100,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("kind", choices=INGESTIONS)
     ingest.add_argument("--files", required=True, help="folder of delivered files")
 
+    enrich = add("enrich-deliveries", _enrich_deliveries, "turn listing and market files into enriched listings")
+    enrich.add_argument("--deliveries", required=True, help="folder of delivered listing folders")
+    enrich.add_argument("--market-files", required=True, help="folder of market CSV files")
+
     value = add("value", _value, "value a table of new homes")
     value.add_argument("--requests", required=True, help="Parquet, CSV or workbook of requests")
 
@@ -104,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--arrivals", required=True, help="folder in which files arrive")
     stream.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch)
     stream.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
+    stream.add_argument("--market-schema", default=MARKET_FILE_SCHEMA, help="columns and types of market files")
     return parser
 
 

@@ -71,9 +71,11 @@ def unmapped_states(market: DataFrame, covered: Sequence[str] = COVERED_STATES,
     return commonest.withColumn("total_unmapped", counts.agg(F.sum("n_rows")).scalar())
 
 
-def market_statistics(homes: DataFrame, keys: Sequence[str], rank_error: float = 0.0) -> DataFrame:
+def market_statistics(
+    homes: DataFrame, keys: Sequence[str], rank_error: float = 0.0, weight: str | None = None
+) -> DataFrame:
     """Quartiles of living area, median price per square foot and row count for each group of the clean market."""
-    series = quantiles_by(homes, keys, MEASURES, QUARTILES, rank_error=rank_error)
+    series = quantiles_by(homes, keys, MEASURES, QUARTILES, rank_error=rank_error, weight=weight)
 
     def quartile(measure: str, index: int):
         return F.expr(f"max(quantiles[{index}]) FILTER (WHERE measure = {MEASURES.index(measure)})")

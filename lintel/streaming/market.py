@@ -1,14 +1,21 @@
 """Keeping the city statistics current while market rows arrive."""
 
+from functools import partial
+from itertools import compress
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lintel.operators.lookup import Lookup
-from lintel.operators.market import CITY_KEYS, MEASURES, clean_market, market_statistics
+from lintel.operators.market import CITY_KEYS, MEASURES, clean_market, market_funnel, market_statistics
 from lintel.sources.replaceable import ReplaceableTable
 from lintel.sources.schemas import MARKET
-from lintel.streaming.arrivals import Arrivals, append_batch, read_batches
+from lintel.streaming.arrivals import Arrivals, append_batch
+from lintel.streaming.bucketed_counts import BucketedCounts
+from lintel.support.parallel import side_by_side
+from lintel.support.storage import materialize
 
 MARKET_FILE_SCHEMA = "state string, city string, status string, price string, house_size string"
 
@@ -18,23 +25,48 @@ def city_stats_table(spark: SparkSession, output: str) -> ReplaceableTable:
     return ReplaceableTable(spark, f"{output}/city_stats", "city statistics")
 
 
-def maintain_city_stats(spark: SparkSession, arrivals: Arrivals, output: str) -> StreamingQuery:
+def _with_has_status(batch: DataFrame) -> DataFrame:
+    """Mark the rows of files that have no status column, which a declared schema reads like a column of nulls."""
+    if "has_status" in batch.columns or "status" not in batch.columns:
+        return batch
+    spark = batch.sparkSession
+
+    def lacks_status(file: str) -> bool:
+        return "status" not in map(MARKET.column_for, spark.read.parquet(unquote(file)).columns)
+
+    by_file = batch.groupBy("source_file").agg(F.count("status").alias("stated"))
+    suspects = [row.source_file for row in by_file.where("stated = 0").collect()]
+    answers = side_by_side(spark, [partial(lacks_status, file) for file in suspects])
+    return batch.withColumn("has_status", ~F.col("source_file").isin(list(compress(suspects, answers))))
+
+
+def maintain_city_stats(
+    spark: SparkSession, arrivals: Arrivals, output: str, schema: str = MARKET_FILE_SCHEMA, buckets: int = 64
+) -> StreamingQuery:
     """Recompute the cities that each batch touches, and upsert them into the stored statistics.
 
-    Exact quantiles need every value seen so far. Those are kept in a narrow table rather than in streaming state,
-    where a large city's values would all sit in one task.
+    `schema` declares the arriving files. As in a batch job, a file without a status column lists active homes only. How
+    many rows each rule removed goes to `output`/funnel, batch by batch.
+
+    Exact quantiles need every value seen so far. Those are kept as counts per distinct value, in `buckets` by city,
+    rather than in streaming state, where a large city's values would all sit in one task.
     """
-    statistics, observations = city_stats_table(spark, output), f"{output}/observations"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        homes = clean_market(batch).select(*CITY_KEYS, *MEASURES).sortWithinPartitions(*CITY_KEYS)
-        changed = Lookup.computed(append_batch(homes, observations, batch_id).select(*CITY_KEYS).distinct(), CITY_KEYS)
-        # The files are sorted by place, so naming the batch's few states lets the scan skip most of the history.
-        states = [state for (state,) in changed.table.select("state_abbr").distinct().collect()]
-        history = read_batches(spark, observations).where(F.col("state_abbr").isin(states))
-        current = market_statistics(changed.join(history, "semi"), CITY_KEYS)
+    statistics, history = city_stats_table(spark, output), BucketedCounts(f"{output}/counts", CITY_KEYS, buckets)
+
+    def upsert(feed: DataFrame, batch_id: int) -> None:
+        values = F.posexplode(F.array(*MEASURES)).alias("measure", "value")
+        arrived = materialize(clean_market(feed).select(*CITY_KEYS, values))
+        changed = Lookup.computed(arrived.select(*CITY_KEYS).distinct(), CITY_KEYS)
+        counts = changed.join(history.add(arrived, batch_id), "semi")
+        measures = {name: F.when(F.col("measure") == place, F.col("value")) for place, name in enumerate(MEASURES)}
+        current = market_statistics(counts.withColumns(measures), CITY_KEYS, weight="n_rows")
         if statistics.exists():
             current = current.unionByName(changed.join(statistics.read(), "anti"))
         statistics.replace(current)
 
-    return arrivals.start(arrivals.read(spark, MARKET_FILE_SCHEMA, MARKET), output, upsert)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        feed = _with_has_status(batch)
+        report = partial(append_batch, market_funnel(feed), f"{output}/funnel", batch_id)
+        side_by_side(spark, [partial(upsert, feed, batch_id), report])
+
+    return arrivals.start(arrivals.read(spark, schema, MARKET, with_source=True), output, handle)
