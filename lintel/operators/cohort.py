@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import count, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.functions.literals import sql_doubles
 from lintel.functions.prices import tier_between
 from lintel.operators.lookup import Lookup
 from lintel.operators.quantiles import column_quantiles
@@ -27,33 +29,66 @@ from lintel.operators.scoring import (
     house_score,
     value_score,
 )
+from lintel.sources.tables import read_parquet, write_table
 from lintel.support.frames import evaluate_once, stack
-from lintel.support.storage import checkpoint
+from lintel.support.storage import checkpoint, read_document, write_document
 
 # Grid lines per component at each level. Powers of two make every box lie within one box of the level above.
-# The first steps are small because all components still split there; later only price and lot do.
-RESOLUTIONS = (4, 8, 16, 64, 256, 2048, 16384, 131072)
-# Once the open boxes hold no more listings than this over all homes, the remaining levels are skipped.
-DIRECT_COMPARISONS = 20_000_000
+# The first steps are small because all components still split there; later only price and lot do. Below the last
+# level, each distinct point is a box.
+RESOLUTIONS = (4, 16, 64, 1024, 32768)
+
+# Stored boxes are sorted by a hash of their parent into this many shelves, so that a scan can skip all others.
+SHELVES = 4096
 
 _CORNERS = (("min", "least"), ("max", "most"))
 
 
+def _box(bounds: Bounds, resolution: int) -> Column:
+    """The grid coordinates of the current row's box. At resolution 0 all rows lie in one box."""
+    shares = [f"try_divide({name} - {low}, {high} - {low})" for name, (low, high) in bounds.items()]
+    lines = (f"double(floor(zeroifnull({share}) * {resolution}))" for share in (*shares, "is_new_construction"))
+    return F.expr(f"array({', '.join(lines)})")
+
+
+def _shelf() -> Column:
+    return F.pmod(F.hash("parent"), SHELVES)
+
+
 @dataclass(frozen=True)
 class Cohort:
-    """The stored listings' score components, their extremes and number, and the two scores that bound the tiers."""
+    """The boxes of all levels, the listings' extremes and number, and the two scores that bound the tiers."""
 
-    listings: DataFrame
+    boxes: DataFrame
     bounds: Bounds
     size: int
     cuts: list[float]
 
     @classmethod
     def of(cls, listings: DataFrame) -> Cohort:
+        """Summarise the listings. The boxes are only planned, so `save` and `load` a cohort that is used often."""
         bounds = component_bounds(listings)
         scores = listings.select(value_score(bounds).alias("score"))
         cuts = column_quantiles(scores, ["score"], TIER_QUANTILES, position="floor(probability * n_values)")
-        return cls(listings.select(*COMPONENTS), bounds, listings.count(), cuts["score"])
+        nested = [*(_box(bounds, resolution) for resolution in (0, *RESOLUTIONS)), F.expr(sql_doubles(COMPONENTS))]
+        places = F.array(*(F.struct(parent.alias("parent"), box.alias("box")) for parent, box in pairwise(nested)))
+        levels = listings.select(*COMPONENTS, F.posexplode(places).alias("level", "place"))
+        corners = [F.expr(f"{end}({name}) AS {label}_{name}") for name in COMPONENTS for end, label in _CORNERS]
+        boxes = levels.groupBy("level", "place.parent", "place.box").agg(F.count("*").alias("size"), *corners)
+        return cls(boxes.withColumn("shelf", _shelf()), bounds, listings.count(), cuts["score"])
+
+    def save(self, folder: str) -> None:
+        """Store the summary in place of any earlier one."""
+        ordered = checkpoint(self.boxes).repartitionByRange("level", "shelf").sortWithinPartitions("level", "shelf")
+        write_table(ordered, f"{folder}/boxes")
+        summary = {"bounds": self.bounds, "size": self.size, "cuts": self.cuts}
+        write_document(self.boxes.sparkSession, f"{folder}/cohort.json", summary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Cohort:
+        """Read what `save` stored; the listings are not needed."""
+        summary = read_document(spark, f"{folder}/cohort.json", "the summary of the scored listings")
+        return cls(read_parquet(spark, f"{folder}/boxes", "the boxes of the scored listings"), **summary)
 
     @property
     def _widened(self) -> Bounds:
@@ -62,7 +97,7 @@ class Cohort:
             name: (f"least({name}, {low})", f"greatest({name}, {high})") for name, (low, high) in self.bounds.items()
         }
 
-    def score(self, homes: DataFrame, direct_comparisons: int = DIRECT_COMPARISONS) -> DataFrame:
+    def score(self, homes: DataFrame) -> DataFrame:
         """Add `value_score`, `house_score` and `value_tier`. Reads `homes` twice, so pass them stored."""
         score = F.col("value_score")
         scored = homes.withColumn("value_score", value_score(self._widened))
@@ -70,11 +105,11 @@ class Cohort:
         is_within = " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, (low, high) in self.bounds.items())
         beyond = _for_fan_out(scored.where(f"NOT ({is_within})").select(*COMPONENTS, score).distinct())
         if not beyond.isEmpty():
-            scored = Lookup.computed(self._tiers_beyond(beyond, direct_comparisons), COMPONENTS).join(scored)
+            scored = Lookup.computed(self._tiers_beyond(beyond), COMPONENTS).join(scored)
             tier = F.coalesce("value_tier", tier)
         return scored.withColumns({"house_score": house_score(score), "value_tier": tier})
 
-    def _tiers_beyond(self, homes: DataFrame, direct_comparisons: int) -> DataFrame:
+    def _tiers_beyond(self, homes: DataFrame) -> DataFrame:
         """The value tier for each distinct combination of components that exceeds a stored extreme."""
         limits = [math.floor(share * self.size) for share in TIER_QUANTILES]
         is_lower = value_score(self._widened, "most_") < F.col("value_score")
@@ -82,11 +117,9 @@ class Cohort:
         tier = tier_between(F.col("n_lower"), limits, VALUE_TIERS)
         is_decided = tier == tier_between(F.col("n_lower") + F.col("n_unsure"), limits, VALUE_TIERS)
 
-        open_boxes = evaluate_once(homes, n_lower=F.lit(0), parent=self._box(0))
-        decided, outer, finer = [], 0, list(RESOLUTIONS)
-        while True:
-            inner = finer.pop(0) if finer else None
-            compared = self._boxes_within(open_boxes, outer, inner).join(open_boxes, "inner")
+        open_boxes, decided = evaluate_once(homes, n_lower=F.lit(0), parent=_box(self.bounds, 0)), []
+        for level in count():
+            compared = self._boxes_within(open_boxes, level).join(open_boxes, "inner")
             counts = checkpoint(
                 compared.groupBy(*COMPONENTS).agg(
                     (F.max("n_lower") + F.sum(F.when(is_lower, F.col("size")).otherwise(0))).alias("n_lower"),
@@ -94,29 +127,18 @@ class Cohort:
                 )
             )
             decided.append(counts.where(is_decided).select(*COMPONENTS, tier.alias("value_tier")))
-            undecided = counts.where(~is_decided)
-            [(comparisons,)] = undecided.agg(F.sum(F.col("n_unsure").cast("double"))).collect()
-            if not comparisons:
+            undecided = counts.where(~is_decided).drop("n_unsure")
+            if undecided.isEmpty():
                 return stack(decided)
-            if comparisons <= direct_comparisons:
-                finer.clear()
             unsure = compared.where(is_unsure).select(*COMPONENTS, "value_score", F.col("box").alias("parent"))
-            open_boxes, outer = _for_fan_out(unsure.join(undecided.drop("n_unsure"), list(COMPONENTS))), inner
+            open_boxes = _for_fan_out(unsure.join(undecided, list(COMPONENTS)))
 
-    def _boxes_within(self, open_boxes: DataFrame, outer: int, inner: int | None) -> Lookup:
-        """Size and corners of the finer boxes inside each open one. Without `inner`, each distinct point is a box."""
+    def _boxes_within(self, open_boxes: DataFrame, level: int) -> Lookup:
+        """Size and corners of the boxes of a level inside each open one. Only the shelves that hold them are read."""
         parents = Lookup.computed(open_boxes.select("parent").distinct(), ["parent"])
-        inside = parents.join(self.listings.withColumn("parent", self._box(outer)), "semi")
-        box = self._box(inner) if inner else F.struct(*COMPONENTS)
-        corners = [f"{end}({name}) AS {label}_{name}" for name in COMPONENTS for end, label in _CORNERS]
-        boxes = inside.groupBy("parent", box.alias("box")).agg(F.count("*").alias("size"), *map(F.expr, corners))
-        return Lookup.computed(boxes, ["parent"])
-
-    def _box(self, resolution: int) -> Column:
-        """The grid coordinates of the current row's box. At resolution 0 all rows lie in one box."""
-        shares = [f"try_divide({name} - {low}, {high} - {low})" for name, (low, high) in self.bounds.items()]
-        lines = (f"floor(zeroifnull({share}) * {resolution})" for share in (*shares, "is_new_construction"))
-        return F.expr(f"array({', '.join(lines)})")
+        shelves = [shelf for (shelf,) in parents.table.select(_shelf()).distinct().collect()]
+        nearby = self.boxes.where((F.col("level") == level) & F.col("shelf").isin(shelves))
+        return Lookup.computed(parents.join(nearby, "semi").drop("level", "shelf"), ["parent"])
 
 
 def _for_fan_out(homes: DataFrame) -> DataFrame:

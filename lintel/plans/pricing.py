@@ -11,10 +11,12 @@ from lintel.models.price_metrics import rank_price_models
 from lintel.models.training_set import PRICE
 from lintel.models.tuning import tune_models
 from lintel.operators import opportunities, scoring
+from lintel.operators.cohort import Cohort
 from lintel.plans.workspace import Workspace
 from lintel.support.parallel import side_by_side
 
 PRICE_MODEL = "price"
+COHORT_STATE = "cohort"
 PRICE_LEADERBOARD = "price_leaderboard"
 PRICE_IMPORTANCE = "price_importance"
 
@@ -24,28 +26,35 @@ def train_price_models(workspace: Workspace, names: Sequence[str] | None = None,
 
     The winner's predictions go into the processed table. Scores and gaps from older predictions are dropped from it.
     """
-    table = workspace.processed.read()
+    table = workspace.processed.features()
     leaderboard, winner = rank_price_models(table, tune_models(table, PRICE, names, effort))
     priced = winner.transform(table.drop(*scoring.RESULT_COLUMNS, *opportunities.RESULT_COLUMNS))
     writes = [
         partial(workspace.write_report, PRICE_LEADERBOARD, leaderboard),
         partial(winner.save, workspace.spark, workspace.model_path(PRICE_MODEL)),
-        partial(workspace.processed.replace, priced),
+        partial(workspace.processed.replace_results, priced),
         lambda: workspace.write_report(PRICE_IMPORTANCE, feature_importance(winner, table)),
     ]
     return side_by_side(workspace.spark, writes)[0]
 
 
 def score_houses(workspace: Workspace, rank_error: float = 0.0) -> DataFrame:
-    """Add scores and value tiers to the processed table, report the top houses and return the table."""
-    scored = workspace.processed.replace(scoring.score_listings(workspace.processed.read(), rank_error))
-    workspace.write_report("top_houses", scoring.top_houses(scored))
+    """Add scores and value tiers to the processed table, report the top houses and return the results.
+
+    The summary that new homes are ranked against is stored too, so that serving never scans the listings.
+    """
+    scored = workspace.processed.replace_results(scoring.score_listings(workspace.processed.results(), rank_error))
+    writes = [
+        lambda: workspace.write_report("top_houses", scoring.top_houses(scored)),
+        lambda: Cohort.of(scored).save(workspace.model_path(COHORT_STATE)),
+    ]
+    side_by_side(workspace.spark, writes)
     return scored
 
 
 def find_opportunities(workspace: Workspace) -> DataFrame:
-    """Add pricing gaps and opportunity scores to the processed table, report the best and return the table."""
-    table = workspace.processed.replace(opportunities.with_opportunities(workspace.processed.read()))
+    """Add pricing gaps and opportunity scores to the processed table, report the best and return the results."""
+    table = workspace.processed.replace_results(opportunities.with_opportunities(workspace.processed.results()))
     workspace.write_reports(
         {
             "opportunity_leaderboard": partial(opportunities.opportunity_leaderboard, table),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lintel.sources.replaceable import ReplaceableTable
+from lintel.plans.processed import ProcessedTable
 from lintel.sources.tables import read_table, write_table
 from lintel.support.parallel import side_by_side
 from lintel.support.storage import exists
@@ -29,9 +29,9 @@ class Workspace:
     root: str
 
     @property
-    def processed(self) -> ReplaceableTable:
+    def processed(self) -> ProcessedTable:
         """One row per clean listing, to which each job adds its columns."""
-        return ReplaceableTable(self.spark, self.table_path("processed"), "the processed table (build features first)")
+        return ProcessedTable(self.spark, self.table_path("processed"))
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"

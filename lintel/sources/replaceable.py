@@ -16,12 +16,14 @@ _SLOTS = ("even", "odd")
 class ReplaceableTable:
     """Versions alternate between two folders, and a version counts only once its marker is written.
 
-    Spark cannot overwrite files that it is reading, and a job that stops halfway must leave the old table whole.
+    Spark cannot overwrite files that it is reading, and a job that stops halfway must leave the old table whole. A
+    table that derives from another can name that one's version as its `basis`, and exists only while it matches.
     """
 
     spark: SparkSession
     path: str
     description: str
+    basis: int | None = None
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_SLOTS[version % 2]}"
@@ -35,13 +37,18 @@ class ReplaceableTable:
                 continue
         return max(markers, key=lambda marker: marker["version"], default=None)
 
+    def version(self) -> int | None:
+        """The number of the latest complete version, if there is one."""
+        latest = self._latest()
+        return latest["version"] if latest and latest["basis"] == self.basis else None
+
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self.version() is not None
 
     def read(self) -> DataFrame:
         """The latest complete version."""
         latest = self._latest()
-        if latest is None:
+        if latest is None or latest["basis"] != self.basis:
             raise MissingInputError(f"{self.description} not found at {self.path}")
         return read_table(self.spark, self._folder(latest["version"]), StructType.fromJson(latest["schema"]))
 
@@ -50,6 +57,6 @@ class ReplaceableTable:
         latest = self._latest()
         version = latest["version"] + 1 if latest else 0
         stored = write_table(rows, self._folder(version))
-        marker = {"version": version, "schema": stored.schema.jsonValue()}
+        marker = {"version": version, "basis": self.basis, "schema": stored.schema.jsonValue()}
         write_document(self.spark, f"{self._folder(version)}/_version.json", marker)
         return stored

@@ -1,5 +1,4 @@
 from itertools import product
-from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -63,8 +62,7 @@ def test_tier_leaderboard_breaks_ties_by_name(spark):
     counts = stack(_counts(spark, name, {(3, 3): 9}, test) for name, test in tests.items())
     ddl = "fold int, model string, cv_accuracy_mean double, cv_accuracy_std double"
     folds = small_table(spark, [(1, name, 0.5, 0.1) for name in tests], ddl)
-    models = [SimpleNamespace(name=name, best_params="{}") for name in tests]
-    board = tier_metrics.tier_leaderboard(models, counts, folds).toPandas()
+    board = tier_metrics.tier_leaderboard(dict.fromkeys(tests, "{}"), counts, folds).toPandas()
     assert board.model.tolist() == ["c", "a", "b"]
     assert board.test_f1_macro.tolist() == pytest.approx([1, 3 / 7, 3 / 7])
     assert (board.most_overfit.tolist(), board.least_overfit.tolist()) == ([False, True, False], [True, False, False])
