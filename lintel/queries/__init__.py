@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-A query starts from the raw tables and shares nothing with other calls. Those that train use the quick searches, and
-those that run a job do so in a scratch workspace. For thorough searches and lasting outputs, use `lintel.plans`.
+A query starts from the raw tables. Where it needs a best model, all models compete unless `contenders` names some, and
+`effort` says how widely their settings are searched. A model that the application has just tuned on the very same rows
+is not tuned again. Jobs run in a scratch workspace; for lasting outputs, use `lintel.plans`.
 """

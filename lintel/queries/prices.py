@@ -4,24 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.models import baseline, price_metrics
+from lintel.models.catalog import Effort
+from lintel.models.city_holdout import city_holdout_metrics
 from lintel.models.training_set import PRICE
 from lintel.operators.opportunities import top_undervalued, with_opportunities
 from lintel.plans import pricing
-from lintel.queries.study import EFFORT, Study
+from lintel.queries.study import Contenders, Study
 from lintel.support.storage import materialize
 
 _PRICE_COLUMNS = ("listing_id", "is_train", "price_value", "predicted_price")
 
 
-def train_price_models(spark: SparkSession, folder: str) -> DataFrame:
+def train_price_models(
+    spark: SparkSession, folder: str, contenders: Contenders = None, effort: Effort = "quick"
+) -> DataFrame:
     """The leaderboard of all eight tuned price models."""
     study = Study(spark, folder)
-    return pricing.train_price_models(study.workspace(study.table), effort=EFFORT)
+    return pricing.train_price_models(study.workspace(study.table), contenders, effort)
 
 
-def predict_prices(spark: SparkSession, folder: str) -> DataFrame:
+def predict_prices(
+    spark: SparkSession, folder: str, contenders: Contenders = None, effort: Effort = "quick"
+) -> DataFrame:
     """Each clean listing's dollar price according to the winning model."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, contenders, effort)
     return study.priced.select(*_PRICE_COLUMNS, F.lit(study.winner.name).alias("model"))
 
 
@@ -30,44 +36,44 @@ def _predictions(study: Study, name: str) -> DataFrame:
     return model.transform(study.table).select(*_PRICE_COLUMNS, F.lit(model.best_params).alias("best_params"))
 
 
-def price_model_linear(spark: SparkSession, folder: str) -> DataFrame:
+def price_model_linear(spark: SparkSession, folder: str, effort: Effort = "quick") -> DataFrame:
     """Prices by ordinary least squares on log price."""
-    return _predictions(Study(spark, folder), "linear")
+    return _predictions(Study(spark, folder, effort=effort), "linear")
 
 
-def price_model_ridge(spark: SparkSession, folder: str) -> DataFrame:
+def price_model_ridge(spark: SparkSession, folder: str, effort: Effort = "quick") -> DataFrame:
     """Prices by a linear model with a tuned squared penalty."""
-    return _predictions(Study(spark, folder), "ridge")
+    return _predictions(Study(spark, folder, effort=effort), "ridge")
 
 
-def price_model_tree(spark: SparkSession, folder: str) -> DataFrame:
+def price_model_tree(spark: SparkSession, folder: str, effort: Effort = "quick") -> DataFrame:
     """Prices by one tuned decision tree."""
-    return _predictions(Study(spark, folder), "tree")
+    return _predictions(Study(spark, folder, effort=effort), "tree")
 
 
-def price_model_forest(spark: SparkSession, folder: str) -> DataFrame:
+def price_model_forest(spark: SparkSession, folder: str, effort: Effort = "quick") -> DataFrame:
     """Prices by a tuned random forest."""
-    return _predictions(Study(spark, folder), "forest")
+    return _predictions(Study(spark, folder, effort=effort), "forest")
 
 
-def price_model_boosting(spark: SparkSession, folder: str) -> DataFrame:
+def price_model_boosting(spark: SparkSession, folder: str, effort: Effort = "quick") -> DataFrame:
     """Prices by tuned gradient-boosted shallow trees."""
-    return _predictions(Study(spark, folder), "boosting")
+    return _predictions(Study(spark, folder, effort=effort), "boosting")
 
 
-def price_model_regularized_boosting(spark: SparkSession, folder: str) -> DataFrame:
+def price_model_regularized_boosting(spark: SparkSession, folder: str, effort: Effort = "quick") -> DataFrame:
     """Prices by deeper boosted trees with feature sampling and a least leaf size."""
-    return _predictions(Study(spark, folder), "regularized_boosting")
+    return _predictions(Study(spark, folder, effort=effort), "regularized_boosting")
 
 
-def price_model_kernel(spark: SparkSession, folder: str) -> DataFrame:
+def price_model_kernel(spark: SparkSession, folder: str, effort: Effort = "quick") -> DataFrame:
     """Prices by support-vector regression with a Gaussian kernel."""
-    return _predictions(Study(spark, folder), "kernel")
+    return _predictions(Study(spark, folder, effort=effort), "kernel")
 
 
-def price_model_neural(spark: SparkSession, folder: str) -> DataFrame:
+def price_model_neural(spark: SparkSession, folder: str, effort: Effort = "quick") -> DataFrame:
     """Prices by a tuned feed-forward network."""
-    return _predictions(Study(spark, folder), "neural")
+    return _predictions(Study(spark, folder, effort=effort), "neural")
 
 
 def baseline_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +95,12 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return price_metrics.regression_metrics(model.transform(table), len(model.features))
 
 
+def city_holdout_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The baseline's dollar errors in cities that it was not fitted on, for each of five groups of cities."""
+    study = Study(spark, folder)
+    return city_holdout_metrics(study.plain_features.transform(study.texts))
+
+
 def enrichment_lift(spark: SparkSession, folder: str) -> DataFrame:
     """What the market statistics add to the baseline's accuracy."""
     return baseline.enrichment_lift(Study(spark, folder).plain_table)

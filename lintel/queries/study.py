@@ -1,36 +1,39 @@
 """The steps from a folder of input tables to scored listings, each taken when a query first needs it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.errors import NoTrainingRowsError
 from lintel.features.assembly import FeatureModel, fit_features
+from lintel.models import kernel
 from lintel.models.baseline import fit_baseline
+from lintel.models.catalog import CATALOG, Effort
 from lintel.models.price_metrics import lowest_test_error
-from lintel.models.training_set import PRICE, Target
+from lintel.models.training_set import PRICE, Target, training_digest
 from lintel.models.tuning import TunedModel, tune_models
 from lintel.operators.cleaning import clean_listings, with_split
 from lintel.operators.enrichment import MarketLookups
 from lintel.operators.opportunities import with_opportunities
 from lintel.operators.scoring import score_listings
+from lintel.plans import pricing
+from lintel.plans.preparation import FEATURE_STATE
+from lintel.plans.processed import REPORTED_COLUMNS
 from lintel.plans.workspace import Workspace
 from lintel.sources import schemas
 from lintel.sources.tables import read_input
-from lintel.support.parallel import spread
+from lintel.support.parallel import side_by_side, spread
 from lintel.support.storage import materialize, scratch_folder
 
-EFFORT = "quick"
+# The names of the models that compete, or None for all.
+Contenders = Sequence[str] | None
 
-# The price models that compete where a query only needs good predictions. They tune in the fewest scans.
-CONTENDERS = ("linear", "ridge")
+REUSE_SETTING = "spark.lintel.reuseModels"
 
-REPORTED_COLUMNS = (
-    "listing_id", "is_train", "price_value", "predicted_price", "beds", "baths", "lot_size_value", "lot_size_sqft",
-    "latitude", "longitude", "is_new_construction", "luxury_score", "amenities_score", "hoa_value", "sentiment_score",
-    "geo_cluster", "geo_desirability",
-)
+# The last model that was tuned under each target, name and effort, with all that it depended on.
+_LAST_TUNED: dict[tuple[Target, str, Effort], tuple[tuple, TunedModel]] = {}
 
 LAYOUTS = {
     "listings": schemas.LISTINGS,
@@ -47,6 +50,8 @@ class Study:
 
     spark: SparkSession
     folder: str
+    contenders: Contenders = None
+    effort: Effort = "quick"
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -114,13 +119,28 @@ class Study:
         """The processed table of all features."""
         return self._fitted[1]
 
+    def tuned_models(self, target: Target, names: Contenders) -> list[TunedModel]:
+        """The named models, by default all. One that this application tuned last on the very same rows is reused."""
+        names = list(names or CATALOG[target])
+        if self.spark.conf.get(REUSE_SETTING, "true").lower() != "true":
+            return tune_models(self.table, target, names, self.effort)
+        options = [self.spark.conf.get(setting, None) for setting in kernel.OPTIONS.values()]
+        basis = (self.spark.sparkContext.applicationId, training_digest(self.table, target), *options)
+        last = {name: _LAST_TUNED.get((target, name, self.effort), (None, None)) for name in names}
+        models = {name: model for name, (own_basis, model) in last.items() if own_basis == basis}
+        if missing := [name for name in names if name not in models]:
+            for model in tune_models(self.table, target, missing, self.effort):
+                models[model.name], _LAST_TUNED[target, model.name, self.effort] = model, (basis, model)
+        return [models[name] for name in names]
+
     def tuned(self, target: Target, name: str) -> TunedModel:
-        return tune_models(self.table, target, [name], EFFORT)[0]
+        return self.tuned_models(target, [name])[0]
 
     @cached_property
     def winner(self) -> TunedModel:
+        """The price model that would lead the leaderboard of the contenders."""
         try:
-            contenders = tune_models(self.table, PRICE, CONTENDERS, EFFORT)
+            contenders = self.tuned_models(PRICE, self.contenders)
         except NoTrainingRowsError:
             if not self.table.isEmpty():
                 raise
@@ -131,7 +151,7 @@ class Study:
     @cached_property
     def priced(self) -> DataFrame:
         """The listings with the winner's predictions, in the columns that scores and reports read."""
-        return self.winner.transform(self.table).select(*REPORTED_COLUMNS)
+        return self.winner.transform(self.table).select(*REPORTED_COLUMNS, "predicted_price")
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -140,3 +160,14 @@ class Study:
     @cached_property
     def opportunities(self) -> DataFrame:
         return with_opportunities(self.scored)
+
+    def saved_for_serving(self) -> Workspace:
+        """A scratch workspace with the fitted features, the winner and the scored listings, as a run leaves them."""
+        workspace = self.workspace(self.priced)
+        saves = [
+            partial(pricing.score_houses, workspace),
+            partial(self.features.save, workspace.model_path(FEATURE_STATE)),
+            partial(self.winner.save, self.spark, workspace.model_path(pricing.PRICE_MODEL)),
+        ]
+        side_by_side(self.spark, saves)
+        return workspace

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from lintel.models.training_set import PRICE, TIER
-from lintel.models.tuning import TunedModel, tune_models
+from lintel.models.tuning import TunedModel
 from lintel.queries.study import Study
 from lintel.session import build_session
 from tests.helpers import write_tables
@@ -23,14 +23,25 @@ def spark():
     return session
 
 
+def _test_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return _test_data("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _test_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -61,9 +72,9 @@ def setting(spark):
 
 @pytest.fixture(scope="session")
 def price_models(study) -> dict[str, TunedModel]:
-    return {model.name: model for model in tune_models(study.table, PRICE, effort="quick")}
+    return {model.name: model for model in study.tuned_models(PRICE, None)}
 
 
 @pytest.fixture(scope="session")
 def tier_models(study) -> dict[str, TunedModel]:
-    return {model.name: model for model in tune_models(study.table, TIER, effort="quick")}
+    return {model.name: model for model in study.tuned_models(TIER, None)}

@@ -4,17 +4,20 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from lintel.errors import MissingColumnError, NoTrainingRowsError
+from lintel.errors import MissingColumnError, NoTrainingRowsError, UnfittableValueError
 from lintel.features.assembly import scaled_features
-from lintel.models import baseline, tier_metrics
+from lintel.models import baseline, kernel, neural, tier_metrics
 from lintel.models.catalog import CATALOG, RIDGE_PENALTIES
 from lintel.models.kernel import KernelLearner
-from lintel.models.mllib import LogisticLearner
+from lintel.models.mllib import ForestLearner, LogisticLearner
+from lintel.models.price_metrics import lowest_test_error
 from lintel.models.training_set import PRICE, TIER, training_set
 from lintel.models.tuning import TunedModel, tune, tune_models
 from lintel.queries import listings_sql
+from lintel.queries.study import REUSE_SETTING, Study
 from tests.helpers import assert_same_rows, run_sql
 
 # Test error in log price as a share of that of the training mean, and test accuracy.
@@ -131,7 +134,7 @@ def curved(spark):
     """Prices that no linear model can follow, a constant feature and a feature of unusable values."""
     return spark.range(3000).selectExpr(
         "id listing_id", "id < 2400 is_train", "sin(id) beds_rs", "cos(id * 7) baths_rs",
-        "3D is_hot_rs", "array(double('nan'), NULL, 1e300)[int(id % 3)] hoa_value_rs",
+        "3D is_hot_rs", "array(double('nan'), NULL, double('-inf'))[int(id % 3)] hoa_value_rs",
         "exp(13 + beds_rs * baths_rs) price_value", "int(2 + sign(round(beds_rs * baths_rs * 2))) price_tier",
     )
 
@@ -173,3 +176,74 @@ def test_stratified_folds_share_each_tier_evenly(study):
 def test_full_searches_draw_their_stated_number_of_settings():
     sizes = {target: [len(c.full.candidates()) * c.full.folds for c in CATALOG[target].values()] for target in CATALOG}
     assert sizes == {PRICE: [10, 30, 100, 24, 24, 30, 30, 18], TIER: [18, 24, 18, 15, 24, 15]}
+
+
+@pytest.fixture(scope="module")
+def large_study(spark, large_tables) -> Study:
+    return Study(spark, large_tables)
+
+
+def test_the_number_of_cores_changes_no_area_and_no_prediction(spark, large_study, monkeypatch):
+    def priced(study: Study):
+        [model] = tune_models(study.table, PRICE, ["neural"], "quick")
+        return model.transform(study.table).select("listing_id", "geo_cluster", "predicted_log").toArrow()
+
+    usual = priced(large_study)
+    assert large_study.table.where("is_train").count() > 16_000
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2 if spark.sparkContext.defaultParallelism > 2 else 5)
+    other = Study(spark, large_study.folder)
+    assert_same_rows(priced(other), usual, tolerance=1e-6)
+    assert other.features.areas.sizes == large_study.features.areas.sizes
+
+
+def test_with_many_rows_the_kernel_model_beats_ridge(large_study):
+    models = large_study.tuned_models(PRICE, ["kernel", "ridge"])
+    assert lowest_test_error(large_study.table, models).name == "kernel"
+
+
+def test_kernel_options_come_from_the_session(curved, setting):
+    with setting(kernel.OPTIONS["landmarks"], 40), setting(kernel.OPTIONS["max_passes"], 2):
+        [tuned] = tune_models(curved, PRICE, ["kernel"], "quick")
+    assert (len(tuned.model.landmarks), tuned.settings["landmarks"], tuned.settings["max_passes"]) == (40, 40, 2)
+
+
+def test_a_network_learns_from_portions_of_long_partitions(curved):
+    settings = {"hidden_layers": (32,), "learning_rate": 0.01, "alpha": 0.0, "batch_size": 3, "max_passes": 4}
+    with training_set(curved, PRICE) as data:
+        assert data.size / data.partitions >= 4 * neural.STEPS_PER_JOB * settings["batch_size"]
+        fitted = neural.NeuralLearner().fit(data, settings).predict(data.rows).toPandas()
+    assert np.abs(fitted.prediction - fitted.label).mean() < 0.1
+
+
+def test_boosting_ends_on_held_out_loss_and_reports_the_trees_it_has(price_models, tier_models):
+    for tuned in (price_models["boosting"], price_models["regularized_boosting"], tier_models["boosting"]):
+        reported = json.loads(tuned.best_params)
+        assert {ensemble.getNumTrees for ensemble in tuned.model.ensembles} == {reported["trees"]}
+        assert 1 < reported["trees"] < reported["most_trees"] == 450 and "first tree" in reported["variant"]
+    assert price_models["forest"].model.ensembles[0].getNumTrees == price_models["forest"].settings["trees"] == 200
+
+
+def test_the_reported_leaf_size_is_the_fitted_one(curved):
+    with training_set(curved, PRICE) as data:
+        best = ForestLearner().compare(data, [{"depth": 2, "min_split_rows": 40, "min_leaf_rows": 4}], 2).best
+        [tree] = ForestLearner().fit(data, best).ensembles
+    assert tree.getMinInstancesPerNode() == best["min_leaf_rows"] == 20
+
+
+def test_an_absurd_training_value_stops_the_fit_but_not_a_prediction(curved):
+    def spoiled(listing_id: int):
+        return curved.withColumn("beds_rs", F.expr(f"if(listing_id = {listing_id}, -1e300, beds_rs)"))
+
+    with pytest.raises(UnfittableValueError, match="listing 17"):
+        tune_models(spoiled(17), PRICE, ["ridge"])
+    [model] = tune_models(spoiled(2999), PRICE, ["ridge"])
+    assert 5e4 <= model.transform(spoiled(2999)).where("listing_id = 2999").first().predicted_price <= 5e7
+
+
+def test_a_model_is_reused_only_for_the_very_same_rows(study, setting, monkeypatch):
+    first = study.tuned(PRICE, "ridge")
+    assert study.tuned(PRICE, "ridge") is first
+    with setting(REUSE_SETTING, "false"):
+        assert study.tuned(PRICE, "ridge") is not first
+    monkeypatch.setattr(Study, "table", study.table.withColumn("price_value", F.col("price_value") + 1))
+    assert study.tuned(PRICE, "ridge") is not first

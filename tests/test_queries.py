@@ -1,65 +1,333 @@
-"""The ready-made queries over learned models return the right rows once each.
+"""The ready-made queries over learned models: their columns, types, keys, sizes, and a law about their values.
 
 The operators behind them are checked in depth elsewhere. Here all queries share one fitted study, to save time.
 """
 
+import hashlib
+import json
+from collections.abc import Callable
+from functools import cache
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
 import pytest
 
-from lintel.models.training_set import PRICE
-from lintel.queries import explanations, prices, requests, requests_sql, streams, tiers, valuations
-from tests.helpers import column, run_sql
+from lintel.features.assembly import FEATURES, unscaled_features
+from lintel.models import tier_metrics
+from lintel.plans import pricing
+from lintel.plans import tiers as tier_plans
+from lintel.queries import explanations, features, listings, prices, requests, requests_sql, streams, tiers, valuations
+from tests.helpers import column, plain_scores, run_sql
+
+LISTINGS, REQUESTS = "listings", "requests"
+
+
+class Shape(NamedTuple):
+    """`size` is a number of rows, or an expression over the numbers of clean listings and accepted requests."""
+
+    columns: str
+    key: str
+    size: int | str
+    law: Callable[[pd.DataFrame], bool]
+
+
+def _doubles(names: str) -> str:
+    return ", ".join(f"{name} double" for name in names.split())
+
+
+def _holds(equation: str) -> Callable[[pd.DataFrame], bool]:
+    left, right = equation.split(" = ")
+    return lambda rows: np.allclose(rows.eval(left), rows.eval(right))
+
+
+def _falls(name: str) -> Callable[[pd.DataFrame], bool]:
+    return lambda rows: rows.sort_values("position").eval(name).is_monotonic_decreasing
+
+
+def _beats_the_mean(rows: pd.DataFrame) -> bool:
+    actual, test = np.log1p(rows.price_value), ~rows.is_train
+    naive = (actual - actual[rows.is_train].mean())[test].abs().mean()
+    return (np.log1p(rows.predicted_price) - actual)[test].abs().mean() <= 0.85 * naive
+
+
+def _adds_up(rows: pd.DataFrame) -> bool:
+    totals = rows.groupby("listing_id").contribution.transform("sum")
+    return np.allclose(totals + rows.base_value, rows.predicted_log)
+
+
+def _is_scored(rows: pd.DataFrame) -> bool:
+    expected = plain_scores(rows)
+    return np.allclose(rows.house_score, expected.house_score) and rows.value_tier.equals(expected.value_tier)
+
+
+def _is_rated(rows: pd.DataFrame) -> bool:
+    is_undervalued = (rows.list_price > 0) & (rows.predicted_price > rows.list_price)
+    return is_undervalued.equals(rows.rating == "undervalued") and rows.house_score.between(0, 100).all()
+
+
+_PRICED = "listing_id bigint, is_train boolean, price_value double, predicted_price double"
+_PARTS = (
+    "predicted_price double, luxury_score int, geo_desirability bigint, amenities_score int, lot_size_value double, "
+    "is_new_construction int"
+)
+_SCORED = f"{_PARTS}, value_score double, house_score double, value_tier string"
+_GAP = "pricing_gap_pct double, investment_opportunity_score double"
+_VALUED = f"list_price double, {_PARTS}, house_score double, value_tier string, pricing_gap_pct double, rating string"
+_ERRORS = _doubles("rmse mae r2 mape adjusted_r2 explained_variance train_r2 train_rmse overfit_gap_r2")
+_RANKED = "model string, position int, n_train bigint, n_test bigint"
+_SHARES = "listing_id bigint, feature string, feature_value double, contribution double, base_value double"
+_IMPORTANCE = "model string, position int, feature string, importance double"
+_HOUSE = "position int, listing_id bigint, house_score double, value_tier string, price_value double"
+
+_PRICE_MODEL = Shape(
+    f"{_PRICED}, best_params string",
+    "listing_id", LISTINGS, lambda rows: _beats_the_mean(rows) and all(map(json.loads, rows.best_params.unique())),
+)
+_TIER_MODEL = Shape(
+    "listing_id bigint, is_train boolean, price_tier int, predicted_tier int, best_params string",
+    "listing_id", LISTINGS, lambda rows: (rows.price_tier == rows.predicted_tier)[~rows.is_train].mean() >= 0.55,
+)
+_ATTRIBUTIONS = Shape(f"{_SHARES}, predicted_log double", "listing_id feature", "45 * listings", _adds_up)
 
-# Each query's key, and its number of rows given the clean listings and the accepted requests.
-PER_LISTING = (["listing_id"], lambda listings, _: listings)
-PER_REQUEST = (["request_id"], lambda _, accepted: accepted)
 SHAPES = {
-    prices.predict_prices: PER_LISTING,
-    prices.price_model_regularized_boosting: PER_LISTING,
-    prices.baseline_prices: PER_LISTING,
-    prices.regression_metrics: (["is_train"], lambda *_: 2),
-    prices.baseline_undervalued: (["position"], lambda *_: 10),
-    tiers.tier_model_boosting: PER_LISTING,
-    tiers.tier_cross_validation: (["fold"], lambda *_: 5),
-    tiers.tier_confusion_matrix: (["actual_tier", "predicted_tier"], lambda *_: 9),
-    explanations.tree_importance: (["position"], lambda *_: 45),
-    explanations.price_model_importance: (["feature"], lambda *_: 45),
-    explanations.linear_attributions: (["listing_id", "feature"], lambda listings, _: 23 * listings),
-    explanations.tree_attributions: (["listing_id", "feature"], lambda listings, _: 45 * listings),
-    explanations.explain_price_model: (["feature"], lambda *_: 12),
-    valuations.score_houses: PER_LISTING,
-    valuations.find_opportunities: PER_LISTING,
-    valuations.opportunity_leaderboard: (["listing_id"], lambda *_: 200),
-    valuations.correlation_matrix: (["column_a", "column_b"], lambda *_: 169),
-    valuations.house_score_histogram: (["bin"], lambda *_: 60),
-    valuations.house_score_density: (["point_no"], lambda *_: 200),
-    valuations.publish_chart_tables: PER_LISTING,
-    requests.value_requests: PER_REQUEST,
-    requests.map_overlay: (["source", "point_id"], lambda _, accepted: 400 + accepted),
-    streams.value_request_stream: PER_REQUEST,
+    listings.map_sample: Shape(
+        f"listing_id bigint, is_train boolean, state string, {_doubles('latitude longitude price_value')}",
+        "listing_id", 2500, lambda rows: 0.75 < rows.is_train.mean() < 0.85,
+    ),
+    features.build_features: Shape(
+        "listing_id bigint, price_value double, is_train boolean, price_tier int, geo_cluster int, "
+        f"geo_desirability bigint, {', '.join(f'{name}_rs double' for name in FEATURES)}",
+        "listing_id", LISTINGS, lambda rows: np.allclose(rows[rows.is_train].filter(like="_rs").median(), [0] * 45),
+    ),
+    prices.train_price_models: Shape(f"{_RANKED}, {_ERRORS}, best_params string", "model", 8, _falls("-rmse")),
+    prices.predict_prices: Shape(f"{_PRICED}, model string", "listing_id", LISTINGS, _beats_the_mean),
+    prices.price_model_linear: _PRICE_MODEL,
+    prices.price_model_ridge: _PRICE_MODEL,
+    prices.price_model_tree: _PRICE_MODEL,
+    prices.price_model_forest: _PRICE_MODEL,
+    prices.price_model_boosting: _PRICE_MODEL,
+    prices.price_model_regularized_boosting: _PRICE_MODEL,
+    prices.price_model_kernel: _PRICE_MODEL,
+    prices.price_model_neural: _PRICE_MODEL,
+    prices.baseline_prices: Shape(
+        f"listing_id bigint, is_train boolean, {_doubles('price_value predicted_log predicted_price')}",
+        "listing_id", LISTINGS, _beats_the_mean,
+    ),
+    prices.ridge_penalty_search: Shape(
+        f"{_doubles('alpha cv_rmse_mean cv_rmse_std')}, is_best boolean",
+        "alpha", 6, _holds("is_best = cv_rmse_mean == cv_rmse_mean.min()"),
+    ),
+    prices.regression_metrics: Shape(
+        f"is_train boolean, n_rows bigint, {_doubles('rmse mae mape r2 explained_variance adjusted_r2')}",
+        "is_train", 2, _holds("1 - adjusted_r2 = (1 - r2) * (n_rows - 1) / (n_rows - 24)"),
+    ),
+    prices.enrichment_lift: Shape(
+        f"feature_set string, n_features int, {_doubles('rmse mae r2 train_r2 overfit_gap_r2')}",
+        "feature_set", 2, _holds("overfit_gap_r2 = train_r2 - r2"),
+    ),
+    prices.city_holdout_validation: Shape(
+        f"fold int, n_places bigint, n_listings bigint, {_doubles('rmse mae mape r2 train_r2 overfit_gap_r2')}",
+        "fold", 5, _holds("overfit_gap_r2 = train_r2 - r2"),
+    ),
+    prices.baseline_undervalued: Shape(f"position int, {_PRICED}, {_GAP}", "position", 10, _falls("pricing_gap_pct")),
+    tiers.train_tier_classifiers: Shape(
+        f"{_RANKED}, {_doubles('train_accuracy test_accuracy test_f1_macro overfit_gap')}, cv_accuracy_mean double, "
+        "cv_accuracy_std double, most_overfit boolean, least_overfit boolean, best_params string",
+        "model", 6, _falls("test_accuracy"),
+    ),
+    tiers.evaluation_summary: Shape(
+        f"section string, model string, {_ERRORS}, best_params string, "
+        + _doubles("train_accuracy test_accuracy overfit_gap cv_accuracy_mean cv_accuracy_std test_f1_macro"),
+        "section model", 14, lambda rows: rows.rmse.isna().equals(rows.test_accuracy.notna()),
+    ),
+    tiers.tier_model_logistic: _TIER_MODEL,
+    tiers.tier_model_tree: _TIER_MODEL,
+    tiers.tier_model_forest: _TIER_MODEL,
+    tiers.tier_model_kernel: _TIER_MODEL,
+    tiers.tier_model_boosting: _TIER_MODEL,
+    tiers.tier_model_neural: _TIER_MODEL,
+    tiers.tier_cross_validation: Shape(
+        "fold int, model string, n_tier_1 bigint, n_tier_2 bigint, n_tier_3 bigint, n_correct bigint, "
+        + _doubles("accuracy cv_accuracy_mean cv_accuracy_std"),
+        "fold", 5, _holds("accuracy = n_correct / (n_tier_1 + n_tier_2 + n_tier_3)"),
+    ),
+    tiers.tier_confusion_matrix: Shape(
+        "actual_tier int, predicted_tier int, model string, n_listings bigint, actual_total bigint",
+        "actual_tier predicted_tier", 9, _holds("3 * n_listings.sum() = actual_total.sum()"),
+    ),
+    tiers.tier_classification_report: Shape(
+        "label string, model string, support bigint, n_predicted bigint, n_correct bigint, "
+        + _doubles("precision recall f1 accuracy"),
+        "label", 5, lambda rows: _holds("recall = n_correct / support")(rows[rows.label != "macro"]),
+    ),
+    tiers.tier_count_comparison: Shape(
+        "model string, tier int, side string, n_listings bigint",
+        "tier side", 6, lambda rows: rows.groupby("side").n_listings.sum().nunique() == 1,
+    ),
+    tiers.top_tier_features: Shape(
+        _IMPORTANCE,
+        "model position", 90, lambda rows: all(_falls("importance")(own) for _, own in rows.groupby("model")),
+    ),
+    explanations.coefficient_importance: Shape(
+        "feature string, coefficient double, importance double", "feature", 23, _holds("importance = abs(coefficient)")
+    ),
+    explanations.tree_importance: Shape(
+        "feature string, importance double, position int", "feature", 45, _holds("importance.sum() = 1")
+    ),
+    explanations.price_model_importance: Shape(_IMPORTANCE, "feature", 45, _falls("importance")),
+    explanations.permutation_importance: Shape(
+        "feature string, base_rmse double, importance double",
+        "feature", 23, lambda rows: rows.base_rmse.nunique() == 1 and rows.importance.max() > 0.05 * rows.base_rmse[0],
+    ),
+    explanations.linear_attributions: Shape(
+        _SHARES, "listing_id feature", "23 * listings", _holds("contribution.mean() = 0")
+    ),
+    explanations.tree_attributions: _ATTRIBUTIONS,
+    explanations.kernel_attributions: _ATTRIBUTIONS,
+    explanations.explain_price_model: Shape(
+        "position int, model string, feature string, mean_abs_contribution double, n_listings bigint",
+        "feature", 12, _falls("mean_abs_contribution"),
+    ),
+    explanations.top_listing_waterfall: Shape(
+        f"position int, listing_id bigint, feature string, {_doubles('contribution running_total base_value')}, "
+        "predicted_log double",
+        "position", 20, _adds_up,
+    ),
+    valuations.score_houses: Shape(f"listing_id bigint, {_SCORED}", "listing_id", LISTINGS, _is_scored),
+    valuations.top_houses: Shape(
+        f"{_HOUSE}, {_doubles('predicted_price beds baths latitude longitude')}", "position", 10, _falls("house_score")
+    ),
+    valuations.value_tier_counts: Shape(
+        "value_tier string, position int, n_listings bigint",
+        "value_tier", 3, lambda rows: np.allclose(rows.n_listings / rows.n_listings.sum(), 1 / 3, atol=0.002),
+    ),
+    valuations.find_opportunities: Shape(
+        f"{_PRICED}, {_GAP}, undervalued_flag int, overpriced_flag int",
+        "listing_id", LISTINGS, _holds("pricing_gap_pct = predicted_price / price_value - 1"),
+    ),
+    valuations.opportunity_leaderboard: Shape(
+        f"{_HOUSE}, predicted_price double, {_GAP}, undervalued_flag int, "
+        f"{_doubles('beds baths lot_size_sqft latitude longitude')}, luxury_score int, amenities_score int",
+        "listing_id", 200, _falls("investment_opportunity_score"),
+    ),
+    valuations.top_undervalued: Shape(
+        f"position int, listing_id bigint, {_GAP}, {_doubles('price_value predicted_price house_score beds baths')}",
+        "position", 10, _falls("pricing_gap_pct"),
+    ),
+    valuations.correlation_matrix: Shape(
+        "column_a string, column_b string, n_pairs bigint, r double",
+        "column_a column_b", 169, _holds("r == 1 = column_a == column_b"),
+    ),
+    valuations.house_score_histogram: Shape(
+        "measure string, bin int, bin_start double, bin_end double, n_listings bigint",
+        "bin", 60, _holds("60 * (bin_end - bin_start) = bin_end.max() - bin_start.min()"),
+    ),
+    valuations.house_score_density: Shape(
+        "point_no int, house_score double, density double",
+        "point_no", 200, lambda rows: 0.98 < rows.density.sum() * np.ptp(rows.house_score) / 199 < 1.01,
+    ),
+    valuations.predicted_against_actual: Shape(
+        f"listing_id bigint, {_doubles('price_value predicted_price axis_min axis_max')}",
+        "listing_id", LISTINGS, lambda rows: rows.predicted_price.between(rows.axis_min, rows.axis_max).all(),
+    ),
+    valuations.publish_chart_tables: Shape(
+        f"listing_id bigint, {_doubles('latitude longitude price_value predicted_price house_score')}, "
+        "value_tier string, pricing_gap_pct double, gap_side string, geo_cluster int, cluster_mean_price double",
+        "listing_id", LISTINGS, _holds("cluster_mean_price.mean() = price_value.mean()"),
+    ),
+    valuations.full_valuation_run: Shape(
+        "listing_id bigint, price_value double, sqft_join_level string, median_ppsqft double, is_train boolean, "
+        f"price_tier int, {_SCORED}, {_GAP}, undervalued_flag int, overpriced_flag int",
+        "listing_id", LISTINGS, lambda rows: _is_scored(rows) and _beats_the_mean(rows),
+    ),
+    requests.value_requests: Shape(f"request_id bigint, {_VALUED}", "request_id", REQUESTS, _is_rated),
+    requests.map_overlay: Shape(
+        f"source string, point_id bigint, {_doubles('latitude longitude price')}, label string",
+        "source point_id", "400 + requests", lambda rows: rows.price.between(5e4, 5e7).all(),
+    ),
+    requests.model_roundtrip: Shape(
+        f"listing_id bigint, {_doubles('price_value predicted_price reloaded_price')}, predicted_tier int, "
+        "reloaded_tier int",
+        "listing_id", LISTINGS, _holds("(reloaded_price == predicted_price) & (reloaded_tier == predicted_tier) = 1"),
+    ),
+    streams.value_request_stream: Shape(
+        f"request_id bigint, submitted_at timestamp, {_VALUED}", "request_id", REQUESTS, _is_rated
+    ),
 }
 
 
-@pytest.fixture
-def shared_study(monkeypatch, study, price_models, tier_models):
-    for module in (explanations, prices, requests, streams, tiers, valuations):
-        monkeypatch.setattr(module, "Study", lambda *_: study)
-    monkeypatch.setattr(study, "tuned", lambda target, name: (price_models if target == PRICE else tier_models)[name])
-    return study
+@pytest.fixture(scope="module")
+def result(spark, study, price_models, tier_models):
+    """A function from a query to its column types and rows. Jobs take the study's models instead of tuning again."""
+    stability, measure = {}, tier_metrics.fold_accuracies
+
+    def fold_accuracies(data, model):
+        if model.name not in stability:
+            stability[model.name] = measure(data, model)
+        return stability[model.name]
+
+    @cache
+    def run(query) -> tuple[str, pd.DataFrame]:
+        with pytest.MonkeyPatch.context() as patch:
+            for module in (explanations, prices, requests, streams, tiers, valuations):
+                patch.setattr(module, "Study", lambda *_, **__: study)
+            patch.setattr(pricing, "tune_models", lambda *_: list(price_models.values()))
+            patch.setattr(tier_plans, "tune", lambda _, name, __: tier_models[name])
+            patch.setattr(tier_metrics, "fold_accuracies", fold_accuracies)
+            rows = query(spark, study.folder)
+        return ", ".join(map(" ".join, rows.dtypes)), rows.toArrow().to_pandas()
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def sizes(study) -> dict[str, int]:
+    accepted = run_sql(f"FROM ({requests_sql.VALIDATED_REQUESTS}) WHERE accepted", study.folder)
+    return {LISTINGS: study.clean.count(), REQUESTS: len(accepted)}
 
 
 @pytest.mark.parametrize("query", SHAPES, ids=lambda query: query.__name__)
-def test_query_returns_its_rows_once_each(spark, tables, shared_study, query):
-    key, expected_rows = SHAPES[query]
-    accepted = len(run_sql(f"FROM ({requests_sql.VALIDATED_REQUESTS}) WHERE accepted", tables))
-    rows = query(spark, tables).toArrow().to_pandas()
-    assert len(rows) == len(rows.drop_duplicates(key)) == expected_rows(shared_study.clean.count(), accepted)
-    assert rows.drop(columns=["list_price", "pricing_gap_pct"] if "list_price" in rows else []).notna().all(axis=None)
-
-
-def test_reloaded_models_predict_the_same(spark, tables, shared_study):
-    rows = requests.model_roundtrip(spark, tables).toArrow().to_pandas()
-    assert len(rows) == shared_study.clean.count()
-    assert (rows.reloaded_price == rows.predicted_price).all() and (rows.reloaded_tier == rows.predicted_tier).all()
+def test_query_has_its_shape_and_keeps_its_law(result, sizes, query):
+    shape, (columns, rows) = SHAPES[query], result(query)
+    assert columns == shape.columns
+    assert len(rows) == len(rows.drop_duplicates(shape.key.split())) == pd.eval(str(shape.size), local_dict=sizes)
+    optional = ["list_price", "pricing_gap_pct"] if "list_price" in rows else []
+    assert query is tiers.evaluation_summary or rows.drop(columns=optional).notna().all(axis=None)
+    assert shape.law(rows)
+
+
+@pytest.mark.parametrize(
+    ("query", "leaderboard"),
+    [(prices.predict_prices, prices.train_price_models), (tiers.tier_confusion_matrix, tiers.train_tier_classifiers)],
+)
+def test_the_best_model_is_the_one_that_leads_the_whole_leaderboard(result, query, leaderboard):
+    assert set(result(query)[1].model) == set(result(leaderboard)[1].query("position == 1").model)
+
+
+def test_contenders_narrow_the_choice(spark, small_tables):
+    assert set(column(prices.predict_prices(spark, small_tables, contenders=["tree"]), "model")) == {"tree"}
+
+
+def test_held_out_cities_are_priced_by_refitted_encodings_scaling_and_model(result, study):
+    featured = study.plain_features.transform(study.clean)
+    rows, names = featured.toArrow().to_pandas(), unscaled_features(featured)
+    places = rows.city.str.strip().str.lower()
+    folds = places.map(lambda place: 1 + int(hashlib.md5(f"42:{place}".encode()).hexdigest()[:8], 16) % 5)
+    for found in result(prices.city_holdout_validation)[1].itertuples():
+        held = folds == found.fold
+        prior = rows.log_price[~held].mean()
+        for place in ("city", "state"):
+            known = rows[~held].groupby(place).log_price.agg(["mean", "size"])
+            encoding = prior + (known["mean"] - prior) / (1 + np.exp((20 - known["size"]) / 10))
+            rows[f"{place}_te"] = rows[place].map(encoding).fillna(prior)
+        training = rows.loc[~held, names]
+        scaled = (rows[names] - training.mean()) / (training.quantile(0.75) - training.quantile(0.25)).replace(0, 1)
+        design = scaled[~held].to_numpy()
+        slopes = np.linalg.solve(design.T @ design + 500 * np.eye(len(names)), design.T @ rows.log_price[~held])
+        errors = (np.expm1((scaled @ slopes + prior).clip(upper=20)).clip(5e4, 5e7) - rows.price_value)[held]
+        assert (found.n_places, found.n_listings) == (places[held].nunique(), held.sum())
+        assert (found.rmse, found.mae) == pytest.approx((np.sqrt((errors**2).mean()), errors.abs().mean()))
 
 
 def test_no_listings_give_empty_tiers(spark, empty_tables):

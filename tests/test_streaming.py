@@ -1,6 +1,7 @@
 """Streams must end with the batch result, however files arrive and wherever a run is interrupted."""
 
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,16 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lintel.operators.cohort import Cohort
 from lintel.operators.enrichment import MarketLookups
 from lintel.operators.requests import without_redeliveries
 from lintel.plans.serving import Valuer
 from lintel.queries import listings_sql, market_sql, requests_sql, streams_sql
 from lintel.streaming.arrivals import Arrivals, read_batches
+from lintel.streaming.bucketed_counts import BucketedCounts
 from lintel.streaming.listings import prepare_listings
 from lintel.streaming.market import city_stats_table, maintain_city_stats
 from lintel.streaming.requests import value_arriving_requests
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, column, market, recorded_plans, run_sql
 
 
 class InterruptedArrivals(Arrivals):
@@ -48,9 +49,9 @@ def _replay(rows: pa.Table, folder: Path, start) -> None:
 
 
 def test_listings_are_prepared_once(spark, study, tables, tmp_path):
-    output, market = str(tmp_path / "output"), MarketLookups.fit(study.read("market_listings"))
+    output, lookups = str(tmp_path / "output"), MarketLookups.fit(study.read("market_listings"))
     rows = pq.read_table(study.path("listings"))
-    _replay(rows, tmp_path / "in", lambda arrivals: prepare_listings(spark, arrivals, market, output))
+    _replay(rows, tmp_path / "in", lambda arrivals: prepare_listings(spark, arrivals, lookups, output))
     expected = run_sql(streams_sql.PREPARED_LISTINGS, tables)
     assert_same_rows(read_batches(spark, f"{output}/listings").select(expected.column_names), expected)
     totals = [F.sum(name).alias(name) for name in ("rows_in", "rows_removed", "rows_left")]
@@ -65,7 +66,7 @@ def test_city_statistics_count_every_batch_once(spark, study, tables, tmp_path):
 
 
 def test_requests_are_valued_once_across_redeliveries(spark, study, tables, tmp_path):
-    output, valuer = str(tmp_path / "output"), Valuer(study.features, study.winner, Cohort.of(study.scored))
+    output, valuer = str(tmp_path / "output"), Valuer.load(study.saved_for_serving())
     rows = pq.read_table(study.path("valuation_requests"))
     redelivered = pa.concat_tables([rows, rows[:100]])
     _replay(redelivered, tmp_path / "in", lambda arrivals: value_arriving_requests(spark, arrivals, valuer, output))
@@ -73,3 +74,24 @@ def test_requests_are_valued_once_across_redeliveries(spark, study, tables, tmp_
     assert_same_rows(read_batches(spark, f"{output}/valuations"), in_one_batch)
     reasons = run_sql(f"SELECT request_id, reason FROM ({requests_sql.VALIDATED_REQUESTS}) WHERE NOT accepted", tables)
     assert_same_rows(read_batches(spark, f"{output}/rejected").select("request_id", "reason"), reasons)
+
+
+def test_a_market_file_without_a_status_column_lists_active_homes(spark, tmp_path):
+    output, inbox = str(tmp_path / "output"), tmp_path / "in"
+    inbox.mkdir()
+    pq.write_table(market(spark, {}).drop("status").toArrow(), inbox / "no status.parquet")
+    pq.write_table(market(spark, {"city": "Ash", "status": None}).toArrow(), inbox / "null status.parquet")
+    maintain_city_stats(spark, Arrivals(str(inbox)), output).awaitTermination()
+    assert column(city_stats_table(spark, output).read(), "city_norm") == ["elm"]
+    assert column(read_batches(spark, f"{output}/funnel"), "rows_removed") == [0, 0, 0, 0, 0, 1]
+
+
+def test_a_batch_reads_only_its_own_buckets_of_a_compacted_history(spark, tmp_path):
+    history, cities = BucketedCounts(str(tmp_path), ["city"], buckets=64), ["Elm", "Ash", "Fir"]
+    for batch_id in [*range(10), 9]:
+        arrived = market(spark, *[{"city": cities[batch_id % 3]}] * 5).select("city", "price")
+        with recorded_plans(spark) as plans:
+            counts = history.add(arrived, batch_id).collect()
+        assert counts == [(cities[batch_id % 3], "200000", 5 * (batch_id // 3 + 1))]
+        assert len(set(re.findall(r"bucket=\d+", "".join(plans)))) == (batch_id >= 3)
+    assert spark.read.parquet(str(tmp_path)).count() == 2 * len(cities)
