@@ -1,25 +1,20 @@
 """Groups of near-duplicate documents: chosen-path trees propose neighbourhoods, and full shingle sets decide."""
 
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.literals import sql_name
 from lintel.llm.chosen_paths import Forest
 from lintel.llm.components import connected_components
-from lintel.llm.shingles import first_reachable, minwise_tokens, shingle_sets, similar_sets
-from lintel.llm.texts import document_texts, map_texts, shuffle_partitions
+from lintel.llm.shingles import minwise_tokens, shingle_sets
+from lintel.llm.texts import document_texts, map_texts
+from lintel.llm.tiles import Comparison
 from lintel.operators.lookup import Lookup
 from lintel.support.parallel import spread
 from lintel.support.storage import materialize
 
-# A block of a neighbourhood holds about this many shingles at most, and a task compares two blocks.
-BLOCK_SHINGLES = 500_000
-
 
 def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     def sketch(part: pa.RecordBatch) -> list:
@@ -30,77 +25,6 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(spread(texts, "doc_id"), sketch, "doc_id long, n_shingles long, set_key binary, tokens binary")
 
 
-def _block_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
-
-
-@dataclass(frozen=True)
-class _Comparison:
-    """Exact comparison of the members of neighbourhoods, in tiles of bounded size that emit spanning links only."""
-
-    texts: DataFrame
-    threshold: float
-    shingle_words: int
-    block_size: int
-
-    def links(self, members: DataFrame) -> DataFrame:
-        """Links that connect whatever the similar pairs inside each `group` connect.
-
-        A group of up to two blocks is one tile. In a larger one, every block first meets the first, the pivots. Members
-        that join the pivots' largest component are settled, and need not meet each other: a huge family of close copies
-        costs linear time. Only the members left loose meet all blocks.
-        """
-        share_of_block = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / self.block_size))
-        members = members.withColumn("load", share_of_block)
-        blocks = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks")).where("blocks > 2")
-        large = Lookup.computed(blocks, ["group"])
-        dealt = large.join(members).withColumn("block", _block_of("blocks"))
-        is_pivot = F.col("block").eqNullSafe(0)
-        tiles = F.when(is_pivot, F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("block"))
-        first = self._compare(dealt.withColumn("is_pivot", is_pivot), tiles)
-        links = first.select("doc_id", "root")
-        if large.table.isEmpty():
-            return links
-        settled = first.where("settled").select("group", "doc_id", "settled").distinct()
-        rest = dealt.where("block > 0").join(settled, ["group", "doc_id"], "left")
-        return links.union(self._loose_links(materialize(rest.fillna({"settled": False}))))
-
-    def _loose_links(self, members: DataFrame) -> DataFrame:
-        """Compare each block of loose members with itself, the later loose blocks and all settled blocks."""
-        load = F.col("load")
-        counts = members.groupBy("group").agg(
-            F.ceil(F.sum(F.when(~F.col("settled"), load))).alias("loose_blocks"),
-            F.ceil(F.sum(F.when(F.col("settled"), load).otherwise(0))).alias("settled_blocks"),
-        )
-        dealt = Lookup.computed(counts.where("loose_blocks > 0"), ["group"]).join(members, "inner")
-        loose, settled = F.col("loose_blocks"), F.col("settled")
-        own = F.when(settled, loose + _block_of("settled_blocks")).otherwise(_block_of("loose_blocks"))
-        partners = F.sequence(F.lit(0), F.when(settled, loose).otherwise(loose + F.col("settled_blocks")) - 1)
-        tiles = F.transform(partners, lambda other: F.shiftleft(F.least(own, other), 32) + F.greatest(own, other))
-        return self._compare(dealt.withColumn("is_pivot", F.lit(False)), tiles).select("doc_id", "root")
-
-    def _compare(self, members: DataFrame, tiles: Column) -> DataFrame:
-        """For each member of each tile, the `root` it is connected to there, and whether that `settled` it."""
-        threshold, shingle_words = self.threshold, self.shingle_words
-
-        def compare(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            linked = similar_sets(shingle_sets(tile["text"].combine_chunks(), shingle_words), threshold)
-            roots, pivots = first_reachable(linked), np.flatnonzero(tile["is_pivot"].to_numpy())
-            settled = np.zeros(len(tile), bool)
-            if len(pivots):
-                anchor = pivots[np.bincount(first_reachable(linked[np.ix_(pivots, pivots)])).argmax()]
-                settled = roots == roots[anchor]
-            ids = tile["doc_id"]
-            return pa.table({"group": tile["group"], "doc_id": ids, "root": ids.take(roots), "settled": settled})
-
-        seats = members.select("doc_id", "group", "is_pivot", F.explode(tiles).alias("tile"))
-        seated = Lookup.computed(seats, ["doc_id"]).join(self.texts, "inner")
-        seated = seated.repartition(shuffle_partitions(members), "group", "tile")
-        schema = "group long, doc_id long, root long, settled boolean"
-        return materialize(seated.groupBy("group", "tile").applyInArrow(compare, schema))
-
-
 def near_duplicate_groups(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -134,7 +58,7 @@ def near_duplicate_groups(
 
     members = materialize(forest.neighbourhoods(classes.select("doc_id", "n_shingles", "tokens")))
     wanted = Lookup.stored(members.select("doc_id"), ["doc_id"]).join(texts, "left_semi")
-    near_links = _Comparison(materialize(wanted.distinct()), threshold, shingle_words, block_size).links(members)
+    near_links = Comparison(materialize(wanted.distinct()), threshold, shingle_words, block_size).links(members)
 
     components = Lookup.stored(connected_components(copy_links.union(near_links)), ["doc_id"])
     return components.join(sketches.select("doc_id", "n_shingles")).select(
