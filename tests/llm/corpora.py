@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 
+import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,12 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns(dict.fromkeys(names, F.lit("clash")))
 
 
+def run_sql(statement: str, folder: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        database.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        return sorted(database.sql(statement).fetchall())
+
+
 def python_nodes(plans: list[str]) -> set[str]:
     """The operators in these physical plans that run Python."""
     assert plans

@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lintel.llm import queries
+from lintel.llm import queries, queries_sql
 from lintel.llm.substrings import CountMinSketch, remove_repeated_passages
-from tests.llm.corpora import ODD_TEXTS, documents, split, text, with_clashes
+from tests.llm.corpora import ODD_TEXTS, documents, run_sql, split, text, with_clashes
 
 
 def kept_words(rows, window):
@@ -93,4 +93,4 @@ def test_the_query_digests_the_kept_words(spark, tables):
     ]
     result = queries.repeated_passages(spark, tables)
     assert result.schema.simpleString() == "struct<doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string>"
-    assert sorted(result.collect()) == sorted(expected)
+    assert sorted(result.collect()) == sorted(expected) == run_sql(queries_sql.REPEATED_PASSAGES, tables)
