@@ -21,7 +21,7 @@ from lintel.support.parallel import spread
 from lintel.support.storage import checkpoint
 
 # An item's window is its length rounded down to one of these sizes, which are odd so that votes never tie.
-WINDOW_SIZES = (1, 3, 5, 9, 17, 25, 33, 41)
+WINDOW_SIZES = (1, 3, 5, 9, 13, 17, 21, 25, 29, 33, 41, 49, 57, 65)
 
 # A document's windows start a third of the shortest item apart, but no further than this.
 LONGEST_STRIDE = 8
