@@ -18,7 +18,7 @@ from lintel.support.storage import materialize
 
 PIECE_BYTES = 1024 * 1024
 
-_SURVEYED = "path string, split long, ends_inside array<boolean>, header binary"
+_ENDINGS = "path string, split long, ends_inside array<boolean>, header binary"
 _PIECES = "path string, place array<long>, content binary, continues boolean, is_fragment boolean"
 
 _CLOSED_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r]*+'
@@ -39,7 +39,7 @@ def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator
         yield key, (row[-1] for row in members)
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per split: whether it ends inside quotes if it starts outside or inside them, and its first record if outside."""
     for (path, split), lines in _splits(batches):
         from_outside, from_inside, opening, is_complete = False, True, [], split > 0
@@ -94,19 +94,19 @@ def csv_pieces_of(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     lines = text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
     lines = lines.toDF("path", "split", "line")
-    surveyed = materialize(lines.mapInArrow(_survey, _SURVEYED))
+    endings = materialize(lines.mapInArrow(_find_endings, _ENDINGS))
 
     def chained(states, split):
         return F.array_append(states, split["ends_inside"][F.element_at(states, -1).cast("int")])
 
-    files = surveyed.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("split", "ends_inside"))).alias("splits"))
+    files = endings.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("split", "ends_inside"))).alias("splits"))
     states = F.aggregate("splits", F.expr("CAST(array(false) AS array<boolean>)"), chained).alias("starts_inside")
     starts = files.select("path", F.inline(F.arrays_zip(F.col("splits.split").alias("split"), states)))
     # This holds one short row per split of the scan. Unlike a shuffle, a broadcast keeps the lines in their order.
     placed = lines.join(F.broadcast(starts), ["path", "split"]).select("path", "split", "starts_inside", "line")
     pieces = materialize(placed.mapInArrow(_cut, _PIECES))
 
-    headers = surveyed.where("split = 0").select("path", "header")
+    headers = endings.where("split = 0").select("path", "header")
     straddling = _joined(pieces.where("is_fragment"))
     whole = pieces.where("NOT is_fragment").select(straddling.columns).union(straddling)
     content = F.expr("if(place = array(0L, 0L), content, concat(header, X'0A', content)) AS content")
