@@ -65,8 +65,12 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / _lengths(vectors)[:, None]
 
 
-def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(random_order("vectors", "vec_id", "embedding")).limit(size).toArrow()
+def _sample(rows: DataFrame, size: int, count: int) -> pa.Table:
+    """At most `size` of `count` rows. Those with no real chance of a low enough draw do not travel to the merge."""
+    draw = random_order("vectors", "vec_id", "embedding")
+    likely = rows.where(draw / 2.0**64 + 0.5 <= 4 * size / max(count, 1)).orderBy(draw).limit(size).toArrow()
+    # Copies share a draw, so a table of little but copies may have no low one.
+    return likely if len(likely) else rows.distinct().orderBy(draw).limit(size).toArrow()
 
 
 def _rerank(queries: pa.Table, entries: pa.Table, cosines: np.ndarray, k: int) -> list[list]:
@@ -136,7 +140,7 @@ class VectorIndex:
         dimension, count = commonest
         usable = usable.where(F.size("embedding") == dimension)
         centroids = min(math.ceil(math.sqrt(count / CELL_ROWS)), MOST_CENTROIDS)
-        quantiser = MultiIndex.fit(_units(_matrix(_sample(usable, sample_size)["embedding"])), centroids)
+        quantiser = MultiIndex.fit(_units(_matrix(_sample(usable, sample_size, count)["embedding"])), centroids)
         cell = vectorized(lambda rows: quantiser.cell_of(_units(_rescaled(rows))), "double", "embedding")
         entries = materialize(usable.withColumn("cell", cell.cast("long")))
         counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(quantiser.cells, np.int64)
@@ -151,7 +155,8 @@ class VectorIndex:
 
         It is measured on `CALIBRATION_QUERIES` of the queries, whose true neighbours come from one scan of all entries.
         """
-        trial, schema = _sample(self._queries(queries), CALIBRATION_QUERIES), arrow_schema(_FOUND)
+        asked = self._queries(queries)
+        trial, schema = _sample(asked, CALIBRATION_QUERIES, asked.count()), arrow_schema(_FOUND)
         if not len(trial):
             return k + 1
         units = _units(_matrix(trial["embedding"]))
