@@ -15,6 +15,7 @@ from lintel.llm.packing import place_pieces
 from lintel.llm.pseudonyms import pseudonymize
 from lintel.llm.quality import QualityModel
 from lintel.llm.substrings import remove_repeated_passages
+from lintel.llm.texts import use_small_batches
 from lintel.llm.tokens import token_pieces, tokenizer_file
 from lintel.llm.toxicity import ToxicityModel
 from lintel.sources.tables import read_parquet
@@ -26,7 +27,8 @@ KEY_SETTING = "spark.lintel.pseudonymSecret"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table of that name in `folder`."""
+    """The table of that name in `folder`, in a session that is ready for long texts."""
+    use_small_batches(spark)
     return read_parquet(spark, f"{folder}/{name}.parquet", name)
 
 

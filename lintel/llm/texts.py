@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,23 @@ from lintel.errors import require_columns
 # Numpy needs tens of bytes of working memory for each byte of text, so it is given this much text at a time.
 SLICE_BYTES = 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few slices at a time, unless the session has chosen a size of its own.
+
+    Batches of long texts otherwise reach 64 MB, and both sides hold copies of them outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
+def _release_free_memory() -> None:
+    """Give freed memory back to the system. Python workers are reused, and would keep the peak of every earlier job."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
 
 def valid_text(name: str) -> Column:
     """A string column in which bytes that are not UTF-8 have become replacement characters."""
@@ -40,11 +57,13 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into parts that hold at most `SLICE_BYTES` of `text` plus one row."""
+    _release_free_memory()
     for batch in filter(len, batches):
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
         part = (np.cumsum(lengths) - lengths) // SLICE_BYTES
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]):
             yield batch.slice(start, end - start)
+    _release_free_memory()
 
 
 def map_texts(rows: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], ddl: str) -> DataFrame:
