@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.errors import require_columns
 from lintel.llm.license_templates import RESERVED, TEMPLATES
-from lintel.llm.texts import valid_text
+from lintel.llm.texts import shuffle_partitions, valid_text
 from lintel.operators.lookup import Lookup
 from lintel.support.frames import evaluate_once, small_table
 from lintel.support.storage import checkpoint, materialize
@@ -26,10 +26,14 @@ NOTICE_GAP = 4
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]*(\.\d+)?)?(\.(txt|md|rst|lesser|lib))?$"
 
 
+def _has_cue(text: Column) -> Column:
+    return reduce(or_, map(text.contains, CUES))
+
+
 def _notices(text: Column) -> Column:
     """A lower-case text's stretches from one cue to the last nearby: a sentence on each line, form feeds between."""
     sentences = F.split(text, r"[\n\f]|(?<=[.!?]) +")
-    marked = F.transform(sentences, lambda line: F.concat(F.when(line.rlike("|".join(CUES)), "+").otherwise("-"), line))
+    marked = F.transform(sentences, lambda line: F.concat(F.when(_has_cue(line), "+").otherwise("-"), line))
     stretch = rf"(?md)^\+.*+(?:(?:\n-.*+){{0,{NOTICE_GAP}}}+\n\+.*+)*+"
     notices = F.regexp_extract_all(F.array_join(marked, "\n"), F.lit(stretch), 0)
     return F.regexp_replace(F.array_join(notices, "\f"), r"(^|[\n\f])[+-]", "$1")
@@ -69,20 +73,23 @@ def _closest_templates(passages: DataFrame, templates: Mapping[str, Sequence[str
     rarity, postings = _template_index(passages.sparkSession, templates)
     # A term that no template has, such as an owner's name, gets the lowest weight.
     weight = F.col("frequency") * F.coalesce("idf", F.lit(1))
-    weights = materialize(rarity.join(_term_counts(passages)).select("passage_key", "term", weight.alias("weight")))
-    norms = weights.groupBy("passage_key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    # Everything below groups by passage, so after this one shuffle no term or product crosses the network.
+    counts = _term_counts(passages.repartition(shuffle_partitions(passages), "passage_key"))
+    norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("passage_key")))
+    weights = rarity.join(counts).withColumns({"weight": weight, "norm": norm})
     products = postings.join(weights, "inner").groupBy("passage_key", "license", "template")
-    dots = products.agg(F.round(F.sum(F.col("weight") * F.col("share")), 9).alias("dot"))
-    closest = dots.groupBy("passage_key").agg(
-        F.min_by("license", F.struct(-F.col("dot"), "license")).alias("license"), F.max("dot").alias("dot")
+    dots = products.agg(F.expr("round(sum(weight * share), 9) AS dot"), F.max("norm").alias("norm"))
+    return dots.groupBy("passage_key").agg(
+        F.min_by("license", F.struct(-F.col("dot"), "license")).alias("license"),
+        F.max("dot").alias("dot"),
+        F.expr("round(max(dot / norm), 6) AS similarity"),
     )
-    similarity = F.round(F.col("dot") / F.col("norm"), 6).alias("similarity")
-    return closest.join(norms, "passage_key").select("passage_key", "license", "dot", similarity)
 
 
 def _stated_licenses(notices: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
-    """The best match for each distinct `notice_key`, from its notices as wholes and from their single sentences."""
-    wholes_and_sentences = F.array_union(F.split("notices", r"\f"), F.split("notices", r"[\f\n]"))
+    """The best match for each distinct `notice_key`, from its notices as wholes and from each sentence with a cue."""
+    sentences = F.filter(F.split("notices", r"[\f\n]"), _has_cue)
+    wholes_and_sentences = F.array_union(F.split("notices", r"\f"), sentences)
     parts = notices.distinct().select("notice_key", F.explode(wholes_and_sentences).alias("passage"))
     parts = materialize(parts.withColumn("passage_key", F.md5("passage")))
     closest = _closest_templates(parts.select("passage_key", "passage").distinct(), templates)
@@ -124,14 +131,13 @@ def scan_licenses(
     require_columns(files, ["doc_id", "path", "text"], "a licence scan")
     lowered = evaluate_once(files.select("doc_id", "path", "text"), text=F.lower(valid_text("text")))
     text, is_license_file = F.col("text"), F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True)
-    has_cue = reduce(or_, map(text.contains, CUES))
     rooted_path = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)+", "/")
     scanned = lowered.select(
         "doc_id",
         "path",
         is_license_file.alias("is_license_file"),
         F.regexp_replace(rooted_path, "/[^/]*$", "").alias("folder"),
-        F.when(is_license_file, _whole_and_notices(text)).when(has_cue, _notices(text)).alias("notices"),
+        F.when(is_license_file, _whole_and_notices(text)).when(_has_cue(text), _notices(text)).alias("notices"),
     )
     scanned = materialize(scanned).withColumn("notice_key", F.md5("notices"))
     stated = _stated_licenses(scanned.select("notice_key", "notices").dropna(), templates, threshold)
