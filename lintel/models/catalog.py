@@ -155,7 +155,7 @@ TIER_MODELS = {
     "boosting": Candidate(
         BoostingLearner(),
         Search(_DEEP_BOOSTING | {"learning_rate": (0.03, 0.05, 0.1)}, folds=3, tries=8),
-        Search(_QUICK_BOOSTING | {"depth": (3,), "learning_rate": (0.2, 0.3)}, folds=2),
+        Search(_QUICK_BOOSTING | {"depth": (3,), "learning_rate": (0.2, 0.3), "least_gain": (0.005,)}, folds=2),
         f"each tier boosted separately; {_BOOSTED}; {_NO_LEAF_PENALTY}",
     ),
     "neural": Candidate(
