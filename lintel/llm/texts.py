@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from lintel.errors import require_columns
 
 # Numpy needs tens of bytes of working memory for each byte of text, so it is given this much text at a time.
-SLICE_BYTES = 1024 * 1024
+SLICE_BYTES = 256 * 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -25,7 +25,7 @@ def use_small_batches(spark: SparkSession) -> None:
     Batches of long texts otherwise reach 64 MB, and both sides hold copies of them outside the JVM's heap.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
 
 
 def _release_free_memory() -> None:

@@ -59,6 +59,9 @@ class _WordMemory(dict):
             ids = self.whole(word)
         elif (letters := plain[1].lower()) != plain[0]:
             ids = self[letters.encode()] + self[plain[2].encode()]
+            # By now a new spelling with capitals or punctuation is a rare one, and is quick to put together again.
+            if len(self) > REMEMBERED_WORDS // 8:
+                return ids
         else:
             ids = _packed([token.id for token in self.merge(letters.translate(self.symbols))])
         if len(self) >= REMEMBERED_WORDS:

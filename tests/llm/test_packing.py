@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lintel.llm import queries
+from lintel.llm import queries, tokens
 from lintel.llm.packing import assemble_sequences, best_two_fit, pack_documents, place_pieces
 from lintel.llm.tokens import text_encoder, tokenizer_file
 from lintel.support.frames import small_table
@@ -53,6 +53,13 @@ def test_remembered_words_give_the_tokenizers_own_ids(name):
     agrees()
 
 
+def test_a_full_memory_changes_no_id(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 80)
+    value = f"{text(1, 300)}. {text(1, 300).title().replace(' ', ', ')}"
+    found = np.frombuffer(text_encoder(Path(vocabulary).read_text())(value.encode()), "<u4").tolist()
+    assert found == Tokenizer.from_file(vocabulary).encode(value, add_special_tokens=False).ids
+
+
 def test_two_pieces_replace_the_smallest_where_they_fit_more_tightly():
     # Greedy filling alone pairs 50 with 40, and then needs a third sequence.
     plan = list(best_two_fit(np.bincount([50, 40, 30, 30, 25, 25], minlength=101), 100))
