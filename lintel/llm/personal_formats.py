@@ -1,7 +1,7 @@
 """The kinds of personal data that get pseudonyms: how each is spotted, validated and permuted within its format."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from string import ascii_lowercase, digits
 from typing import NamedTuple
@@ -14,30 +14,53 @@ DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
 # The values of an address octet with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-_SYMBOL = re.compile(r"[A-Za-z0-9]")
 
 
 class Format(NamedTuple):
-    """`pseudonym` gives the replacement for a match of `pattern`, or None if the match is not a valid value."""
+    """`pseudonym` gives the replacement for a match of `pattern`, or None if the match is not a valid value.
+
+    If the pattern has a group named `value`, only that is replaced.
+    """
 
     kind: str
     pattern: re.Pattern
     pseudonym: Callable[[re.Match, Cipher], str | None]
 
 
+def _letters(first: str, last: str) -> str:
+    """The small letters in a range of code points that have a capital of their own."""
+    symbols = map(chr, range(ord(first), ord(last) + 1))
+    return "".join(symbol for symbol in symbols if symbol != symbol.upper() and symbol == symbol.upper().lower())
+
+
+def _by_symbol(*alphabets: str) -> dict[str, str]:
+    return {symbol: alphabet for alphabet in alphabets for symbol in alphabet}
+
+
+# A symbol is replaced by one of its own alphabet: digits, or plain Latin, accented Latin, Greek or Cyrillic letters.
+_WRITING = _by_symbol(digits, ascii_lowercase, _letters("à", "ž"), _letters("ά", "ώ"), _letters("а", "џ"))
+_HEXADECIMAL = _by_symbol(digits, "abcdef")
+_SYMBOL = re.compile(f"[{''.join(symbol + symbol.upper() for symbol in _WRITING)}]")
+
+
 def _symbols(text: str) -> str:
-    return "".join(_SYMBOL.findall(text)).lower()
+    return "".join(map(str.lower, _SYMBOL.findall(text)))
 
 
 def _permute_symbols(
-    text: str, cipher: Cipher, tweak: str, kept: int = 0, is_valid: Callable[[str], object] = bool
+    text: str,
+    cipher: Cipher,
+    tweak: str,
+    kept: int = 0,
+    is_valid: Callable[[str], object] = bool,
+    alphabets: Mapping[str, str] = _WRITING,
 ) -> str | None:
-    """Permute all but the first `kept` letters and digits. Digits stay digits, and case and punctuation stay put."""
+    """Permute all but the first `kept` letters and digits within their alphabets. Case and punctuation stay put."""
     symbols = _symbols(text)
     if not is_valid(symbols):
         return None
     head, tail = symbols[:kept], symbols[kept:]
-    choices = [digits if symbol in digits else ascii_lowercase for symbol in tail]
+    choices = [alphabets[symbol] for symbol in tail]
     fresh = iter([*head, *cipher.replace(tweak, tail, choices, lambda parts: is_valid(head + "".join(parts)))])
     return _SYMBOL.sub(lambda old: next(fresh).upper() if old[0].isupper() else next(fresh), text)
 
@@ -57,6 +80,16 @@ def _email(match: re.Match, cipher: Cipher) -> str | None:
     return mailbox and f"{mailbox}@{match['host']}"
 
 
+def _credential(match: re.Match, cipher: Cipher) -> str | None:
+    value = match["value"]
+    # Random keys have digits in several places, which the name of a variable seldom has.
+    if len(re.findall(r"\d+", value)) < 2:
+        return None
+    if set(_symbols(value)) <= _HEXADECIMAL.keys():
+        return _permute_symbols(value, cipher, "credential", alphabets=_HEXADECIMAL)
+    return _permute_symbols(value, cipher, "credential", is_valid=lambda symbols: set(symbols) - _HEXADECIMAL.keys())
+
+
 def _iban(match: re.Match, cipher: Cipher) -> str | None:
     return _permute_symbols(match[0], cipher, "iban", 2, passes_mod_97)
 
@@ -116,10 +149,13 @@ _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day
 _MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
 _TEN_DIGIT_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
 _ADDRESS = r"(?<!\w)(?P<mailbox>\w[\w.%+-]{0,63})@(?P<host>(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})"
+_LABEL = r"""(?:token|secret|password|(?:api|access|secret|private)[ _-]?key)["']? {0,3}[:=] {0,3}["']?|bearer """
+_CREDENTIAL = rf"(?i:{_LABEL})(?P<value>[\w+/-]{{12,200}})(?![\w+/-])"
 
 # Where two valid matches overlap, the earlier format wins.
 FORMATS: Sequence[Format] = (
     Format("email", re.compile(_ADDRESS), _email),
+    Format("credential", re.compile(_CREDENTIAL, re.ASCII), _credential),
     Format("iban", _standalone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
     Format("card", _standalone(r"[2-6]\d{3}(?:\d{9,15}|([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"), _card),
     Format("ssn", _standalone(r"\d{3}-\d\d-\d{4}"), _social_security),

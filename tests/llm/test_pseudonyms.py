@@ -1,4 +1,5 @@
 import re
+import unicodedata
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from lintel.llm.personal_formats import passes_luhn, passes_mod_97
 from lintel.llm.pseudonyms import pseudonymize, restore
 from tests.llm.corpora import ODD_TEXTS, documents, text, with_clashes
 
-# The key and all personal data in this file are made up for the tests.
+# The key, the credentials and all personal data in this file are made up for the tests.
 KEY = b"a key for tests"
 VALUES = {
     "4111111111111111": "card",
@@ -24,6 +25,9 @@ VALUES = {
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip_address",
     "Jo.Doe7@mail.example.com": "email",
+    "Zoë.Müller@example.com": "email",
+    "Иван@example.com": "email",
+    "ΝΊΚΟΣ@example.com": "email",
     "1990-03-05": "date",
     "05.03.1990": "date",
     "March 5, 1990": "date",
@@ -37,7 +41,7 @@ def rewritten(spark, values, key=KEY, **options):
 
 
 def shape(value):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", value)))
+    return [(unicodedata.name(symbol).split()[:2], symbol.isascii()) for symbol in re.sub(r"\d", "9", value)]
 
 
 def digits(value):
@@ -79,6 +83,19 @@ def test_pseudonyms_are_valid_values_of_the_same_format(spark):
     assert (fresh["05.03.1990"], fresh["March 5, 1990"]) == (f"{day:%d.%m.%Y}", f"{day:%B} {day.day}, {day.year}")
 
 
+def test_credentials_keep_their_label_and_their_alphabet(spark):
+    hexadecimal, mixed = "0123abcd4567ef89" * 2, "made_Up-7forThe42Test"
+    values = [f'token = "{hexadecimal}"', f"API_KEY={hexadecimal.upper()};", f"Authorization: Bearer {mixed}"]
+    harmless = [f"commit {hexadecimal}", "token = next_token_of_utf8_input", "password: 1a2"]
+    rows = rewritten(spark, values + harmless)
+    lower, upper, other = (row.text[span.start : span.end] for row in rows for span in row.pseudonyms)
+    expected = [f'token = "{lower}"', f"API_KEY={upper};", f"Authorization: Bearer {other}", *harmless]
+    assert [row.text for row in rows] == expected
+    assert re.fullmatch("[0-9a-f]{32}", lower) and upper.lower() == lower != hexadecimal
+    assert shape(other) == shape(mixed) and other != mixed
+    assert [row.text for row in restore(documents(spark, enumerate(expected)), KEY).collect()] == values + harmless
+
+
 def test_the_key_holder_gets_the_text_back(spark):
     long_text = f"{text('long', 50_000)}\n{'x' * 100_000} 192.0.2.17"
     rows = [(1, " ".join(VALUES)), (2, long_text), (None, "\n".join(VALUES))]
@@ -105,7 +122,9 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_query_replaces_all_personal_data_and_nothing_else(spark, tables, setting):
-    personal = re.compile(r"(?i)[\w.]+@[\w.]+\.com|\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+")
+    personal = re.compile(
+        r"(?i)[\w.]+@[\w.]+\.com|\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+|\b[0-9a-f]{40}\b"
+    )
     before = dict(queries.table(spark, tables, "documents").select("doc_id", "text").collect())
     with setting(queries.KEY_SETTING, KEY.decode()):
         after = queries.pseudonymous_documents(spark, tables).collect()
