@@ -2,13 +2,14 @@
 
 The cells' entries are laid end to end and cut into shards of equal size, so that a crowded cell spans many shards. A
 query travels only to the shards that hold the cells it probes, and is compared exactly with the entries of those cells.
+Copies of one vector tie, so a search reads only as many of them as can be among the results.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from lintel.support.storage import materialize
 # Entries that a cell should hold on average, and the most centroids per half, which bounds the table of cell sizes.
 CELL_ROWS, MOST_CENTROIDS = 16, 1024
 
+# A cell with this many times the average number of entries is examined for copies before a search.
+CROWDED = 8
+
 # Queries that one task compares with a shard, and queries on which the depth of the search is calibrated.
 QUERY_BLOCK, CALIBRATION_QUERIES = 2048, 256
 
@@ -97,6 +101,12 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return once.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _cell_sizes(entries: DataFrame, cells: int) -> np.ndarray:
+    counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(cells, np.int64)
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    return sizes
+
+
 @dataclass(frozen=True)
 class _Layout:
     """Where the cells lie when their entries are laid end to end and cut every `shard_rows`."""
@@ -143,9 +153,26 @@ class VectorIndex:
         quantiser = MultiIndex.fit(_units(_matrix(_sample(usable, sample_size, count)["embedding"])), centroids)
         cell = vectorized(lambda rows: quantiser.cell_of(_units(_rescaled(rows))), "double", "embedding")
         entries = materialize(usable.withColumn("cell", cell.cast("long")))
-        counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(quantiser.cells, np.int64)
-        sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-        return cls(quantiser, entries, sizes, dimension)
+        return cls(quantiser, entries, _cell_sizes(entries, quantiser.cells), dimension)
+
+    def contenders(self, k: int) -> VectorIndex:
+        """A view of the index in which every query has the same `k` nearest, but a group of copies is small.
+
+        Ties go to the smaller id, so of equal vectors only the `k` first, and one more in place of the query's own, can
+        be found. Queries from a large group of copies would otherwise each be compared with all of it.
+        """
+        is_crowded = self.sizes > CROWDED * self.sizes.mean()
+        if not is_crowded.any():
+            return self
+        # There are fewer crowded cells than MOST_CENTROIDS² / CROWDED.
+        cells = F.broadcast(small_table(self.entries.sparkSession, zip(np.flatnonzero(is_crowded)), "cell long"))
+        # Spark applies a limit on a rank in each task before the shuffle, so no task gathers a whole group.
+        rank = F.dense_rank().over(Window.partitionBy("cell", "embedding").orderBy("vec_id"))
+        ranked = self.entries.join(cells, "cell", "left_semi").withColumn("rank", rank)
+        leading = materialize(ranked.where(F.col("rank") <= k + 1).drop("rank").distinct())
+        entries = self.entries.join(cells, "cell", "left_anti").unionByName(leading)
+        sizes = np.where(is_crowded, _cell_sizes(leading, len(self.sizes)), self.sizes)
+        return replace(self, entries=entries, sizes=sizes)
 
     def _queries(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("embedding") == self.dimension)
@@ -232,4 +259,5 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, recal
     index = VectorIndex.build(vectors)
     if index is None:
         return small_table(vectors.sparkSession, [], _NEIGHBOURS)
-    return index.search(queries, k, index.budget_for(queries, k, recall))
+    searched = index.contenders(k)
+    return searched.search(queries, k, searched.budget_for(queries, k, recall))

@@ -7,6 +7,7 @@ from lintel.llm import queries
 from lintel.llm.multi_index import MultiIndex
 from lintel.llm.neighbours import VectorIndex, nearest_neighbours
 from lintel.support.frames import small_table
+from tests.helpers import recorded_plans
 from tests.llm.corpora import with_clashes
 
 
@@ -53,6 +54,19 @@ def test_a_crowded_cell_spans_shards_and_ties_go_to_the_smaller_id(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [200, 201, 203, 204, 205, 200, 201, 202, 203, 204]
 
 
+def test_copies_that_cannot_win_a_tie_are_skipped_without_changing_any_result(spark):
+    vectors = np.random.default_rng(4).normal(size=(900, 8))
+    vectors[300:600] = vectors[300]
+    rows = list(enumerate(vectors.tolist()))
+    table = embeddings(spark, [*rows, *[rows[301]] * 9])
+    index = VectorIndex.build(table)
+    with recorded_plans(spark) as plans:
+        searched = index.contenders(5)
+    assert any("WindowGroupLimit" in plan and "Partial" in plan for plan in plans)
+    assert (index.sizes.sum(), searched.sizes.sum(), searched.entries.count()) == (909, 606, 606)
+    assert sorted(searched.search(table, 5, 909).collect()) == sorted(index.search(table, 5, 909).collect())
+
+
 def test_unusable_vectors_take_no_part_and_repeated_ids_count_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e300]), (2, [-1.0, 0.0]), (3, [0.0, 1e-300])]
