@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import product
 from typing import Literal
 
@@ -143,7 +143,7 @@ TIER_MODELS = {
     "forest": Candidate(
         ForestLearner(),
         Search(_FOREST | {"feature_share": ("sqrt", "log2", 0.5)}, folds=3, tries=6),
-        _QUICK_FOREST,
+        replace(_QUICK_FOREST, grid={**_QUICK_FOREST.grid, "feature_share": ("sqrt",)}),
         _LEAF_SIZE,
     ),
     "kernel": Candidate(

@@ -23,6 +23,9 @@ from lintel.models.training_set import TrainingSet
 from lintel.support.parallel import side_by_side
 from lintel.support.storage import require_path, shared_folder
 
+# Trees up to this depth are small enough to send along with every task.
+SHALLOW_DEPTH = 8
+
 
 def _fit_in_turn(estimator: Estimator, rows: DataFrame, data: TrainingSet) -> Transformer:
     with data.fit_slots:
@@ -129,6 +132,7 @@ def _as_fitted(settings: Settings) -> Settings:
 
 
 def _tree_options(settings: Settings) -> dict:
+    is_deep = settings["depth"] > SHALLOW_DEPTH
     return {
         "featuresCol": "_vector",
         "maxDepth": settings["depth"],
@@ -136,8 +140,10 @@ def _tree_options(settings: Settings) -> dict:
         "minInstancesPerNode": _least_leaf(settings),
         "featureSubsetStrategy": str(settings.get("feature_share", "all")),
         "subsamplingRate": settings.get("row_share", 1.0),
-        # Deep trees are too large to send along with every task, so executors remember each row's node instead.
-        "cacheNodeIds": settings["depth"] > 8,
+        # For deep trees executors remember each row's node. Every pass rewrites that, so passes should be few. Shallow
+        # forests grow a few trees per pass instead, whose histograms stay in the processor's cache.
+        "cacheNodeIds": is_deep,
+        "maxMemoryInMB": 256 if is_deep else 16,
         "seed": SEED,
     }
 
