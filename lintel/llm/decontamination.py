@@ -2,13 +2,14 @@
 
 Windows about as long as the items are fingerprinted with SimHash and looked up in a Hamming index of the items. A hit
 tells where in the document the item would begin, and the item's full length from there is compared with it exactly.
-The corpus is scanned but never shuffled.
+An edit can move a fingerprint beyond any radius, so the shingle at every word is also looked up among the items'
+anchors, of which each passage that reaches the threshold holds one. The corpus is scanned but never shuffled.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.errors import require_columns
@@ -29,9 +30,9 @@ LONGEST_STRIDE = 8
 
 @dataclass(frozen=True)
 class Search:
-    """Windows within `radius` bits of an item's are examined, and count from a weighted similarity of `threshold`.
+    """Passages count from a weighted similarity of `threshold`. Fingerprints meet within `radius` bits.
 
-    The index is broadcast in parts of about `index_rows` entries, with one scan of the corpus for each part.
+    Each index is broadcast in parts of about `index_rows` entries, with one scan of the corpus for each part.
     """
 
     threshold: float = 0.8
@@ -69,16 +70,43 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _weighted_shingles(wordings: DataFrame, shingle_words: int) -> DataFrame:
-    """Each wording's shingles with weight 1 / (1 + ln n), where n wordings hold the shingle."""
+    """Each wording's shingles with weight 1 / (1 + ln n), where n wordings hold the shingle, grouped by weight."""
     shingle = F.explode(_shingles("words", shingle_words)).alias("shingle")
     held = wordings.select("item_key", F.size("words").alias("length"), shingle)
     weights = held.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
-    by_item = Lookup.computed(weights, ["shingle"]).join(held).groupBy("item_key", "length")
-    return by_item.agg(F.array_sort(F.collect_list(F.struct("shingle", "weight"))).alias("wanted"))
-
-
-def _candidates(texts: DataFrame, wordings: DataFrame, search: Search) -> DataFrame:
-    """`document`, `item_key` and the `start` that the item would have, wherever two windows lie within the radius."""
+    by_weight = Lookup.computed(weights, ["shingle"]).join(held).groupBy("item_key", "length", "weight")
+    by_item = by_weight.agg(F.collect_list("shingle").alias("shingles")).groupBy("item_key", "length")
+    return by_item.agg(F.array_sort(F.collect_list(F.struct("weight", "shingles"))).alias("wanted"))
+
+
+def _anchors(wanted: DataFrame, threshold: float) -> DataFrame:
+    """The hashes of each item's heaviest shingles: so many that all the others together stay below `threshold`."""
+    groups = wanted.select("item_key", "length", F.inline("wanted"))
+    shingles = groups.select("item_key", "length", "weight", F.explode("shingles").alias("shingle"))
+    item = Window.partitionBy("item_key")
+    share = F.sum("weight").over(item.orderBy("weight", F.length("shingle"), "shingle")) / F.sum("weight").over(item)
+    # The margin covers the rounding of similarities.
+    needed = shingles.withColumn("share", share).where(F.col("share") >= threshold - 1e-9)
+    return needed.select("item_key", "length", F.xxhash64("shingle").alias("anchor"))
+
+
+def _anchored_candidates(texts: DataFrame, wanted: DataFrame, search: Search) -> DataFrame:
+    """`document`, `item_key` and ranges from a `first` to a `last` start, which cover every passage with an anchor."""
+    anchors, size = checkpoint(_anchors(wanted, search.threshold)), search.shingle_words
+    documents = evaluate_once(spread(texts, "doc_id").select(_document(), "text"), words=_words(F.col("text")))
+    position = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)))).alias("position")
+    shingle = F.concat_ws(" ", *(F.get("words", F.col("position") + step) for step in range(size)))
+    probes = documents.select("document", "words", position).withColumn("anchor", F.xxhash64(shingle)).drop("words")
+    parts = max(1, math.ceil(anchors.count() / search.index_rows))
+    part_of = F.pmod("anchor", F.lit(parts))
+    hits = stack(probes.join(F.broadcast(anchors.where(part_of == part)), "anchor") for part in range(parts))
+    nearby = hits.groupBy("document", "item_key", F.expr("position div length").alias("stretch"))
+    first = F.min(F.col("position") + size - F.col("length"))
+    return nearby.agg(first.alias("first"), F.max("position").alias("last")).drop("stretch")
+
+
+def _close_candidates(texts: DataFrame, wordings: DataFrame, search: Search) -> DataFrame:
+    """As `_anchored_candidates`, with the one start that the item would have wherever two windows lie close."""
     shortest = wordings.agg(F.min(F.size("words"))).first()[0] or 2
     stride = min((shortest + 1) // 3, LONGEST_STRIDE)
     sized = wordings.withColumn("own_size", _window_size(F.size("words"), stride))
@@ -94,27 +122,32 @@ def _candidates(texts: DataFrame, wordings: DataFrame, search: Search) -> DataFr
     part_of = F.pmod(F.xxhash64("item_key", "offset"), F.lit(parts))
     hits = stack(probes.join(F.broadcast(index.where(part_of == part)), "block_key") for part in range(parts))
     close = hits.where(F.expr("bit_count(fingerprint ^ target)") <= search.radius)
-    return close.select("document", "item_key", (F.col("start") - F.col("offset")).alias("start")).distinct()
+    start = F.col("start") - F.col("offset")
+    return close.select("document", "item_key", start.alias("first"), start.alias("last")).distinct()
 
 
 def _similarity() -> Column:
     """Weighted Jaccard similarity of `found` and `wanted`. A shingle that is foreign to the item weighs 1."""
 
-    def total(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda so_far, entry: so_far + entry["weight"])
+    def total(groups: str, weight: str) -> Column:
+        return F.expr(f"aggregate({groups}, 0D, (so_far, entry) -> so_far + {weight} * size(entry.shingles))")
 
-    return total(F.col("common")) / (total(F.col("wanted")) + F.size("found") - F.size("common"))
+    foreign = F.size("found") - total("common", "1")
+    return total("common", "entry.weight") / (total("wanted", "entry.weight") + foreign)
 
 
 def _passages(texts: DataFrame, candidates: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each candidate, the document's `words` that the item would cover, and their `start`."""
-    lengths = Lookup.stored(wanted.select("item_key", "length"), ["item_key"]).join(candidates)
-    start = F.greatest("start", F.lit(0))
-    place = F.struct("item_key", start.alias("start"), (F.col("start") + F.col("length") - start).alias("length"))
+    """For each start of a candidate, the document's `words` that the item would cover, and their `start`."""
+    ranges = candidates.groupBy("document", "item_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    lengths = Lookup.stored(wanted.select("item_key", "length"), ["item_key"]).join(ranges)
+    place = F.struct("item_key", "length", "ranges")
     places = Lookup.computed(lengths.groupBy("document").agg(F.collect_list(place).alias("places")), ["document"])
     suspects = evaluate_once(places.join(texts.select(_document(), "text"), "inner"), words=_words(F.col("text")))
-    placed = suspects.select("document", "words", F.inline("places"))
-    return placed.select("document", "item_key", "start", F.expr("slice(words, start + 1, length)").alias("words"))
+    origins = F.array_distinct(F.flatten(F.transform("ranges", lambda own: F.sequence(own["first"], own["last"]))))
+    placed = suspects.select("document", "words", F.inline("places")).withColumn("origin", F.explode(origins))
+    start = F.greatest("origin", F.lit(0))
+    words = F.slice("words", start + 1, F.col("origin") + F.col("length") - start)
+    return placed.select("document", "item_key", start.alias("start"), words.alias("words"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
@@ -122,10 +155,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame
     texts, items = document_texts(docs), _items(benchmark, search.shingle_words)
     wordings = items.select("item_key", "words").distinct()
     wanted = Lookup.computed(_weighted_shingles(wordings, search.shingle_words), ["item_key"])
-    passages = _passages(texts, _candidates(texts, wordings, search), wanted.table)
+    candidates = stack([_close_candidates(texts, wordings, search), _anchored_candidates(texts, wanted.table, search)])
+    passages = _passages(texts, candidates, wanted.table)
     passages = wanted.join(passages.where(F.size("words") >= search.shingle_words))
     shingled = evaluate_once(passages, found=_shingles("words", search.shingle_words))
-    compared = evaluate_once(shingled, common=F.expr("filter(wanted, entry -> array_contains(found, entry.shingle))"))
+    common = F.transform("wanted", lambda own: own.withField("shingles", F.array_intersect("found", own["shingles"])))
+    compared = evaluate_once(shingled, common=common)
     scored = compared.withColumns({"similarity": F.round(_similarity(), 9), "end": F.col("start") + F.size("words")})
     names = Lookup.stored(items.select("item_key", "item_id"), ["item_key"])
     confirmed = names.join(scored.where(F.col("similarity") >= search.threshold)).groupBy("document", "item_id")
@@ -137,7 +172,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     """The best passage of each document for each benchmark item that it holds.
 
     Returns `doc_id`, `item_id`, `similarity`, and the passage's `start` and `end` in words from 0. Words are runs of
-    letters and digits, in lower case, so a copy that differs only in case, spacing or punctuation is always found.
+    letters and digits, in lower case, and every passage of the item's length that reaches the threshold is found.
     Wording that many items share weighs less in the similarity. Of equally good passages the first is reported.
 
     Null texts and items shorter than a shingle match nothing. Rows with the same `doc_id` are one document, as are rows
