@@ -2,7 +2,7 @@
 
 Features are 64-bit hashes, so even a very long text does not collide with a toxic word by chance. Training shards learn
 side by side from a common state and are averaged after each pass. The L1 penalty leaves few weights that are not zero,
-and only those are broadcast. Scoring is a map over the corpus.
+and only those are broadcast. Scoring is a map over the corpus, in which a long text is read in overlapping windows.
 """
 
 from __future__ import annotations
@@ -34,25 +34,25 @@ STEM_LETTERS, MOST_SKIPPED = 5, 2
 # Pairs are many and mostly noise, and a feature of harmless texts says little, so both get smaller values.
 PAIR_VALUE, HARMLESS_VALUE = 0.3, 0.3
 
-# Beyond this many words, values shrink with the root of the length, so that noise does not add up in long texts.
+# Texts are scored in windows of this many words, so that noise does not add up in long ones. A label is for a whole
+# text, so a longer example is learned from at once, with values that shrink with the root of its length.
 FULL_VALUE_WORDS = 200
 
 _IS_PAIR = np.uint64(1)
 _LEADING_BITS = 22
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every gram, odd for pairs; the number of its text; and each text's length factor."""
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
+    """The hash of every gram, odd for pairs; the number of its first word; and the words."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", " "))
     hashes = words.hashes()
     stems = words.respelled(pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS)).hashes()
-    grams, owners = [hashes & ~_IS_PAIR, chain(stems, 0) & ~_IS_PAIR], [words.owners, words.owners]
+    grams, firsts = [hashes & ~_IS_PAIR, chain(stems, 0) & ~_IS_PAIR], [np.arange(len(hashes))] * 2
     for distance in range(1, MOST_SKIPPED + 2):
         starts = run_starts(words.owners, distance + 1)
         grams.append(chain(hashes[starts] + np.uint64(distance), hashes[starts + distance]) | _IS_PAIR)
-        owners.append(words.owners[starts])
-    factors = np.sqrt(FULL_VALUE_WORDS / np.maximum(words.counts, FULL_VALUE_WORDS))
-    return np.concatenate(grams), np.concatenate(owners), factors
+        firsts.append(starts)
+    return np.concatenate(grams), np.concatenate(firsts), words
 
 
 def _locate(grams: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,16 +67,36 @@ def _locate(grams: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _held_features(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct pair of a text and a position in the sorted `features` that it holds, and the length factors."""
-    grams, owners, factors = _grams(texts)
+    grams, firsts, words = _grams(texts)
+    found, positions = _locate(grams, features)
+    factors = np.sqrt(FULL_VALUE_WORDS / np.maximum(words.counts, FULL_VALUE_WORDS))
+    return *np.divmod(distinct(words.owners[firsts[found]] * len(features) + positions), max(len(features), 1)), factors
+
+
+def _evidence(texts: pa.Array, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What each text adds to the log-odds: the log of the mean odds of its windows, which overlap by half.
+
+    That is the strongest window's evidence less at most the log of their number, which allows for chance peaks in a
+    long harmless text. A text that is toxic throughout loses nothing by its length.
+    """
+    grams, firsts, words = _grams(texts)
     found, positions = _locate(grams, features)
-    return *np.divmod(distinct(owners[found] * len(features) + positions), max(len(features), 1)), factors
+    step, owners = FULL_VALUE_WORDS // 2, words.owners[firsts[found]]
+    counts = np.maximum((words.counts - 1) // step, 1)
+    first_words, first_windows = np.cumsum(words.counts) - words.counts, np.cumsum(counts) - counts
+    halves = (firsts[found] - first_words[owners]) // step
+    both = first_windows[owners] + np.clip([halves - 1, halves], 0, counts[owners] - 1)
+    windows, held = np.divmod(distinct((both * len(features) + positions).ravel()), max(len(features), 1))
+    sums = np.bincount(windows, weights[held], counts.sum())
+    return np.logaddexp.reduceat(sums, first_windows, dtype=float) - np.log(counts)
 
 
 def _count_grams(shard: pa.Table) -> pa.Table:
     """The grams that several of a shard's examples hold: in how many `texts`, and in how many `toxic` ones."""
     seen, labels = [], []
     for part in slices(shard.to_batches()):
-        grams, owners, _ = _grams(part["text"])
+        grams, firsts, words = _grams(part["text"])
+        owners = words.owners[firsts]
         once = np.unique(chain(grams, owners.astype(np.uint64)), return_index=True)[1]
         seen.append(grams[once])
         labels.append(part["label"].to_numpy().astype(np.float16)[owners[once]])
@@ -197,8 +217,6 @@ class ToxicityModel:
         shipped, intercept = spark.sparkContext.broadcast((self.features, self.weights)), self.intercept
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            features, weights = shipped.value
-            owners, positions, factors = _held_features(texts, features)
-            return sigmoid(intercept + factors * np.bincount(owners, weights[positions], len(texts)))
+            return sigmoid(intercept + _evidence(texts, *shipped.value))
 
         return text_score(probabilities)

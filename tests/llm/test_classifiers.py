@@ -48,6 +48,26 @@ def test_skip_grams_tell_texts_apart_that_have_the_same_words(spark, monkeypatch
     assert model.drop_toxic(with_clashes(docs, "score")).where("score = 'clash' AND doc_id % 2 = 0").count() == 250
 
 
+def test_a_long_text_is_judged_like_its_parts(spark):
+    # The insult "grub" is made up for the test.
+    def sample(n):
+        return f"{text(n, 50)} {('thou', 'grub')[n % 2]} {text(-n, 49)}"
+
+    docs = documents(spark, [(n, sample(n)) for n in range(400)])
+    model = ToxicityModel.fit(docs, labels(spark, [(n, n % 2) for n in range(400)]))
+    numbers = [range(1000 + label, 1000 + 2 * parts, 2) for label in (0, 1) for parts in (1, 200, 2000)]
+    rows = [(own[0] % 2, " ".join(map(sample, own))) for own in numbers] + [(1, " ".join([sample(401)] * 100))]
+    assert all((score >= 0.5) == label for label, score in model.score(documents(spark, rows)).collect())
+
+
+def test_a_toxic_word_counts_wherever_it_stands(spark):
+    # The insult "grub" is made up for the test.
+    model = ToxicityModel(toxicity._grams(pa.array(["grub"]))[0][:1], np.array([15.0]), -5.0)
+    places = [(before, after) for before in (0, 99, 100, 199, 200, 300, 20_000) for after in (0, 1, 20_000)]
+    docs = documents(spark, enumerate(f"{text(1, before)} grub {text(2, after)}" for before, after in places))
+    assert model.drop_toxic(docs).count() == 0
+
+
 def test_votes_match_brute_force():
     draw = np.random.default_rng(2)
     vectors, examples, marks = draw.random((70, 4)), draw.random((50, 4)), draw.integers(2, size=50)
