@@ -1,7 +1,10 @@
 """Licences of files, from their own notices or from the nearest licence file above them, in SQL functions only."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +20,7 @@ from lintel.support.storage import checkpoint, materialize
 # The SPDX term for a licence that could not be told.
 UNKNOWN = "NOASSERTION"
 
-# Parts of words that mark a sentence as being about terms of use.
+# Parts of words that usually mark where a notice of several sentences begins and ends. They rule no text out.
 CUES = ("licen", "copyright", "rights", "permission", "redistribut", "warrant", "public domain", "unencumbered")
 
 # Sentences with a cue belong to one notice unless more than this many others lie between them.
@@ -30,10 +33,19 @@ def _has_cue(text: Column) -> Column:
     return reduce(or_, map(text.contains, CUES))
 
 
-def _notices(text: Column) -> Column:
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+(?:\.\d+)?"), 0)
+
+
+def _terms(words: Column) -> Column:
+    later = F.slice(words, 2, F.size(words))
+    return F.concat(words, F.transform(later, lambda word, before: F.concat(F.get(words, before), F.lit(" "), word)))
+
+
+def _notices(text: Column, has_cue: Callable[[Column], Column] = _has_cue) -> Column:
     """A lower-case text's stretches from one cue to the last nearby: a sentence on each line, form feeds between."""
     sentences = F.split(text, r"[\n\f]|(?<=[.!?]) +")
-    marked = F.transform(sentences, lambda line: F.concat(F.when(_has_cue(line), "+").otherwise("-"), line))
+    marked = F.transform(sentences, lambda line: F.concat(F.when(has_cue(line), "+").otherwise("-"), line))
     stretch = rf"(?md)^\+.*+(?:(?:\n-.*+){{0,{NOTICE_GAP}}}+\n\+.*+)*+"
     notices = F.regexp_extract_all(F.array_join(marked, "\n"), F.lit(stretch), 0)
     return F.regexp_replace(F.array_join(notices, "\f"), r"(^|[\n\f])[+-]", "$1")
@@ -45,12 +57,17 @@ def _whole_and_notices(text: Column) -> Column:
     return F.concat_ws("\f", F.regexp_replace(text, r"\s+", " "), paragraphs, _notices(text))
 
 
+def _possible_notices(text: Column, may_match: Callable[[Column], Column]) -> Column:
+    """As `_notices`, around all lines that may match a template, and with wrapped sentences as notices of their own."""
+    sentences = F.filter(F.split(text, r"\n[ \t\r]*\n|(?<=[.!?])\s+"), may_match)
+    return F.concat_ws("\f", _notices(text, may_match), sentences)
+
+
 def _term_counts(passages: DataFrame) -> DataFrame:
     """Replace `passage` by a row for each word and pair of words, with a damped `frequency`."""
     keys = [name for name in passages.columns if name != "passage"]
-    split = evaluate_once(passages, words=F.regexp_extract_all("passage", F.lit(r"[\p{L}\p{N}]+(?:\.\d+)?"), 0))
-    pairs = F.expr("transform(slice(words, 2, size(words)), (word, before) -> concat(words[before], ' ', word))")
-    terms = split.select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
+    split = evaluate_once(passages, words=_words(F.col("passage")))
+    terms = split.select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
@@ -68,9 +85,32 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     return rarity, Lookup.computed(shares.select("term", "license", "template", "share"), ["term"])
 
 
-def _closest_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+def _prefilter(postings: Lookup, threshold: float) -> Callable[[Column], Column]:
+    """A test that a passage passes whenever its cosine with a template can reach `threshold`.
+
+    A cosine is at most the norm of the template's shares in the terms that both have. So each template can spare its
+    shortest terms for as long as their norm stays below the threshold, and a match must have one of its others.
+    A lone word is not taken for an SPDX tag, or the German "mit" would state a licence.
+    """
+    shares, of_wordings, of_tags = defaultdict(dict), set(), set()
+    for term, name, template, share in postings.table.collect():
+        shares[name, template][term] = share
+    for own in shares.values():
+        terms = sorted(own, key=lambda term: (len(term), term))
+        norms = map(math.sqrt, accumulate(own[term] ** 2 for term in terms))
+        needed = of_tags if "spdx license" in own else of_wordings
+        # The margin covers the rounding of similarities.
+        needed.update(term for term, norm in zip(terms, norms) if norm >= threshold - 1e-6)
+    wording_keys, tag_keys = ([F.lit(term) for term in sorted(terms)] for terms in (of_wordings, of_tags))
+
+    def has_key(words: Column) -> Column:
+        return F.exists(_terms(words), lambda term: term.isin(wording_keys) | term.isin(tag_keys) & (F.size(words) > 1))
+
+    return lambda passage: F.exists(F.array(_words(passage)), has_key)
+
+
+def _closest_templates(passages: DataFrame, rarity: Lookup, postings: Lookup) -> DataFrame:
     """For each `passage_key`, the `license` with the largest TF-IDF cosine. Only shared terms are ever multiplied."""
-    rarity, postings = _template_index(passages.sparkSession, templates)
     # A term that no template has, such as an owner's name, gets the lowest weight.
     weight = F.col("frequency") * F.coalesce("idf", F.lit(1))
     # Everything below groups by passage, so after this one shuffle no term or product crosses the network.
@@ -86,13 +126,15 @@ def _closest_templates(passages: DataFrame, templates: Mapping[str, Sequence[str
     )
 
 
-def _stated_licenses(notices: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
-    """The best match for each distinct `notice_key`, from its notices as wholes and from each sentence with a cue."""
-    sentences = F.filter(F.split("notices", r"[\f\n]"), _has_cue)
-    wholes_and_sentences = F.array_union(F.split("notices", r"\f"), sentences)
+def _stated_licenses(
+    notices: DataFrame, rarity: Lookup, postings: Lookup, may_match: Callable[[Column], Column], threshold: float
+) -> DataFrame:
+    """The best match for each distinct `notice_key`, from its notices as wholes and from each of their sentences."""
+    sentences = F.filter(F.split("notices", r"[\f\n]"), lambda line: _has_cue(line) | may_match(line))
+    wholes_and_sentences = F.array_remove(F.array_union(F.split("notices", r"\f"), sentences), "")
     parts = notices.distinct().select("notice_key", F.explode(wholes_and_sentences).alias("passage"))
     parts = materialize(parts.withColumn("passage_key", F.md5("passage")))
-    closest = _closest_templates(parts.select("passage_key", "passage").distinct(), templates)
+    closest = _closest_templates(parts.select("passage_key", "passage").distinct(), rarity, postings)
     matches = Lookup.computed(closest.where(F.col("similarity") >= threshold), ["passage_key"]).join(parts, "inner")
     # Any grant outranks a bare reservation of rights, and a long close match outranks a short one.
     strength = F.col("dot") * F.col("similarity") ** 2
@@ -118,10 +160,10 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each row of `files`, which has `doc_id`, `text` and a `path` with slashes.
 
-    Notices are looked for in the whole text, and a file named like LICENSE or COPYING is also taken as a whole. One
-    whose TF-IDF cosine with a template reaches `threshold` gives the file its licence. Any other file inherits from the
-    nearest folder that has a licence file. If that file is not recognised, the licence is NOASSERTION rather than a
-    farther one.
+    Every sentence of a text counts as a notice, as do runs of nearby sentences in the wording of licences, and a file
+    named like LICENSE or COPYING is also taken as a whole. A notice whose TF-IDF cosine with a template reaches
+    `threshold` gives the file its licence. Any other file inherits from the nearest folder that has a licence file. If
+    that file is not recognised, the licence is NOASSERTION rather than a farther one.
 
     Returns `doc_id`, `path`, `license`, `similarity`, `origin` (header, license_file, inherited or none) and
     `license_path`, the file that states the licence. Other columns are ignored. Ties go to the first licence and path
@@ -129,18 +171,21 @@ def scan_licenses(
     empty table gives no rows. Texts are scanned once and never shuffled, and equal notices are scored once.
     """
     require_columns(files, ["doc_id", "path", "text"], "a licence scan")
+    rarity, postings = _template_index(files.sparkSession, templates)
+    may_match = _prefilter(postings, threshold)
     lowered = evaluate_once(files.select("doc_id", "path", "text"), text=F.lower(valid_text("text")))
     text, is_license_file = F.col("text"), F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True)
     rooted_path = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)+", "/")
+    marked = F.when(is_license_file, _whole_and_notices(text)).when(_has_cue(text), _notices(text))
     scanned = lowered.select(
         "doc_id",
         "path",
         is_license_file.alias("is_license_file"),
         F.regexp_replace(rooted_path, "/[^/]*$", "").alias("folder"),
-        F.when(is_license_file, _whole_and_notices(text)).when(_has_cue(text), _notices(text)).alias("notices"),
+        F.concat_ws("\f", marked, _possible_notices(text, may_match)).alias("notices"),
     )
     scanned = materialize(scanned).withColumn("notice_key", F.md5("notices"))
-    stated = _stated_licenses(scanned.select("notice_key", "notices").dropna(), templates, threshold)
+    stated = _stated_licenses(scanned.select("notice_key", "notices"), rarity, postings, may_match, threshold)
     own = Lookup.computed(stated, ["notice_key"]).join(scanned)
     placed = Lookup.computed(_inherited_licenses(own), ["folder"]).join(own)
 
