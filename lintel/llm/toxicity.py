@@ -21,7 +21,7 @@ from lintel.functions.draws import random_order
 from lintel.llm.examples import labelled_sample
 from lintel.llm.ftrl import Ftrl, sigmoid
 from lintel.llm.texts import document_texts, slices, text_score
-from lintel.llm.words import Words, chain, distinct, run_starts
+from lintel.llm.words import Words, chain, differs_from_previous, distinct, run_starts
 from lintel.support.parallel import spread
 from lintel.support.storage import materialize
 
@@ -38,9 +38,15 @@ PAIR_VALUE, HARMLESS_VALUE = 0.3, 0.3
 # text, so a longer example is learned from at once, with values that shrink with the root of its length.
 FULL_VALUE_WORDS = 200
 
+# A gram can become a feature if this many examples hold it, in whichever shards.
+LEAST_SUPPORT = 2
+
 _IS_PAIR = np.uint64(1)
 _LEADING_BITS = 22
 
+# Most grams occur once, so their counts travel as arrays, one for each value of this many leading bits.
+_BUCKET_BITS = 9
+
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
     """The hash of every gram, odd for pairs; the number of its first word; and the words."""
@@ -92,7 +98,7 @@ def _evidence(texts: pa.Array, features: np.ndarray, weights: np.ndarray) -> np.
 
 
 def _count_grams(shard: pa.Table) -> pa.Table:
-    """The grams that several of a shard's examples hold: in how many `texts`, and in how many `toxic` ones."""
+    """By `bucket`, all grams that a shard's examples hold: in how many `texts`, and in how many `toxic` ones."""
     seen, labels = [], []
     for part in slices(shard.to_batches()):
         grams, firsts, words = _grams(part["text"])
@@ -102,13 +108,26 @@ def _count_grams(shard: pa.Table) -> pa.Table:
         labels.append(part["label"].to_numpy().astype(np.float16)[owners[once]])
     ordered = np.concatenate(seen)
     ordered.sort()
-    repeats = ordered[1:][ordered[1:] == ordered[:-1]]
-    features, extra = np.unique(repeats, return_counts=True)
+    starts = np.flatnonzero(differs_from_previous(ordered))
+    features, texts = ordered[starts], np.diff(starts, append=len(ordered)).astype(np.int32)
+    del ordered, starts
     toxic = np.zeros(len(features))
     for grams, label in zip(seen, labels):
         found, positions = _locate(grams[label > 0], features)
         toxic += np.bincount(positions, label[label > 0][found], len(features))
-    return pa.table({"feature": features.view(np.int64), "texts": extra + 1, "toxic": toxic})
+    buckets = np.arange(1 << _BUCKET_BITS, dtype=np.uint64)
+    offsets = pa.array(np.append(np.searchsorted(features, buckets << (64 - _BUCKET_BITS)), len(features)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in (features.view(np.int64), texts, toxic)]
+    counts = pa.table([buckets.astype(np.int32), *lists], ["bucket", "feature", "texts", "toxic"])
+    return pa.Table.from_batches(counts.to_batches(max_chunksize=16))
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    """The sums of all shards' counts, for the grams of one bucket that have the least support."""
+    grams, texts, toxic = (pc.list_flatten(bucket[name]).to_numpy() for name in ("feature", "texts", "toxic"))
+    features, positions = np.unique(grams, return_inverse=True)
+    texts, toxic = np.bincount(positions, texts).astype(np.int64), np.bincount(positions, toxic).astype(float)
+    return pa.table({"feature": features, "texts": texts, "toxic": toxic}).filter(pa.array(texts >= LEAST_SUPPORT))
 
 
 def _choose_features(shards: GroupedData, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +136,8 @@ def _choose_features(shards: GroupedData, limit: int) -> tuple[np.ndarray, np.nd
     A value is the gram's naive Bayes log-count ratio (Wang and Manning, 2012), so a rare slur is learned from few
     texts.
     """
-    counts = shards.applyInArrow(_count_grams, "feature long, texts long, toxic double").groupBy("feature")
-    totals = materialize(counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
+    counts = shards.applyInArrow(_count_grams, "bucket int, feature array<long>, texts array<int>, toxic array<double>")
+    totals = materialize(counts.groupBy("bucket").applyInArrow(_add_counts, "feature long, texts long, toxic double"))
     texts, toxic = totals.agg(F.sum("texts"), F.sum("toxic")).first()
     share = ((toxic or 0) + 1) / ((texts or 0) + 2)
     surprise = F.abs(F.col("toxic") - share * F.col("texts")) / F.sqrt("texts")

@@ -68,6 +68,16 @@ def test_a_toxic_word_counts_wherever_it_stands(spark):
     assert model.drop_toxic(docs).count() == 0
 
 
+def test_features_do_not_depend_on_how_examples_are_sharded(spark):
+    # The insult "grub" is made up for the test. With three shards, each has it once.
+    rows = [(n, float(n < 3), f"{text(n, 20)} {'grub' * (n < 3)} only{n}") for n in range(30)]
+    examples = small_table(spark, rows, "doc_id long, label double, text string")
+    sharded = (examples.withColumn("shard", examples.doc_id % count).groupBy("shard") for count in (1, 3))
+    together, apart = (dict(zip(*toxicity._choose_features(shards, 10_000))) for shards in sharded)
+    rare, single = toxicity._grams(pa.array(["grub only0"]))[0][:2]
+    assert rare in apart and single not in apart and apart == together
+
+
 def test_votes_match_brute_force():
     draw = np.random.default_rng(2)
     vectors, examples, marks = draw.random((70, 4)), draw.random((50, 4)), draw.integers(2, size=50)
