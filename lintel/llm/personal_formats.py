@@ -1,8 +1,10 @@
 """The kinds of personal data that get pseudonyms: how each is spotted, validated and permuted within its format."""
 
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import pairwise
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -15,6 +17,9 @@ DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The values of an address octet with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
+# The most characters of a credential that are permuted as one number, which keeps it within the cipher's 1,024 bits.
+_CHUNK_LENGTH = 200
+
 
 class Format(NamedTuple):
     """`pseudonym` gives the replacement for a match of `pattern`, or None if the match is not a valid value.
@@ -80,14 +85,23 @@ def _email(match: re.Match, cipher: Cipher) -> str | None:
     return mailbox and f"{mailbox}@{match['host']}"
 
 
+def _credential_chunk(chunk: str, cipher: Cipher, tweak: str) -> str:
+    if set(_symbols(chunk)) <= _HEXADECIMAL.keys():
+        # A chunk of punctuation alone has nothing to permute.
+        return _permute_symbols(chunk, cipher, tweak, alphabets=_HEXADECIMAL) or chunk
+    return _permute_symbols(chunk, cipher, tweak, is_valid=lambda symbols: set(symbols) - _HEXADECIMAL.keys())
+
+
 def _credential(match: re.Match, cipher: Cipher) -> str | None:
     value = match["value"]
     # Random keys have digits in several places, which the name of a variable seldom has.
     if len(re.findall(r"\d+", value)) < 2:
         return None
-    if set(_symbols(value)) <= _HEXADECIMAL.keys():
-        return _permute_symbols(value, cipher, "credential", alphabets=_HEXADECIMAL)
-    return _permute_symbols(value, cipher, "credential", is_valid=lambda symbols: set(symbols) - _HEXADECIMAL.keys())
+    if (count := math.ceil(len(value) / _CHUNK_LENGTH)) == 1:
+        return _credential_chunk(value, cipher, "credential")
+    # The chunks are of even length, since a short last one would be easy to guess.
+    cuts = pairwise(len(value) * place // count for place in range(count + 1))
+    return "".join(_credential_chunk(value[start:end], cipher, f"credential {start}") for start, end in cuts)
 
 
 def _iban(match: re.Match, cipher: Cipher) -> str | None:
@@ -150,7 +164,7 @@ _MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
 _TEN_DIGIT_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
 _ADDRESS = r"(?<!\w)(?P<mailbox>\w[\w.%+-]{0,63})@(?P<host>(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24})"
 _LABEL = r"""(?:token|secret|password|(?:api|access|secret|private)[ _-]?key)["']? {0,3}[:=] {0,3}["']?|bearer """
-_CREDENTIAL = rf"(?i:{_LABEL})(?P<value>[\w+/-]{{12,200}})(?![\w+/-])"
+_CREDENTIAL = rf"(?i:{_LABEL})(?P<value>[\w+/-]{{12,}})"
 
 # Where two valid matches overlap, the earlier format wins.
 FORMATS: Sequence[Format] = (

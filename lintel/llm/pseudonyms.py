@@ -65,7 +65,7 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
     Under one `key`, equal values get equal pseudonyms in every document and notation, different values get different
     ones, and no value stands for itself. Cards keep their first digit and pass the Luhn test, IBANs keep their country
     and check, phone numbers their country code, e-mail addresses their host, and dates stay dates from 1900 to 2099. A
-    date with slashes is read month first where it can be. A credential is 12 to 200 characters, with digits in several
+    date with slashes is read month first where it can be. A credential is 12 or more characters, with digits in several
     places, after a label such as `token =`; a hexadecimal one stays hexadecimal. What fails validation is left alone.
 
     Adds `pseudonyms`: the `kind`, `start` and `end` of each replacement, in characters of the new text. A column of

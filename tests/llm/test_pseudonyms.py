@@ -96,6 +96,20 @@ def test_credentials_keep_their_label_and_their_alphabet(spark):
     assert [row.text for row in restore(documents(spark, enumerate(expected)), KEY).collect()] == values + harmless
 
 
+def test_credentials_of_any_length_are_replaced_throughout(spark):
+    # These tokens are made up for the test.
+    tokens = ["x1y" * 67, "0123abcd" * 100, "made_Up-7forThe42Test" * 500, f"{'a1' * 100}{'-' * 200}{'z' * 200}"]
+    values = [f'token = "{token}"' for token in tokens]
+    rows = rewritten(spark, values)
+    fresh = [row.text[span.start : span.end] for row in rows for span in row.pseudonyms]
+    assert list(map(shape, fresh)) == list(map(shape, tokens))
+    for old, new in zip(tokens, fresh):
+        assert all(new[run.start() : run.end()] != run[0] for run in re.finditer(r"\w{20}", old))
+    assert re.fullmatch("[0-9a-f]{800}", fresh[1]) and fresh[1][:200] != fresh[1][200:400]
+    hidden = documents(spark, [(row.doc_id, row.text) for row in rows])
+    assert [row.text for row in restore(hidden, KEY).collect()] == values
+
+
 def test_the_key_holder_gets_the_text_back(spark):
     long_text = f"{text('long', 50_000)}\n{'x' * 100_000} 192.0.2.17"
     rows = [(1, " ".join(VALUES)), (2, long_text), (None, "\n".join(VALUES))]
