@@ -6,6 +6,7 @@ of absolute values, so they are minimised by reweighted least squares (Groenen,
 sums one small weighted system per trial over the cluster.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -25,6 +26,12 @@ _SMALLEST_DISTANCE = 0.01
 # Without a `tolerance` in its settings, a fit stops when a pass lowers the objective by less than this share.
 _TOLERANCE = 0.002
 _JITTER = 1e-8
+# Rows whose basis is held at once.
+_ROWS_PER_STEP = 2048
+
+
+def _in_steps(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // _ROWS_PER_STEP + 1)
 
 
 @dataclass(frozen=True)
@@ -42,12 +49,14 @@ class KernelModel(ArrayModel):
     def basis(self, features: np.ndarray) -> np.ndarray:
         """The kernel between each row and each landmark, then a column of ones for the intercept."""
         points, landmarks = self.scaled(features), self.scaled(self.landmarks)
-        exponents = np.zeros((len(points), len(landmarks) + 1))
-        exponents[:, :-1] = points @ (2 * landmarks.T) - (landmarks**2).sum(axis=1) - (points**2).sum(axis=1)[:, None]
+        # With the squared lengths as two more coordinates, a single product gives all exponents.
+        left = np.column_stack([points, np.vecdot(points, points), np.ones(len(points))])
+        right = np.column_stack([2 * landmarks, -np.ones(len(landmarks)), -np.vecdot(landmarks, landmarks)])
+        exponents = left @ np.vstack([right, np.zeros(right.shape[1])]).T
         return np.exp(exponents.clip(-60.0, 0.0, out=exponents), out=exponents)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return self.basis(features) @ self.weights
+        return np.vstack([self.basis(step) @ self.weights for step in _in_steps(features)])
 
 
 class KernelLearner(SharedScanLearner):
@@ -105,23 +114,44 @@ def _quadratic_bound(scores: np.ndarray, labels: np.ndarray, epsilon: float | No
     return loss, sum(curvatures), pull + sum(curvature * kink for curvature, kink in zip(curvatures, kinks))
 
 
+def _add_rows(
+    features: np.ndarray, labels: np.ndarray, fits: list[tuple[Trial, KernelModel]], systems: list[np.ndarray]
+) -> None:
+    """Add rows to the systems of fits that share a basis. Equal curvatures, as in a first pass, share a matrix too."""
+    basis = fits[0][1].basis(features)
+    size, matrices = basis.shape[1], defaultdict(list)
+    for (trial, model), system in zip(fits, systems):
+        loss, curvature, pull = _quadratic_bound(basis @ model.weights, labels, trial.settings.get("epsilon"))
+        system[:, 0] += loss.sum(axis=0)
+        system[:, 1 : 1 + size] += pull.T @ basis
+        for own, matrix in zip(curvature.T, system[:, 1 + size :]):
+            matrices[own.tobytes()].append(matrix)
+    is_upper, weighted = ~np.tri(size, k=-1, dtype=bool), np.empty_like(basis)
+    for curvature, sharing in matrices.items():
+        np.multiply(basis, np.sqrt(np.frombuffer(curvature))[:, None], out=weighted)
+        products = (weighted.T @ weighted)[is_upper]
+        for matrix in sharing:
+            matrix += products
+
+
 def _weighted_systems(data: TrainingSet, fits: list[tuple[Trial, KernelModel]], folds: int) -> list[np.ndarray]:
     """For each fit, one row per output: its loss, the right-hand side, and the upper triangle of the matrix."""
     sizes = [len(model.weights) for _, model in fits]
     lengths = [1 + size + size * (size + 1) // 2 for size in sizes]
     outputs, borders = data.target.outputs, np.cumsum(lengths)[:-1]
+    # Fits that differ only in their loss or its cost have the same rows and the same basis.
+    alike = defaultdict(list)
+    for index, (trial, _) in enumerate(fits):
+        alike[trial.held_out, trial.settings["gamma"], sizes[index]].append(index)
 
     def summarize(blocks):
         totals = np.zeros((outputs, sum(lengths)))
+        systems = np.split(totals, borders, axis=1)
         for block in blocks:
-            for (trial, model), total in zip(fits, np.split(totals, borders, axis=1)):
-                own = block["draw"] % folds != trial.held_out
-                basis = model.basis(block["features"][own])
-                upper = np.triu_indices(basis.shape[1])
-                bound = _quadratic_bound(basis @ model.weights, block["label"][own], trial.settings.get("epsilon"))
-                for output, (loss, curvature, pull) in enumerate(zip(*(part.T for part in bound))):
-                    weighted = basis * np.sqrt(curvature)[:, None]
-                    total[output] += np.concatenate([[loss.sum()], pull @ basis, (weighted.T @ weighted)[upper]])
+            for (held_out, *_), members in alike.items():
+                own_fits, own_systems = [fits[index] for index in members], [systems[index] for index in members]
+                for step in _in_steps(np.flatnonzero(block["draw"] % folds != held_out)):
+                    _add_rows(block["features"][step], block["label"][step], own_fits, own_systems)
         return totals
 
     return np.split(sum_over_partitions(data.rows, summarize, data.partitions).reshape(outputs, -1), borders, axis=1)
