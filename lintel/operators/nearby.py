@@ -3,10 +3,16 @@
 Listings are summarised as boxes of an ever finer grid in space. For each home, the nearest boxes that together hold
 enough listings bound how far its last neighbour can be, and every box beyond that bound is dropped. Of the rest, the
 crowded ones are opened at the next level. A home therefore meets a few dozen boxes per level, in a city or a desert.
+Most meet only one or two, as they start with a close bound from the listings beside them on a space-filling curve.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lintel.operators.lookup import Lookup
 from lintel.support.storage import materialize
@@ -19,6 +25,8 @@ BOX_LISTINGS, LEVELS = 64, 16
 _AXES = ("x", "y", "z")
 # Distances in kilometres that agree to this many decimals are tied, and bounds on the unit sphere allow for as much.
 _DECIMALS, _SLACK = 9, 1e-12
+# A home's first bound is taken from this many times the listings that it needs.
+_CURVE_SURPLUS = 4
 
 
 def _on_unit_sphere(homes: DataFrame, *columns: str) -> DataFrame:
@@ -39,18 +47,54 @@ def _box(level: int) -> Column:
     return F.array(F.lit(level).cast("long"), *(F.floor(F.col(axis) * lines) for axis in _AXES))
 
 
-def _boxes(points: DataFrame, level: int) -> Lookup:
+def _curve_position() -> Column:
+    """The current row's place on a Z-order curve. Reading binary digits as octal ones leaves room to interleave."""
+    spread = (F.conv(F.bin(F.floor((F.col(axis) + 1) * (2**20 - 1))), 8, 10).cast("long") for axis in _AXES)
+    return sum(digits * 2**place for place, digits in enumerate(spread))
+
+
+def _with_first_bound(homes: DataFrame, points: DataFrame, key: str, count: int) -> DataFrame:
+    """Add a `bound` within which each home surely has `count` listings, or infinity if too few are sorted near it.
+
+    Any listings give a valid bound, so how the curve is cut into batches changes the work but never the result.
+    """
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_home = batch["is_home"].to_numpy(zero_copy_only=False)
+            places = np.column_stack([batch[axis].to_numpy() for axis in _AXES])
+            here, there = places[is_home], places[~is_home]
+            bounds, width = np.full(len(here), np.inf), min(_CURVE_SURPLUS * count, len(there))
+            if 0 < count <= width:
+                first = (np.cumsum(~is_home)[is_home] - width // 2).clip(0, len(there) - width)
+                lengths = [np.linalg.norm(here - there[first + step], axis=1) for step in range(width)]
+                bounds = np.partition(lengths, count - 1, axis=0)[count - 1] + _SLACK
+            yield batch.filter(is_home).drop_columns("is_home").append_column("bound", pa.array(bounds))
+
+    both = homes.withColumn("is_home", F.lit(True)).unionByName(
+        points.select(*_AXES, F.lit(False).alias("is_home")), allowMissingColumns=True
+    )
+    order = ("curve", *_AXES, key)
+    along = both.withColumn("curve", _curve_position()).repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = StructType([both.schema[name] for name in homes.columns]).add("bound", "double")
+    return materialize(along.drop("curve").mapInArrow(bounded, schema))
+
+
+def _boxes(points: DataFrame, parents: DataFrame, level: int) -> Lookup:
+    """The boxes of a level that lie in any `parent` of `parents`."""
+    opened = Lookup.computed(parents.select("parent").distinct(), ["parent"])
+    inside = opened.join(points.select(*_AXES, _box(level - 1).alias("parent")), "semi")
     corners = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
-    boxes = points.groupBy(_box(level - 1).alias("parent"), _box(level).alias("box"))
+    boxes = inside.groupBy("parent", _box(level).alias("box"))
     return Lookup.computed(boxes.agg(F.count("*").alias("size"), *corners), ["parent"])
 
 
 def _within_reach(pairs: DataFrame, key: str, count: int) -> DataFrame:
-    """The pairs of a home and a box that may hold one of its `count` nearest listings."""
+    """The pairs of a home and a box that may hold one of its `count` nearest listings, with its `bound` tightened."""
     surely_within = F.sum("size").over(Window.partitionBy(key).orderBy("farthest"))
-    bounded = pairs.withColumn("bound", F.when(surely_within >= count, F.col("farthest")).otherwise(float("inf")))
-    reach = F.min("bound").over(Window.partitionBy(key)) + _SLACK
-    return bounded.withColumn("bound", reach).where("nearest <= bound").drop("bound")
+    tighter = F.least("bound", F.when(surely_within >= count, F.col("farthest") + _SLACK))
+    bounded = pairs.withColumn("bound", tighter)
+    return bounded.withColumn("bound", F.min("bound").over(Window.partitionBy(key))).where("nearest <= bound")
 
 
 def nearest_listings(homes: DataFrame, listings: DataFrame, count: int = 10, key: str = "request_id") -> DataFrame:
@@ -64,12 +108,14 @@ def nearest_listings(homes: DataFrame, listings: DataFrame, count: int = 10, key
     numbered = _on_unit_sphere(listings, "listing_id", "price_value").withColumn("number", at_address)
     points = materialize(numbered.where(F.col("number") <= count).drop("number"))
 
-    crowded, small = _on_unit_sphere(homes, key).withColumn("box", _box(0)), None
+    bounded = _with_first_bound(_on_unit_sphere(homes, key), points, key, count)
+    crowded, small = bounded.withColumn("box", _box(0)), None
     for level in range(1, LEVELS + 1):
-        opened = _boxes(points, level).join(crowded.select(key, *_AXES, F.col("box").alias("parent")), "inner")
+        parents = crowded.select(key, *_AXES, "bound", F.col("box").alias("parent"))
+        opened = _boxes(points, parents, level).join(parents, "inner")
         nearest = _length("greatest(min_{0} - {0}, {0} - max_{0}, 0D)").alias("nearest")
         farthest = _length("greatest({0} - min_{0}, max_{0} - {0})").alias("farthest")
-        pairs = opened.select(key, *_AXES, "box", "size", nearest, farthest)
+        pairs = opened.select(key, *_AXES, "bound", "box", "size", nearest, farthest).where("nearest <= bound")
         pairs = materialize(_within_reach(pairs if small is None else pairs.union(small), key, count))
         crowded, small = pairs.where(F.col("size") > BOX_LISTINGS), pairs.where(F.col("size") <= BOX_LISTINGS)
         if crowded.isEmpty():
@@ -79,7 +125,8 @@ def nearest_listings(homes: DataFrame, listings: DataFrame, count: int = 10, key
     members = points.select("listing_id", "price_value", F.struct(*_AXES).alias("there"), own_boxes)
     wanted = Lookup.computed(pairs.select("box").distinct(), ["box"]).join(members, "semi")
     distance = 2 * EARTH_RADIUS_KM * F.atan2(_length("{0} - there.{0}"), _length("{0} + there.{0}"))
-    compared = Lookup.stored(materialize(wanted), ["box"]).join(pairs, "inner").withColumn("distance_km", distance)
+    compared = Lookup.stored(materialize(wanted), ["box"]).join(pairs, "inner")
+    compared = compared.where(_length("{0} - there.{0}") <= F.col("bound")).withColumn("distance_km", distance)
     position = F.row_number().over(Window.partitionBy(key).orderBy(F.rint(distance * 10**_DECIMALS), "listing_id"))
     ranked = compared.select(key, position.alias("position"), "listing_id", "distance_km", "price_value")
     return ranked.where(F.col("position") <= count)

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from lintel.operators import nearby
 from lintel.operators.nearby import nearest_listings
 from lintel.queries import listings_sql, requests_sql
 from lintel.queries.requests import nearby_listings
@@ -44,3 +45,33 @@ def test_fewer_listings_than_asked_for(spark):
     home = requests(spark, {})
     assert column(nearest_listings(home, listings(spark, {"latitude": -40.0}, {})), "listing_id", "position") == [2, 1]
     assert nearest_listings(home, listings(spark)).isEmpty()
+
+
+def _town(listing_count: int, home_count: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    draw = np.random.default_rng(2)
+    homes, candidates = (
+        pd.DataFrame([40.0, -83.0] + draw.normal(scale=0.5, size=(size, 2)), columns=["latitude", "longitude"])
+        for size in (home_count, listing_count)
+    )
+    return homes.assign(request_id=homes.index), candidates.assign(listing_id=candidates.index, price_value=3e5)
+
+
+def test_few_boxes_are_shuffled_for_each_home(spark, monkeypatch):
+    shuffled, usual = [], nearby._within_reach
+
+    def watched(pairs, key, count):
+        shuffled.append(pairs.count())
+        return usual(pairs, key, count)
+
+    monkeypatch.setattr(nearby, "_within_reach", watched)
+    homes, candidates = _town(20_000, 100)
+    found = nearest_listings(*(spark.createDataFrame(pa.table(rows)) for rows in (homes, candidates)))
+    assert_same_rows(found, _by_haversine(homes, candidates), tolerance=1e-8)
+    assert sum(shuffled) <= 20 * len(homes)
+
+
+def test_homes_without_a_first_bound_still_find_their_nearest(spark, setting):
+    homes, candidates = _town(76, 60)
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", False):
+        found = nearest_listings(*(spark.createDataFrame(pa.table(rows)) for rows in (homes, candidates)))
+    assert_same_rows(found, _by_haversine(homes, candidates), tolerance=1e-8)
