@@ -49,10 +49,10 @@ class KernelModel(ArrayModel):
     def basis(self, features: np.ndarray) -> np.ndarray:
         """The kernel between each row and each landmark, then a column of ones for the intercept."""
         points, landmarks = self.scaled(features), self.scaled(self.landmarks)
-        # With the squared lengths as two more coordinates, a single product gives all exponents.
-        left = np.column_stack([points, np.vecdot(points, points), np.ones(len(points))])
-        right = np.column_stack([2 * landmarks, -np.ones(len(landmarks)), -np.vecdot(landmarks, landmarks)])
-        exponents = left @ np.vstack([right, np.zeros(right.shape[1])]).T
+        exponents = np.zeros((len(points), len(landmarks) + 1))
+        products = np.matmul(points, 2 * landmarks.T, out=exponents[:, :-1])
+        products -= (landmarks**2).sum(axis=1)
+        products -= (points**2).sum(axis=1)[:, None]
         return np.exp(exponents.clip(-60.0, 0.0, out=exponents), out=exponents)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
@@ -121,11 +121,10 @@ def _add_rows(
     basis = fits[0][1].basis(features)
     size, matrices = basis.shape[1], defaultdict(list)
     for (trial, model), system in zip(fits, systems):
-        loss, curvature, pull = _quadratic_bound(basis @ model.weights, labels, trial.settings.get("epsilon"))
-        system[:, 0] += loss.sum(axis=0)
-        system[:, 1 : 1 + size] += pull.T @ basis
-        for own, matrix in zip(curvature.T, system[:, 1 + size :]):
-            matrices[own.tobytes()].append(matrix)
+        bound = _quadratic_bound(basis @ model.weights, labels, trial.settings.get("epsilon"))
+        for total, loss, curvature, pull in zip(system, *(part.T for part in bound)):
+            total[: 1 + size] += np.r_[loss.sum(), pull @ basis]
+            matrices[curvature.tobytes()].append(total[1 + size :])
     is_upper, weighted = ~np.tri(size, k=-1, dtype=bool), np.empty_like(basis)
     for curvature, sharing in matrices.items():
         np.multiply(basis, np.sqrt(np.frombuffer(curvature))[:, None], out=weighted)
