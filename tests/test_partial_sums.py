@@ -1,8 +1,12 @@
 """What the calling process receives from a pass over the rows does not grow with the number of partitions."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from lintel.models.neural import NeuralLearner
+from lintel.models.training_set import TIER, training_set
 from lintel.support.arrays import sum_over_partitions
 
 
@@ -31,3 +35,20 @@ def test_long_sums_arrive_once_and_are_added_in_partition_order(spark, received,
     partials = [summarize([{"id": [number]}]) for number in range(12)]
     np.testing.assert_array_equal(total, sum(sum(partials[start : start + fan_in]) for start in range(0, 12, fan_in)))
     assert received == [total.nbytes]
+
+
+NETWORK = {"hidden_layers": (64, 32), "learning_rate": 0.005, "alpha": 0.01, "batch_size": 64, "max_passes": 1}
+
+
+@pytest.fixture
+def homes(spark):
+    return spark.range(800).selectExpr(
+        "id listing_id", "true is_train", "sin(id) beds_rs", "exp(13 + beds_rs) price_value", "id % 3 + 1 price_tier"
+    )
+
+
+def test_cross_validating_a_network_brings_back_one_state_per_fold(homes, received):
+    with training_set(homes, TIER) as data:
+        losses = NeuralLearner().fold_losses(replace(data, rows=data.rows.repartition(8), partitions=8), [NETWORK], 5)
+    parameters = 2 * 64 + 65 * 32 + 33 * 3
+    assert np.isfinite(losses).all() and max(received) == 5 * (3 + 3 * parameters) * 8
