@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lintel.models.neural import NeuralLearner
-from lintel.models.training_set import TIER, training_set
+from lintel.models.training_set import PRICE, TIER, training_set
 from lintel.support.arrays import sum_over_partitions
 
 
@@ -52,3 +52,9 @@ def test_cross_validating_a_network_brings_back_one_state_per_fold(homes, receiv
         losses = NeuralLearner().fold_losses(replace(data, rows=data.rows.repartition(8), partitions=8), [NETWORK], 5)
     parameters = 2 * 64 + 65 * 32 + 33 * 3
     assert np.isfinite(losses).all() and max(received) == 5 * (3 + 3 * parameters) * 8
+
+
+def test_fitting_a_network_brings_back_one_state_per_pass(homes, received):
+    with training_set(homes, PRICE) as data:
+        model = NeuralLearner().fit(replace(data, rows=data.rows.repartition(8), partitions=8), NETWORK)
+    assert max(received) == (3 + 3 * model.parameters.size) * 8
