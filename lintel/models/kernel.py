@@ -6,9 +6,11 @@ of absolute values, so they are minimised by reweighted least squares (Groenen,
 sums one small weighted system per trial over the cluster.
 """
 
+import sys
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -26,14 +28,18 @@ _SMALLEST_DISTANCE = 0.01
 # Without a `tolerance` in its settings, a fit stops when a pass lowers the objective by less than this share.
 _TOLERANCE = 0.002
 _JITTER = 1e-8
-# Rows whose basis is held at once.
-_ROWS_PER_STEP = 2048
+# Rows whose basis is held at once, and rows whose basis is worked out at once, within the processor's cache.
+_ROWS_PER_STEP, _ROWS_PER_STRIP = 2048, 64
 
 
 def _in_steps(rows: np.ndarray) -> list[np.ndarray]:
     return np.array_split(rows, len(rows) // _ROWS_PER_STEP + 1)
 
 
+def _in_strips(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _ROWS_PER_STRIP] for start in range(0, max(len(rows), 1), _ROWS_PER_STRIP)]
+
+
 @dataclass(frozen=True)
 class KernelModel(ArrayModel):
     """`(features - centre) / width` is the space in which the kernel is exp(-squared distance)."""
@@ -46,17 +52,27 @@ class KernelModel(ArrayModel):
     def scaled(self, features: np.ndarray) -> np.ndarray:
         return (features - self.centre) / self.width
 
+    @cached_property
+    def _to_exponents(self) -> np.ndarray:
+        """Maps a scaled row, a one and the row's squared length to its exponents. The last is the intercept's zero."""
+        landmarks = self.scaled(self.landmarks)
+        factors = np.zeros((landmarks.shape[1] + 2, len(landmarks) + 1))
+        factors[:, :-1] = np.vstack([2 * landmarks.T, -(landmarks**2).sum(axis=1), -np.ones(len(landmarks))])
+        return factors
+
     def basis(self, features: np.ndarray) -> np.ndarray:
         """The kernel between each row and each landmark, then a column of ones for the intercept."""
-        points, landmarks = self.scaled(features), self.scaled(self.landmarks)
-        exponents = np.zeros((len(points), len(landmarks) + 1))
-        products = np.matmul(points, 2 * landmarks.T, out=exponents[:, :-1])
-        products -= (landmarks**2).sum(axis=1)
-        products -= (points**2).sum(axis=1)[:, None]
-        return np.exp(exponents.clip(-60.0, 0.0, out=exponents), out=exponents)
+        points = self.scaled(features)
+        squared_lengths = np.minimum((points**2).sum(axis=1), sys.float_info.max)
+        extended = np.column_stack([points, np.ones(len(points)), squared_lengths])
+        basis = np.empty((len(points), len(self.landmarks) + 1))
+        for strip, exponents in zip(_in_strips(extended), _in_strips(basis)):
+            np.matmul(strip, self._to_exponents, out=exponents)
+            np.exp(exponents.clip(-60.0, 0.0, out=exponents), out=exponents)
+        return basis
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return np.vstack([self.basis(step) @ self.weights for step in _in_steps(features)])
+        return np.vstack([self.basis(strip) @ self.weights for strip in _in_strips(features)])
 
 
 class KernelLearner(SharedScanLearner):
@@ -115,9 +131,16 @@ def _quadratic_bound(scores: np.ndarray, labels: np.ndarray, epsilon: float | No
 
 
 def _add_rows(
-    features: np.ndarray, labels: np.ndarray, fits: list[tuple[Trial, KernelModel]], systems: list[np.ndarray]
+    features: np.ndarray,
+    labels: np.ndarray,
+    fits: list[tuple[Trial, KernelModel]],
+    systems: list[np.ndarray],
+    scratch: np.ndarray,
 ) -> None:
-    """Add rows to the systems of fits that share a basis. Equal curvatures, as in a first pass, share a matrix too."""
+    """Add rows to the systems of fits that share a basis. Equal curvatures, as in a first pass, share a matrix too.
+
+    `scratch` has room for the weighted basis and its products, so that they are not allocated anew in every step.
+    """
     basis = fits[0][1].basis(features)
     size, matrices = basis.shape[1], defaultdict(list)
     for (trial, model), system in zip(fits, systems):
@@ -125,10 +148,11 @@ def _add_rows(
         for total, loss, curvature, pull in zip(system, *(part.T for part in bound)):
             total[: 1 + size] += np.r_[loss.sum(), pull @ basis]
             matrices[curvature.tobytes()].append(total[1 + size :])
-    is_upper, weighted = ~np.tri(size, k=-1, dtype=bool), np.empty_like(basis)
+    is_upper = ~np.tri(size, k=-1, dtype=bool)
+    square, weighted = np.split(scratch[: (size + len(basis)) * size].reshape(-1, size), [size])
     for curvature, sharing in matrices.items():
         np.multiply(basis, np.sqrt(np.frombuffer(curvature))[:, None], out=weighted)
-        products = (weighted.T @ weighted)[is_upper]
+        products = np.matmul(weighted.T, weighted, out=square)[is_upper]
         for matrix in sharing:
             matrix += products
 
@@ -145,12 +169,12 @@ def _weighted_systems(data: TrainingSet, fits: list[tuple[Trial, KernelModel]],
 
     def summarize(blocks):
         totals = np.zeros((outputs, sum(lengths)))
-        systems = np.split(totals, borders, axis=1)
+        systems, scratch = np.split(totals, borders, axis=1), np.empty((max(sizes) + _ROWS_PER_STEP) * max(sizes))
         for block in blocks:
             for (held_out, *_), members in alike.items():
                 own_fits, own_systems = [fits[index] for index in members], [systems[index] for index in members]
                 for step in _in_steps(np.flatnonzero(block["draw"] % folds != held_out)):
-                    _add_rows(block["features"][step], block["label"][step], own_fits, own_systems)
+                    _add_rows(block["features"][step], block["label"][step], own_fits, own_systems, scratch)
         return totals
 
     return np.split(sum_over_partitions(data.rows, summarize, data.partitions).reshape(outputs, -1), borders, axis=1)

@@ -1,3 +1,4 @@
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -30,3 +31,24 @@ def test_trials_on_one_fold_share_a_basis_of_bounded_size(monkeypatch):
         for tier, found in enumerate(system):
             matrix = (basis.T * curvature[:, tier] @ basis)[np.triu_indices(7)]
             np.testing.assert_allclose(found, np.r_[loss[:, tier].sum(), pull[:, tier] @ basis, matrix], rtol=1e-10)
+
+
+def test_scoring_holds_only_a_strip_of_kernel_values_at_a_time():
+    draw = np.random.default_rng(0)
+    rows, landmarks, weights = draw.normal(size=(1985, 3)), draw.normal(size=(1024, 3)), draw.normal(size=(1025, 3))
+    model = KernelModel(np.ones(3), np.full(3, 2.0), landmarks, weights)
+    tracemalloc.start()
+    try:
+        scores, (_, peak) = model.scores(rows), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    squares = (((rows[:, None] - landmarks) / 2) ** 2).sum(axis=2)
+    np.testing.assert_allclose(scores, np.exp(-squares) @ weights[:-1] + weights[-1], atol=1e-11)
+    assert peak < 1024 * 1024
+    assert model.scores(rows[:0]).shape == (0, 3)
+
+
+def test_a_row_whose_squared_length_overflows_scores_the_intercept():
+    model = KernelModel(np.zeros(1), np.ones(1), np.array([[0.0], [1.0]]), np.array([[1.0], [2.0], [7.0]]))
+    with np.errstate(over="ignore"):
+        assert model.outcome(np.array([[1e200], [-1e200]])).tolist() == [7.0, 7.0]
