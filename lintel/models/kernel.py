@@ -96,16 +96,17 @@ class KernelLearner(SharedScanLearner):
             models.append(_starting_model(own[: trial.settings["landmarks"]], moments, trial, data.target))
 
         objectives = dict.fromkeys(range(len(trials)), np.inf)
-        for _ in range(max(trial.settings["max_passes"] for trial in trials)):
-            active = list(objectives)
-            systems = _weighted_systems(data, [(trials[index], models[index]) for index in active], folds)
-            for index, system in zip(active, systems):
-                previous = objectives.pop(index)
-                models[index], objective = _improve(models[index], system, trials[index].settings["C"])
-                if objective < (1 - trials[index].settings.get("tolerance", _TOLERANCE)) * previous:
-                    objectives[index] = objective
-            if not objectives:
-                break
+        with data.turns.long:
+            for _ in range(max(trial.settings["max_passes"] for trial in trials)):
+                active = list(objectives)
+                systems = _weighted_systems(data, [(trials[index], models[index]) for index in active], folds)
+                for index, system in zip(active, systems):
+                    previous = objectives.pop(index)
+                    models[index], objective = _improve(models[index], system, trials[index].settings["C"])
+                    if objective < (1 - trials[index].settings.get("tolerance", _TOLERANCE)) * previous:
+                        objectives[index] = objective
+                if not objectives:
+                    break
         return models
 
 

@@ -28,10 +28,13 @@ SHALLOW_DEPTH = 8
 # A forest lies whole in the application's own memory until it is scored. More than two trials run together only while
 # they cannot have more nodes than this.
 NODES_AT_ONCE = 250_000
+# A forest's task takes each row down many trees, and is a long one if there are more than this.
+FEW_TREES = 32
 
 
-def _fit_in_turn(estimator: Estimator, rows: DataFrame, data: TrainingSet) -> Transformer:
-    with data.fit_slots:
+def _fit_in_turn(estimator: Estimator, rows: DataFrame, data: TrainingSet, is_long: bool = False) -> Transformer:
+    turn = data.turns.long if is_long else data.turns.short
+    with turn, data.fit_slots:
         return estimator.fit(rows)
 
 
@@ -169,7 +172,7 @@ class ForestLearner(MLlibLearner):
         kind = RandomForestClassifier if data.target.classes else RandomForestRegressor
         trees = settings.get("trees", 1)
         forest = kind(numTrees=trees, bootstrap=trees > 1, **_tree_options(settings))
-        return TreeModel([_fit_in_turn(forest, rows, data)])
+        return TreeModel([_fit_in_turn(forest, rows, data, is_long=trees > FEW_TREES)])
 
 
 class BoostingLearner(MLlibLearner):

@@ -21,7 +21,7 @@ from lintel.functions.parsing import LARGEST_FITTED
 from lintel.functions.prices import to_dollars
 from lintel.operators.lookup import Lookup
 from lintel.support.arrays import sum_over_partitions
-from lintel.support.parallel import CONCURRENT_ACTIONS, cached_in_fixed_order
+from lintel.support.parallel import CONCURRENT_ACTIONS, Turns, cached_in_fixed_order, fit_turns
 
 CONCURRENT_FITS_SETTING = "spark.lintel.concurrentFits"
 
@@ -81,7 +81,8 @@ def feature_array(features: Sequence[str]) -> Column:
 class TrainingSet:
     """Cached rows with `listing_id`, `features`, `label` and `draw`. Of k folds, a row lies in fold `draw` modulo k.
 
-    An MLlib fit caches a copy of its own, so each holds one of the `fit_slots` while it runs.
+    An MLlib fit caches a copy of its own, so each holds one of the `fit_slots` while it runs. On a large table
+    it first waits for one of the `turns`, as a kernel fit does.
     """
 
     rows: DataFrame
@@ -91,6 +92,7 @@ class TrainingSet:
     target: Target
     digest: str
     fit_slots: BoundedSemaphore
+    turns: Turns
     _products: dict[int, np.ndarray] = field(default_factory=dict, repr=False)
     _lock: Lock = field(default_factory=Lock, repr=False)
 
@@ -150,7 +152,10 @@ def training_set(table: DataFrame, target: Target) -> Iterator[TrainingSet]:
         rows = rows.withColumn("draw", split_number(F.col("listing_id")))
     slots = BoundedSemaphore(int(table.sparkSession.conf.get(CONCURRENT_FITS_SETTING, str(CONCURRENT_ACTIONS))))
     with cached_in_fixed_order(rows, ["listing_id"], size) as cached:
-        yield TrainingSet(cached.rows, size, cached.partitions, features, target, digest, slots)
+        # Filled before the fits compete for cores, the cache lies evenly on the executors and holds each row once.
+        cached.rows.count()
+        turns = fit_turns(size, cached.partitions, table.sparkSession.sparkContext.defaultParallelism)
+        yield TrainingSet(cached.rows, size, cached.partitions, features, target, digest, slots, turns)
 
 
 def _with_rank_in_class(rows: DataFrame, size: int) -> DataFrame:

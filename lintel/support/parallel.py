@@ -3,7 +3,8 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from threading import BoundedSemaphore
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ CONCURRENT_ACTIONS = 8
 FEWEST_ROWS, MOST_ROWS = 8_000, 400_000
 # Between those limits a fit has this many partitions, whatever the cluster, so that its result never depends on it.
 FIT_PARTITIONS = 8
+# With more rows than this in each partition, one fit keeps its cores busy and others gain nothing by crowding in.
+BUSY_ROWS = 100_000
 
 
 def side_by_side(
@@ -59,3 +62,22 @@ def cached_in_fixed_order(rows: DataFrame, unique_keys: Sequence[str], size: int
         yield CachedRows(cached, size, partitions)
     finally:
         cached.unpersist()
+
+
+class Turns(NamedTuple):
+    """What a fit holds while it runs: `long` if each of its tasks takes seconds, and `short` if not."""
+
+    long: AbstractContextManager
+    short: AbstractContextManager
+
+
+def fit_turns(size: int, partitions: int, cores: int) -> Turns:
+    """On a large table, admit as many fits with long tasks as the cores hold, and twice as many with short ones.
+
+    More would push each other's cached rows out of memory. They would also queue, and Spark starts a task that has
+    waited a few seconds on another executor, which must fetch the task's whole partition first.
+    """
+    if size <= BUSY_ROWS * partitions:
+        return Turns(nullcontext(), nullcontext())
+    room = max(1, cores // partitions)
+    return Turns(BoundedSemaphore(room), BoundedSemaphore(2 * room))
