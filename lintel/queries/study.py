@@ -22,6 +22,7 @@ from lintel.plans import pricing
 from lintel.plans.preparation import FEATURE_STATE
 from lintel.plans.processed import REPORTED_COLUMNS
 from lintel.plans.workspace import Workspace
+from lintel.session import limit_generated_methods
 from lintel.sources import schemas
 from lintel.sources.tables import read_input
 from lintel.support.parallel import side_by_side, spread
@@ -98,6 +99,7 @@ class Study:
         return FeatureModel.fit_unscaled(self.clean, self.read("sentiment_lexicon"), market=self.fit_market)
 
     def _fit_features(self, stop_words: DataFrame | None) -> tuple[FeatureModel, DataFrame]:
+        limit_generated_methods(self.spark)
         lexicon = self.read("sentiment_lexicon")
         return fit_features(self.clean, lexicon, stop_words, self.fit_market, drop=schemas.TEXT_COLUMNS)
 

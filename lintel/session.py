@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
@@ -11,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never optimises a method longer than this, and projections over all features generate longer ones.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT_SETTING: "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The request stream remembers every id it has seen, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,3 +25,9 @@ SETTINGS = {
 def build_session(name: str = "lintel", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and `spark.checkpoint.dir` are left to the cluster."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def limit_generated_methods(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the limit on generated methods, unless it has one of its own."""
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, SETTINGS[METHOD_LIMIT_SETTING])
