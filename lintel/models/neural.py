@@ -7,18 +7,21 @@ its rows. The same job measures the incoming network on the held-out tenth.
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.draws import SEED, random_order
 from lintel.models.base import ArrayModel, SharedScanLearner, Trial
 from lintel.models.moments import Moments, trial_moments
 from lintel.models.training_set import TrainingSet
-from lintel.support.arrays import Block, sum_over_partitions
+from lintel.support.arrays import Block, as_blocks, sum_over_partitions
 
 # The steps between two averagings, at any size of table.
 STEPS_PER_JOB = 100
@@ -26,6 +29,8 @@ STEPS_PER_JOB = 100
 _PATIENCE, _TOLERANCE = 2, 0.002
 # Adam's decay rates for the gradient's mean and mean square.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+# The number of the portion that is the held-out tenth.
+_TENTH = -1
 
 
 def _layers(parameters: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
@@ -147,15 +152,42 @@ class _Training:
         return True
 
 
-def _train_partition(blocks: Iterator[Block], trainings: list[_Training], folds: int) -> np.ndarray:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in as_blocks(batches):
+        matrix = np.column_stack([block["fold"], block["label"], block["features"]])
+        for portion in np.unique(block["portion"]).tolist():
+            yield pa.record_batch({"portion": [portion], "matrix": [matrix[block["portion"] == portion].tobytes()]})
+
+
+@contextmanager
+def _packed_portions(data: TrainingSet, folds: int, portions: int) -> Iterator[DataFrame]:
+    """Cache each partition by `portion`, so that a job reads only the rows that it uses.
+
+    A `matrix` holds the fold, label and features of some rows of one portion, in the order that they had.
+    """
+    is_tenth = F.expr(f"draw div {folds} % 10 = 9")
+    portion = F.when(is_tenth, _TENTH).otherwise(F.pmod(random_order("portions", "listing_id"), portions))
+    marks = {"portion": portion, "place": F.monotonically_increasing_id(), "fold": F.col("draw") % folds}
+    ordered = data.rows.withColumns(marks).sortWithinPartitions("portion", "place")
+    packed = ordered.select("portion", "fold", "label", "features").mapInArrow(_pack, "portion long, matrix binary")
+    try:
+        yield packed.persist()
+    finally:
+        packed.unpersist()
+
+
+def _train_partition(blocks: Iterator[Block], trainings: list[_Training], n_features: int) -> np.ndarray:
     """Per trial: held-out loss and rows, trained rows, and the local state weighted by the trained rows."""
     totals = [np.zeros(3 + training.state.size) for training in trainings]
     portion = []
-    for block in blocks:
-        features, labels, fold, is_tenth = block["features"], block["label"], block["draw"] % folds, block["is_tenth"]
-        portion.append((features[~is_tenth], labels[~is_tenth], fold[~is_tenth]))
+    for number, packed in (pair for block in blocks for pair in zip(block["portion"], block["matrix"])):
+        matrix = np.frombuffer(packed).reshape(-1, 2 + n_features)
+        fold, labels, features = matrix[:, 0], matrix[:, 1], matrix[:, 2:]
+        if number != _TENTH:
+            portion.append((features, labels, fold))
+            continue
         for training, total in zip(trainings, totals):
-            held = is_tenth & (fold != training.trial.held_out)
+            held = fold != training.trial.held_out
             total[:2] += _loss_and_slope(training.current.scores(features[held]), labels[held])[0], held.sum()
     if portion:
         features, labels, fold = map(np.concatenate, zip(*portion))
@@ -172,13 +204,12 @@ class NeuralLearner(SharedScanLearner):
         moments = trial_moments(data, trials, folds)
         active = trainings = [_Training.start(trial, own, data) for trial, own in zip(trials, moments)]
         portions = max(1, math.floor(min(training.jobs_per_pass for training in trainings)))
-        rows = data.rows.withColumn("is_tenth", F.expr(f"draw div {folds} % 10 = 9"))
-        own_portion = F.pmod(random_order("portions", "listing_id"), portions)
-        for job in count():
-            used = rows.where(F.col("is_tenth") | (own_portion == job % portions))
-            train = partial(_train_partition, trainings=active, folds=folds)
-            borders = np.cumsum([3 + training.state.size for training in active])[:-1]
-            shares = np.split(sum_over_partitions(used, train, data.partitions), borders)
-            active = [training for training, share in zip(active, shares) if training.absorb(share)]
-            if not active:
-                return [training.best for training in trainings]
+        with _packed_portions(data, folds, portions) as packed:
+            for job in count():
+                used = packed.where(F.col("portion").isin(_TENTH, job % portions))
+                train = partial(_train_partition, trainings=active, n_features=len(data.features))
+                borders = np.cumsum([3 + training.state.size for training in active])[:-1]
+                shares = np.split(sum_over_partitions(used, train, data.partitions), borders)
+                active = [training for training, share in zip(active, shares) if training.absorb(share)]
+                if not active:
+                    return [training.best for training in trainings]

@@ -28,6 +28,11 @@ def _from_arrow(column: pa.Array) -> np.ndarray | pa.Array:
     return column.to_numpy(zero_copy_only=False)
 
 
+def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The batches that have rows, each with its columns by name."""
+    return (dict(zip(batch.schema.names, map(_from_arrow, batch.columns))) for batch in batches if len(batch))
+
+
 def _to_arrow(values: np.ndarray) -> pa.Array:
     flat = pa.array(values.astype(np.float64).ravel())
     if values.ndim == 1:
@@ -67,8 +72,7 @@ def sum_over_partitions(
     """
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (dict(zip(batch.schema.names, map(_from_arrow, batch.columns))) for batch in batches if len(batch))
-        total, slot = summarize(blocks).astype(np.float64).ravel(), TaskContext.get().partitionId()
+        total, slot = summarize(as_blocks(batches)).astype(np.float64).ravel(), TaskContext.get().partitionId()
         for start in range(0, len(total), _PIECE_NUMBERS):
             piece = total[start : start + _PIECE_NUMBERS].tobytes()
             yield pa.record_batch({"piece": [start], "slot": [slot], "total": [piece]})
