@@ -3,28 +3,42 @@
 Spark's exact `percentile` gathers a whole group in one task, and one city or state can hold a third of a table. So
 every series (one column within one group) is counted first. A short series is sorted in one piece. A long one is never
 brought together: each pass counts its values in equal-width cells, keeps the cell that holds the wanted rank, and
-looks inside that cell next. Only cell counts are shuffled, and each pass narrows the range some 4,000-fold.
+looks inside that cell next. Only cell counts are shuffled, and each pass narrows the range some 4,000-fold. Whole
+columns are read only once, into sorted runs of bounded length, in which later passes find their range by bisection.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.literals import sql_double, sql_doubles, sql_name
 from lintel.functions.parsing import is_finite
 from lintel.operators.lookup import Lookup
-from lintel.support.storage import checkpoint
+from lintel.support.arrays import as_blocks
+from lintel.support.storage import cached_on_disk, checkpoint
 
 SORT_LIMIT_SETTING = "spark.lintel.quantileSortLimit"
 DEFAULT_SORT_LIMIT = 500_000
 CELLS = 4096
+# Arrow batches that are sorted together, so that a run has many values in each of its cells.
+_BATCHES_PER_RUN = 16
+_RUN_SCHEMA = "measure long, size long, least double, greatest double, run binary"
+_CELL_SCHEMA = "measure long, low double, cell long, size long, least double, greatest double"
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 # Where a quantile lies among the sorted values, counted from zero. A fraction interpolates between two neighbours.
 LINEAR_POSITION = "probability * (n_values - 1)"
 
+# Maps ranges [low, high] of series to parts of their cells, each with its `size` and its `least` and `greatest` value.
+CellCounter = Callable[[DataFrame], DataFrame]
+
 
 def quantiles_by(
     rows: DataFrame,
@@ -74,12 +88,16 @@ def quantiles_by(
     if rows.count() <= limit:
         return sort_whole(values)
 
+    if not keys and not weight:
+        return _narrow_columns(rows, columns, positions)
+
     extents = values.groupBy(series).agg(
         n_values, F.count("*").alias("n_rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     long_series = Lookup.computed(extents.where(F.col("n_rows") > limit).drop("n_rows"), series)
     short = sort_whole(long_series.join(values, "anti"))
-    return short.unionByName(_narrow_long_series(values, long_series.table, series, positions))
+    count_cells = partial(_cells_of_series, values, series)
+    return short.unionByName(_narrow_long_series(count_cells, long_series.table, series, positions))
 
 
 def column_quantiles(
@@ -97,14 +115,65 @@ def _interpolate(position: str, below: str, above: str) -> str:
     return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
 
 
-def _narrow_long_series(values: DataFrame, extents: DataFrame, series: list[str], positions: str) -> DataFrame:
+def _cells_of_series(values: DataFrame, series: list[str], ranges: DataFrame) -> DataFrame:
+    """Each value within one of its series' `ranges`, as a part of a cell."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    # Halving avoids overflow, and a cell of its own for the top value guarantees progress.
+    share = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
+    cell = F.when(value == high, CELLS + 1).otherwise(F.floor(share * CELLS))
+    inside = Lookup.computed(ranges, series).join(values, "inner").where(value.between(low, high))
+    return inside.withColumns({"cell": cell, "size": F.col("weight"), "least": value, "greatest": value})
+
+
+def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks in batched(as_blocks(batches), _BATCHES_PER_RUN):
+        for measure, values in enumerate(np.hstack([block["numbers"].T for block in blocks])):
+            if len(run := np.sort(values[np.isfinite(values)])):
+                extent = {"measure": [measure], "size": [len(run)], "least": run[:1], "greatest": run[-1:]}
+                yield pa.record_batch({**extent, "run": [run.tobytes()]})
+
+
+def _cells_of_runs(batches: Iterator[pa.RecordBatch], ranges: dict[int, list]) -> Iterator[pa.RecordBatch]:
+    """The part that each sorted run has in each cell of its column's `ranges`."""
+    for measure, packed in (pair for batch in batches for pair in zip(batch["measure"].to_pylist(), batch["run"])):
+        run = np.frombuffer(packed.as_py())
+        for low, high in ranges[measure]:
+            inside = run[run.searchsorted(low) : run.searchsorted(high, "right")]
+            share = (inside / 2 - low / 2) / (high / 2 - low / 2 or 1.0)
+            cells = np.where(inside == high, CELLS + 1, share * CELLS).astype(np.int64)
+            starts = np.flatnonzero(np.diff(cells, prepend=-1))
+            sizes = np.diff(starts, append=len(inside))
+            own_range = {"measure": np.full(len(starts), measure), "low": np.full(len(starts), low)}
+            extremes = {"least": inside[starts], "greatest": inside[starts + sizes - 1]}
+            yield pa.record_batch({**own_range, "cell": cells[starts], "size": sizes, **extremes})
+
+
+def _narrow_columns(rows: DataFrame, columns: Sequence[str], positions: str) -> DataFrame:
+    """Quantiles of whole columns. These have at most two ranges per column and quantile, however long the table."""
+    numbers = rows.selectExpr(f"{sql_doubles(columns)} AS numbers")
+    with cached_on_disk(numbers.mapInArrow(_sorted_runs, _RUN_SCHEMA)) as runs:
+
+        def count_cells(ranges: DataFrame) -> DataFrame:
+            by_measure = defaultdict(list)
+            for measure, *limits in ranges.collect():
+                by_measure[measure].append(limits)
+            unsettled = runs.where(F.col("measure").isin(list(by_measure)))
+            return unsettled.mapInArrow(lambda batches: _cells_of_runs(batches, by_measure), _CELL_SCHEMA)
+
+        extents = runs.groupBy(F.col("measure").cast("int").alias("measure")).agg(
+            F.sum("size").alias("n_values"), F.min("least").alias("low"), F.max("greatest").alias("high")
+        )
+        return _narrow_long_series(count_cells, checkpoint(extents), ["measure"], positions)
+
+
+def _narrow_long_series(count_cells: CellCounter, extents: DataFrame, series: list[str], positions: str) -> DataFrame:
     """Quantiles found by shrinking a range [low, high] around each wanted rank until it holds one value."""
     targets = extents.selectExpr("*", f"posexplode({positions}) AS (slot, position)").withColumn(
         "rank", F.explode(F.array(F.floor("position"), F.ceil("position")))
     )
     is_open = F.col("low") < F.col("high")
     while not targets.where(is_open).isEmpty():
-        narrowed = _narrow_once(values, targets.where(is_open), series)
+        narrowed = _narrow_once(count_cells, targets.where(is_open), series)
         targets = checkpoint(targets.where(~is_open).unionByName(narrowed))
 
     found = targets.groupBy(*series, "n_values", "slot", "position").agg(
@@ -114,19 +183,13 @@ def _narrow_long_series(values: DataFrame, extents: DataFrame, series: list[str]
     return found.groupBy(*series, "n_values").agg(in_order["quantile"].alias("quantiles"))
 
 
-def _narrow_once(values: DataFrame, targets: DataFrame, series: list[str]) -> DataFrame:
+def _narrow_once(count_cells: CellCounter, targets: DataFrame, series: list[str]) -> DataFrame:
     """Move each target into the cell that holds it. Its `rank` always counts from the start of its range."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    ranges = Lookup.computed(targets.select(*series, "low", "high").distinct(), series)
-    # Halving avoids overflow, and a cell of its own for the top value guarantees progress.
-    share = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
-    cell = F.when(value == high, CELLS + 1).otherwise(F.floor(share * CELLS))
     running = F.sum("size").over(Window.partitionBy(*series, "low").orderBy("cell"))
     cells = (
-        ranges.join(values, "inner")
-        .where(value.between(low, high))
-        .groupBy(*series, "low", cell.alias("cell"))
-        .agg(F.sum("weight").alias("size"), F.min(value).alias("least"), F.max(value).alias("greatest"))
+        count_cells(targets.select(*series, "low", "high").distinct())
+        .groupBy(*series, "low", "cell")
+        .agg(F.sum("size").alias("size"), F.min("least").alias("least"), F.max("greatest").alias("greatest"))
         .withColumn("before", running - F.col("size"))
     )
     rank, last = F.col("rank") - F.col("before"), F.col("size") - 1

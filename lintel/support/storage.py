@@ -6,8 +6,11 @@ Lineage is only ever cut in the folder named by `spark.checkpoint.dir`, so a los
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.errors import LintelError, MissingInputError
@@ -81,6 +84,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors' disks for a while. It suits a few long rows, and evicts nothing from memory."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table. Quick to scan, so it suits tables with a row per home."""
     spark = rows.sparkSession
