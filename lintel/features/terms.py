@@ -75,10 +75,26 @@ def _count_terms(batches: Iterator[pa.RecordBatch], stop_words: list[str]) -> It
         yield pa.record_batch([terms, *counts], names=["term", "term_count", "doc_count"])
 
 
+def _vocabulary_places(texts: pa.Array, stop_words: list[str], terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each word and pair of neighbours: its text's row, and its place among `terms` or else -1.
+
+    A pair is looked up by the numbers of its two words, so the many that are not terms are never spelled out.
+    """
+    words, rows, codes = _words(texts, stop_words)
+    numbers = {word: number for number, word in enumerate({word for term in terms for word in term.split(" ")})}
+    unknown, alone = len(numbers), len(numbers) + 1
+    places = np.full((unknown + 1, alone + 1), -1, dtype=np.int32)
+    for place, term in enumerate(terms):
+        first, _, second = term.partition(" ")
+        places[numbers[first], numbers.get(second, alone)] = place
+    known = pc.index_in(words, pa.array(list(numbers), pa.string())).fill_null(unknown).to_numpy()[codes]
+    of_pairs = np.where(rows[1:] == rows[:-1], places[known[:-1], known[1:]], -1)
+    return np.concatenate([rows, rows[1:]]), np.concatenate([places[:, alone][known], of_pairs])
+
+
 def _unit_weights(texts: pa.Array, stop_words: list[str], idf: dict[str, float]) -> np.ndarray:
     """A row per text and a column per vocabulary term: count times idf, scaled to unit length."""
-    terms, rows, codes = _terms(texts, stop_words)
-    places = pc.index_in(terms, pa.array(list(idf), pa.string())).fill_null(-1).to_numpy()[codes]
+    rows, places = _vocabulary_places(texts, stop_words, list(idf))
     counts = np.bincount((rows * len(idf) + places)[places >= 0], minlength=len(texts) * len(idf))
     weights = counts.reshape(len(texts), len(idf)) * np.array(list(idf.values()))
     lengths = np.linalg.norm(weights, axis=1, keepdims=True)
