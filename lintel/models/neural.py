@@ -21,7 +21,7 @@ from lintel.functions.draws import SEED, random_order
 from lintel.models.base import ArrayModel, SharedScanLearner, Trial
 from lintel.models.moments import Moments, trial_moments
 from lintel.models.training_set import TrainingSet
-from lintel.support.arrays import Block, as_blocks, sum_over_partitions
+from lintel.support.arrays import Block, as_blocks, held_back, sum_over_partitions
 
 # The steps between two averagings, at any size of table.
 STEPS_PER_JOB = 100
@@ -169,7 +169,8 @@ def _packed_portions(data: TrainingSet, folds: int, portions: int) -> Iterator[D
     portion = F.when(is_tenth, _TENTH).otherwise(F.pmod(random_order("portions", "listing_id"), portions))
     marks = {"portion": portion, "place": F.monotonically_increasing_id(), "fold": F.col("draw") % folds}
     ordered = data.rows.withColumns(marks).sortWithinPartitions("portion", "place")
-    packed = ordered.select("portion", "fold", "label", "features").mapInArrow(_pack, "portion long, matrix binary")
+    columns = ordered.select("portion", "fold", "label", "features")
+    packed = columns.mapInArrow(lambda batches: held_back(_pack(batches)), "portion long, matrix binary")
     try:
         yield packed.persist()
     finally:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lintel.functions.literals import sql_double, sql_doubles, sql_name
 from lintel.functions.parsing import is_finite
 from lintel.operators.lookup import Lookup
-from lintel.support.arrays import as_blocks
+from lintel.support.arrays import as_blocks, held_back
 from lintel.support.storage import cached_on_disk, checkpoint
 
 SORT_LIMIT_SETTING = "spark.lintel.quantileSortLimit"
@@ -151,14 +151,15 @@ def _cells_of_runs(batches: Iterator[pa.RecordBatch], ranges: dict[int, list]) -
 def _narrow_columns(rows: DataFrame, columns: Sequence[str], positions: str) -> DataFrame:
     """Quantiles of whole columns. These have at most two ranges per column and quantile, however long the table."""
     numbers = rows.selectExpr(f"{sql_doubles(columns)} AS numbers")
-    with cached_on_disk(numbers.mapInArrow(_sorted_runs, _RUN_SCHEMA)) as runs:
+    runs = numbers.mapInArrow(lambda batches: held_back(_sorted_runs(batches)), _RUN_SCHEMA)
+    with cached_on_disk(runs):
 
         def count_cells(ranges: DataFrame) -> DataFrame:
             by_measure = defaultdict(list)
             for measure, *limits in ranges.collect():
                 by_measure[measure].append(limits)
             unsettled = runs.where(F.col("measure").isin(list(by_measure)))
-            return unsettled.mapInArrow(lambda batches: _cells_of_runs(batches, by_measure), _CELL_SCHEMA)
+            return unsettled.mapInArrow(lambda batches: held_back(_cells_of_runs(batches, by_measure)), _CELL_SCHEMA)
 
         extents = runs.groupBy(F.col("measure").cast("int").alias("measure")).agg(
             F.sum("size").alias("n_values"), F.min("least").alias("low"), F.max("greatest").alias("high")

@@ -1,7 +1,9 @@
 """Numpy inside tasks: array columns as matrices, and sums of fixed-size arrays over a whole table."""
 
+import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ FAN_IN, FAN_IN_BYTES = 32, 256 * 1024 * 1024
 COLLECTED_BYTES = 256 * 1024
 _PIECE_NUMBERS = 64 * 1024
 _PARTIAL_SCHEMA = "piece long, slot long, total binary"
+# A task's output waits in memory up to this size, and beyond it in a temporary file.
+_HELD_BYTES = 16 * 1024 * 1024
 
 
 def _from_arrow(column: pa.Array) -> np.ndarray | pa.Array:
@@ -40,6 +44,20 @@ def _to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], flat)
 
 
+def held_back(outputs: Iterator) -> Iterator:
+    """A task's outputs, of which the first is released only when the last is made and so all input has been read.
+
+    A task that sends much while much is still being sent to it can stall the connection to its executor for good.
+    """
+    with SpooledTemporaryFile(_HELD_BYTES) as waiting:
+        for output in outputs:
+            pickle.dump(output, waiting, pickle.HIGHEST_PROTOCOL)
+        end = waiting.tell()
+        waiting.seek(0)
+        while waiting.tell() < end:
+            yield pickle.load(waiting)
+
+
 def vectorized(function: Callable[..., np.ndarray], returns: str, *columns: str | Column) -> Column:
     """Apply a numpy function to Arrow batches of `columns`. It `returns` "double" or "array<double>"."""
 
