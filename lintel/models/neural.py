@@ -131,7 +131,8 @@ class _Training:
             for value, layer, layer_slope in zip(values[::-1], layers[::-1], slopes[::-1]):
                 layer_slope[:-1] = value.T @ slope + settings["alpha"] * layer[:-1]
                 layer_slope[-1] = slope.sum(axis=0)
-                slope = slope @ layer[:-1].T * (value > 0)
+                if layer is not layers[0]:
+                    slope = slope @ layer[:-1].T * (value > 0)
             gradient /= settings["batch_size"]
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
