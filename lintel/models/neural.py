@@ -31,6 +31,8 @@ _PATIENCE, _TOLERANCE = 2, 0.002
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 # The number of the portion that is the held-out tenth.
 _TENTH = -1
+# Rows that are scored at once, so that their activations stay in the processor's cache.
+_ROWS_PER_STRIP = 256
 
 
 def _layers(parameters: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
@@ -43,7 +45,8 @@ def _layers(parameters: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
 def _activations(inputs: np.ndarray, layers: list[np.ndarray]) -> list[np.ndarray]:
     values = [inputs]
     for layer in layers:
-        sums = values[-1] @ layer[:-1] + layer[-1]
+        sums = values[-1] @ layer[:-1]
+        sums += layer[-1]
         values.append(sums if layer is layers[-1] else np.maximum(sums, 0, out=sums))
     return values
 
@@ -72,7 +75,9 @@ class NeuralModel(ArrayModel):
         return (features - self.centre) / self.deviation
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return _activations(self.standardized(features), _layers(self.parameters, self.widths))[-1]
+        layers = _layers(self.parameters, self.widths)
+        strips = np.array_split(features, len(features) // _ROWS_PER_STRIP + 1)
+        return np.vstack([_activations(self.standardized(strip), layers)[-1] for strip in strips])
 
     def mixed_scores(self, rows: np.ndarray, others: np.ndarray, masks: np.ndarray) -> Iterator[np.ndarray]:
         """Per row, its scores by mask and other row, when the features outside the mask take that row's values.
